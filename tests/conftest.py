@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.support import stoppable_commits
 from tillroll import build_session
 
 
@@ -24,7 +25,8 @@ def spark(tmp_path_factory):
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
-    return session
+    with stoppable_commits():
+        yield session
 
 
 @pytest.fixture(scope="session")

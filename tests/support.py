@@ -2,10 +2,13 @@
 
 import math
 import re
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 from uuid import uuid4
 
 import duckdb
@@ -16,12 +19,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillroll.plain_sql import plain_sql
 from tillroll.schema import SCHEMAS
+from tillroll.sources import versions
 
-# Small inputs then take the paths of large ones: shuffled joins, and many slices per window.
-AS_ON_A_CLUSTER = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+_planned_stops: dict[str, str] = {}
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
 
 
 @contextmanager
@@ -36,6 +40,60 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
             spark.conf.set(name, value)
 
 
+@contextmanager
+def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
+    """Make small inputs take the paths of large ones: shuffled joins, many slices, hot groups and tiles."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "5",
+    }
+    with (
+        configured(spark, settings),
+        patch.multiple("tillroll.operators.groups", HOT_GROUP_ROWS=3, MAX_HOT_GROUPS=2),
+        patch.multiple("tillroll.operators.cooccurrence", TILE_ITEMS=4, MAX_HELD_BACK=3),
+        patch.multiple("tillroll.operators.pagerank", LINKS_PER_SHARD=10),
+    ):
+        yield
+
+
+def checked_together(cases: Iterable, check: Callable) -> dict[object, Future]:
+    """Run ``check`` on several cases at a time, since one small Spark job leaves most cores idle.
+
+    Each case's future gives its result, or raises its failure, in the test that asks for it.
+    """
+    with ThreadPoolExecutor(6) as pool:
+        return {case: pool.submit(check, case) for case in cases}
+
+
+@contextmanager
+def stoppable_commits() -> Iterator[None]:
+    """Let tests stop a job just before or just after it commits."""
+    commit = versions._commit
+
+    def commit_unless_stopped(spark: SparkSession, root: str, name: str) -> None:
+        if _planned_stops.get(root) != "before":
+            commit(spark, root, name)
+        if root in _planned_stops:
+            raise Stopped
+
+    with patch.object(versions, "_commit", commit_unless_stopped):
+        yield
+
+
+@contextmanager
+def _stopping(output: str, when: str) -> Iterator[None]:
+    _planned_stops[output] = when
+    try:
+        yield
+    finally:
+        del _planned_stops[output]
+
+
+stopping_before_commit = partial(_stopping, when="before")
+stopping_after_commit = partial(_stopping, when="after")
+
+
 def at(text: str) -> datetime:
     """An instant, written in UTC."""
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)

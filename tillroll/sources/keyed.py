@@ -149,11 +149,15 @@ class Update:
         self._version = version
 
     def upsert(self, table: KeyedTable, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
-        """Insert or overwrite ``rows``, and remove the keys that are in ``replacing`` but not in ``rows``."""
-        changes = rows.withColumn(_REMOVED, F.lit(False))
+        """Insert or overwrite ``rows``, and remove those rows of ``replacing`` whose key is not among them.
+
+        A removal keeps the row's values, so that every lookup that would find the row finds the removal too.
+        """
+        changes = rows.select(*table.schema.names, F.lit(True).alias("_kept"))
         if replacing is not None and self.before.version:
-            changes = changes.join(replacing.select(*table.key), list(table.key), "full").fillna({_REMOVED: True})
-        return self._write(table, changes)
+            replaced = replacing.select(*table.schema.names, F.lit(False).alias("_kept"))
+            changes = newest_per_key(changes.unionByName(replaced), table.key, ["_kept"])
+        return self._write(table, changes.withColumn(_REMOVED, ~F.col("_kept")))
 
     def insert_new(self, table: KeyedTable, rows: DataFrame) -> DataFrame:
         """Insert one copy of each of ``rows`` whose key is not in the table yet. Copies must be equal."""

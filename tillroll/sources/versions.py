@@ -75,4 +75,8 @@ def new_version(spark: SparkSession, root: str | None, after: int | None = None)
     yield Version(after + 1, f"{root}/{name}")
     if commits.count() != after:
         raise ConcurrentWriteError(f"{root} has changed since version {after}, so {name} was not committed")
+    _commit(spark, root, name)
+
+
+def _commit(spark: SparkSession, root: str, name: str) -> None:
     Location(spark, f"{root}/{_COMMITS}/{name}").make_empty_file()

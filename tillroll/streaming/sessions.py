@@ -80,8 +80,13 @@ def _update_sessions(update: Update, messages: DataFrame) -> None:
         .join(_added_orders(placements, slots), _SESSION)
         .withColumn("order_count", F.col("stored_orders") + F.col("added_orders"))
     )
-    absorbed = slots.where(F.col("stored_start") != F.col("session_start")).select("customer_id", "stored_start")
-    update.upsert(ORDER_SESSIONS, merged, replacing=absorbed.toDF(*_SESSION))
+    absorbed = slots.where(F.col("stored_start") != F.col("session_start")).select(
+        "customer_id",
+        F.col("stored_start").alias("session_start"),
+        F.col("last").alias("session_end"),
+        F.col("stored_orders").alias("order_count"),
+    )
+    update.upsert(ORDER_SESSIONS, merged, replacing=absorbed)
 
 
 def _slots_in_sessions(placements: DataFrame, stored: DataFrame) -> DataFrame:
