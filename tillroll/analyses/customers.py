@@ -12,7 +12,7 @@ from tillroll.operators.components import connected_components
 from tillroll.operators.groups import top_per_group, with_group_totals
 from tillroll.operators.windows import GroupSize, GroupSum, Lag, RowNumber, RunningSum, sliced_window
 from tillroll.plans.customers import buyer_type, buyers, totals_per_customer
-from tillroll.plans.products import catalogue
+from tillroll.plans.products import with_product
 from tillroll.plans.sales import completed_lines, dated, sales
 from tillroll.schema import CATEGORIES
 from tillroll.sources.scratch import materialize
@@ -102,8 +102,7 @@ def customer_category_pivot(spark: SparkSession, source: Source) -> DataFrame:
     belongs["other_revenue"] = category.isNull() | ~category.isin(*CATEGORIES)
     belongs["total_revenue"] = F.lit(True)
     spend = (
-        completed_lines(shop)
-        .join(catalogue(shop), "product_id", "left")
+        with_product(completed_lines(shop), shop, "left")
         .groupBy("customer_id")
         .agg(*(amount(sum_if(condition, "revenue_cents")).alias(name) for name, condition in belongs.items()))
     )

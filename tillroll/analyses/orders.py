@@ -8,7 +8,7 @@ from tillroll.functions.money import amount, amounts, sum_if
 from tillroll.functions.ratios import ratio
 from tillroll.operators.distribution import cumulative_counts, quantile
 from tillroll.plans.customers import segmented_sales
-from tillroll.plans.products import catalogue, profit_cents
+from tillroll.plans.products import profit_cents, with_product
 from tillroll.plans.sales import completed_lines, valued_orders, with_month
 from tillroll.schema import CANCELLED, COMPLETED, PROCESSING, STATUSES
 from tillroll.sources.scratch import materialize
@@ -23,8 +23,7 @@ def sales_lines(spark: SparkSession, source: Source, output: str | None = None)
     Lines of unknown products stay, with null category, cost and profit. Returns the written rows.
     """
     shop = open_shop(spark, source)
-    lines = completed_lines(shop).join(catalogue(shop), "product_id", "left")
-    lines = lines.select(
+    lines = with_product(completed_lines(shop), shop, "left").select(
         "item_id",
         "order_id",
         "customer_id",

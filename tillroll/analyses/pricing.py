@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import in_years, month_label
 from tillroll.functions.money import amount, sum_if, to_cents
 from tillroll.functions.ratios import ratio, rounded_quotient, wide
-from tillroll.plans.products import catalogue, with_category
+from tillroll.plans.products import with_category, with_product
 from tillroll.plans.sales import completed_lines, with_month
 from tillroll.sources.shop import Source, open_shop
 
@@ -22,9 +22,8 @@ def price_realization(spark: SparkSession, source: Source) -> DataFrame:
     shop = open_shop(spark, source)
     paid, listed = F.sum("revenue_cents"), F.sum(F.col("quantity") * F.col("price_cents"))
     return (
-        with_month(completed_lines(shop))
+        with_product(with_month(completed_lines(shop)), shop)
         .where(F.col("quantity") > 0)
-        .join(catalogue(shop), "product_id")
         .groupBy("category", "month")
         .agg(
             F.count("*").alias("line_count"),
@@ -84,8 +83,7 @@ def price_elasticity(spark: SparkSession, source: Source, min_lines: int = 30) -
     """
     shop = open_shop(spark, source)
     lines = (
-        completed_lines(shop)
-        .join(catalogue(shop), "product_id")
+        with_product(completed_lines(shop), shop)
         .where((F.col("quantity") > 0) & (F.col("unit_price") > 0) & (F.col("price_cents") > 0))
         .select(
             "category",

@@ -7,9 +7,10 @@ from tillroll.functions.dates import month_label
 from tillroll.functions.money import amount, sum_if
 from tillroll.functions.ratios import ratio
 from tillroll.operators.groups import sums, with_group_totals
+from tillroll.operators.joins import join_parent
 from tillroll.operators.windows import GroupSum, Rank, sliced_window
 from tillroll.plans.products import order_categories, with_category
-from tillroll.plans.sales import completed_orders, valued_lines, with_month, with_returned
+from tillroll.plans.sales import completed_orders, lines_of, returned_orders, with_month, with_returned
 from tillroll.sources.scratch import materialize
 from tillroll.sources.shop import Shop, Source, open_shop
 
@@ -23,20 +24,18 @@ def category_completed_orders(spark: SparkSession, source: Source) -> DataFrame:
 def category_returned_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Count the returned orders, of any status, that contain each category."""
     shop = open_shop(spark, source)
-    return _orders_per_category(with_returned(shop.orders, shop).where("returned"), shop, "returned_orders")
+    return _orders_per_category(returned_orders(shop), shop, "returned_orders")
 
 
 def _orders_per_category(orders: DataFrame, shop: Shop, name: str) -> DataFrame:
-    lines = shop.order_items.join(orders, "order_id", "left_semi")
-    return order_categories(lines, shop).groupBy("category").agg(F.count("*").alias(name))
+    return order_categories(lines_of(orders, shop), shop).groupBy("category").agg(F.count("*").alias(name))
 
 
 def net_revenue_after_returns(spark: SparkSession, source: Source) -> DataFrame:
     """Show revenue net of returned orders, per category and the month in which they were ordered."""
     shop = open_shop(spark, source)
     product_months = (
-        valued_lines(shop)
-        .join(with_returned(with_month(completed_orders(shop)), shop), "order_id")
+        lines_of(with_returned(with_month(completed_orders(shop)), shop), shop)
         .groupBy("product_id", "month")
         .agg(*sums("revenue_cents"), sum_if(F.col("returned"), "revenue_cents").alias("returned_cents"))
     )
@@ -65,10 +64,10 @@ def return_reasons_by_category(spark: SparkSession, source: Source) -> DataFrame
     returns = (
         shop.returns.groupBy("order_id", "reason", "return_date")
         .agg(F.count("*").alias("return_count"))
-        .join(shop.orders, "order_id")
+        .transform(join_parent, shop.orders, "order_id")
         .withColumn("delay", F.when(days >= 0, days))
     )
-    returned_lines = shop.order_items.join(shop.returns.select("order_id").distinct(), "order_id", "left_semi")
+    returned_lines = lines_of(shop.returns.select("order_id").distinct(), shop)
     total_delay = F.sum(F.col("delay") * F.col("return_count"))
     reasons = materialize(
         returns.join(order_categories(returned_lines, shop), "order_id")
@@ -94,7 +93,7 @@ def product_return_rates(spark: SparkSession, source: Source) -> DataFrame:
     """Find the products whose completed orders come back more often than is usual in their category."""
     shop = open_shop(spark, source)
     products = (
-        shop.order_items.join(with_returned(completed_orders(shop), shop), "order_id")
+        lines_of(with_returned(completed_orders(shop), shop), shop)
         .select("product_id", "order_id", "returned")
         .distinct()
         .groupBy("product_id")

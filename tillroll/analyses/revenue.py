@@ -12,7 +12,7 @@ from tillroll.operators.groups import sums
 from tillroll.operators.series import fill_gaps
 from tillroll.operators.windows import so_far
 from tillroll.plans.customers import with_segment
-from tillroll.plans.products import catalogue, profit_cents
+from tillroll.plans.products import profit_cents, with_product
 from tillroll.plans.sales import completed_orders, dated, monthly_totals, sales, valued_lines, with_year
 from tillroll.sources.shop import Source, open_shop
 
@@ -96,8 +96,7 @@ def revenue_cube(spark: SparkSession, source: Source) -> DataFrame:
     shop = open_shop(spark, source)
     money = ["revenue_cents", "profit_cents"]
     per_order = (
-        valued_lines(shop)
-        .join(catalogue(shop), "product_id")
+        with_product(valued_lines(shop), shop)
         .withColumn("profit_cents", profit_cents())
         .groupingSets([["order_id", "category"], ["order_id"]], "order_id", "category")
         .agg(*sums(*money))

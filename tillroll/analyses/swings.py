@@ -12,8 +12,9 @@ from tillroll.functions.money import amount, sum_if
 from tillroll.functions.ratios import ratio
 from tillroll.operators.groups import first_per_group, sums, union_all
 from tillroll.operators.series import fill_gaps
-from tillroll.plans.products import catalogue
-from tillroll.plans.sales import completed_orders, monthly_totals, valued_lines, with_month
+from tillroll.plans.customers import with_segment
+from tillroll.plans.products import with_product
+from tillroll.plans.sales import completed_orders, lines_of, monthly_totals, with_month
 from tillroll.sources.scratch import materialize
 from tillroll.sources.shop import Shop, Source, open_shop
 
@@ -92,22 +93,15 @@ def _slice_totals(shop: Shop, swings: DataFrame) -> DataFrame:
         F.col("month").alias("swing"), F.explode(F.array(F.col("month") - 1, "month")).alias("month")
     )
     # Two rows per unusual month, so the calendar bounds the broadcast.
-    orders = (
-        with_month(completed_orders(shop))
-        .join(F.broadcast(sides), "month")
-        .join(shop.customers.select("customer_id", "segment"), "customer_id", "left")
-        .withColumnRenamed("shipping_country", "country")
-    )
+    orders = with_month(completed_orders(shop)).join(F.broadcast(sides), "month")
     is_after = F.col("month") == F.col("swing")
     cells = (
-        valued_lines(shop)
-        .join(orders, "order_id")
-        .groupBy("swing", "country", "segment", "product_id")
+        lines_of(with_segment(orders, shop, "left"), shop)
+        .groupBy("swing", F.col("shipping_country").alias("country"), "segment", "product_id")
         .agg(sum_if(~is_after, "revenue_cents").alias("before"), sum_if(is_after, "revenue_cents").alias("after"))
-        .join(catalogue(shop), "product_id", "left")
-        .fillna(UNKNOWN, ["segment", "category"])
         .withColumnRenamed("swing", "month")
     )
+    cells = with_product(cells, shop, "left").fillna(UNKNOWN, ["segment", "category"])
     levels = [
         ["month", *fixed]
         for count in range(1, len(DIMENSIONS) + 1)

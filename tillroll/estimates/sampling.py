@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.draws import Draws
 from tillroll.functions.money import amount
-from tillroll.plans.sales import completed_orders, dated, sales, with_year
+from tillroll.plans.sales import completed_orders, dated, lines_of, sales, with_year
 from tillroll.schema import ORDER_ITEMS, ORDERS
 from tillroll.sources.shop import Shop, Source, open_shop
 from tillroll.sources.versions import new_version
@@ -24,7 +24,7 @@ def sampled_revenue_estimate(
     drawn = Draws("order_id", seed).integer("sample", 1, one_in) == 1
     orders = dated(completed_orders(shop)).where(drawn)
     with new_version(spark, output) as version:
-        lines = shop.order_items.where(drawn).join(orders, "order_id", "left_semi")
+        lines = lines_of(orders, shop).where(drawn)
         lines = version.write(ORDER_ITEMS.stored_name, lines.select(*ORDER_ITEMS.columns))
         version.write(ORDERS.stored_name, orders.join(lines.select("order_id").distinct(), "order_id", "left_semi"))
 

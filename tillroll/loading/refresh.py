@@ -7,6 +7,7 @@ from tillroll.functions.dates import month_label
 from tillroll.functions.money import amount, line_cents
 from tillroll.loading.upserts import effective_changes, tracked
 from tillroll.operators.groups import overlay
+from tillroll.operators.joins import join_parent
 from tillroll.plans.sales import with_month
 from tillroll.schema import COMPLETED, INTEGER, ORDER_ITEMS, ORDERS, TEXT, Table, columns
 from tillroll.sources.keyed import KeyedTable, TableStore, Update
@@ -56,10 +57,12 @@ def _restatements(shop: Shop, update: Update) -> DataFrame:
         return overlay(shop.stored(table), update.before.read(tracked(table)), [table.key]).select(*table.columns)
 
     order_changes, line_changes = map_together(shop.spark, record, [ORDERS, ORDER_ITEMS])
+    changed_orders = order_changes.select("order_id", F.lit(True).alias("order_changed"))
+    changed_lines = line_changes.select("item_id", F.lit(True).alias("line_changed"))
     old_lines = materialize(
         until_now(ORDER_ITEMS)
-        .join(line_changes.select("item_id", F.lit(True).alias("line_changed")), "item_id", "left")
-        .join(order_changes.select("order_id", F.lit(True).alias("order_changed")), "order_id", "left")
+        .join(changed_lines, "item_id", "left")
+        .transform(join_parent, changed_orders, "order_id", "left")
         .where(F.col("line_changed") | F.col("order_changed"))
         .select(*ORDER_ITEMS.columns)
     )

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from tillroll.models.evaluation import beside, publish_scores
 from tillroll.operators.cooccurrence import co_occurrences
 from tillroll.operators.groups import first_per_group, sums
+from tillroll.operators.joins import join_parent
 from tillroll.operators.windows import RowNumber, sliced_window
+from tillroll.plans.products import with_product
 from tillroll.plans.sales import completed_lines, dated
 from tillroll.sources.scratch import materialize
 from tillroll.sources.shop import Shop, Source, open_shop
@@ -36,8 +38,7 @@ def product_recommendations(
     """
     shop = open_shop(spark, source)
     purchases = materialize(
-        dated(completed_lines(shop))
-        .join(shop.products, "product_id", "left_semi")
+        with_product(dated(completed_lines(shop)), shop)
         .groupBy(*_PAIR)
         .agg((F.min("order_date") < cutoff).alias("owned"), (F.max("order_date") >= cutoff).alias("hit"))
     )
@@ -54,11 +55,11 @@ def product_recommendations(
         .join(purchases, _PAIR, "left")
         .fillna({"owned": False, "hit": False})
         .where(~F.col("owned"))
-        .join(chart, "product_id")
+        .transform(join_parent, chart, "product_id")
     )
 
     score = F.col("buyers") + F.col("uplift") / F.sqrt("products")
-    scored = candidates.join(customers, "customer_id").withColumn("score", score)
+    scored = join_parent(candidates, customers, "customer_id").withColumn("score", score)
     chosen = first_per_group(scored, ["customer_id"], [F.desc("score"), "place"], count, position="rank")
     most_bought = first_per_group(candidates, ["customer_id"], ["place"], count, position="rank")
 
@@ -85,7 +86,7 @@ def _chart_toppers(customers: DataFrame, chart: DataFrame, count: int) -> DataFr
     pages = customers.withColumn("page", F.explode(F.sequence(F.lit(1), last_place, F.lit(_PLACES_PER_PAGE))))
     places = F.sequence("page", F.least(F.col("page") + _PLACES_PER_PAGE - 1, last_place))
     dealt = pages.repartition("customer_id", "page").withColumn("place", F.explode(places))
-    return dealt.join(chart, "place").select(*_PAIR)
+    return join_parent(dealt, chart, "place").select(*_PAIR)
 
 
 def _neighbours(history: DataFrame, customers: DataFrame) -> DataFrame:

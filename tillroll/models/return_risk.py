@@ -10,7 +10,8 @@ from tillroll.functions.ratios import log_scale, ratio
 from tillroll.models.evaluation import beside, publish_scores, roc_areas
 from tillroll.models.logistic import fit_probability
 from tillroll.operators.groups import sums, with_group_totals
-from tillroll.plans.products import catalogue
+from tillroll.operators.joins import join_parent
+from tillroll.plans.products import with_product
 from tillroll.plans.sales import completed_orders, dated, valued_lines, with_returned
 from tillroll.schema import CATEGORIES, SEGMENTS
 from tillroll.sources.scratch import materialize, summarize
@@ -51,8 +52,7 @@ def _described_sales(shop: Shop) -> DataFrame:
     in_category = [F.col("category") == label for label in CATEGORIES]
     worth = F.abs("revenue_cents")
     contents = (
-        valued_lines(shop)
-        .join(catalogue(shop), "product_id", "left")
+        with_product(valued_lines(shop), shop, "left")
         .groupBy("order_id")
         .agg(
             F.count("*").alias("line_items"),
@@ -61,8 +61,7 @@ def _described_sales(shop: Shop) -> DataFrame:
             F.array(*(ratio(sum_if(match, worth), F.sum(worth)) for match in in_category)).alias("value_shares"),
         )
     )
-    orders = dated(completed_orders(shop)).join(shop.customers, "customer_id", "left")
-    orders = orders.select(
+    orders = join_parent(dated(completed_orders(shop)), shop.customers, "customer_id", "left").select(
         "order_id",
         "customer_id",
         "order_date",

@@ -9,6 +9,7 @@ never gathered, so a hub needs no special care.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import join_parent
 from tillroll.sources.scratch import materialize
 
 
@@ -25,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     labels = merges.pop()
     for earlier in reversed(merges):
-        labels = earlier.join(labels.toDF("component", "merged_into"), "component", "left").select(
+        labels = join_parent(earlier, labels.toDF("component", "merged_into"), "component", "left").select(
             "node", F.coalesce("merged_into", "component").alias("component")
         )
     return labels
@@ -43,8 +44,8 @@ def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
 
 def _contract(links: DataFrame, targets: DataFrame) -> DataFrame:
     return (
-        links.join(targets.toDF("a", "new_a"), "a")
-        .join(targets.toDF("b", "new_b"), "b")
+        links.transform(join_parent, targets.toDF("a", "new_a"), "a")
+        .transform(join_parent, targets.toDF("b", "new_b"), "b")
         .where(F.col("new_a") != F.col("new_b"))
         .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
         .distinct()

@@ -1,11 +1,13 @@
 """Exact counts of the items that share many groups, such as products that share baskets.
 
 Pairing everything in a group costs the square of its size, which one wholesale basket or one marketplace
-account makes ruinous. Two measures avoid that, and neither loses a pair:
+account makes ruinous. Three measures avoid that, and none loses a pair. The first two are from Bayardo,
+Ma and Srikant, "Scaling Up All Pairs Similarity Search", 2007.
 
-* Prefix filtering (Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search", 2007). Two items
-  that share ``n`` groups still meet when each holds back its ``n - 1`` largest groups. So the giant groups
-  propose no pairs; they are only probed, to complete the counts of pairs that smaller groups proposed.
+* Prefix filtering. Two items that share ``n`` groups still meet when each holds back its ``n - 1`` largest
+  groups. So the giant groups propose no pairs; they are only probed, to complete the counts of the pairs
+  that smaller groups proposed.
+* Size filtering. An item is not paired with one so much commoner that they could never overlap enough.
 * Tiling. Whatever does propose pairs is first cut into tiles of a fixed size, spread over the cluster.
 """
 
@@ -15,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.groups import first_per_group
+from tillroll.operators.joins import join_parent
 from tillroll.sources.scratch import materialize
 
 TILE_ITEMS = 64
@@ -29,41 +32,55 @@ def large_groups(members: DataFrame) -> DataFrame:
 
 
 def co_occurrences(
-    members: DataFrame, min_shared: int = 1, min_jaccard: Fraction = Fraction(0), min_groups: int = 1
+    members: DataFrame,
+    min_shared: int = 1,
+    min_jaccard: Fraction = Fraction(0),
+    min_groups: int = 1,
+    large: DataFrame | None = None,
 ) -> DataFrame:
     """Find all pairs of items that share enough groups.
 
-    ``members`` holds distinct ``(group, item)`` rows and is read several times, so materialize it. A pair
+    ``members`` holds distinct ``(group, item)`` ids and is read several times, so materialize it. A pair
     must share ``min_shared`` groups, and ``min_jaccard`` of the groups that hold either item. Items in fewer
-    than ``min_groups`` groups are not considered. Returns ``item_a`` < ``item_b``, the groups that they
-    have ``shared``, and those that each is in, ``groups_a`` and ``groups_b``.
+    than ``min_groups`` groups are not considered. A caller who has the ``large_groups`` may pass them.
+
+    Returns ``item_a`` < ``item_b``, the numbers of groups that each is in, ``groups_a`` and ``groups_b``,
+    and the number that they have ``shared``.
     """
+    part, whole = min_jaccard.as_integer_ratio()
 
-    def qualifies(shared: Column) -> Column:
-        either = F.col("groups_a") + F.col("groups_b") - shared
-        return (shared >= min_shared) & (shared * min_jaccard.denominator >= either * min_jaccard.numerator)
+    def must_share(groups_a: Column, groups_b: Column) -> Column:
+        return F.greatest(F.lit(min_shared), F.ceil((groups_a + groups_b) * part / (part + whole)))
 
-    large = large_groups(members)
+    large = large_groups(members) if large is None else large
+    large_members = join_parent(members, large, "group")
     counts = members.groupBy("item").agg(F.count("*").alias("groups"))
-    share_of_own = F.ceil(F.col("groups") * min_jaccard.numerator / min_jaccard.denominator)
     items = materialize(
         _with_held_back(
             counts.where(F.col("groups") >= max(min_shared, min_groups)),
-            members.join(large, "group"),
-            must_share=F.greatest(F.lit(min_shared), share_of_own),
+            large_members,
+            must_share=F.greatest(F.lit(min_shared), F.ceil(F.col("groups") * part / whole)),
         )
     )
-    proposing = members.join(items, "item").where(~F.array_contains("held", F.col("group")))
+    proposing = join_parent(members, items, "item").where(~F.array_contains("held", F.col("group")))
+
+    one, other = F.col("one"), F.col("other")
+    needed = must_share(one["groups"], other["groups"])
     proposed = (
-        _pairs_by_tile(proposing.join(large, "group", "left"))
-        .groupBy("item_a", "item_b")
+        _pairs_by_tile(join_parent(proposing, large, "group", "left"))
+        .where(needed <= F.least(one["groups"], other["groups"]))
+        .groupBy(
+            F.least(one["item"], other["item"]).alias("item_a"),
+            F.greatest(one["item"], other["item"]).alias("item_b"),
+            (needed - F.greatest(one["held"], other["held"])).alias("needed_in_tiles"),
+        )
         .agg(F.count("*").alias("shared"))
-        .join(items.toDF("item_a", "groups_a", "held_a"), "item_a")
-        .join(items.toDF("item_b", "groups_b", "held_b"), "item_b")
-        .where(qualifies(F.col("shared") + F.greatest(F.size("held_a"), F.size("held_b"))))
+        .where(F.col("shared") >= F.col("needed_in_tiles"))
     )
-    counted = _count_held_back(proposed, members.join(large, "group", "left_semi"))
-    return counted.where(qualifies(F.col("shared")))
+    for side in "ab":
+        proposed = join_parent(proposed, items.toDF(*(f"{name}_{side}" for name in items.columns)), f"item_{side}")
+    counted = _count_held_back(proposed, large_members)
+    return counted.where(F.col("shared") >= must_share(F.col("groups_a"), F.col("groups_b")))
 
 
 def _with_held_back(items: DataFrame, large_members: DataFrame, must_share: Column) -> DataFrame:
@@ -87,30 +104,31 @@ def _pairs_by_tile(members: DataFrame) -> DataFrame:
     blocks = F.coalesce(F.ceil(F.col("size") / TILE_ITEMS), F.lit(1)).cast("int")
     placed = members.select(
         "group",
-        "item",
-        F.pmod(F.hash("item"), blocks).alias("block"),
+        F.struct("item", "groups", F.size("held").alias("held")).alias("member"),
+        F.pmod(F.xxhash64("item"), blocks).cast("int").alias("block"),
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("facing"),
     )
     low, high = F.least("block", "facing"), F.greatest("block", "facing")
     tiles = placed.groupBy("group", low.alias("low"), high.alias("high")).agg(
-        F.collect_list(F.when(F.col("block") <= F.col("facing"), F.col("item"))).alias("low_items"),
-        F.collect_list(F.when(F.col("block") >= F.col("facing"), F.col("item"))).alias("high_items"),
+        F.collect_list(F.when(F.col("block") <= F.col("facing"), F.col("member"))).alias("low_members"),
+        F.collect_list(F.when(F.col("block") > F.col("facing"), F.col("member"))).alias("high_members"),
     )
+    one_block = F.col("low") == F.col("high")
     return (
-        tiles.withColumn("one", F.explode("low_items"))
-        .withColumn("other", F.explode("high_items"))
-        .where((F.col("low") < F.col("high")) | (F.col("one") < F.col("other")))
-        .select(F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b"))
+        tiles.withColumn("one", F.explode("low_members"))
+        .withColumn("other", F.explode(F.when(one_block, F.col("low_members")).otherwise(F.col("high_members"))))
+        .where(~one_block | (F.col("one.item") < F.col("other.item")))
+        .select("one", "other")
     )
 
 
 def _count_held_back(pairs: DataFrame, large_members: DataFrame) -> DataFrame:
     """Add to ``shared`` each group that one item held back and that also has the other item."""
-    probes = pairs.withColumn("group", F.explode_outer(F.array_union("held_a", "held_b"))).withColumn(
-        "item", F.when(F.array_contains("held_a", F.col("group")), F.col("item_b")).otherwise(F.col("item_a"))
-    )
+    other_item = F.when(F.array_contains("held_a", F.col("group")), F.col("item_b")).otherwise(F.col("item_a"))
     return (
-        probes.join(large_members.withColumn("found", F.lit(True)), ["group", "item"], "left")
+        pairs.withColumn("group", F.explode_outer(F.array_union("held_a", "held_b")))
+        .withColumn("item", other_item)
+        .join(large_members.withColumn("found", F.lit(True)), ["group", "item"], "left")
         .groupBy("item_a", "item_b", "groups_a", "groups_b")
         .agg((F.max("shared") + F.count("found")).alias("shared"))
     )

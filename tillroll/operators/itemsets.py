@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.cooccurrence import co_occurrences, large_groups
 from tillroll.operators.groups import union_all
+from tillroll.operators.joins import join_parent
 from tillroll.sources.scratch import materialize
 
 
@@ -20,21 +21,17 @@ def frequent_itemsets(members: DataFrame, min_count: int, max_size: int) -> Data
     ``members`` holds distinct ``(group, item)`` rows and is read several times, so materialize it.
     Returns ``items``, in ascending order, and ``groups``, the number of groups that contain them.
     """
-    pairs = materialize(co_occurrences(members, min_shared=min_count))
+    large = large_groups(members)
+    pairs = materialize(co_occurrences(members, min_shared=min_count, large=large))
     partners = materialize(_commoner_partners(pairs))
     found = [pairs.select(F.array("item_a", "item_b").alias("items"), F.col("shared").alias("groups"))]
-    tails = _first_tails(members, partners)
+    tails = _first_tails(members, large, partners)
     for _ in range(3, max_size + 1):
         grown = materialize(_grow(tails, partners))
-        frequent = materialize(
-            grown.select("prefix", F.explode("tail").alias("item"), "weight")
-            .groupBy("prefix", "item")
-            .agg(F.sum("weight").alias("groups"))
-            .where(F.col("groups") >= min_count)
-        )
-        found.append(frequent.select(F.sort_array(F.array_append("prefix", F.col("item"))).alias("items"), "groups"))
-        extensions = frequent.groupBy("prefix").agg(F.collect_list("item").alias("extensions"))
-        tails = grown.join(extensions, "prefix").withColumn("tail", F.array_intersect("tail", "extensions"))
+        frequent = materialize(_frequent_extensions(grown, min_count))
+        sets = frequent.select("prefix", F.inline("extensions"))
+        found.append(sets.select(F.sort_array(F.array_append("prefix", F.col("item"))).alias("items"), "groups"))
+        tails = grown.join(frequent, "prefix").withColumn("tail", F.array_intersect("tail", "extensions.item"))
     return union_all(found)
 
 
@@ -46,24 +43,23 @@ def _commoner_partners(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy(rarer.alias("item")).agg(F.collect_list(commoner).alias("partners"))
 
 
-def _first_tails(members: DataFrame, partners: DataFrame) -> DataFrame:
+def _first_tails(members: DataFrame, large: DataFrame, partners: DataFrame) -> DataFrame:
     """For each member, its partners in the same group.
 
     A small group is gathered into an array. A large one never is: its members' partners are looked up.
     """
-    large = large_groups(members)
     of_small = (
-        members.join(large, "group", "left_anti")
+        join_parent(members, large, "group", "left_anti")
         .groupBy("group")
         .agg(F.collect_list("item").alias("items"))
         .where(F.size("items") > 2)
         .withColumn("item", F.explode("items"))
-        .join(partners, "item")
+        .transform(join_parent, partners, "item")
         .select("item", F.array_intersect("partners", "items").alias("tail"))
     )
-    large_members = members.join(large, "group", "left_semi")
+    large_members = join_parent(members, large, "group", "left_semi")
     of_large = (
-        large_members.join(partners, "item")
+        join_parent(large_members, partners, "item")
         .withColumn("partner", F.explode("partners"))
         .join(large_members.withColumnRenamed("item", "partner"), ["group", "partner"], "left_semi")
         .groupBy("group", "item")
@@ -80,7 +76,7 @@ def _grow(tails: DataFrame, partners: DataFrame) -> DataFrame:
     return (
         tails.where(F.size("tail") > 1)
         .withColumn("item", F.explode("tail"))
-        .join(partners, "item")
+        .transform(join_parent, partners, "item")
         .select(
             F.array_append("prefix", F.col("item")).alias("prefix"),
             F.array_intersect("tail", "partners").alias("tail"),
@@ -90,3 +86,15 @@ def _grow(tails: DataFrame, partners: DataFrame) -> DataFrame:
         .groupBy("prefix", "tail")
         .agg(F.sum("weight").alias("weight"))
     )
+
+
+def _frequent_extensions(tails: DataFrame, min_count: int) -> DataFrame:
+    """Per prefix, the items that extend it to a frequent set, each with that set's number of groups."""
+    return (
+        tails.select("prefix", F.explode("tail").alias("item"), "weight")
+        .groupBy("prefix", "item")
+        .agg(F.sum("weight").alias("groups"))
+        .where(F.col("groups") >= min_count)
+        .groupBy("prefix")
+        .agg(F.collect_list(F.struct("item", "groups")).alias("extensions"))
+    )

@@ -10,6 +10,7 @@ from itertools import islice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import join_parent
 from tillroll.sources.scratch import materialize, summarize
 
 LINKS_PER_SHARD = 100_000
@@ -55,7 +56,7 @@ def _routes(links: DataFrame, nodes: DataFrame) -> DataFrame:
 
     Each node also has an empty route to itself, which carries its state through a step without a second join.
     """
-    outward = links.join(nodes, "node").select(
+    outward = join_parent(links, nodes, "node").select(
         "node",
         F.pmod(F.hash("target"), F.col("shards")).alias("shard"),
         "target",

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.groups import union_all
+from tillroll.operators.joins import join_parent
 from tillroll.sources.scratch import materialize
 
 
@@ -24,7 +25,7 @@ def frequent_sequences(histories: DataFrame, min_count: int, max_length: int) ->
     sequence, and others may come between. Returns ``items``, in order, and the number of ``groups``.
     """
     frequent_items = histories.groupBy("item").count().where(F.col("count") >= min_count)
-    histories = materialize(histories.join(frequent_items, "item", "left_semi"))
+    histories = materialize(join_parent(histories, frequent_items, "item", "left_semi"))
     matches = histories.select("group", F.array("item").alias("items"), F.array_min("days").alias("reached"))
     found = []
     for _ in range(2, max_length + 1):

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import join_parent
 from tillroll.operators.windows import GroupSize, RowNumber, sliced_window
 from tillroll.plans.reuse import reusable
 from tillroll.plans.sales import completed_orders, dated, sales, with_month
@@ -26,9 +27,9 @@ def totals_per_customer(sale_rows: DataFrame) -> DataFrame:
     )
 
 
-def with_segment(rows: DataFrame, shop: Shop) -> DataFrame:
-    """The rows whose customer exists, with the customer's ``segment``."""
-    return rows.join(shop.customers.select("customer_id", "segment"), "customer_id")
+def with_segment(rows: DataFrame, shop: Shop, how: str = "inner") -> DataFrame:
+    """Add the customer's ``segment``. Rows of unknown customers stay only if ``how`` is ``left``."""
+    return join_parent(rows, shop.customers.select("customer_id", "segment"), "customer_id", how)
 
 
 @reusable
@@ -55,11 +56,7 @@ def in_value_order(customers: DataFrame, partition_by: Sequence[str] = ()) -> Da
 
 
 def segmented_sales(shop: Shop) -> DataFrame:
-    """Sales of known customers, with the shipping country as ``country`` and the customer's ``segment``.
-
-    Both sides of the join are freshly shuffled, which is what adaptive execution needs to split the
-    partition of a hot customer.
-    """
+    """Sales of known customers, with the shipping country as ``country`` and the customer's ``segment``."""
     return with_segment(sales(shop), shop).withColumnRenamed("shipping_country", "country")
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import to_cents
+from tillroll.operators.joins import join_parent
 from tillroll.plans.reuse import reusable
 from tillroll.plans.sales import completed_lines, with_returned
 from tillroll.schema import COMPLETED
@@ -21,9 +22,14 @@ def catalogue(shop: Shop) -> DataFrame:
     )
 
 
+def with_product(rows: DataFrame, shop: Shop, how: str = "inner") -> DataFrame:
+    """Add the product's ``catalogue`` columns. Rows of unknown products stay only if ``how`` is ``left``."""
+    return join_parent(rows, catalogue(shop), "product_id", how)
+
+
 def with_category(rows: DataFrame, shop: Shop) -> DataFrame:
-    """The rows whose product exists, with its ``category``."""
-    return rows.join(shop.products.select("product_id", "category"), "product_id")
+    """The rows whose product exists, with just its ``category``."""
+    return with_product(rows, shop).select(*rows.columns, "category")
 
 
 def profit_cents(units: str = "quantity") -> Column:

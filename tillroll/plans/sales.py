@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import month_number, year_of
 from tillroll.functions.money import amounts, line_cents
 from tillroll.functions.ratios import percent_change
+from tillroll.operators.joins import join_parent
 from tillroll.plans.reuse import reusable
 from tillroll.schema import COMPLETED
 from tillroll.sources.shop import Shop
@@ -40,9 +41,14 @@ def valued_lines(shop: Shop) -> DataFrame:
     return shop.order_items.withColumn("revenue_cents", line_cents())
 
 
+def lines_of(orders: DataFrame, shop: Shop) -> DataFrame:
+    """The valued lines of the given orders, with the order's columns."""
+    return join_parent(valued_lines(shop), orders, "order_id")
+
+
 def completed_lines(shop: Shop) -> DataFrame:
     """The lines of completed orders, with the order's columns."""
-    return valued_lines(shop).join(completed_orders(shop), "order_id")
+    return lines_of(completed_orders(shop), shop)
 
 
 def order_totals(shop: Shop) -> DataFrame:
@@ -76,6 +82,11 @@ def with_returned(orders: DataFrame, shop: Shop) -> DataFrame:
     return orders.join(returned, "order_id", "left").fillna({"returned": False})
 
 
+def returned_orders(shop: Shop) -> DataFrame:
+    """The orders, of any status, that have at least one return."""
+    return shop.orders.join(shop.returns.select("order_id").distinct(), "order_id")
+
+
 def monthly_totals(shop: Shop) -> DataFrame:
     """Per ``month`` with a sale: ``order_count`` and ``revenue_cents``."""
     return (

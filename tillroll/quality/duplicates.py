@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import amount, line_cents
 from tillroll.operators.groups import with_group_totals
-from tillroll.plans.sales import dated
+from tillroll.operators.joins import join_parent
+from tillroll.plans.sales import dated, lines_of
 from tillroll.sources.scratch import materialize
 from tillroll.sources.shop import Source, open_shop
 
@@ -27,7 +28,7 @@ def duplicate_orders(spark: SparkSession, source: Source) -> DataFrame:
     headers = dated(shop.orders).select("order_id", *_HEADER)
     suspects = with_group_totals(headers, _HEADER, alike=F.count("*")).where(F.col("alike") > 1)
     lines = materialize(
-        shop.order_items.join(suspects, "order_id")
+        lines_of(suspects, shop)
         .groupBy("order_id", *_HEADER, *_LINE)
         .agg(F.count("*").alias("repeats"))
     )
@@ -45,7 +46,7 @@ def _confirmed(copies: DataFrame, lines: DataFrame) -> DataFrame:
     """The copies all of whose lines are in their original, which has just as many."""
     original_lines = lines.select(F.col("order_id").alias("original_order_id"), *_COUNTED_LINE)
     return (
-        lines.join(copies, "order_id")
+        join_parent(lines, copies, "order_id")
         .join(original_lines, original_lines.columns, "left_semi")
         .groupBy("order_id", "original_order_id", "customer_id", "distinct_lines")
         .agg(F.count("*").alias("matching_lines"), F.sum(line_cents() * F.col("repeats")).alias("cents"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.text import fold_ascii
 from tillroll.operators.groups import union_all
+from tillroll.operators.joins import join_parent
 from tillroll.schema import COMPLETED, FOREIGN_KEYS, LABEL_COLUMNS, RETURN_PERIOD_DAYS, TABLES, Table
 from tillroll.sources.shop import Source, open_shop
 
@@ -98,7 +99,7 @@ def check_order_consistency(spark: SparkSession, source: Source) -> DataFrame:
     }
     rules = F.array(*(F.when(condition, rule) for rule, condition in broken.items()))
     return (
-        shop.orders.join(shop.customers, "customer_id", "left")
+        join_parent(shop.orders, shop.customers, "customer_id", "left")
         .join(lines, "order_id", "left")
         .join(returns, "order_id", "left")
         .select("order_id", F.explode(rules).alias("rule"), "customer_id")

@@ -10,7 +10,7 @@ from tillroll.functions.money import amount, amounts
 from tillroll.functions.ratios import mean_amount, percent_change, percent_of, ratio, rounded_ratio
 from tillroll.functions.text import format_label
 from tillroll.operators.groups import sums
-from tillroll.plans.products import catalogue, product_sales, profit_cents
+from tillroll.plans.products import catalogue, product_sales, profit_cents, with_product
 from tillroll.plans.sales import completed_lines, completed_orders, sales, with_year
 from tillroll.schema import CANCELLED, ORDERS, RETURN_PERIOD_DAYS
 from tillroll.sources.shop import Source, open_shop
@@ -31,7 +31,7 @@ def yearly_orders(spark: SparkSession, source: Source) -> DataFrame:
 def loss_making_lines(spark: SparkSession, source: Source) -> DataFrame:
     """List the completed lines that cost more than they brought. Multiplies and subtracts exact amounts."""
     shop = open_shop(spark, source)
-    lines = completed_lines(shop).join(catalogue(shop), "product_id")
+    lines = with_product(completed_lines(shop), shop)
     return lines.where(profit_cents() < 0).select(
         "item_id",
         "product_id",

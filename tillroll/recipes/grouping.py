@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import in_years, month_key
 from tillroll.functions.money import amount, sum_if
 from tillroll.functions.ratios import mean_amount
+from tillroll.operators.joins import join_parent
 from tillroll.plans.products import with_category
 from tillroll.plans.sales import completed_lines, completed_orders, sales, valued_orders
 from tillroll.sources.shop import Source, open_shop
@@ -87,7 +88,7 @@ def frequent_returners(spark: SparkSession, source: Source, min_returns: int = 3
     """List the customer ids that return orders again and again. Filters on an aggregate, as ``HAVING`` does."""
     shop = open_shop(spark, source)
     return (
-        shop.returns.join(shop.orders, "order_id")
+        join_parent(shop.returns, shop.orders, "order_id")
         .groupBy("customer_id")
         .agg(F.count("*").alias("return_count"))
         .where(F.col("return_count") >= min_returns)

@@ -9,7 +9,7 @@ from tillroll.functions.ratios import percent_of
 from tillroll.operators.groups import sums, with_group_totals
 from tillroll.plans.customers import with_segment
 from tillroll.plans.products import with_category
-from tillroll.plans.sales import completed_orders, dated, sales, valued_lines, with_returned, with_year
+from tillroll.plans.sales import completed_orders, dated, lines_of, returned_orders, sales, with_year
 from tillroll.sources.scratch import materialize
 from tillroll.sources.shop import Source, open_shop
 
@@ -17,7 +17,7 @@ from tillroll.sources.shop import Source, open_shop
 def lines_with_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Give every line of a known order with that order's date and status. An inner join, one to many."""
     shop = open_shop(spark, source)
-    lines = valued_lines(shop).join(shop.orders, "order_id")
+    lines = lines_of(shop.orders, shop)
     return lines.select("item_id", "order_id", "order_date", "status", amount("revenue_cents").alias("line_value"))
 
 
@@ -25,7 +25,7 @@ def category_value_by_status(spark: SparkSession, source: Source) -> DataFrame:
     """Total the ordered value per category and order status. Joins the lines to both of their parents."""
     shop = open_shop(spark, source)
     return (
-        with_category(valued_lines(shop).join(shop.orders, "order_id"), shop)
+        with_category(lines_of(shop.orders, shop), shop)
         .groupBy("category", "status")
         .agg(F.count("*").alias("line_count"), amount(F.sum("revenue_cents")).alias("ordered_value"))
     )
@@ -34,9 +34,9 @@ def category_value_by_status(spark: SparkSession, source: Source) -> DataFrame:
 def returned_value_by_segment(spark: SparkSession, source: Source) -> DataFrame:
     """Total the value that each segment sends back, per category. Follows a path through all five tables."""
     shop = open_shop(spark, source)
-    returned = with_segment(with_returned(shop.orders, shop).where("returned"), shop)
+    returned = with_segment(returned_orders(shop), shop)
     return (
-        with_category(valued_lines(shop).join(returned, "order_id"), shop)
+        with_category(lines_of(returned, shop), shop)
         .groupBy("segment", "category")
         .agg(amount(F.sum("revenue_cents")).alias("returned_value"))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import amount, amounts, line_cents
+from tillroll.operators.joins import join_parent
 from tillroll.plans.customers import with_segment
 from tillroll.plans.products import catalogue
 from tillroll.plans.sales import sales, with_returned, with_year
@@ -65,7 +66,7 @@ def domestic_orders(spark: SparkSession, source: Source) -> DataFrame:
     """List the orders that ship to their customer's home country. Compares two columns."""
     shop = open_shop(spark, source)
     return (
-        shop.orders.join(shop.customers, "customer_id")
+        join_parent(shop.orders, shop.customers, "customer_id")
         .where(F.col("shipping_country") == F.col("country"))
         .select("order_id", "customer_id", "country")
     )
