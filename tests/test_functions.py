@@ -35,6 +35,11 @@ def test_amounts_round_from_their_shortest_spelling(check):
     check("double", parse_amount("x"), {**{raw: Decimal(text) for raw, text in good.items()}, **dict.fromkeys(bad)})
 
 
+def test_every_half_cent_rounds_up(spark):
+    cents = spark.range(0, 999_999_999_990, 1_999_993).union(spark.range(500_000))
+    assert cents.where(to_cents(parse_amount((F.col("id") * 10 + 5) / 1000)) != F.col("id") + 1).isEmpty()
+
+
 def test_cents_are_exact_over_the_whole_money_range(spark):
     cents = spark.range(-999_999_999_999, 999_999_999_999, 999_983).union(spark.range(-100_000, 100_000))
     stored = (F.col("id").cast("decimal(14,0)") / 100).cast("decimal(12,2)")

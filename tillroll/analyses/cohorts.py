@@ -15,7 +15,7 @@ from tillroll.functions.ratios import ratio
 from tillroll.operators.series import fill_gaps
 from tillroll.operators.windows import so_far
 from tillroll.plans.customers import active_days, active_months, with_cohort, with_segment
-from tillroll.plans.sales import sales, valued_orders, with_month
+from tillroll.plans.sales import completed_orders, sales, valued_orders, with_month
 from tillroll.schema import COMPLETED
 from tillroll.sources.shop import Source, open_shop
 
@@ -46,7 +46,10 @@ def cohort_activity(
     Cohorts are found over all history before the range, two ``YYYY-MM`` months, is applied.
     """
     return (
-        with_cohort(active_months(open_shop(spark, source)))
+        with_month(completed_orders(open_shop(spark, source)))
+        .groupBy("customer_id")
+        .agg(F.min("month").alias("cohort"), F.collect_set("month").alias("months"))
+        .withColumn("month", F.explode("months"))
         .groupBy("cohort", "month")
         .agg(F.count("*").alias("active_customers"))
         .select(

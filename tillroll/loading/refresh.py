@@ -70,7 +70,7 @@ def _restatements(shop: Shop, update: Update) -> DataFrame:
     order_ids = old_lines.select("order_id").union(line_changes.select("order_id")).distinct()
     old_orders = materialize(until_now(ORDERS).join(order_ids, "order_id", "left_semi"))
     new_orders = overlay(old_orders, order_changes, ["order_id"])
-    return materialize(_by_month(new_lines, new_orders).unionByName(_by_month(old_lines, old_orders, sign=-1)))
+    return _by_month(new_lines, new_orders).unionByName(_by_month(old_lines, old_orders, sign=-1))
 
 
 def _by_month(lines: DataFrame, orders: DataFrame, sign: int = 1) -> DataFrame:

@@ -52,7 +52,8 @@ def _fit_centres(customers: DataFrame, count: int, seed: int) -> list[Point]:
         return [tuple(row.point) for row in few]
 
     def fit(start: int) -> KMeansModel:
-        means = KMeans(k=count, seed=seed + start, weightCol="weight", maxIter=50, tol=0.01)
+        # Each seeding step finds at least one new point, so even a lopsided shop gets all its groups.
+        means = KMeans(k=count, initSteps=count, seed=seed + start, weightCol="weight", maxIter=50, tol=0.01)
         return means.fit(points.select(array_to_vector("point").alias("features"), "weight"))
 
     models = map_together(customers.sparkSession, fit, range(STARTS))

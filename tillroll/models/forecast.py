@@ -1,8 +1,9 @@
 """Daily revenue per category, a few weeks ahead."""
 
 from datetime import date
+from math import sqrt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import amount, sum_if
@@ -11,13 +12,16 @@ from tillroll.models.evaluation import publish_scores
 from tillroll.operators.groups import sums
 from tillroll.plans.products import with_category
 from tillroll.plans.sales import completed_lines
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize, summarize
 from tillroll.sources.shop import Source, open_shop
 
 WEEK = 7
+YEAR = 52 * WEEK
 # Each week of history weighs this much of the week after it.
 WEEKLY_DECAY = 0.8
-WEEKS_FOR_WEEKDAY_SHAPE = 52
+# A shop's first months show its launch and not the season, so they give no seasonal lift.
+LAUNCH = 26 * WEEK
+MAX_LIFT = 2.0
 
 
 def category_revenue_forecast(
@@ -25,8 +29,8 @@ def category_revenue_forecast(
 ) -> DataFrame:
     """Forecast each category's revenue for the ``days`` from ``cutoff``, and set it beside what happened.
 
-    A category's weekly level is an exponentially weighted mean of its past weeks. It is spread over the
-    weekdays as the whole shop's revenue was in the last year, which also serves categories with little
+    A category's weekly level is an exponentially weighted mean of its past weeks. The season and the spread
+    over the weekdays are taken from the whole shop's last year, which also serves categories with little
     history. The quality table sets the error beside that of repeating the last week.
     """
     shop = open_shop(spark, source)
@@ -40,7 +44,8 @@ def category_revenue_forecast(
     history = daily.where(F.col("offset") < 0).withColumn("weekday", weekday)
     last_week = history.where(F.col("offset") >= -WEEK).select("category", "weekday", "revenue_cents")
     scores = (
-        _weekly_levels(history)
+        history.groupBy("category")
+        .agg((_weekly_level(0) * _seasonal_lift(history, days)).alias("weekly_cents"))
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .withColumn("weekday", weekday)
         .join(_weekday_shares(history), "weekday", "left")
@@ -58,17 +63,27 @@ def category_revenue_forecast(
     return publish_scores(scores, _quality, output).drop("last_week_revenue")
 
 
-def _weekly_levels(history: DataFrame) -> DataFrame:
-    """Weeks without sales count as zero from the category's first week on, without needing a row."""
-    weeks_back = F.floor((-F.col("offset") - 1) / WEEK)
+def _weekly_level(before: int) -> Column:
+    """Aggregate: the level ahead of a day. Weeks without sales count as zero once sales have begun."""
+    weeks_back = F.when(F.col("offset") < before, F.floor((before - F.col("offset") - 1) / WEEK))
     weighted = F.sum(F.col("revenue_cents") * F.pow(WEEKLY_DECAY, weeks_back))
     all_weights = (1 - F.pow(WEEKLY_DECAY, F.max(weeks_back) + 1)) / (1 - WEEKLY_DECAY)
-    return history.groupBy("category").agg(F.greatest(weighted / all_weights, F.lit(0.0)).alias("weekly_cents"))
+    return F.greatest(weighted / all_weights, F.lit(0.0))
+
+
+def _seasonal_lift(history: DataFrame, days: int) -> float:
+    """How the same days compared with the level a year ago. One year is thin evidence, so it counts half."""
+    days = min(days, YEAR)
+    same_days = sum_if(F.col("offset").between(-YEAR, days - YEAR - 1), "revenue_cents")
+    then = summarize(history, lift=ratio(same_days * WEEK / days, _weekly_level(-YEAR)), start=F.min("offset"))
+    if then.lift is None or then.lift <= 0 or then.start > -YEAR - LAUNCH:
+        return 1.0
+    return min(max(sqrt(then.lift), 1 / MAX_LIFT), MAX_LIFT)
 
 
 def _weekday_shares(history: DataFrame) -> DataFrame:
     weekdays = (
-        history.where(F.col("offset") >= -WEEK * WEEKS_FOR_WEEKDAY_SHAPE)
+        history.where(F.col("offset") >= -YEAR)
         .groupBy("weekday")
         .agg(sum_if(F.col("revenue_cents") > 0, "revenue_cents").alias("cents"))
     )

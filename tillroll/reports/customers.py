@@ -8,6 +8,7 @@ from tillroll.functions.money import amount
 from tillroll.functions.ratios import mean_amount, percent_of, rounded_ratio
 from tillroll.operators.windows import ntile, so_far
 from tillroll.plans.customers import buyer_type, buyers, in_value_order, segmented_sales
+from tillroll.sources.scratch import materialize
 from tillroll.sources.shop import Source, open_shop
 
 
@@ -36,7 +37,7 @@ def top_customers(spark: SparkSession, source: Source, count: int = 20) -> DataF
     Ties go to the smaller customer id. Only the leaders enter the window, and only they get their names.
     """
     shop = open_shop(spark, source)
-    revenues = buyers(shop).select("customer_id", "revenue_cents")
+    revenues = materialize(buyers(shop).select("customer_id", "revenue_cents"))
     best_first = [F.desc("revenue_cents"), F.asc("customer_id")]
     in_order = Window.orderBy(*best_first)
     leaders = (

@@ -11,6 +11,10 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing, without the two sorts, when every measured partition of one side is small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Rows here are a few integers that compress well, so even a small shuffle is worth several cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Micro-batches and iterations repeat the same plans; the default cache is too small to keep their code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Spark's default timestamp encoding has no statistics, so filters on time could skip no file.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",

@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.operators.groups import newest_per_key, overlay, union_all
+from tillroll.operators.groups import newest_per_key, overlay, sums, union_all
 from tillroll.schema import FLAG, INTEGER, columns
 from tillroll.sources.files import Location
-from tillroll.sources.scratch import scratch_path, summarize
+from tillroll.sources.scratch import materialize, scratch_path, summarize
 from tillroll.sources.versions import Version, committed_versions, new_version, table_path
 
 FOLD_EVERY = 8
@@ -69,12 +69,13 @@ class TableStore:
         Only files that can meet ``within`` are read. It is applied before the newest row of each key is
         chosen, so it must stay true for a key once it has been true. By default it is the wanted range of the
         first column: where ids rise with time, the work follows the age of what is asked for, not the size
-        of the table.
+        of the table. The rows are fetched at once, so that using them twice does not scan the table twice.
         """
         if not self.version:
             return self._empty(table)
         within = in_range_of(wanted, wanted.columns[0]) if within is None else within
-        return self._current(table, [part.where(within) for part in self._parts(table)], wanted.distinct())
+        parts = [part.where(within) for part in self._parts(table)]
+        return materialize(self._current(table, parts, wanted.distinct()))
 
     def keys_ever(self, table: KeyedTable, condition: Column) -> DataFrame:
         """The keys whose row meets ``condition``, and perhaps some whose row once did. Needs no shuffle."""
@@ -168,6 +169,9 @@ class Update:
     def add(self, table: KeyedTable, increments: DataFrame, remove_when: Column | None = None) -> DataFrame:
         """Add ``increments`` to the totals of their keys. A missing key or column counts as 0."""
         totals = [F.zeroifnull(F.sum(name)).alias(name) for name in table.schema.names if name not in table.key]
+        if self.before.version:
+            given = [name for name in table.schema.names if name in increments.columns and name not in table.key]
+            increments = materialize(increments.groupBy(*table.key).agg(*sums(*given)))
         stored = self.before.lookup(table, increments.select(*table.key))
         changes = stored.unionByName(increments, allowMissingColumns=True).groupBy(*table.key).agg(*totals)
         return self._write(table, changes.withColumn(_REMOVED, F.lit(False) if remove_when is None else remove_when))

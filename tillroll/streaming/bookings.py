@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import utc_day
 from tillroll.functions.money import amount, line_cents
-from tillroll.operators.groups import overlay, sums, top_per_group
+from tillroll.operators.groups import overlay, top_per_group
 from tillroll.plans.products import with_category
 from tillroll.schema import DATE, INTEGER, ORDER_ITEM_FEED, SCHEMAS, TEXT, columns
 from tillroll.sources.keyed import KeyedTable, Update
@@ -17,12 +17,7 @@ from tillroll.streaming.runner import CATCH_UP, Pace, follow_feeds, is_late
 TRENDING_DAYS = 7
 TRENDING_PLACES = 3
 
-BOOKED_LINES = KeyedTable(
-    "booked_lines",
-    columns(item_id=INTEGER, day=DATE, category=TEXT, product_id=INTEGER, units=INTEGER, booked_cents=INTEGER),
-    key=("item_id",),
-    append_only=True,
-)
+SEEN_LINES = KeyedTable("seen_lines", SCHEMAS[ORDER_ITEM_FEED], key=("item_id",), append_only=True)
 LATE_LINES = KeyedTable("late_lines", SCHEMAS[ORDER_ITEM_FEED], key=("item_id",), append_only=True)
 DAILY_BOOKINGS = KeyedTable(
     "daily_bookings",
@@ -54,7 +49,7 @@ def stream_daily_category_bookings(
         output,
         pace,
         feeds=[ORDER_ITEM_FEED],
-        tables=[BOOKED_LINES, LATE_LINES, DAILY_BOOKINGS],
+        tables=[SEEN_LINES, LATE_LINES, DAILY_BOOKINGS],
         apply=partial(_update_days, shop),
     )
     return store.read(DAILY_BOOKINGS).select(
@@ -63,10 +58,9 @@ def stream_daily_category_bookings(
 
 
 def _update_days(shop: Shop, update: Update, lines: DataFrame) -> None:
-    lines = _bookings(lines, shop)
-    update.insert_new(LATE_LINES, lines.where(is_late()))
-    fresh = update.insert_new(BOOKED_LINES, lines.where(~is_late()))
-    update.add(DAILY_BOOKINGS, fresh.withColumn("line_count", F.lit(1)))
+    fresh = _fresh_lines(update, lines)
+    update.upsert(LATE_LINES, with_category(fresh.where(is_late()), shop))
+    update.add(DAILY_BOOKINGS, _daily_totals(fresh.where(~is_late()), shop))
 
 
 def stream_trending_products(
@@ -83,7 +77,7 @@ def stream_trending_products(
         output,
         pace,
         feeds=[ORDER_ITEM_FEED],
-        tables=[BOOKED_LINES, WINDOW_BOOKINGS, TRENDING_PRODUCTS],
+        tables=[SEEN_LINES, WINDOW_BOOKINGS, TRENDING_PRODUCTS],
         apply=partial(_update_ranking, shop),
     )
     return store.read(TRENDING_PRODUCTS).select(
@@ -93,9 +87,7 @@ def stream_trending_products(
 
 def _update_ranking(shop: Shop, update: Update, lines: DataFrame) -> None:
     increments = (
-        update.insert_new(BOOKED_LINES, _bookings(lines, shop))
-        .groupBy("category", "product_id", "day")
-        .agg(*sums("booked_cents"))
+        _daily_totals(_fresh_lines(update, lines), shop)
         .withColumn("days_back", F.explode(F.lit(list(range(TRENDING_DAYS)))))
         .withColumn("window_start", F.date_sub("day", "days_back"))
     )
@@ -107,9 +99,14 @@ def _update_ranking(shop: Shop, update: Update, lines: DataFrame) -> None:
     update.upsert(TRENDING_PRODUCTS, leaders, replacing=update.before.lookup(TRENDING_PRODUCTS, rankings))
 
 
-def _bookings(lines: DataFrame, shop: Shop) -> DataFrame:
-    """The lines that can be dated, valued and put in a category."""
-    complete = lines.dropna(subset=["event_time", "quantity", "unit_price"])
-    return with_category(complete, shop).withColumns(
-        {"day": utc_day("event_time"), "units": F.col("quantity"), "booked_cents": line_cents()}
+def _fresh_lines(update: Update, lines: DataFrame) -> DataFrame:
+    """The lines that can be dated and valued, and that no earlier batch has brought."""
+    return update.insert_new(SEEN_LINES, lines.dropna(subset=["event_time", "quantity", "unit_price"]))
+
+
+def _daily_totals(lines: DataFrame, shop: Shop) -> DataFrame:
+    """Per day and known product, with its category."""
+    totals = lines.groupBy(utc_day("event_time").alias("day"), "product_id").agg(
+        F.count("*").alias("line_count"), F.sum("quantity").alias("units"), F.sum(line_cents()).alias("booked_cents")
     )
+    return with_category(totals, shop)
