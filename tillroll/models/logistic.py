@@ -2,8 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +26,8 @@ def fit_probability(examples: DataFrame, outcome: Column, features: Sequence[Col
     if min(seen.positives, seen.rows - seen.positives) < MIN_EXAMPLES_PER_OUTCOME:
         return F.lit((seen.positives + 1) / (seen.rows + 2))
 
-    regression = LogisticRegression(regParam=1 / seen.rows, tol=1e-4)
+    # With few features, Newton's method needs a handful of passes where LogisticRegression needs a hundred.
+    regression = GeneralizedLinearRegression(family="binomial", regParam=1 / seen.rows, tol=1e-3)
     model = regression.fit(training.select("label", array_to_vector("x").alias("features")))
     intercept, *weights = (round(float(weight), _WEIGHT_DIGITS) for weight in (model.intercept, *model.coefficients))
     log_odds = sum((weight * feature for weight, feature in zip(weights, features)), F.lit(intercept))

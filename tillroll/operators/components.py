@@ -33,13 +33,14 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
-    hash_a, hash_b = F.xxhash64(F.lit(seed), "a"), F.xxhash64(F.lit(seed), "b")
+    """The first pass goes by id instead of by hash, which at once settles every star around a smallest id."""
+    draw_a, draw_b = (F.xxhash64(F.lit(seed), end) if seed else F.col(end) for end in "ab")
     offers = links.select(
         F.explode(F.array("a", "b")).alias("node"),
-        F.when(hash_a <= hash_b, F.col("a")).otherwise(F.col("b")).alias("target"),
-        F.least(hash_a, hash_b).alias("target_hash"),
+        F.when(draw_a <= draw_b, F.col("a")).otherwise(F.col("b")).alias("target"),
+        F.least(draw_a, draw_b).alias("draw"),
     )
-    return offers.groupBy("node").agg(F.min_by("target", "target_hash").alias("component"))
+    return offers.groupBy("node").agg(F.min_by("target", "draw").alias("component"))
 
 
 def _contract(links: DataFrame, targets: DataFrame) -> DataFrame:
