@@ -64,7 +64,8 @@ def _line(random: Random) -> tuple:
 
 
 def _email(random: Random) -> str:
-    return random.choice([f"person{random.randrange(150)}@mail.test"] * 6 + ["n/a", "", " Desk@Firm.test", "desk@firm.test"])
+    personal = f"person{random.randrange(150)}@mail.test"
+    return random.choice([personal] * 6 + ["n/a", "", " Desk@Firm.test", "desk@firm.test"])
 
 
 def _stored(random: Random) -> dict[str, list[tuple]]:
@@ -131,10 +132,11 @@ def _staged(random: Random, stored: dict[str, list[tuple]]) -> dict[str, list[tu
         (key, customer, str(day or "2022-01-01"), status, country)
         for key, customer, day, status, country in stored["shop_orders"][100:160]
     ]
-    return {
-        name: _with_repeats(random, [(key, _instant(random), *_with_holes(random, row)) for key, row in enumerate(table)])
-        for name, table in rows.items()
-    }
+    return {name: _as_changes(random, table) for name, table in rows.items()}
+
+
+def _as_changes(random: Random, rows: list[tuple]) -> list[tuple]:
+    return _with_repeats(random, [(key, _instant(random), *_with_holes(random, row)) for key, row in enumerate(rows)])
 
 
 def _feeds(random: Random) -> dict[str, list[tuple]]:

@@ -71,9 +71,9 @@ def stoppable_commits() -> Iterator[None]:
     """Let tests stop a job just before or just after it commits."""
     commit = versions._commit
 
-    def commit_unless_stopped(spark: SparkSession, root: str, name: str) -> None:
+    def commit_unless_stopped(spark: SparkSession, root: str, version: versions.Version) -> None:
         if _planned_stops.get(root) != "before":
-            commit(spark, root, name)
+            commit(spark, root, version)
         if root in _planned_stops:
             raise Stopped
 

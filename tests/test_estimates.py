@@ -117,8 +117,8 @@ def test_the_sample_holds_whole_sales_and_estimates_revenue(spark, shop, output)
         FROM {SALES} WHERE order_date IS NOT NULL GROUP BY 1 ORDER BY 1
     """
     sample = current_folder(spark, output)
-    for row, whole, drawn in zip(found, rows_of(run_sql(by_year, shop)), rows_of(run_sql(by_year, sample)), strict=True):
-        year, count, revenue, squares = whole
+    in_shop, in_sample = rows_of(run_sql(by_year, shop)), rows_of(run_sql(by_year, sample))
+    for row, (year, count, revenue, squares), drawn in zip(found, in_shop, in_sample, strict=True):
         assert row == (year, count, drawn[1], pytest.approx(10 * drawn[2]))
         assert abs(row[2] - count / 10) <= 1 + 1.5 * sqrt(count) and abs(row[3] - revenue) <= 18 * sqrt(squares)
 

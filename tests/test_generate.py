@@ -49,7 +49,8 @@ def test_tables_are_typed_complete_keyed_and_counted(spark, folder, tables):
         assert read_published(spark, folder, table.stored_name).schema == table.schema
         assert tables[table.name][table.key].is_unique and tables[table.name].notna().all(axis=None)
     assert sorted(tables["customers"].customer_id) == list(range(1, 4_001))
-    assert dict(rows_of(read_published(spark, folder, "load_report"))) == {name: len(rows) for name, rows in tables.items()}
+    reported = dict(rows_of(read_published(spark, folder, "load_report")))
+    assert reported == {name: len(rows) for name, rows in tables.items()}
     assert set(rows_of(quality.check_foreign_keys(spark, folder).select("violations"))) == {(0,)}
 
 

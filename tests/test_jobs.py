@@ -63,6 +63,11 @@ def test_a_generated_shop_can_be_reported_on(run, tmp_path, output):
     assert [row["rank"] for row in saved] == [1, 2, 3]
 
 
+def test_large_amounts_are_printed_in_full(run, tmp_path):
+    orders, lines = [(1, 1, "2023-01-01", "completed", "US")], [(1, 1, 1, 3, "41152263.04")]
+    assert "|123456789.12|" in run("monthly_revenue", deliver(tmp_path, shop_orders=orders, shop_order_items=lines))
+
+
 def test_a_job_that_keeps_tables_needs_an_output(run, tmp_path):
     with pytest.raises(SystemExit):
         run("upsert_orders", tmp_path)

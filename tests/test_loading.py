@@ -22,10 +22,7 @@ from tillroll.plain_sql import plain_sql
 from tillroll.schema import TABLES
 from tillroll.sources.versions import read_published
 
-INCREMENTAL = {
-    job.__name__: job
-    for job in (loading.upsert_orders, loading.upsert_order_items, loading.refresh_monthly_revenue, loading.customer_history)
-}
+INCREMENTAL = ["upsert_orders", "upsert_order_items", "refresh_monthly_revenue", "customer_history"]
 MONDAY, TUESDAY, WEDNESDAY = at("2024-01-01"), at("2024-01-02"), at("2024-01-03")
 
 
@@ -47,7 +44,7 @@ def split_deliveries(spark, awkward, tmp_path_factory):
     outputs = tmp_path_factory.mktemp("outputs")
 
     def check(name):
-        job, output = INCREMENTAL[name], str(outputs / name)
+        job, output = getattr(loading, name), str(outputs / name)
         job(spark, parts[0], output)
         with stopping_before_commit(output), pytest.raises(Stopped):
             job(spark, parts[1], output)

@@ -98,7 +98,8 @@ def test_frequent_sequences_are_exact(spark):
     followed = Counter()
     for history in histories.values():
         picks = (pick for length in (2, 3) for pick in combinations(sorted(history), length))
-        followed.update({tuple(item for _, item in pick) for pick in picks if all(a[0] < b[0] for a, b in pairwise(pick))})
+        on_rising_days = (pick for pick in picks if all(a[0] < b[0] for a, b in pairwise(pick)))
+        followed.update({tuple(item for _, item in pick) for pick in on_rising_days})
     expected = {items: n for items, n in followed.items() if n >= 9}
     assert max(map(len, expected)) == 3 and len(expected) < len(followed)
 

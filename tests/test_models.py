@@ -13,7 +13,9 @@ from tillroll import Shop, analyses, models
 from tillroll.plain_sql import plain_sql
 from tillroll.sources.versions import read_published
 
-LINES = "(FROM shop_orders JOIN shop_order_items USING (order_id) WHERE status = 'completed' AND order_date IS NOT NULL)"
+LINES = """(
+    FROM shop_orders JOIN shop_order_items USING (order_id) WHERE status = 'completed' AND order_date IS NOT NULL
+)"""
 CUSTOMERS = f"""
     SELECT customer_id, max(order_date) FILTER (order_date < '2023-07-01') AS last_order,
            bool_or(order_date BETWEEN '2023-07-01' AND '2023-12-31') AS bought_again,
@@ -131,7 +133,8 @@ def test_customer_value(fitted, folders, data):
     truth = run_sql(CUSTOMERS, folders[data]).to_pandas()
     pd.testing.assert_frame_equal(scores.iloc[:, :3], truth[["customer_id", "previous_revenue", "actual_revenue"]])
     assert np.isfinite(scores.predicted_revenue).all() and (scores.predicted_revenue >= 0).all()
-    error, baseline = ((scores[name] - truth.actual_revenue).abs().mean() for name in ("predicted_revenue", "previous_revenue"))
+    error = (scores.predicted_revenue - truth.actual_revenue).abs().mean()
+    baseline = (truth.previous_revenue - truth.actual_revenue).abs().mean()
     assert (quality.absolute_error[0], quality.absolute_error_of_previous[0]) == pytest.approx((error, baseline))
     if data == "sample":
         assert error < baseline and 0.5 <= scores.predicted_revenue.sum() / truth.actual_revenue.sum() <= 1.5
@@ -212,7 +215,8 @@ def test_category_forecast(fitted, folders, data):
     truth = run_sql(statement, folders[data]).to_pandas()
     pd.testing.assert_frame_equal(scores.iloc[:, :3], truth.iloc[:, :3])
     assert np.isfinite(scores.forecast_revenue).all() and (scores.forecast_revenue >= 0).all()
-    error, baseline = ((guess - truth.actual_revenue).abs().sum() for guess in (scores.forecast_revenue, truth.last_week))
+    error = (scores.forecast_revenue - truth.actual_revenue).abs().sum()
+    baseline = (truth.last_week - truth.actual_revenue).abs().sum()
     assert (quality.absolute_error[0], quality.absolute_error_of_last_week[0]) == pytest.approx((error, baseline))
     if data == "sample":
         assert error < baseline

@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 
 from tests.support import Stopped, deliver, rows_of
 from tillroll import Shop
-from tillroll.analyses import customer_cohorts
+from tillroll.analyses import customer_cohorts, sales_lines
+from tillroll.loading import upsert_orders
 from tillroll.schema import INTEGER, ORDERS, columns
 from tillroll.sources import keyed
+from tillroll.sources.files import Location
 from tillroll.sources.keyed import KeyedTable, TableStore
-from tillroll.sources.scratch import materialize, shared_folder
-from tillroll.sources.versions import ConcurrentWriteError, new_version, read_published
+from tillroll.sources.scratch import materialize, scratch_scope, shared_folder
+from tillroll.sources.versions import ConcurrentWriteError, new_version, read_published, version_count
+from tillroll.streaming import stream_order_upsert
+from tillroll.threads import map_together
 
 ORDER = (1, 7, "2022-01-10", "completed", "US")
 VALUES = KeyedTable("values", columns(key=INTEGER, value=INTEGER), key=("key",))
@@ -45,6 +49,14 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
 
 
+def test_a_scope_removes_its_own_intermediate_tables_and_no_others(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        [inside] = map_together(spark, materialize, [spark.range(3)])
+        assert inside.count() == 3
+    assert not Location(spark, inside.inputFiles()[0]).exists() and outside.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
@@ -55,18 +67,27 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
 
 
 def test_a_version_shows_only_once_it_is_complete(spark, output):
-    with new_version(spark, output) as version:
+    with new_version(spark, output, "numbers") as version:
         first = version.write("numbers", spark.range(1))
-    with pytest.raises(Stopped), new_version(spark, output) as version:
+    with pytest.raises(Stopped), new_version(spark, output, "numbers") as version:
         version.write("numbers", spark.range(2))
         raise Stopped
     assert read_published(spark, output, "numbers").count() == 1
 
-    with new_version(spark, output) as version:
+    with new_version(spark, output, "numbers") as version:
         version.write("numbers", spark.range(3))
     assert (version.number, read_published(spark, output, "numbers").count(), first.count()) == (2, 3, 1)
 
 
+def test_an_output_refuses_the_tables_of_another_job(spark, tmp_path, output):
+    with new_version(spark, output, "numbers") as version:
+        version.write("numbers", spark.range(1))
+    for job in (sales_lines, upsert_orders, stream_order_upsert):
+        with pytest.raises(ValueError, match="holds numbers"):
+            job(spark, deliver(tmp_path / "shop"), output)
+    assert version_count(spark, output) == 1
+
+
 def test_a_writer_that_was_overtaken_does_not_commit(spark, output):
     slow, fast = TableStore(spark, output), TableStore(spark, output)
     with fast.update([VALUES]) as update:

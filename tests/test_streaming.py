@@ -1,5 +1,7 @@
 """Live tables end up the same however the messages are ordered, batched or interrupted."""
 
+import os
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from time import monotonic, sleep
@@ -103,7 +105,7 @@ def test_the_clock_raises_a_flag_and_a_late_close_withdraws_it(feed):
 def test_a_late_message_joins_two_sessions_without_counting_an_order_twice(feed):
     job = streaming.stream_order_sessions
     times = [f"2024-01-01 {clock}" for clock in ("09:00", "09:30", "10:00", "11:00", "11:10", "10:30")]
-    placed = [message(key, time, order, "processing") for key, (time, order) in enumerate(zip(times, (1, 2, 2, 3, 1, 4)))]
+    placed = [message(key, times[key], order, "processing") for key, order in enumerate((1, 2, 2, 3, 1, 4))]
     assert [row[3] for row in feed(job, order_feed=placed[:5])] == [2, 2]
     assert feed(job, order_feed=placed[5:]) == [(1, at(times[0]), at(times[4]), 4)]
     assert [row[3] for row in feed(job, order_feed=[message(9, times[4], 5, "processing")])] == [5]
@@ -117,6 +119,15 @@ def test_a_credit_line_drops_a_product_out_of_the_ranking(feed):
     assert {row[1] for row in feed(job, order_item_feed=[line(9, "2024-01-05", 7, -4, product_id=4)])} == {1, 2, 3}
 
 
+def test_a_file_with_an_old_timestamp_still_counts(feed, tmp_path):
+    job = streaming.stream_order_upsert
+    feed(job, order_feed=[message(1, "2024-01-01", 7, "processing")])
+    archive = Path(deliver(tmp_path / "archive", order_feed=[message(2, "2024-01-01", 8, "processing")]))
+    [file] = (archive / "order_feed.parquet").iterdir()
+    os.utime(shutil.copy(file, tmp_path / "feeds" / "order_feed.parquet"), (0, 0))
+    assert [row[0] for row in feed(job)] == [7, 8]
+
+
 def test_a_running_job_picks_up_files_until_it_is_stopped(spark, tmp_path, output):
     def wait_for_version(number):
         deadline = monotonic() + 120

@@ -18,7 +18,8 @@ def explained(spark, tmp_path_factory):
     customers = {1: "retail", 2: "wholesale"}
     products = {1: "Books", 2: "Books", 3: "Books", 4: "Beauty", 5: "Beauty", 6: "Beauty"}
     orders, lines = [], []
-    for key, (month, country, customer, item) in enumerate(product(range(1, 13), ["US", "UK", "France"], customers, products)):
+    cells = product(range(1, 13), ["US", "UK", "France"], customers, products)
+    for key, (month, country, customer, item) in enumerate(cells):
         quantity = 100 + month % 3 + random.randrange(2)
         if month >= 5 and (country, customer, item) == ("UK", 2, 3):
             quantity += 900

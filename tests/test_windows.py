@@ -33,7 +33,8 @@ def skewed(spark):
 
 
 @pytest.mark.parametrize(
-    ("slices", "partition_by", "descending"), [(1, ["team"], False), (5, [], True), (23, ["team"], True), (23, [], False)]
+    ("slices", "partition_by", "descending"),
+    [(1, ["team"], False), (5, [], True), (23, ["team"], True), (23, [], False)],
 )
 def test_sliced_windows_equal_plain_windows(spark, skewed, slices, partition_by, descending):
     with configured(spark, {"spark.sql.shuffle.partitions": str(slices)}):

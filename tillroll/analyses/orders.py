@@ -37,7 +37,7 @@ def sales_lines(spark: SparkSession, source: Source, output: str | None = None)
         amount(F.col("quantity") * F.col("cost_cents")).alias("line_cost"),
         amount(profit_cents()).alias("profit"),
     )
-    with new_version(spark, output) as version:
+    with new_version(spark, output, "sales lines") as version:
         # Rebalancing gives a quiet month one file and splits a busy month over many tasks.
         return version.write("sales_lines", lines.hint("rebalance", "month"), partition_by=("month",))
 

@@ -120,6 +120,7 @@ def _pick_disjoint(candidates: DataFrame, count: int) -> DataFrame:
         best = first_per_group(candidates, ["month"], strongest_first, 1, position="rank")
         best = materialize(best.withColumn("rank", F.lit(rank).cast("long")))
         picks.append(best)
+        # One row per unusual month.
         picked = F.broadcast(best.select("month", F.struct(*DIMENSIONS).alias("picked")))
         candidates = candidates.join(picked, "month").where(_apart_from("picked")).drop("picked")
     return union_all(picks)

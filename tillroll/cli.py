@@ -6,6 +6,9 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from tillroll.jobs import Job, all_jobs, jobs_by_topic, purpose
 from tillroll.session import build_session
 from tillroll.streaming.runner import Pace
@@ -24,10 +27,20 @@ def main(argv: Sequence[str] | None = None) -> None:
     if "interval" in arguments:
         arguments["pace"] = Pace(arguments.pop("interval"), arguments.pop("files_per_batch"))
     result = job(build_session(f"tillroll {job.__name__}"), **arguments)
-    if save:
-        result.write.format(save_format).save(save, header=True)
+    if not save:
+        _with_plain_numbers(result).show(show, truncate=40)
+    elif save_format == "csv":
+        keep_text = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        _with_plain_numbers(result).write.csv(save, header=True, **keep_text)
     else:
-        result.show(show, truncate=40)
+        result.write.save(save, save_format)
+
+
+def _with_plain_numbers(rows: DataFrame) -> DataFrame:
+    """Spell floating-point columns for people: Spark would write an amount from ten million up as 1.0E7."""
+    plain = F.lit("0.0###########")
+    spelled = {name: F.call_function("format_number", name, plain) for name, kind in rows.dtypes if kind == "double"}
+    return rows.withColumns(spelled)
 
 
 def _print_jobs() -> None:

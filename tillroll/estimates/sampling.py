@@ -23,7 +23,7 @@ def sampled_revenue_estimate(
     shop = open_shop(spark, source)
     drawn = Draws("order_id", seed).integer("sample", 1, one_in) == 1
     orders = dated(completed_orders(shop)).where(drawn)
-    with new_version(spark, output) as version:
+    with new_version(spark, output, "sampled sales") as version:
         lines = lines_of(orders, shop).where(drawn)
         lines = version.write(ORDER_ITEMS.stored_name, lines.select(*ORDER_ITEMS.columns))
         version.write(ORDERS.stored_name, orders.join(lines.select("order_id").distinct(), "order_id", "left_semi"))

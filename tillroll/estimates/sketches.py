@@ -32,7 +32,7 @@ def approx_active_buyers(spark: SparkSession, source: Source, output: str | None
         .agg(F.count("*").alias("order_count"), F.hll_sketch_agg("customer_id", DISTINCT_SKETCH_BITS).alias("buyers"))
         .withColumn("month", month_label("month"))
     )
-    with new_version(spark, output) as version:
+    with new_version(spark, output, "buyer sketches") as version:
         return active_buyers_from(version.write("buyer_sketches", sketches))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import shift_date
 from tillroll.functions.draws import Draws
 from tillroll.functions.text import format_label
-from tillroll.loading.tables import LOAD_REPORT, write_shop
+from tillroll.loading.tables import LOAD_REPORT, SHOP_TABLES, write_shop
 from tillroll.quality.stored import table_row_counts
 from tillroll.schema import (
     CANCELLED,
@@ -133,7 +133,7 @@ class SyntheticShop:
 
     def write(self, output: str | None) -> tuple[Shop, DataFrame]:
         """Replace the tables in ``output``. Returns them and their row counts, saved as ``load_report``."""
-        with new_version(self.spark, output) as version:
+        with new_version(self.spark, output, SHOP_TABLES) as version:
             written = write_shop(self.as_shop(), version)
             return written, version.write(LOAD_REPORT, table_row_counts(self.spark, written))
 

@@ -12,6 +12,7 @@ from tillroll.sources.shop import Shop, Source, open_shop
 from tillroll.sources.versions import Version, new_version
 from tillroll.threads import map_together
 
+SHOP_TABLES = "shop tables"
 LOAD_REPORT = "load_report"
 
 
@@ -28,7 +29,7 @@ def conform_schema(spark: SparkSession, source: Source, table: str = "order_item
 
 def write_tables(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Bulk load the five stored tables into ``output``, replacing what it held, and count the written rows."""
-    with new_version(spark, output) as version:
+    with new_version(spark, output, SHOP_TABLES) as version:
         return table_row_counts(spark, write_shop(open_shop(spark, source), version))
 
 
@@ -51,7 +52,7 @@ def rebuild_shop_tables(spark: SparkSession, source: Source, output: str | None
     superseded or loaded.
     """
     shop = open_shop(spark, source)
-    with new_version(spark, output) as version:
+    with new_version(spark, output, SHOP_TABLES) as version:
         counts = map_together(spark, lambda table: _rebuild(table, shop.staged(table), version), TABLES)
         return version.write(LOAD_REPORT, union_all(counts))
 
@@ -81,7 +82,7 @@ def merge_staged_changes(
     """
     shop = open_shop(spark, source)
     delivered = shop if delivery is None else open_shop(spark, delivery)
-    with new_version(spark, output) as version:
+    with new_version(spark, output, SHOP_TABLES) as version:
 
         def merge(table: Table) -> DataFrame:
             return _merge(table, shop.stored(table), delivered.staged(table), version)

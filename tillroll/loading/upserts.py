@@ -55,9 +55,7 @@ def upsert_order_items(spark: SparkSession, source: Source, output: str | None =
 def _upsert(table: Table, shop: Shop, output: str | None) -> DataFrame:
     target = tracked(table)
     store = TableStore(shop.spark, output)
-    rows = effective_changes(shop.staged(table), table, store)
-    if not store.version:
-        rows = overlay(shop.stored(table), rows, target.key)
     with store.update([target]) as update:
-        update.upsert(target, rows)
+        changes = effective_changes(shop.staged(table), table, store)
+        update.upsert(target, changes if store.version else overlay(shop.stored(table), changes, target.key))
     return store.read(target).drop("change_id")

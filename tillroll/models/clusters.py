@@ -33,7 +33,7 @@ def customer_clusters(
     customers = customers.withColumn("point", F.array(*coordinates))
     centres = sorted(_fit_centres(customers, clusters, seed), key=lambda centre: centre[::-1])
     scores = customers.withColumn("cluster", _nearest(F.col("point"), centres))
-    return publish_scores(scores, _profiles, output).drop("point")
+    return publish_scores("customer clusters", scores, _profiles, output).drop("point")
 
 
 def _standardised(customers: DataFrame) -> list[Column]:

@@ -16,14 +16,16 @@ QUALITY = "quality"
 _log = logging.getLogger(__name__)
 
 
-def publish_scores(scores: DataFrame, judge: Callable[[DataFrame], DataFrame], output: str | None) -> DataFrame:
+def publish_scores(
+    model: str, scores: DataFrame, judge: Callable[[DataFrame], DataFrame], output: str | None
+) -> DataFrame:
     """Save the scores and the few rows that ``judge`` makes of them. Returns the saved scores."""
-    with new_version(scores.sparkSession, output) as version:
+    with new_version(scores.sparkSession, output, model) as version:
         saved = version.write(SCORES, scores)
         quality = version.write(QUALITY, judge(saved))
     if _log.isEnabledFor(logging.INFO):
         for row in quality.collect():
-            _log.info("Model quality: %s", row.asDict())
+            _log.info("Quality of %s: %s", model, row.asDict())
     return saved
 
 

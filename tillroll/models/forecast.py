@@ -60,7 +60,7 @@ def category_revenue_forecast(
             amount("last_week_cents").alias("last_week_revenue"),
         )
     )
-    return publish_scores(scores, _quality, output).drop("last_week_revenue")
+    return publish_scores("revenue forecasts", scores, _quality, output).drop("last_week_revenue")
 
 
 def _weekly_level(before: int) -> Column:

@@ -46,7 +46,7 @@ def repeat_purchase_scores(
     scores = standings.present.select(
         "customer_id", "last_order", "bought_again", _repeat_probability(standings).alias("repeat_probability")
     )
-    return publish_scores(scores, _repeat_quality, output)
+    return publish_scores("repeat purchase scores", scores, _repeat_quality, output)
 
 
 def customer_value_forecast(
@@ -67,7 +67,7 @@ def customer_value_forecast(
         *amounts("previous_revenue", "actual_revenue"),
         amount(F.round(predicted)).alias("predicted_revenue"),
     )
-    return publish_scores(scores, _forecast_quality, output)
+    return publish_scores("customer value forecasts", scores, _forecast_quality, output)
 
 
 def _standings(shop: Shop, cutoff: date, months: int) -> _Standings:

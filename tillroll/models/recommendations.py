@@ -67,7 +67,7 @@ def product_recommendations(
         hits = scores.select(F.count("*").alias("recommendations"), F.count_if("hit").alias("hits"))
         return beside(hits, most_bought.select(F.count_if("hit").alias("hits_of_most_bought")))
 
-    return publish_scores(chosen.select("customer_id", "rank", "product_id", "hit"), quality, output)
+    return publish_scores("recommendations", chosen.select("customer_id", "rank", "product_id", "hit"), quality, output)
 
 
 def _popularity_chart(history: DataFrame, shop: Shop) -> DataFrame:
@@ -93,7 +93,7 @@ def _neighbours(history: DataFrame, customers: DataFrame) -> DataFrame:
     """Per ``source`` product, the products that its buyers choose more often than others do.
 
     ``uplift`` is the buyers that the product would gain if everybody behaved like the source's buyers. It is
-    a whole number, so that summing it gives the same ranking in every run.
+    a whole number, so that its sums, and with them the ranking, are the same in every run.
     """
     pairs = co_occurrences(history.toDF("group", "item"), MIN_SHARED_BUYERS, MIN_BUYER_OVERLAP)
     everybody = customers.count()

@@ -44,7 +44,7 @@ def return_risk_scores(
     scores = orders.where(~is_past).select(
         "order_id", F.col("returned").alias("was_returned"), probability.alias("return_probability"), "revenue_cents"
     )
-    return publish_scores(scores, _quality, output).drop("revenue_cents")
+    return publish_scores("return risks", scores, _quality, output).drop("revenue_cents")
 
 
 def _described_sales(shop: Shop) -> DataFrame:

@@ -43,6 +43,8 @@ def valued_lines(shop: Shop) -> DataFrame:
 
 def lines_of(orders: DataFrame, shop: Shop) -> DataFrame:
     """The valued lines of the given orders, with the order's columns."""
+    if shop.bucketed_by_order:
+        return valued_lines(shop).join(orders, "order_id")
     return join_parent(valued_lines(shop), orders, "order_id")
 
 

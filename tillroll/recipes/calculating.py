@@ -61,7 +61,8 @@ def yearly_revenue_growth(spark: SparkSession, source: Source) -> DataFrame:
     """Give each year's revenue and its growth over the last year that had any. A percentage change."""
     years = with_year(sales(open_shop(spark, source))).groupBy("year").agg(*sums("revenue_cents"))
     years = years.withColumn("earlier_cents", F.lag("revenue_cents").over(Window.orderBy("year")))
-    return years.select("year", *amounts("revenue"), percent_change("revenue_cents", "earlier_cents").alias("growth_pct"))
+    growth = percent_change("revenue_cents", "earlier_cents")
+    return years.select("year", *amounts("revenue"), growth.alias("growth_pct"))
 
 
 def returns_per_order(spark: SparkSession, source: Source) -> DataFrame:

@@ -21,7 +21,9 @@ from tillroll.sources.shop import Source, open_shop
 def product_unit_ranks(spark: SparkSession, source: Source) -> DataFrame:
     """Rank all products that sold by their units. Ties share a rank and leave a gap."""
     products = product_sales(open_shop(spark, source)).select("product_id", "units_sold")
-    return sliced_window(products, order_by=["units_sold"], descending=True, tie_break=["product_id"], units_rank=Rank())
+    return sliced_window(
+        products, order_by=["units_sold"], descending=True, tie_break=["product_id"], units_rank=Rank()
+    )
 
 
 def category_price_levels(spark: SparkSession, source: Source) -> DataFrame:

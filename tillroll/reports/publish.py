@@ -15,7 +15,7 @@ from tillroll.reports import customers, growth, products
 from tillroll.schema import TABLES
 from tillroll.sources.files import Location
 from tillroll.sources.shop import Shop, Source, open_shop
-from tillroll.sources.versions import committed_versions, new_version
+from tillroll.sources.versions import Version, committed_version, new_version, version_count
 from tillroll.threads import map_together
 
 
@@ -54,21 +54,22 @@ def publish_business_reports(
     shop = open_shop(spark, source)
     if report is None:
         shop = _with_shared_datasets(shop)
-    with new_version(spark, output) as version:
+    with new_version(spark, output, "business reports") as version:
         names = list(REPORTS) if report is None else [report]
-        return union_all(map_together(spark, lambda name: _save(shop, name, version.folder), names))
+        return union_all(map_together(spark, lambda name: _save(shop, name, version), names))
 
 
 def published_report(spark: SparkSession, output: str, report: str) -> str:
     """The folder that holds the latest saved JSON of a report."""
-    for version in reversed(committed_versions(spark, output)):
-        if _file_name(report) in Location(spark, version.folder).names():
-            return f"{version.folder}/{_file_name(report)}"
+    for number in range(version_count(spark, output), 0, -1):
+        path = _report_path(committed_version(spark, output, number), report)
+        if Location(spark, path).exists():
+            return path
     raise FileNotFoundError(f"{report} has not been published in {output}")
 
 
-def _file_name(report: str) -> str:
-    return f"{report}.json"
+def _report_path(version: Version, report: str) -> str:
+    return f"{version.folder}/{report}.json"
 
 
 def _with_shared_datasets(shop: Shop) -> Shop:
@@ -77,9 +78,9 @@ def _with_shared_datasets(shop: Shop) -> Shop:
     return precompute(precompute(pinned, sales, product_sales), buyers)
 
 
-def _save(shop: Shop, name: str, folder: str) -> DataFrame:
+def _save(shop: Shop, name: str, version: Version) -> DataFrame:
     build, control_column = REPORTS[name]
-    path = f"{folder}/{_file_name(name)}"
+    path = _report_path(version, name)
     rows = build(shop.spark, shop)
     rows.write.json(path, ignoreNullFields=False)
     control_total = F.sum(F.col(control_column).cast("decimal(28,2)"))

@@ -1,6 +1,6 @@
 """The few file operations that the jobs need, on any file system that Spark can reach."""
 
-from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -9,16 +9,12 @@ class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder; none if it does not exist."""
-        return sorted(entry.getPath().getName() for entry in self._entries())
-
-    def count(self) -> int:
-        """The number of names in this folder, without fetching them one by one."""
-        return len(self._entries())
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
 
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
@@ -26,15 +22,35 @@ class Location:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
-    def make_temporary_folder(self) -> None:
-        """Create a new folder that is removed when the application ends."""
-        if self._system.exists(self._path):
-            raise FileExistsError(self._path.toString())
+    def read_text(self) -> str:
+        stream = self._system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, text: str) -> None:
+        """Create a small file. It appears with all of its text, and never in place of another."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        draft = self._path.suffix(f".{uuid4().hex}.draft")
+        stream = self._system.create(draft)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if not self._system.rename(draft, self._path):
+            raise FileExistsError(self.path)
+
+
+class TemporaryFolder(Location):
+    """A new folder with a random name. Unless it is removed earlier, it goes when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/tillroll-{uuid4().hex}")
         self.make_folder()
         self._system.deleteOnExit(self._path)
 
-    def make_empty_file(self) -> None:
-        self._system.create(self._path, False).close()
-
-    def _entries(self) -> Sequence:
-        return self._system.listStatus(self._path) if self._system.exists(self._path) else []
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

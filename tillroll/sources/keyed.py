@@ -17,7 +17,7 @@ from tillroll.operators.groups import newest_per_key, overlay, sums, union_all
 from tillroll.schema import FLAG, INTEGER, columns
 from tillroll.sources.files import Location
 from tillroll.sources.scratch import materialize, scratch_path, summarize
-from tillroll.sources.versions import Version, committed_versions, new_version, table_path
+from tillroll.sources.versions import Version, committed_version, new_version, table_path, version_count
 
 FOLD_EVERY = 8
 
@@ -40,6 +40,11 @@ class KeyedTable:
     partition_by: tuple[str, ...] = ()
 
 
+def store_kind(tables: Sequence[KeyedTable]) -> str:
+    """What a folder of these tables holds, as its versions record it."""
+    return " + ".join(sorted(table.name for table in tables))
+
+
 def in_range_of(rows: DataFrame, column: str) -> Column:
     """Whether ``column`` lies within its range in ``rows``, as a filter with which a scan can skip files."""
     span = summarize(rows, low=F.min(column), high=F.max(column))
@@ -47,17 +52,12 @@ def in_range_of(rows: DataFrame, column: str) -> Column:
 
 
 class TableStore:
-    """The keyed tables of one output folder, as of the newest committed version."""
+    """The keyed tables of one output folder. ``version`` is the number of updates that they have had."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root or scratch_path(spark)
-        self._versions = committed_versions(spark, self.root)
-
-    @property
-    def version(self) -> int:
-        """The number of committed updates."""
-        return len(self._versions)
+        self.version = version_count(spark, self.root)
 
     def read(self, table: KeyedTable) -> DataFrame:
         """The table's current rows."""
@@ -84,20 +84,20 @@ class TableStore:
     @contextmanager
     def update(self, tables: Sequence[KeyedTable]) -> Iterator["Update"]:
         """Change the folder's ``tables`` in one commit."""
-        with new_version(self.spark, self.root, after=self.version) as version:
+        with new_version(self.spark, self.root, store_kind(tables), after=self.version) as version:
             yield Update(self, version)
             for table in tables:
                 Location(self.spark, table_path(version.folder, table.name)).make_folder()
                 if _span(version.number) > 1:
                     self._fold(table, version)
-        self._versions.append(version)
+        self.version = version.number
 
     def needed_versions(self, after: int = 0) -> list[Version]:
         """The versions that hold all changes since version ``after``, oldest first. Others may expire."""
         needed = []
         number = self.version
         while number > after:
-            needed.append(self._versions[number - 1])
+            needed.append(committed_version(self.spark, self.root, number))
             number -= _span(number)
         return needed[::-1]
 

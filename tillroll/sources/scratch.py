@@ -1,15 +1,19 @@
 """Intermediate tables, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
-from tillroll.sources.files import Location
+from tillroll.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_run_folders: dict[tuple[str, str], str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,13 +27,30 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path in this run's part of the shared folder, which goes when the application ends."""
-    run = (spark.sparkContext.applicationId, shared_folder(spark))
-    if run not in _run_folders:
-        folder = f"{shared_folder(spark)}/tillroll-{uuid4().hex}"
-        Location(spark, folder).make_temporary_folder()
-        _run_folders[run] = folder
-    return f"{_run_folders[run]}/{uuid4().hex}"
+    """An unused path in the shared folder. It lasts as long as the ``scratch_scope``, else the application."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{uuid4().hex}"
+
+
+def _application_folder(spark: SparkSession) -> str:
+    application, parent = spark.sparkContext.applicationId, shared_folder(spark)
+    if (application, parent) not in _application_folders:
+        _application_folders[application, parent] = TemporaryFolder(spark, parent).path
+    return _application_folders[application, parent]
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables of a block when it ends, so that a long-lived session does not pile them up.
+
+    A DataFrame that was built in the block must be saved or fetched in it too.
+    """
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    outer = _scope_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        folder.remove()
 
 
 def write_and_read(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:

@@ -18,8 +18,15 @@ class Shop:
     If ``root`` is the output of a loading job, the version that is current now is read throughout.
     """
 
-    def __init__(self, spark: SparkSession, root: str | os.PathLike | None = None, **frames: DataFrame):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | os.PathLike | None = None,
+        bucketed_by_order: bool = False,
+        **frames: DataFrame,
+    ):
         self.spark = spark
+        self.bucketed_by_order = bucketed_by_order
         self._folder = None if root is None else current_folder(spark, os.fspath(root).rstrip("/"))
         self._frames = frames
 
@@ -28,7 +35,7 @@ class Shop:
 
     def with_tables(self, **frames: DataFrame) -> "Shop":
         """The same shop with some tables added or replaced."""
-        return Shop(self.spark, self._folder, **{**self._frames, **frames})
+        return Shop(self.spark, self._folder, self.bucketed_by_order, **{**self._frames, **frames})
 
     def table(self, name: str) -> DataFrame:
         """The named table. Its files are listed on first use, so every later use sees the same rows."""

@@ -1,16 +1,17 @@
 """Output folders whose content is replaced all at once or not at all.
 
-A job writes its tables into a new version folder and then commits them with one empty marker file::
+A job writes its tables into a new version folder, and then commits them with one small file that names it::
 
     output/v00000002-5f0c1e7a/shop_orders.parquet
-    output/_commits/v00000002-5f0c1e7a
+    output/_commits/00000002
 
-Readers follow the markers only, so they never see the files of a stopped job, and a reader that is under
-way is not disturbed by the next run. Nothing is renamed or overwritten, which makes this safe on object
-stores too. Nothing is deleted either: when old versions expire is for the owner of the folder to decide.
-An output folder has one writer at a time.
+Readers follow the commits only, so they never see the files of a stopped job, and a reader that is under
+way is not disturbed by the next run. No table is moved, overwritten or deleted: when old versions expire
+is for the owner of the folder to decide. An output folder should have one writer at a time.
 """
 
+import json
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -21,8 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.sources.files import Location
 from tillroll.sources.scratch import scratch_path, write_and_read
 
-_COMMITS = "_commits"
-
 
 class ConcurrentWriteError(RuntimeError):
     """Another job committed to the same output while this one was writing."""
@@ -34,26 +33,44 @@ def table_path(folder: str, name: str) -> str:
 
 @dataclass(frozen=True)
 class Version:
-    """One version of an output folder. Versions are numbered from 1."""
+    """One version of an output folder. Versions are numbered from 1, and all are of one ``kind``."""
 
     number: int
     folder: str
+    kind: str
 
     def write(self, name: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Write a table of this version and return the written rows."""
         return write_and_read(rows, table_path(self.folder, name), partition_by)
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[Version]:
-    """The versions that readers may use, oldest first."""
-    names = Location(spark, f"{root}/{_COMMITS}").names()
-    return [Version(int(name[1:].partition("-")[0]), f"{root}/{name}") for name in names]
+def version_count(spark: SparkSession, root: str) -> int:
+    """The number of committed versions. Found by bisection, since a live job leaves too many to list."""
+
+    def is_missing(number: int) -> bool:
+        return not _commit_file(spark, root, number).exists()
+
+    beyond = 1
+    while not is_missing(beyond):
+        beyond *= 2
+    return bisect_left(range(1, beyond), True, key=is_missing)
+
+
+def committed_version(spark: SparkSession, root: str, number: int) -> Version:
+    commit = json.loads(_commit_file(spark, root, number).read_text())
+    return Version(number, f"{root}/{commit['folder']}", commit["kind"])
+
+
+def require_kind(spark: SparkSession, root: str, kind: str) -> None:
+    """Refuse an output that holds another job's tables, which a new version would hide from their readers."""
+    if _commit_file(spark, root, 1).exists() and (held := committed_version(spark, root, 1).kind) != kind:
+        raise ValueError(f"{root} holds {held}, so it cannot also hold {kind}; choose another output")
 
 
 def current_folder(spark: SparkSession, root: str) -> str:
     """The folder that holds the tables of ``root``: its newest version, or itself if it has no versions."""
-    versions = committed_versions(spark, root)
-    return versions[-1].folder if versions else root
+    newest = version_count(spark, root)
+    return committed_version(spark, root, newest).folder if newest else root
 
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -62,21 +79,27 @@ def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 @contextmanager
-def new_version(spark: SparkSession, root: str | None, after: int | None = None) -> Iterator[Version]:
+def new_version(spark: SparkSession, root: str | None, kind: str, after: int | None = None) -> Iterator[Version]:
     """Give a new version to write into, and commit it if the block ends without an error.
 
-    ``after`` is the version that the new one builds on, by default the newest. Without a ``root`` the
-    version goes to a scratch folder that lasts as long as the application.
+    ``kind`` names what the output holds. ``after`` is the version that the new one builds on, by default the
+    newest. Without a ``root`` the version goes to a scratch folder.
     """
     root = root or scratch_path(spark)
-    commits = Location(spark, f"{root}/{_COMMITS}")
-    after = commits.count() if after is None else after
-    name = f"v{after + 1:08d}-{uuid4().hex[:8]}"
-    yield Version(after + 1, f"{root}/{name}")
-    if commits.count() != after:
-        raise ConcurrentWriteError(f"{root} has changed since version {after}, so {name} was not committed")
-    _commit(spark, root, name)
+    require_kind(spark, root, kind)
+    number = 1 + (version_count(spark, root) if after is None else after)
+    version = Version(number, f"{root}/v{number:08d}-{uuid4().hex[:8]}", kind)
+    yield version
+    _commit(spark, root, version)
+
+
+def _commit(spark: SparkSession, root: str, version: Version) -> None:
+    commit = {"folder": version.folder.removeprefix(f"{root}/"), "kind": version.kind}
+    try:
+        _commit_file(spark, root, version.number).create_text(json.dumps(commit))
+    except FileExistsError as error:
+        raise ConcurrentWriteError(f"Another job committed version {version.number} of {root} first") from error
 
 
-def _commit(spark: SparkSession, root: str, name: str) -> None:
-    Location(spark, f"{root}/{_COMMITS}/{name}").make_empty_file()
+def _commit_file(spark: SparkSession, root: str, number: int) -> Location:
+    return Location(spark, f"{root}/_commits/{number:08d}")

@@ -55,5 +55,5 @@ def _match(update: Update, staged_returns: DataFrame, messages: DataFrame) -> No
 
     latest = asof_join(returns.distinct(), completions, "order_id", "changed_at", "completed_at")
     in_period = micros_between("completed_at", "changed_at") <= RETURN_PERIOD_DAYS * DAY_MICROS
-    completed_at = F.when(in_period, F.col("completed_at"))
-    update.upsert(RETURN_MATCHES, latest.withColumns({"completed_at": completed_at, "matched": completed_at.isNotNull()}))
+    matches = latest.withColumn("completed_at", F.when(in_period, F.col("completed_at")))
+    update.upsert(RETURN_MATCHES, matches.withColumn("matched", F.col("completed_at").isNotNull()))

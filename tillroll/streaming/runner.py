@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import HOUR_MICROS, micros_between
-from tillroll.sources.keyed import KeyedTable, TableStore, Update
+from tillroll.sources.keyed import KeyedTable, TableStore, Update, store_kind
+from tillroll.sources.scratch import scratch_scope
 from tillroll.sources.shop import Shop
+from tillroll.sources.versions import require_kind
 
 LATE_AFTER_HOURS = 48
 
@@ -57,11 +59,14 @@ def follow_feeds(
     too, so running again with the same ``output`` resumes where the last run stopped.
     """
     store = TableStore(shop.spark, output)
+    require_kind(shop.spark, store.root, store_kind(tables))
     if start is not None and not store.version:
         with store.update(tables) as update:
             start(update)
     first_batch_version = 1 if start is None else 2
-    streams = {feed: shop.stream(feed, {"maxFilesPerTrigger": str(pace.files_per_batch)}) for feed in feeds}
+    # By default Spark passes over a file whose timestamp is a week behind the newest.
+    options = {"maxFilesPerTrigger": str(pace.files_per_batch), "maxFileAge": "36500d"}
+    streams = {feed: shop.stream(feed, options) for feed in feeds}
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         version = first_batch_version + batch_id
@@ -70,7 +75,7 @@ def follow_feeds(
         if store.version != version - 1:
             raise RuntimeError(f"{store.root} is at version {store.version}, which batch {batch_id} cannot follow")
         batches = [rows.where(F.col(_FEED) == feed).select(*stream.columns) for feed, stream in streams.items()]
-        with store.update(tables) as update:
+        with scratch_scope(shop.spark), store.update(tables) as update:
             apply(update, *batches)
 
     writer = _interleave(streams).writeStream.foreachBatch(on_batch)

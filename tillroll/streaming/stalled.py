@@ -1,6 +1,6 @@
 """Live orders that stay in processing for too long."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import HOUR_MICROS, micros_between
@@ -44,13 +44,14 @@ def stream_stalled_orders(
 
 def _update_flags(update: Update, messages: DataFrame) -> None:
     messages = messages.dropna(subset=["order_id", "event_time"])
-    then, now = _advance_clock(update, messages)
-    if now is None:
-        return
+    then = _latest_micros(update.before.read(FEED_CLOCK))
+    now = F.greatest(then, _latest_micros(messages))
+    clock = {"feed": F.lit(ORDER_FEED), "event_time": F.timestamp_micros(now)}
+    update.upsert(FEED_CLOCK, messages.sparkSession.range(1, numPartitions=1).withColumns(clock))
 
     # Besides the batch's own orders, only those whose deadline the clock has just passed can change.
     deadline_passed = F.col("opened_at").between(
-        F.timestamp_micros(F.lit(then - STALLED_AFTER_MICROS)), F.timestamp_micros(F.lit(now - STALLED_AFTER_MICROS))
+        F.timestamp_micros(then - STALLED_AFTER_MICROS), F.timestamp_micros(now - STALLED_AFTER_MICROS)
     )
     overdue = update.before.keys_ever(ORDER_TIMES, deadline_passed & F.col("closed_at").isNull())
     known = update.before.lookup(ORDER_TIMES, messages.select("order_id").unionByName(overdue))
@@ -62,16 +63,11 @@ def _update_flags(update: Update, messages: DataFrame) -> None:
     earliest = [F.min(name).alias(name) for name in ("opened_at", "closed_at")]
     orders = update.upsert(ORDER_TIMES, reported.unionByName(known).groupBy("order_id").agg(*earliest))
 
-    wait = micros_between("opened_at", F.coalesce("closed_at", F.timestamp_micros(F.lit(now))))
+    wait = micros_between("opened_at", F.coalesce("closed_at", F.timestamp_micros(now)))
     stalled = orders.where(wait > STALLED_AFTER_MICROS).withColumn("still_open", F.col("closed_at").isNull())
     update.upsert(STALLED_ORDERS, stalled, replacing=update.before.lookup(STALLED_ORDERS, orders.select("order_id")))
 
 
-def _advance_clock(update: Update, messages: DataFrame) -> tuple[int | None, int | None]:
-    """Record the feed's latest event time. Returns it before and after this batch, in microseconds."""
-    latest = F.max(F.unix_micros("event_time"))
-    before = update.before.read(FEED_CLOCK)
-    times = before.select("event_time").unionByName(messages.select("event_time"))
-    after = update.upsert(FEED_CLOCK, times.select(F.lit(ORDER_FEED).alias("feed"), F.max("event_time").alias("event_time")))
-    now = summarize(after, micros=latest).micros
-    return summarize(before, micros=F.coalesce(latest, F.lit(now))).micros, now
+def _latest_micros(rows: DataFrame) -> Column:
+    """The latest event time of ``rows`` as a constant, null if there are none."""
+    return F.lit(summarize(rows, micros=F.max(F.unix_micros("event_time"))).micros).cast(INTEGER)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,7 +13,7 @@ Result = TypeVar("Result")
 
 
 def map_together(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Apply ``action`` to all items at once, under the caller's job group; results keep the items' order."""
+    """Apply ``action`` to all items at once, in the caller's job group and scratch scope. Keeps their order."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]
