@@ -11,7 +11,6 @@ from tillroll.functions.ratios import ratio
 from tillroll.operators.groups import sums
 from tillroll.operators.series import fill_gaps
 from tillroll.operators.windows import so_far
-from tillroll.plans.customers import with_segment
 from tillroll.plans.products import profit_cents, with_product
 from tillroll.plans.sales import completed_orders, dated, monthly_totals, sales, valued_lines, with_year
 from tillroll.sources.shop import Source, open_shop
@@ -103,12 +102,16 @@ def revenue_cube(spark: SparkSession, source: Source) -> DataFrame:
         .join(with_year(completed_orders(shop)), "order_id")
         .withColumnRenamed("shipping_country", "country")
     )
-    customer = ["customer_id", "segment", "category"]
-    levels = [customer + kept for kept in (["year", "country"], ["year"], ["country"], [])]
+    # A customer has at most one row per year, country and category by now, so one task can take them all.
     per_customer = (
-        with_segment(per_order, shop)
-        .groupingSets(levels, *levels[0])
+        per_order.groupBy("customer_id", "year", "country", "category")
         .agg(F.count("*").alias("order_count"), *sums(*money))
+        .repartition("customer_id")
+        .join(shop.customers.select("customer_id", "segment"), "customer_id")
+        .withColumn("year", F.explode(F.array("year", F.lit(None))))
+        .withColumn("country", F.explode(F.array("country", F.lit(None))))
+        .groupBy("customer_id", "segment", "year", "country", "category")
+        .agg(*sums("order_count", *money))
     )
     dimensions = ["year", "country", "segment", "category"]
     cells = per_customer.groupBy(*dimensions).agg(F.count("*").alias("buyer_count"), *sums("order_count", *money))

@@ -3,12 +3,12 @@
 from datetime import date
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.models.evaluation import beside, publish_scores
 from tillroll.operators.cooccurrence import co_occurrences
-from tillroll.operators.groups import first_per_group, sums
+from tillroll.operators.groups import first_per_group
 from tillroll.operators.joins import join_parent
 from tillroll.operators.windows import RowNumber, sliced_window
 from tillroll.plans.products import with_product
@@ -42,71 +42,81 @@ def product_recommendations(
         .groupBy(*_PAIR)
         .agg((F.min("order_date") < cutoff).alias("owned"), (F.max("order_date") >= cutoff).alias("hit"))
     )
-    history = purchases.where("owned").select(*_PAIR)
+    history, later = purchases.where("owned").select(*_PAIR), purchases.where("hit").select(*_PAIR, "hit")
     customers = materialize(history.groupBy("customer_id").agg(F.count("*").alias("products")))
-    chart = _popularity_chart(history, shop)
-    popular = _chart_toppers(customers, chart, count)
-    suggested = history.withColumnRenamed("product_id", "source").join(_neighbours(history, customers), "source")
-    candidates = materialize(
-        suggested.drop("source")
-        .unionByName(popular.withColumn("uplift", F.lit(0.0)))
+    most_bought = materialize(_most_bought(history, customers, shop, count))
+
+    # An owned product enters without a number of buyers, which marks it for removal.
+    offers = _suggestions(history, customers).unionByName(most_bought, allowMissingColumns=True)
+    score = F.max("buyers") + F.zeroifnull(F.sum("uplift"))
+    candidates = (
+        offers.unionByName(history, allowMissingColumns=True)
         .groupBy(*_PAIR)
-        .agg(*sums("uplift"))
-        .join(purchases, _PAIR, "left")
-        .fillna({"owned": False, "hit": False})
+        .agg(score.alias("score"), F.bool_or(F.col("buyers").isNull()).alias("owned"))
         .where(~F.col("owned"))
-        .transform(join_parent, chart, "product_id")
     )
+    chosen = first_per_group(candidates, ["customer_id"], [F.desc("score"), "product_id"], count, position="rank")
+    scores = chosen.join(later, _PAIR, "left").fillna({"hit": False}).select("customer_id", "rank", "product_id", "hit")
 
-    score = F.col("buyers") + F.col("uplift") / F.sqrt("products")
-    scored = join_parent(candidates, customers, "customer_id").withColumn("score", score)
-    chosen = first_per_group(scored, ["customer_id"], [F.desc("score"), "place"], count, position="rank")
-    most_bought = first_per_group(candidates, ["customer_id"], ["place"], count, position="rank")
+    def quality(saved: DataFrame) -> DataFrame:
+        hits = saved.select(F.count("*").alias("recommendations"), F.count_if("hit").alias("hits"))
+        return beside(hits, most_bought.join(later, _PAIR).select(F.count("*").alias("hits_of_most_bought")))
 
-    def quality(scores: DataFrame) -> DataFrame:
-        hits = scores.select(F.count("*").alias("recommendations"), F.count_if("hit").alias("hits"))
-        return beside(hits, most_bought.select(F.count_if("hit").alias("hits_of_most_bought")))
+    return publish_scores("recommendations", scores, quality, output)
 
-    return publish_scores("recommendations", chosen.select("customer_id", "rank", "product_id", "hit"), quality, output)
 
+def _most_bought(history: DataFrame, customers: DataFrame, shop: Shop, count: int) -> DataFrame:
+    """Each customer's ``count`` unbought products with the most ``buyers``.
 
-def _popularity_chart(history: DataFrame, shop: Shop) -> DataFrame:
-    """The whole catalogue with each product's ``buyers`` and its ``place``, most bought first."""
+    They lie within as many places of the chart as the customer has products, plus ``count``. The places are
+    dealt out in pages, so that those of an account that owns most of the catalogue are spread over tasks.
+    """
     buyers = history.groupBy("product_id").agg(F.count("*").alias("buyers"))
     products = shop.products.select("product_id").join(buyers, "product_id", "left").fillna({"buyers": 0})
-    return sliced_window(products, order_by=["buyers"], descending=True, tie_break=["product_id"], place=RowNumber())
-
-
-def _chart_toppers(customers: DataFrame, chart: DataFrame, count: int) -> DataFrame:
-    """Enough of the chart for each customer that ``count`` products remain when their own are taken out.
+    chart = sliced_window(products, order_by=["buyers"], descending=True, tie_break=["product_id"], place=RowNumber())
 
-    The places are dealt out in pages, so that those of an account that owns most products are spread out.
-    """
     last_place = F.col("products") + count
     pages = customers.withColumn("page", F.explode(F.sequence(F.lit(1), last_place, F.lit(_PLACES_PER_PAGE))))
     places = F.sequence("page", F.least(F.col("page") + _PLACES_PER_PAGE - 1, last_place))
     dealt = pages.repartition("customer_id", "page").withColumn("place", F.explode(places))
-    return join_parent(dealt, chart, "place").select(*_PAIR)
+    unbought = join_parent(dealt, materialize(chart), "place").join(history, _PAIR, "left_anti")
+    return first_per_group(unbought, ["customer_id"], ["place"], count, position="rank").select(*_PAIR, "buyers")
 
 
-def _neighbours(history: DataFrame, customers: DataFrame) -> DataFrame:
-    """Per ``source`` product, the products that its buyers choose more often than others do.
+def _suggestions(history: DataFrame, customers: DataFrame) -> DataFrame:
+    """The neighbours of each customer's products. In a long history, each product counts for less.
 
-    ``uplift`` is the buyers that the product would gain if everybody behaved like the source's buyers. It is
-    a whole number, so that its sums, and with them the ranking, are the same in every run.
+    ``uplift`` is a whole number, so that its sums, and with them the ranking, are the same in every run.
     """
-    pairs = co_occurrences(history.toDF("group", "item"), MIN_SHARED_BUYERS, MIN_BUYER_OVERLAP)
-    everybody = customers.count()
-    directions = [
-        F.struct(
+    return (
+        join_parent(history, customers, "customer_id")
+        .transform(join_parent, _neighbours(history, customers.count()), "product_id")
+        .select("customer_id", "products", F.inline("neighbours"))
+        .select(*_PAIR, "buyers", F.ceil(F.col("uplift") / F.sqrt("products")).alias("uplift"))
+    )
+
+
+def _neighbours(history: DataFrame, customer_count: int) -> DataFrame:
+    """Per product, the products that its buyers choose more often than others do.
+
+    A neighbour's ``uplift`` is the buyers that it would gain if everybody behaved like this product's buyers.
+    """
+
+    def direction(source: str, target: str) -> Column:
+        buyers = F.col(f"groups_{target}")
+        chance = F.col("shared") / (F.col(f"groups_{source}") + _PRIOR_BUYERS)
+        return F.struct(
             F.col(f"item_{source}").alias("source"),
             F.col(f"item_{target}").alias("product_id"),
-            F.round(
-                F.col("shared") / (F.col(f"groups_{source}") + _PRIOR_BUYERS) * everybody - F.col(f"groups_{target}")
-            ).alias("uplift"),
+            buyers.alias("buyers"),
+            (chance * customer_count - buyers).alias("uplift"),
         )
-        for source, target in ("ab", "ba")
-    ]
-    gains = pairs.select(F.inline(F.array(*directions))).where(F.col("uplift") > 0)
-    best = first_per_group(gains, ["source"], [F.desc("uplift"), "product_id"], NEIGHBOURS, position="place")
-    return materialize(best.drop("place"))
+
+    pairs = co_occurrences(history.toDF("group", "item"), MIN_SHARED_BUYERS, MIN_BUYER_OVERLAP)
+    gains = pairs.select(F.inline(F.array(direction("a", "b"), direction("b", "a")))).where(F.col("uplift") > 0)
+    return materialize(
+        first_per_group(gains, ["source"], [F.desc("uplift"), "product_id"], NEIGHBOURS, position="place")
+        .groupBy("source")
+        .agg(F.collect_list(F.struct("product_id", "buyers", "uplift")).alias("neighbours"))
+        .withColumnRenamed("source", "product_id")
+    )
