@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 
@@ -20,6 +21,7 @@ from tests.support import (
 from tillroll import Shop, loading
 from tillroll.plain_sql import plain_sql
 from tillroll.schema import TABLES
+from tillroll.sources import keyed
 from tillroll.sources.versions import read_published
 
 INCREMENTAL = ["upsert_orders", "upsert_order_items", "refresh_monthly_revenue", "customer_history"]
@@ -52,7 +54,8 @@ def split_deliveries(spark, awkward, tmp_path_factory):
             result = job(spark, part, output)
         assert_matches_sql(result, job, awkward)
 
-    return checked_together(INCREMENTAL, check)
+    with patch.object(keyed, "FOLD_EVERY", 3):
+        return checked_together(INCREMENTAL, check)
 
 
 def contents(spark, folder):

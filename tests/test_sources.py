@@ -15,6 +15,7 @@ from tillroll.schema import INTEGER, ORDERS, columns
 from tillroll.sources import keyed
 from tillroll.sources.files import Location
 from tillroll.sources.keyed import KeyedTable, TableStore
+from tillroll.sources.pruning import covering_ranges
 from tillroll.sources.scratch import materialize, scratch_scope, shared_folder
 from tillroll.sources.versions import ConcurrentWriteError, new_version, read_published, version_count
 from tillroll.streaming import stream_order_upsert
@@ -97,6 +98,14 @@ def test_a_writer_that_was_overtaken_does_not_commit(spark, output):
     assert rows_of(TableStore(spark, output).read(VALUES)) == [(1, 1)]
 
 
+@pytest.mark.parametrize("stray", [-(2**63), 5])
+def test_a_stray_id_does_not_widen_the_files_that_are_read(spark, stray):
+    wanted = [stray, 90_000_000, 90_000_007, None]
+    covered = covering_ranges(key_values(spark, [(key, 0) for key in wanted]), "key")
+    stored = key_values(spark, [(key, 0) for key in [*wanted, stray + 1, stray // 2 + 40_000_000, 90_000_008]])
+    assert [key for key, _ in rows_of(stored.where(covered))] == wanted[:3]
+
+
 def test_upserts_and_removals_survive_folding(spark, output, monkeypatch):
     monkeypatch.setattr(keyed, "FOLD_EVERY", 2)
     random, expected = Random(8), {}

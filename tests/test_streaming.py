@@ -5,6 +5,7 @@ import shutil
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from time import monotonic, sleep
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -22,6 +23,7 @@ from tests.support import (
     stopping_before_commit,
 )
 from tillroll import streaming
+from tillroll.sources import keyed
 from tillroll.sources.keyed import TableStore
 from tillroll.streaming.bookings import LATE_LINES
 from tillroll.streaming.orders import LANDED, QUARANTINED
@@ -59,7 +61,8 @@ def interrupted_runs(spark, tmp_path_factory):
                 job(spark, source, output, Pace(files_per_batch=1))
         assert_matches_sql(job(spark, source, output, Pace(files_per_batch=1)), job, source)
 
-    return checked_together(streaming.__all__, check)
+    with patch.object(keyed, "FOLD_EVERY", 2):
+        return checked_together(streaming.__all__, check)
 
 
 @pytest.mark.parametrize("name", streaming.__all__)

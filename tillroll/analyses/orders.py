@@ -75,7 +75,7 @@ def order_value_outliers(spark: SparkSession, source: Source, spreads: int = 3,
     """List the sales that are far larger than is usual for their shipping country and segment.
 
     A sale is listed if it exceeds the group's exact upper quartile by more than ``spreads`` times the
-    distance between the quartiles. Groups with fewer than ``min_orders`` sales are not judged.
+    distance between the quartiles. Groups with fewer than ``min_orders`` sales are left out.
     """
     group = ["country", "segment"]
     orders = materialize(segmented_sales(open_shop(spark, source)).select("order_id", *group, "revenue_cents"))

@@ -42,6 +42,7 @@ def daily_revenue_trend(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(F.col("shipping_country").alias("country"), F.unix_date("order_date").alias("step"))
         .agg(*sums("revenue_cents"))
     )
+    # The windows see one row per country and day, however many sales there are.
     all_days = Window.partitionBy()
     series = fill_gaps(days, "step", ["country"], F.min("step").over(all_days), F.max("step").over(all_days))
     day = F.date_from_unix_date("step")

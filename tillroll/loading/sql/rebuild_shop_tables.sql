@@ -15,7 +15,7 @@ WITH raw_rows (table_name, change_id, business_key, complete, day, amounts) AS (
     SELECT 'returns', change_id, return_id, (order_id || reason) IS NOT NULL, return_date, []
     FROM staged_returns
 ),
-judged AS (
+checked AS (
     SELECT *, complete AND business_key IS NOT NULL AND
            CASE WHEN regexp_full_match(day, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND day >= '0001'
                 THEN try_cast(day AS DATE) END IS NOT NULL AND
@@ -28,5 +28,5 @@ SELECT table_name, count(change_id) AS rows_read,
        count(DISTINCT change_id) FILTER (is_valid) - count(DISTINCT business_key) FILTER (is_valid) AS rows_superseded,
        count(DISTINCT business_key) FILTER (is_valid) AS rows_loaded
 FROM (SELECT unnest(['customers', 'products', 'orders', 'order_items', 'returns']) AS table_name)
-LEFT JOIN judged USING (table_name)
+LEFT JOIN checked USING (table_name)
 GROUP BY table_name

@@ -1,6 +1,6 @@
 """Predictions and learned groupings.
 
-A predictive job learns only from what lies before its ``cutoff``, and is judged on what came after. Every
+A predictive job learns only from what lies before its ``cutoff``, and is tested on what came after. Every
 job saves two tables in its ``output``: the ``scores`` that it returns, and their ``quality``, which is also
 logged.
 """

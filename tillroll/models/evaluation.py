@@ -17,12 +17,12 @@ _log = logging.getLogger(__name__)
 
 
 def publish_scores(
-    model: str, scores: DataFrame, judge: Callable[[DataFrame], DataFrame], output: str | None
+    model: str, scores: DataFrame, measure: Callable[[DataFrame], DataFrame], output: str | None
 ) -> DataFrame:
-    """Save the scores and the few rows that ``judge`` makes of them. Returns the saved scores."""
+    """Save the scores and the few rows that ``measure`` makes of them. Returns the saved scores."""
     with new_version(scores.sparkSession, output, model) as version:
         saved = version.write(SCORES, scores)
-        quality = version.write(QUALITY, judge(saved))
+        quality = version.write(QUALITY, measure(saved))
     if _log.isEnabledFor(logging.INFO):
         for row in quality.collect():
             _log.info("Quality of %s: %s", model, row.asDict())

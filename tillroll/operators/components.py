@@ -22,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     merges: list[DataFrame] = []
     while not merges or not links.isEmpty():
         merges.append(materialize(_merge_targets(links, seed=len(merges))))
-        links = materialize(_contract(links, merges[-1]))
+        links = materialize(_merged_links(links, merges[-1]))
 
     labels = merges.pop()
     for earlier in reversed(merges):
@@ -43,7 +43,7 @@ def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("target", "draw").alias("component"))
 
 
-def _contract(links: DataFrame, targets: DataFrame) -> DataFrame:
+def _merged_links(links: DataFrame, targets: DataFrame) -> DataFrame:
     return (
         links.transform(join_parent, targets.toDF("a", "new_a"), "a")
         .transform(join_parent, targets.toDF("b", "new_b"), "b")

@@ -3,7 +3,8 @@
 MLlib's FP-growth cannot stop at a size, so a few large baskets with much in common make it list an
 exponential number of sets. Here sets grow one item at a time. A row ``(prefix, tail, weight)`` stands for
 ``weight`` groups that contain ``prefix`` and could extend it by the items in ``tail``. Sets grow from
-rarer items to commoner ones, which leaves the best sellers with the shortest tails.
+rarer items to commoner ones, which leaves the best sellers with the shortest tails. Apart from small
+groups, every array holds only frequent items, whose number the support threshold bounds.
 """
 
 from pyspark.sql import DataFrame

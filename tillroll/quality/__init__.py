@@ -1,4 +1,4 @@
-"""Checks of the rules that Parquet cannot enforce: types, keys, required values, references and labels."""
+"""Checks of the rules that Parquet cannot enforce: types, keys, required values, foreign keys and labels."""
 
 from tillroll.quality.duplicates import duplicate_orders
 from tillroll.quality.staged import check_column_types, check_not_null, check_primary_keys

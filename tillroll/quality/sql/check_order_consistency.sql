@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT order_id, customer_id, unnest([
                CASE WHEN item_id IS NULL THEN 'no_lines' END,
                CASE WHEN quantity < 1 OR unit_price < 0 THEN 'bad_line' END,
@@ -14,4 +14,4 @@ WITH judged AS (
     LEFT JOIN shop_order_items USING (order_id)
     LEFT JOIN shop_returns USING (order_id)
 )
-SELECT DISTINCT order_id, rule, customer_id FROM judged WHERE rule IS NOT NULL
+SELECT DISTINCT order_id, rule, customer_id FROM checked WHERE rule IS NOT NULL

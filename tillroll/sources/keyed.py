@@ -16,7 +16,8 @@ from pyspark.sql.types import StructType
 from tillroll.operators.groups import newest_per_key, overlay, sums, union_all
 from tillroll.schema import FLAG, INTEGER, columns
 from tillroll.sources.files import Location
-from tillroll.sources.scratch import materialize, scratch_path, summarize
+from tillroll.sources.pruning import covering_ranges
+from tillroll.sources.scratch import materialize, scratch_path
 from tillroll.sources.versions import Version, committed_version, new_version, table_path, version_count
 
 FOLD_EVERY = 8
@@ -45,12 +46,6 @@ def store_kind(tables: Sequence[KeyedTable]) -> str:
     return " + ".join(sorted(table.name for table in tables))
 
 
-def in_range_of(rows: DataFrame, column: str) -> Column:
-    """Whether ``column`` lies within its range in ``rows``, as a filter with which a scan can skip files."""
-    span = summarize(rows, low=F.min(column), high=F.max(column))
-    return F.col(column).between(F.lit(span.low), F.lit(span.high))
-
-
 class TableStore:
     """The keyed tables of one output folder. ``version`` is the number of updates that they have had."""
 
@@ -67,13 +62,13 @@ class TableStore:
         """The current rows that match a row of ``wanted`` on all its columns, which never change for a key.
 
         Only files that can meet ``within`` are read. It is applied before the newest row of each key is
-        chosen, so it must stay true for a key once it has been true. By default it is the wanted range of the
-        first column: where ids rise with time, the work follows the age of what is asked for, not the size
-        of the table. The rows are fetched at once, so that using them twice does not scan the table twice.
+        chosen, so it must stay true for a key once it has been true. By default it covers the wanted values
+        of the first column, so where ids rise with time the work follows the batch and not the size of the
+        table. The rows are fetched at once, so that using them twice does not scan the table twice.
         """
         if not self.version:
             return self._empty(table)
-        within = in_range_of(wanted, wanted.columns[0]) if within is None else within
+        within = covering_ranges(wanted, wanted.columns[0]) if within is None else within
         parts = [part.where(within) for part in self._parts(table)]
         return materialize(self._current(table, parts, wanted.distinct()))
 

@@ -10,10 +10,10 @@ from tillroll.sources.keyed import KeyedTable, Update
 from tillroll.sources.shop import Source, open_shop
 from tillroll.streaming.runner import CATCH_UP, Pace, follow_feeds, is_late
 
-_JUDGED = StructType([*SCHEMAS[ORDER_FEED], *columns(outcome=TEXT, received_day=DATE)])
+_CHECKED = StructType([*SCHEMAS[ORDER_FEED], *columns(outcome=TEXT, received_day=DATE)])
 
-LANDED = KeyedTable("landed_messages", _JUDGED, ("message_id",), append_only=True, partition_by=("received_day",))
-QUARANTINED = KeyedTable("quarantined_messages", _JUDGED, ("message_id",), append_only=True)
+LANDED = KeyedTable("landed_messages", _CHECKED, ("message_id",), append_only=True, partition_by=("received_day",))
+QUARANTINED = KeyedTable("quarantined_messages", _CHECKED, ("message_id",), append_only=True)
 
 COUNTED_MESSAGES = KeyedTable(
     "counted_messages",
@@ -48,9 +48,9 @@ def _ingest(update: Update, messages: DataFrame) -> None:
     has_null = F.greatest(*map(F.isnull, messages.columns))
     fault = F.when(has_null, "missing_value").when(~F.col("status").isin(*STATUSES), "unknown_status")
     outcome = F.coalesce(fault, F.when(is_late(), "late").otherwise("on_time"))
-    judged = messages.withColumns({"outcome": outcome, "received_day": utc_day("received_at")})
-    update.insert_new(LANDED, judged.where(fault.isNull()))
-    update.insert_new(QUARANTINED, judged.where(fault.isNotNull()))
+    checked = messages.withColumns({"outcome": outcome, "received_day": utc_day("received_at")})
+    update.insert_new(LANDED, checked.where(fault.isNull()))
+    update.insert_new(QUARANTINED, checked.where(fault.isNotNull()))
 
 
 def stream_order_upsert(

@@ -16,7 +16,8 @@ from tillroll.operators.groups import sums
 from tillroll.plans.customers import buyer_type, totals_per_customer
 from tillroll.plans.sales import dated, sales, with_monthly_growth
 from tillroll.schema import COMPLETED, DATE, INSTANT, INTEGER, ORDER_FEED, ORDER_ITEM_FEED, TEXT, columns
-from tillroll.sources.keyed import KeyedTable, Update, in_range_of
+from tillroll.sources.keyed import KeyedTable, Update
+from tillroll.sources.pruning import covering_ranges
 from tillroll.sources.shop import Shop, Source, open_shop
 from tillroll.streaming.runner import CATCH_UP, Pace, follow_feeds
 
@@ -98,7 +99,7 @@ def _start_customers(shop: Shop, update: Update) -> None:
 
 def _update_customers(shop: Shop, update: Update, messages: DataFrame, lines: DataFrame) -> None:
     changes = _sale_changes(update, messages, lines).where(F.col("customer_id").isNotNull())
-    live = changes.join(shop.orders.where(in_range_of(changes, "order_id")), "order_id", "left_anti")
+    live = changes.join(shop.orders.where(covering_ranges(changes, "order_id")), "order_id", "left_anti")
     increments = live.select("customer_id", F.col("sales").alias("total_orders"), "revenue_cents")
     update.add(CUSTOMER_VALUE, increments, remove_when=F.col("total_orders") == 0)
 
