@@ -1,5 +1,6 @@
 """Planted revenue swings are traced to the slices that they were planted in."""
 
+from calendar import monthrange
 from datetime import date
 from itertools import product
 from random import Random
@@ -12,8 +13,11 @@ from tillroll.analyses import revenue_change_drivers
 
 @pytest.fixture(scope="module")
 def explained(spark, tmp_path_factory):
-    """A steady shop. From May on, one product takes off with UK wholesalers and all Beauty with French
-    customers; in September alone, nothing ships to the US."""
+    """A shop with steady daily sales, apart from three planted events.
+
+    From May on, one product takes off with UK wholesalers, and so does all Beauty shipped to France. In
+    September alone, nothing ships to the US.
+    """
     random = Random(9)
     customers = {1: "retail", 2: "wholesale"}
     products = {1: "Books", 2: "Books", 3: "Books", 4: "Beauty", 5: "Beauty", 6: "Beauty"}
@@ -27,7 +31,7 @@ def explained(spark, tmp_path_factory):
             quantity += 100
         if (month, country) != (9, "US"):
             orders.append((key, customer, date(2023, month, 15), "completed", country))
-            lines.append((key, key, item, quantity, "1.00"))
+            lines.append((key, key, item, quantity * monthrange(2023, month)[1], "1.00"))
     shop = deliver(
         tmp_path_factory.mktemp("swings"),
         shop_customers=[(key, "", "", "US", None, segment) for key, segment in customers.items()],

@@ -1,4 +1,4 @@
-"""Datasets and analyses that go deeper than the ten reports. Their rows come in no particular order."""
+"""Datasets and analyses that go deeper than the ten reports. Most come in no particular order."""
 
 from tillroll.analyses.baskets import (
     frequent_product_sets,

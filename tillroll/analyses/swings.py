@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import month_label
+from tillroll.functions.dates import days_in_month, month_label
 from tillroll.functions.money import amount, sum_if
 from tillroll.functions.ratios import ratio
 from tillroll.operators.groups import first_per_group, sums, union_all
@@ -21,6 +21,8 @@ from tillroll.sources.shop import Shop, Source, open_shop
 DIMENSIONS = ("country", "segment", "category", "product_id")
 UNKNOWN = "(unknown)"
 
+# The months on each side that set what change is usual.
+TREND_MONTHS = 6
 # The median absolute deviation times this estimates the standard deviation of normal data.
 _MAD_TO_DEVIATION = 1.4826
 
@@ -30,13 +32,16 @@ def revenue_change_drivers(
 ) -> DataFrame:
     """Find the few slices of country, segment, category and product that best explain each unusual swing.
 
-    A month is unusual if its change lies more than ``min_surprise`` robust standard deviations from the
-    median monthly change. A slice fixes some of the four dimensions; null means all. Its ``excess_change``
-    is how far it moved beyond what the month's overall growth would have given it, so a slice that is
-    merely large explains nothing, and a narrow cause beats the broad slices around it.
+    A month is unusual if the change in its revenue per day lies more than ``min_surprise`` robust standard
+    deviations from the median change of the months around it. So neither steady growth nor a short month is.
+
+    A slice fixes some of the four dimensions; null means all. Its ``excess_change`` is how far it moved
+    beyond what the month's overall growth would have given it. A slice that is merely large thus explains
+    nothing, and a narrow cause beats the broad slices around it. Where every excess is small beside
+    ``month_change``, the whole shop moved together.
 
     For each such month, up to ``slices`` slices are picked greedily by their excess in the direction of the
-    surprise. The picks do not overlap, so their ``share_of_change`` can be added up.
+    surprise. The picks do not overlap, so their shares of the change in revenue per day can be added up.
     """
     shop = open_shop(spark, source)
     swings = materialize(_unusual_months(monthly_totals(shop), min_surprise))
@@ -50,37 +55,43 @@ def revenue_change_drivers(
         .withColumn("pull", F.col("excess") * F.col("direction"))
         .where(F.col("pull") > 0)
     )
-    change = F.col("month_after") - F.col("month_before")
-    return _pick_disjoint(candidates, slices).select(
+    picks = _pick_disjoint(candidates, slices).orderBy("month", "rank")
+    return picks.select(
         month_label("month").alias("month"),
         amount("month_after").alias("month_revenue"),
-        amount(change).alias("month_change"),
+        amount(F.col("month_after") - F.col("month_before")).alias("month_change"),
         "surprise",
         "rank",
         *DIMENSIONS,
         amount("before").alias("revenue_before"),
         amount("after").alias("revenue_after"),
         amount("excess").alias("excess_change"),
-        ratio(F.col("after") - F.col("before"), change).alias("share_of_change"),
+        ratio(_daily_change("before", "after"), _daily_change("month_before", "month_after")).alias("share_of_change"),
     )
 
 
+def _daily_change(before: str, after: str) -> Column:
+    return F.col(after) / days_in_month("month") - F.col(before) / days_in_month(F.col("month") - 1)
+
+
 def _unusual_months(months: DataFrame, min_surprise: float) -> DataFrame:
     """Changes are relative to the mean of the two months, which treats rises and falls alike."""
-    before, after = F.col("month_before"), F.col("month_after")
-    all_months = Window.partitionBy()
+    rate, earlier_rate = F.col("rate"), F.col("earlier_rate")
+    in_order, all_months = Window.orderBy("month"), Window.partitionBy()
+    trend = F.percentile("change", 0.5).over(in_order.rowsBetween(-TREND_MONTHS, TREND_MONTHS))
     return (
         fill_gaps(months.select("month", F.col("revenue_cents").alias("month_after")), "month")
-        .withColumn("month_before", F.lag(after).over(Window.orderBy("month")))
-        .where(before.isNotNull())
-        .withColumn("change", F.zeroifnull(ratio(after - before, (F.abs(after) + F.abs(before)) / 2)))
-        .withColumn("distance", F.col("change") - F.median("change").over(all_months))
+        .withColumn("rate", F.col("month_after") / days_in_month("month"))
+        .withColumns({"month_before": F.lag("month_after").over(in_order), "earlier_rate": F.lag(rate).over(in_order)})
+        .where(earlier_rate.isNotNull())
+        .withColumn("change", F.zeroifnull(ratio(rate - earlier_rate, (F.abs(rate) + F.abs(earlier_rate)) / 2)))
+        .withColumn("distance", F.col("change") - trend)
         .withColumn("deviation", _MAD_TO_DEVIATION * F.median(F.abs("distance")).over(all_months))
         .where(F.abs("distance") > min_surprise * F.col("deviation"))
         .select(
             "month",
-            before,
-            after,
+            "month_before",
+            "month_after",
             ratio("distance", "deviation").alias("surprise"),
             F.signum("distance").cast("int").alias("direction"),
         )

@@ -46,6 +46,12 @@ def month_label(number: ColumnOrName) -> Column:
     return F.format_string("%04d-%02d", F.floor(number / 12), number % 12 + 1)
 
 
+def days_in_month(number: ColumnOrName) -> Column:
+    """The length of the month with this ``month_number``."""
+    number = as_column(number)
+    return F.day(F.last_day(F.make_date(F.floor(number / 12), number % 12 + 1, F.lit(1))))
+
+
 def in_years(day: ColumnOrName, *years: int) -> Column:
     """Whether a date lies in one of the years, stated as date ranges so that file scans can use it."""
     inside = F.lit(False)
