@@ -7,10 +7,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Stopped, deliver, rows_of
+from tests.support import Stopped, at, deliver, rows_of
 from tillroll import Shop
 from tillroll.analyses import customer_cohorts, sales_lines
 from tillroll.loading import upsert_orders
+from tillroll.plans.reuse import precompute
+from tillroll.plans.sales import sales
 from tillroll.schema import INTEGER, ORDERS, columns
 from tillroll.sources import keyed
 from tillroll.sources.files import Location
@@ -45,6 +47,20 @@ def test_a_shop_keeps_the_state_that_it_first_read(spark, tmp_path):
     assert rows_of(spark.sql("SELECT order_id FROM orders")) == rows_of(shop.orders.select("order_id")) == [(1,)]
 
 
+def test_replacing_a_table_drops_what_was_precomputed_from_it(spark, tmp_path):
+    shop = Shop(spark, deliver(tmp_path, shop_orders=[ORDER], shop_order_items=[(1, 1, 1, 1, "1.00")]))
+    prepared = precompute(shop, sales)
+    assert sales(prepared).count() == 1 and not set(sales(prepared).inputFiles()) & set(sales(shop).inputFiles())
+    assert sales(prepared.with_tables(shop_orders=shop.orders.limit(0))).isEmpty()
+
+
+def test_a_live_job_follows_a_given_stream_and_refuses_a_fixed_dataframe(spark, tmp_path):
+    files = Shop(spark, deliver(tmp_path, order_feed=[(1, at("2024-01-01"), at("2024-01-01"), *ORDER)]))
+    assert stream_order_upsert(spark, Shop(spark, order_feed=files.stream("order_feed"))).count() == 1
+    with pytest.raises(ValueError, match="needs a stream"):
+        stream_order_upsert(spark, files.with_tables(order_feed=files.table("order_feed")))
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import month_label, month_number
+from tillroll.functions.dates import month_label, month_number, named_month
 from tillroll.functions.money import amount, amounts, sum_if
 from tillroll.functions.ratios import ratio
 from tillroll.operators.series import fill_gaps
@@ -49,6 +49,7 @@ def cohort_activity(
         with_month(completed_orders(open_shop(spark, source)))
         .groupBy("customer_id")
         .agg(F.min("month").alias("cohort"), F.collect_set("month").alias("months"))
+        .where(F.col("cohort").between(named_month(first_cohort), named_month(last_cohort)))
         .withColumn("month", F.explode("months"))
         .groupBy("cohort", "month")
         .agg(F.count("*").alias("active_customers"))
@@ -57,7 +58,6 @@ def cohort_activity(
             month_label("month").alias("order_month"),
             "active_customers",
         )
-        .where(F.col("cohort_month").between(first_cohort, last_cohort))
     )
 
 

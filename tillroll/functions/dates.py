@@ -46,6 +46,11 @@ def month_label(number: ColumnOrName) -> Column:
     return F.format_string("%04d-%02d", F.floor(number / 12), number % 12 + 1)
 
 
+def named_month(label: str) -> Column:
+    """The ``month_number`` of a month written ``YYYY-MM``."""
+    return month_number(F.lit(date.fromisoformat(f"{label}-01")))
+
+
 def days_in_month(number: ColumnOrName) -> Column:
     """The length of the month with this ``month_number``."""
     number = as_column(number)

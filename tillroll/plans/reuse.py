@@ -1,6 +1,7 @@
 """Computing a dataset once for several jobs."""
 
 from collections.abc import Callable
+from copy import copy
 from functools import wraps
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ def reusable(build: Dataset) -> Dataset:
 
     @wraps(build)
     def dataset(shop: Shop) -> DataFrame:
-        return shop.table(build.__name__) if build.__name__ in shop else build(shop)
+        return shop.precomputed[build.__name__] if build.__name__ in shop.precomputed else build(shop)
 
     return dataset
 
@@ -25,4 +26,6 @@ def reusable(build: Dataset) -> Dataset:
 def precompute(shop: Shop, *datasets: Dataset) -> Shop:
     """Write the ``reusable`` datasets now. Jobs that are given the returned shop start from them."""
     written = map_together(shop.spark, materialize, [dataset(shop) for dataset in datasets])
-    return shop.with_tables(**{dataset.__name__: rows for dataset, rows in zip(datasets, written)})
+    prepared = copy(shop)
+    prepared.precomputed = shop.precomputed | {dataset.__name__: rows for dataset, rows in zip(datasets, written)}
+    return prepared

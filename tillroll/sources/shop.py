@@ -16,6 +16,7 @@ class Shop:
     A table comes from ``frames`` if it is given there by name (``shop_orders=...``), which suits catalogue
     tables and other formats. Any other is read from ``<root>/<name>.parquet`` with its declared schema.
     If ``root`` is the output of a loading job, the version that is current now is read throughout.
+    ``bucketed_by_order`` is for ``tillroll.sources.bucketed``, and ``precomputed`` for ``tillroll.plans.reuse``.
     """
 
     def __init__(
@@ -29,23 +30,26 @@ class Shop:
         self.bucketed_by_order = bucketed_by_order
         self._folder = None if root is None else current_folder(spark, os.fspath(root).rstrip("/"))
         self._frames = frames
-
-    def __contains__(self, name: str) -> bool:
-        return name in self._frames
+        self._opened: dict[str, DataFrame] = {}
+        self.precomputed: dict[str, DataFrame] = {}
 
     def with_tables(self, **frames: DataFrame) -> "Shop":
-        """The same shop with some tables added or replaced."""
+        """The same shop with some tables added or replaced, and so with nothing precomputed."""
         return Shop(self.spark, self._folder, self.bucketed_by_order, **{**self._frames, **frames})
 
     def table(self, name: str) -> DataFrame:
         """The named table. Its files are listed on first use, so every later use sees the same rows."""
-        if name not in self._frames:
-            self._frames[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
-        return self._frames[name]
+        if name in self._frames:
+            return self._frames[name]
+        if name not in self._opened:
+            self._opened[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        return self._opened[name]
 
     def stream(self, name: str, options: Mapping[str, str] | None = None) -> DataFrame:
-        """The named table as a stream of the files that arrive in it."""
-        if name in self._frames and self._frames[name].isStreaming:
+        """The named table as a stream: the one that was given, or else the files that arrive in its folder."""
+        if name in self._frames:
+            if not self._frames[name].isStreaming:
+                raise ValueError(f"{name} was given as a fixed DataFrame, but a live job needs a stream")
             return self._frames[name]
         path = self._path(name)
         if Location(self.spark, path).is_file():
