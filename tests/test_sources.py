@@ -122,6 +122,23 @@ def test_a_stray_id_does_not_widen_the_files_that_are_read(spark, stray):
     assert [key for key, _ in rows_of(stored.where(covered))] == wanted[:3]
 
 
+def test_a_stray_day_does_not_widen_the_files_that_are_read(spark):
+    days = spark.range(19_000, 20_000).select(F.date_from_unix_date(F.col("id").cast("int")).alias("day"))
+    wanted = days.where(F.unix_date("day").isin(19_003, 19_990, 19_991))
+    assert rows_of(days.where(covering_ranges(wanted, "day"))) == rows_of(wanted)
+    assert days.where(covering_ranges(wanted.limit(0), "day")).isEmpty()
+
+
+def test_a_table_survives_the_folding_of_versions_that_did_not_write_it(spark, output, monkeypatch):
+    monkeypatch.setattr(keyed, "FOLD_EVERY", 2)
+    store = TableStore(spark, output)
+    for number in range(1, 7):
+        with store.update([VALUES]) as update:
+            if number == 3:
+                update.upsert(VALUES, key_values(spark, [(1, 1)]))
+        assert rows_of(store.read(VALUES)) == ([(1, 1)] if number >= 3 else [])
+
+
 def test_upserts_and_removals_survive_folding(spark, output, monkeypatch):
     monkeypatch.setattr(keyed, "FOLD_EVERY", 2)
     random, expected = Random(8), {}

@@ -23,7 +23,7 @@ def tracked(table: Table) -> KeyedTable:
 def effective_changes(staged: DataFrame, table: Table, store: TableStore) -> DataFrame:
     """Each key's newest valid change, unless the store already holds that change or a newer one."""
     changes = newest_changes(staged, table)
-    if not store.version:
+    if not store.holds(tracked(table)):
         return changes
     changes = materialize(changes)
     applied = store.lookup(tracked(table), changes.select(table.key))

@@ -12,7 +12,6 @@ from tillroll.plans.products import product_sales
 from tillroll.plans.reuse import precompute
 from tillroll.plans.sales import sales
 from tillroll.reports import customers, growth, products
-from tillroll.schema import TABLES
 from tillroll.sources.files import Location
 from tillroll.sources.shop import Shop, Source, open_shop
 from tillroll.sources.versions import Version, committed_version, new_version, version_count
@@ -53,7 +52,8 @@ def publish_business_reports(
         raise ValueError(f"Unknown report {report!r}; choose from {', '.join(REPORTS)}")
     shop = open_shop(spark, source)
     if report is None:
-        shop = _with_shared_datasets(shop)
+        # With these shared, the ten reports scan the order lines three times instead of nine.
+        shop = precompute(precompute(shop, sales, product_sales), buyers)
     with new_version(spark, output, "business reports") as version:
         names = list(REPORTS) if report is None else [report]
         return union_all(map_together(spark, lambda name: _save(shop, name, version), names))
@@ -72,12 +72,6 @@ def _report_path(version: Version, report: str) -> str:
     return f"{version.folder}/{report}.json"
 
 
-def _with_shared_datasets(shop: Shop) -> Shop:
-    """Pin the five tables, and share what lets ten reports scan the order lines three times instead of nine."""
-    pinned = shop.with_tables(**{table.stored_name: shop.stored(table) for table in TABLES})
-    return precompute(precompute(pinned, sales, product_sales), buyers)
-
-
 def _save(shop: Shop, name: str, version: Version) -> DataFrame:
     build, control_column = REPORTS[name]
     path = _report_path(version, name)

@@ -8,14 +8,15 @@ newest row of each key. So that reads stay short, every 8th version also folds t
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.operators.groups import newest_per_key, overlay, sums, union_all
+from tillroll.operators.groups import newest_per_key, overlay, union_all
 from tillroll.schema import FLAG, INTEGER, columns
-from tillroll.sources.files import Location
 from tillroll.sources.pruning import covering_ranges
 from tillroll.sources.scratch import materialize, scratch_path
 from tillroll.sources.versions import Version, committed_version, new_version, table_path, version_count
@@ -54,6 +55,10 @@ class TableStore:
         self.root = root or scratch_path(spark)
         self.version = version_count(spark, self.root)
 
+    def holds(self, table: KeyedTable) -> bool:
+        """Whether any update has written to the table."""
+        return any(_part_name(table, version) in version.tables for version in self.needed_versions())
+
     def read(self, table: KeyedTable) -> DataFrame:
         """The table's current rows."""
         return self._current(table, self._parts(table))
@@ -66,24 +71,23 @@ class TableStore:
         of the first column, so where ids rise with time the work follows the batch and not the size of the
         table. The rows are fetched at once, so that using them twice does not scan the table twice.
         """
-        if not self.version:
-            return self._empty(table)
+        if not self.holds(table):
+            return _no_rows(self.spark, table)
         within = covering_ranges(wanted, wanted.columns[0]) if within is None else within
         parts = [part.where(within) for part in self._parts(table)]
         return materialize(self._current(table, parts, wanted.distinct()))
 
     def keys_ever(self, table: KeyedTable, condition: Column) -> DataFrame:
         """The keys whose row meets ``condition``, and perhaps some whose row once did. Needs no shuffle."""
-        return union_all(self._parts(table) or [self._empty(table)]).where(condition).select(*table.key)
+        return union_all(self._parts(table) or [_no_rows(self.spark, table)]).where(condition).select(*table.key)
 
     @contextmanager
     def update(self, tables: Sequence[KeyedTable]) -> Iterator["Update"]:
         """Change the folder's ``tables`` in one commit."""
         with new_version(self.spark, self.root, store_kind(tables), after=self.version) as version:
             yield Update(self, version)
-            for table in tables:
-                Location(self.spark, table_path(version.folder, table.name)).make_folder()
-                if _span(version.number) > 1:
+            if _span(version.number) > 1:
+                for table in tables:
                     self._fold(table, version)
         self.version = version.number
 
@@ -102,36 +106,33 @@ class TableStore:
             return rows if wanted is None else rows.join(wanted, wanted.columns, "left_semi")
 
         if not parts:
-            return self._empty(table)
+            return _no_rows(self.spark, table)
         if table.append_only or len(parts) == 1:
             return _visible(matching(parts), table)
         # The oldest part is the largest and has unique keys, so it is only filtered, never aggregated.
         changes = newest_per_key(matching(parts[1:]), table.key, [_VERSION])
         return _visible(overlay(matching(parts[:1]), changes, table.key), table)
 
-    def _empty(self, table: KeyedTable) -> DataFrame:
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema]
-        return self.spark.range(1).select(*nulls).where(F.lit(False))
-
     def _parts(self, table: KeyedTable, after: int = 0) -> list[DataFrame]:
-        return [
-            self._scan(table, version, _folded(table) if _span(version.number) > 1 else table.name)
-            for version in self.needed_versions(after)
-        ]
+        return self._scans(table, [(version, _part_name(table, version)) for version in self.needed_versions(after)])
 
-    def _scan(self, table: KeyedTable, version: Version, name: str) -> DataFrame:
+    def _scans(self, table: KeyedTable, places: list[tuple[Version, str]]) -> list[DataFrame]:
         schema = StructType([*table.schema, *_BOOKKEEPING])
-        return self.spark.read.schema(schema).parquet(table_path(version.folder, name))
+        paths = [table_path(version.folder, name) for version, name in places if name in version.tables]
+        return [self.spark.read.schema(schema).parquet(path) for path in paths]
 
     def _fold(self, table: KeyedTable, version: Version) -> None:
         after = version.number - _span(version.number)
-        rows = union_all([*self._parts(table, after), self._scan(table, version, table.name)])
+        parts = self._parts(table, after) + self._scans(table, [(version, table.name)])
+        if not parts:
+            return
+        rows = union_all(parts)
         if not table.append_only:
             rows = newest_per_key(rows, table.key, [_VERSION])
         if after == 0:
             rows = rows.where(~F.col(_REMOVED))
         layout = [*table.partition_by, *table.key]
-        version.write(_folded(table), rows.orderBy(*layout), table.partition_by)
+        version.write(_part_name(table, version), rows.orderBy(*layout), table.partition_by)
 
 
 class Update:
@@ -150,7 +151,7 @@ class Update:
         A removal keeps the row's values, so that every lookup that would find the row finds the removal too.
         """
         changes = rows.select(*table.schema.names, F.lit(True).alias("_kept"))
-        if replacing is not None and self.before.version:
+        if replacing is not None and self.before.holds(table):
             replaced = replacing.select(*table.schema.names, F.lit(False).alias("_kept"))
             changes = newest_per_key(changes.unionByName(replaced), table.key, ["_kept"])
         return self._write(table, changes.withColumn(_REMOVED, ~F.col("_kept")))
@@ -158,17 +159,23 @@ class Update:
     def insert_new(self, table: KeyedTable, rows: DataFrame) -> DataFrame:
         """Insert one copy of each of ``rows`` whose key is not in the table yet. Copies must be equal."""
         rows = rows.select(*table.schema.names)
-        known = self.before.lookup(table, rows.select(*table.partition_by, *table.key))
+        if not self.before.holds(table):
+            return self.upsert(table, rows.distinct())
+        within = reduce(and_, (covering_ranges(rows, name) for name in (*table.partition_by, table.key[0])))
+        known = self.before.lookup(table, rows.select(*table.key), within)
         return self.upsert(table, rows.distinct().join(known, list(table.key), "left_anti"))
 
     def add(self, table: KeyedTable, increments: DataFrame, remove_when: Column | None = None) -> DataFrame:
         """Add ``increments`` to the totals of their keys. A missing key or column counts as 0."""
         totals = [F.zeroifnull(F.sum(name)).alias(name) for name in table.schema.names if name not in table.key]
-        if self.before.version:
-            given = [name for name in table.schema.names if name in increments.columns and name not in table.key]
-            increments = materialize(increments.groupBy(*table.key).agg(*sums(*given)))
-        stored = self.before.lookup(table, increments.select(*table.key))
-        changes = stored.unionByName(increments, allowMissingColumns=True).groupBy(*table.key).agg(*totals)
+
+        def summed(rows: DataFrame, more: DataFrame) -> DataFrame:
+            return rows.unionByName(more, allowMissingColumns=True).groupBy(*table.key).agg(*totals)
+
+        changes = summed(_no_rows(self.before.spark, table), increments)
+        if self.before.holds(table):
+            changes = materialize(changes)
+            changes = summed(self.before.lookup(table, changes.select(*table.key)), changes)
         return self._write(table, changes.withColumn(_REMOVED, F.lit(False) if remove_when is None else remove_when))
 
     def _write(self, table: KeyedTable, changes: DataFrame) -> DataFrame:
@@ -190,8 +197,15 @@ def _span(number: int) -> int:
     return span
 
 
-def _folded(table: KeyedTable) -> str:
-    return f"{table.name}.folded"
+def _part_name(table: KeyedTable, version: Version) -> str:
+    """The name under which a version keeps all changes of its span."""
+    return f"{table.name}.folded" if _span(version.number) > 1 else table.name
+
+
+def _no_rows(spark: SparkSession, table: KeyedTable) -> DataFrame:
+    """An empty table that Spark knows to be empty, and so plans away."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema]
+    return spark.range(1).select(*nulls).where(F.lit(False))
 
 
 def _visible(rows: DataFrame, table: KeyedTable) -> DataFrame:

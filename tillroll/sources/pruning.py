@@ -6,6 +6,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.schema import DATE, TEXT
 from tillroll.sources.scratch import summarize
 
 MAX_RANGES = 32
@@ -16,13 +17,18 @@ NARROW_RANGE = 1_000_000
 def covering_ranges(rows: DataFrame, column: str) -> Column:
     """A filter of a few ranges that all values of ``column`` in ``rows`` meet, and that a scan can skip files by.
 
-    A wide range of ids is cut into the parts that are in use, so that one message about an old order does not
-    make a batch read everything since.
+    Dates, and a wide range of ids, are cut into the parts that are in use. So one message about an old order
+    does not make a batch read everything since.
     """
-    value = F.col(column)
-    low, high = summarize(rows, low=F.min(value), high=F.max(value))
-    if not isinstance(low, int) or high - low < NARROW_RANGE:
-        return value.between(F.lit(low), F.lit(high))
-    part = F.call_function("div", value, F.lit((high - low) // (MAX_RANGES - 1) + 1))
-    ranges = rows.where(value.isNotNull()).groupBy(part).agg(F.min(value), F.max(value)).collect()
-    return reduce(or_, (value.between(first, last) for _, first, last in ranges))
+    value, kind = F.col(column), rows.schema[column].dataType
+    number = F.unix_date(value) if kind == DATE else value
+
+    def between(*ends: int | str | None) -> Column:
+        return value.between(*(F.date_from_unix_date(F.lit(end)) if kind == DATE else F.lit(end) for end in ends))
+
+    low, high = summarize(rows, low=F.min(number), high=F.max(number))
+    if low == high or kind == TEXT or (kind != DATE and high - low < NARROW_RANGE):
+        return between(low, high)
+    part = F.call_function("div", number, F.lit((high - low) // (MAX_RANGES - 1) + 1))
+    ranges = rows.where(value.isNotNull()).groupBy(part).agg(F.min(number), F.max(number)).collect()
+    return reduce(or_, (between(first, last) for _, first, last in ranges))

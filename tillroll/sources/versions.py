@@ -14,7 +14,7 @@ import json
 from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,9 +38,11 @@ class Version:
     number: int
     folder: str
     kind: str
+    tables: list[str] = field(default_factory=list)
 
     def write(self, name: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Write a table of this version and return the written rows."""
+        self.tables.append(name)
         return write_and_read(rows, table_path(self.folder, name), partition_by)
 
 
@@ -58,7 +60,7 @@ def version_count(spark: SparkSession, root: str) -> int:
 
 def committed_version(spark: SparkSession, root: str, number: int) -> Version:
     commit = json.loads(_commit_file(spark, root, number).read_text())
-    return Version(number, f"{root}/{commit['folder']}", commit["kind"])
+    return Version(number, f"{root}/{commit['folder']}", commit["kind"], commit["tables"])
 
 
 def require_kind(spark: SparkSession, root: str, kind: str) -> None:
@@ -94,7 +96,7 @@ def new_version(spark: SparkSession, root: str | None, kind: str, after: int | N
 
 
 def _commit(spark: SparkSession, root: str, version: Version) -> None:
-    commit = {"folder": version.folder.removeprefix(f"{root}/"), "kind": version.kind}
+    commit = {"folder": version.folder.removeprefix(f"{root}/"), "kind": version.kind, "tables": version.tables}
     try:
         _commit_file(spark, root, version.number).create_text(json.dumps(commit))
     except FileExistsError as error:

@@ -35,7 +35,7 @@ def stream_order_ingest(
 
     A message with a ``missing_value`` or an ``unknown_status`` is quarantined. The others land as ``late``
     or ``on_time`` in a table partitioned by the day of receipt. A repeat carries the same receipt time, so
-    only that day is searched for it. Returns the outcome of every message of both tables.
+    only the days of a batch are searched for it. Returns the outcome of every message of both tables.
     """
     store = follow_feeds(
         open_shop(spark, source), output, pace, feeds=[ORDER_FEED], tables=[LANDED, QUARANTINED], apply=_ingest
