@@ -13,6 +13,10 @@ class Location:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -30,13 +34,16 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
-        """Create a small file. It appears with all of its text, and never in place of another."""
+        self.create(text.encode())
+
+    def create(self, content: bytes) -> None:
+        """Create a small file. It appears with all of its content, and never in place of another."""
         if self.exists():
             raise FileExistsError(self.path)
         draft = self._path.suffix(f".{uuid4().hex}.draft")
         stream = self._system.create(draft)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._system.rename(draft, self._path):
