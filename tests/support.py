@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from datetime import datetime, timezone
 from functools import partial
 from pathlib import Path
+from typing import NamedTuple
 from unittest.mock import patch
 from uuid import uuid4
 
@@ -51,12 +52,33 @@ def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
     with (
         configured(spark, settings),
         patch.multiple("tillroll.operators.groups", HOT_GROUP_ROWS=3, MAX_HOT_GROUPS=2),
-        patch.multiple("tillroll.operators.cooccurrence", TILE_ITEMS=4, MAX_HELD_BACK=3),
+        patch.multiple("tillroll.operators.cooccurrence", TILE_ITEMS=4, MAX_HELD_BACK=3, MAX_GIANTS=3),
+        patch.multiple("tillroll.operators.joins", BLOCK_ROWS=4, BROADCAST_ROWS=0),
         patch.multiple("tillroll.operators.pagerank", LINKS_PER_SHARD=10),
     ):
         yield
 
 
+class Work(NamedTuple):
+    rows_read: int
+    rows_shuffled: int
+
+
+def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
+    """Run ``action`` and total what its Spark stages read from files and wrote to shuffles."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setJobGroup(group, "measured")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker, scheduler = context.statusTracker(), context._jsc.sc()
+    scheduler.listenerBus().waitUntilEmpty()
+    ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    stages = [scheduler.statusStore().lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
+    return Work(sum(stage.inputRecords() for stage in stages), sum(stage.shuffleWriteRecords() for stage in stages))
+
+
 def checked_together(cases: Iterable, check: Callable) -> dict[object, Future]:
     """Run ``check`` on several cases at a time, since one small Spark job leaves most cores idle.
 

@@ -12,7 +12,8 @@ from tests.support import deliver, rows_of, run_sql
 from tillroll import Shop, estimates, loading
 from tillroll.estimates.sketches import active_buyers_from
 from tillroll.loading.generate import SyntheticShop
-from tillroll.sources.versions import current_folder, read_published
+from tillroll.sources.published import read_published
+from tillroll.sources.versions import current_folder
 
 LINES = "(FROM shop_orders JOIN shop_order_items USING (order_id) WHERE status = 'completed')"
 SALES = f"""(

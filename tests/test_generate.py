@@ -9,7 +9,7 @@ import pytest
 from tests.support import rows_of
 from tillroll import Shop, loading, quality
 from tillroll.schema import CATEGORIES, COUNTRIES, RETURN_REASONS, SEGMENTS, TABLES
-from tillroll.sources.versions import read_published
+from tillroll.sources.published import read_published
 
 
 @pytest.fixture(scope="module")

@@ -7,12 +7,12 @@ import pytest
 
 import tillroll
 from tests.awkward import awkward_tables
-from tests.support import checked_together, deliver, rows_of
+from tests.support import at, checked_together, deliver, rows_of
 from tillroll import analyses, cli
 from tillroll.jobs import all_jobs, purpose
 from tillroll.plain_sql import plain_sql
 
-ALWAYS_REPORTING = ("publish_business_reports", "write_synthetic_shop")
+ALWAYS_REPORTING = ("publish_business_reports", "reports_after_delivery", "write_synthetic_shop")
 WITHOUT_SQL = {name: job for name, job in all_jobs().items() if not plain_sql(job) and name not in ALWAYS_REPORTING}
 
 
@@ -71,3 +71,21 @@ def test_large_amounts_are_printed_in_full(run, tmp_path):
 def test_a_job_that_keeps_tables_needs_an_output(run, tmp_path):
     with pytest.raises(SystemExit):
         run("upsert_orders", tmp_path)
+
+
+def test_a_report_sees_all_rows_of_upserted_tables(run, tmp_path):
+    def staged(number, **rows):
+        changes = {name: [(number, at("2024-01-01"), *row)] for name, row in rows.items()}
+        return deliver(tmp_path / f"delivery{number}", **changes)
+
+    orders = [(key, 1, "2023-01-01", "completed" if key == 1 else "processing", "US") for key in (1, 2, 3, 4)]
+    lines = [(key, key, 1, 10**key, "1.00") for key in (1, 2, 3, 4)]
+    shop = deliver(tmp_path / "shop", shop_orders=orders, shop_order_items=lines)
+    for key in (2, 3):
+        delivery = staged(key, staged_orders=(key, 1, "2023-01-01", "completed", "US"))
+        run("upsert_orders", shop, "--delivery", delivery, "--output", tmp_path / "orders")
+    assert "|2023-01|          3| 1110.0|" in run("monthly_revenue", tmp_path / "orders")
+
+    delivery = staged(4, staged_order_items=(9, 1, 1, 7, 1.0))
+    run("upsert_order_items", tmp_path / "orders", "--delivery", delivery, "--output", tmp_path / "lines")
+    assert "|2023-01|          3| 1117.0|" in run("monthly_revenue", tmp_path / "lines")

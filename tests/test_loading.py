@@ -1,7 +1,10 @@
 """What the loading jobs write, and that deliveries may be split, repeated or interrupted."""
 
+import shutil
+from collections import Counter
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -13,16 +16,20 @@ from tests.support import (
     assert_same_rows,
     at,
     checked_together,
+    configured,
     deliver,
     rows_of,
     run_sql,
     stopping_before_commit,
+    work_of,
 )
-from tillroll import Shop, loading
+from tillroll import Shop, loading, reports
 from tillroll.plain_sql import plain_sql
+from tillroll.reports.publish import REPORTS, published_report
 from tillroll.schema import TABLES
 from tillroll.sources import keyed
-from tillroll.sources.versions import read_published
+from tillroll.sources.published import read_published
+from tillroll.sources.versions import current_folder, table_path
 
 INCREMENTAL = ["upsert_orders", "upsert_order_items", "refresh_monthly_revenue", "customer_history"]
 MONDAY, TUESDAY, WEDNESDAY = at("2024-01-01"), at("2024-01-02"), at("2024-01-03")
@@ -58,6 +65,26 @@ def split_deliveries(spark, awkward, tmp_path_factory):
         return checked_together(INCREMENTAL, check)
 
 
+@pytest.fixture(scope="module")
+def large(spark, tmp_path_factory):
+    """A shop of 5,000 orders with ten lines each."""
+    orders = [(key, 1, f"2023-{1 + key % 12:02}-01", "completed", "US") for key in range(5_000)]
+    lines = [(key, key // 10, 1, 1, "1.00") for key in range(50_000)]
+    return Shop(spark, deliver(tmp_path_factory.mktemp("large"), shop_orders=orders, shop_order_items=lines))
+
+
+def with_corrections(shop, folder, when, orders=(), lines=()):
+    staged = Shop(
+        shop.spark,
+        deliver(
+            folder,
+            staged_orders=[(key, when, key, 1, "2022-01-01", "completed", "US") for key in orders],
+            staged_order_items=[(key, when, key, key // 10, 1, when.day, 1.0) for key in lines],
+        ),
+    )
+    return shop.with_tables(**{name: staged.table(name) for name in ("staged_orders", "staged_order_items")})
+
+
 def contents(spark, folder):
     shop = Shop(spark, folder)
     return {table.name: sorted(rows_of(shop.stored(table))) for table in TABLES}
@@ -126,7 +153,9 @@ def test_a_refresh_rewrites_only_the_months_an_order_leaves_and_enters(spark, tm
     expected = [("2023-01", 10.0, 10.0, False), ("2023-02", 20.0, 0.0, True), ("2023-03", 0.0, 20.0, True)]
     for rewritten in ([("2023-02",), ("2023-03",)], []):
         assert sorted(rows_of(loading.refresh_monthly_revenue(spark, shop, output))) == expected
-        assert sorted(rows_of(read_published(spark, output, "monthly_revenue").select("month"))) == rewritten
+        written = spark.read.parquet(table_path(current_folder(spark, output), "monthly_revenue"))
+        assert sorted(rows_of(written.select("month"))) == rewritten
+        assert read_published(spark, output, "monthly_revenue").count() == 3
 
 
 def test_a_late_change_takes_its_place_in_the_history(spark, tmp_path, output):
@@ -147,3 +176,84 @@ def test_a_late_change_takes_its_place_in_the_history(spark, tmp_path, output):
         (3, "US", WEDNESDAY, None),
     ]
     assert history_after(3, TUESDAY, "US") == [(1, "US", None, None)]
+
+
+def test_deliveries_merge_to_the_same_tables_in_either_order(spark, awkward, tmp_path):
+    tables = {name: rows for name, rows in awkward_tables(seed=4).items() if name.startswith("staged_")}
+    halves = [deliver(tmp_path / str(half), **{name: rows[half::2] for name, rows in tables.items()}) for half in (0, 1)]
+
+    def merged(deliveries):
+        source, output = awkward, str(tmp_path / f"after-{Path(deliveries[0]).name}")
+        for delivery in deliveries:
+            loading.merge_staged_changes(spark, source, output, delivery)
+            source = output
+        return contents(spark, output)
+
+    runs = checked_together([(awkward,), tuple(halves), tuple(halves[::-1])], merged)
+    at_once, forwards, backwards = (run.result() for run in runs.values())
+    assert at_once == forwards == backwards
+
+
+def test_a_late_change_cannot_undo_a_rebuilt_and_copied_row(spark, tmp_path, output):
+    newer = deliver(tmp_path / "newer", staged_orders=[(1, WEDNESDAY, 7, 5, "2024-01-01", "completed", "US")])
+    older = deliver(tmp_path / "older", staged_orders=[(2, TUESDAY, 7, 5, "2024-01-01", "processing", "US")])
+    loading.rebuild_shop_tables(spark, newer, output)
+    loading.write_tables(spark, output, output)
+    assert ("orders", 0, 0, 1, 0, 1) in rows_of(loading.merge_staged_changes(spark, output, output, older))
+    assert rows_of(loading.upsert_orders(spark, output, delivery=older).select("status")) == [("completed",)]
+
+
+@pytest.mark.parametrize("job", [loading.upsert_orders, loading.upsert_order_items])
+def test_scattered_corrections_read_no_row_that_never_changed(spark, large, tmp_path, output, job):
+    scattered = {"orders": range(0, 5_000, 499), "lines": range(0, 50_000, 4_999)}
+    job(spark, with_corrections(large, tmp_path / "first", MONDAY, **scattered), output)
+    second = with_corrections(large, tmp_path / "second", TUESDAY, **scattered)
+    assert 0 < work_of(spark, lambda: job(spark, second, output)).rows_read < 200
+
+
+def test_a_refresh_reads_the_stored_lines_only_for_changed_lines_and_then_once(spark, large, tmp_path, output):
+    def refresh(name, **changed):
+        delivery = with_corrections(large, tmp_path / name, TUESDAY, **changed)
+        return work_of(spark, lambda: loading.refresh_monthly_revenue(spark, delivery, output))
+
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        refresh("first")
+        assert refresh("orders", orders=range(0, 5_000, 499)).rows_read < 6_000
+        with_lines = refresh("lines", orders=[7], lines=range(0, 50_000, 4_999))
+    assert 50_000 <= with_lines.rows_read < 56_000 and with_lines.rows_shuffled < 6_000
+
+
+def test_a_repaired_shop_needs_no_repair_and_keeps_what_it_removed(spark, awkward, output):
+    log = loading.repair_shop_tables(spark, awkward, output)
+    assert log.select("action").distinct().count() == 6
+    for table in TABLES:
+        parts = [read_published(spark, output, name) for name in (table.stored_name, f"removed_{table.name}")]
+        assert parts[0].schema == table.schema
+        assert sum(part.count() for part in parts) == Shop(spark, awkward).stored(table).count()
+    assert loading.repair_shop_tables(spark, output).isEmpty()
+
+
+def test_reports_after_a_delivery_are_those_of_the_merged_tables(spark, awkward, output):
+    found = rows_of(reports.reports_after_delivery(spark, awkward, output))
+    expected = []
+    for name, (build, control) in REPORTS.items():
+        states = [run_sql(plain_sql(build), folder) for folder in (awkward, current_folder(spark, f"{output}/tables"))]
+        common = Counter(rows_of(states[0])) & Counter(rows_of(states[1]))
+        totals = (float(sum(state[control].to_pylist())) for state in states)
+        expected.append((name, *map(len, states), common.total(), *totals))
+        assert spark.read.text(published_report(spark, f"{output}/reports", name)).count() == len(states[1])
+    assert_same_rows(found, expected)
+
+
+def test_expiry_keeps_what_readers_need_and_leaves_other_runs_folders(spark, tmp_path, output):
+    def expired(folder, **options):
+        return rows_of(loading.expire_versions(spark, folder, **options).select("version", "removed"))
+
+    with patch.object(keyed, "FOLD_EVERY", 2):
+        for key in (1, 2, 3):
+            staged = [(key, MONDAY, key, 5, "2024-01-01", "completed", "US")]
+            loading.upsert_orders(spark, deliver(tmp_path / str(key), staged_orders=staged), output)
+        of_another_run = str(shutil.copytree(output, tmp_path / "copy"))
+        assert (expired(output, keep=3), expired(output), expired(output)) == ([], [(1, True)], [])
+        assert expired(of_another_run) == expired(of_another_run) == [(1, False)]
+        assert read_published(spark, output, "shop_orders").count() == 3

@@ -18,8 +18,9 @@ from tillroll.sources import keyed
 from tillroll.sources.files import Location
 from tillroll.sources.keyed import KeyedTable, TableStore
 from tillroll.sources.pruning import covering_ranges
+from tillroll.sources.published import read_published
 from tillroll.sources.scratch import materialize, scratch_scope, shared_folder
-from tillroll.sources.versions import ConcurrentWriteError, new_version, read_published, version_count
+from tillroll.sources.versions import ConcurrentWriteError, new_version, version_count
 from tillroll.streaming import stream_order_upsert
 from tillroll.threads import map_together
 

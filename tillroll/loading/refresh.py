@@ -1,16 +1,21 @@
-"""Keeping a saved monthly revenue table right as orders and lines are corrected."""
+"""Keeping a saved monthly revenue table right as orders and lines are corrected.
 
-from pyspark.sql import DataFrame, SparkSession
+Beside the months, the job saves each order's total and the month in which it counts. A changed order thus needs
+none of its lines, and a changed line needs only its own old value.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import month_label
+from tillroll.functions.dates import month_label, month_number
 from tillroll.functions.money import amount, line_cents
-from tillroll.loading.upserts import effective_changes, tracked
-from tillroll.operators.groups import overlay
-from tillroll.operators.joins import join_parent
-from tillroll.plans.sales import with_month
+from tillroll.loading.upserts import effective_changes, touched_rows, tracked
+from tillroll.operators.groups import overlay, sums
+from tillroll.operators.joins import broadcast_if_few
+from tillroll.plans.changes import newest_changes
 from tillroll.schema import COMPLETED, INTEGER, ORDER_ITEMS, ORDERS, TEXT, Table, columns
 from tillroll.sources.keyed import KeyedTable, TableStore, Update
+from tillroll.sources.pruning import covering_ranges
 from tillroll.sources.scratch import materialize
 from tillroll.sources.shop import Shop, Source, open_shop
 from tillroll.threads import map_together
@@ -20,22 +25,26 @@ MONTHLY_REVENUE = KeyedTable(
     columns(month=TEXT, line_count=INTEGER, revenue_cents=INTEGER, original_lines=INTEGER, original_cents=INTEGER),
     key=("month",),
 )
-_TABLES = (MONTHLY_REVENUE, tracked(ORDERS), tracked(ORDER_ITEMS))
+ORDER_TOTALS = KeyedTable(
+    "order_totals", columns(order_id=INTEGER, month=INTEGER, line_count=INTEGER, revenue_cents=INTEGER), ("order_id",)
+)
+_CHANGES = {table: tracked(table, f"changed_{table.name}") for table in (ORDERS, ORDER_ITEMS)}
+_TABLES = (MONTHLY_REVENUE, ORDER_TOTALS, *_CHANGES.values())
+_TOTALS = ["line_count", "revenue_cents"]
 
 
 def refresh_monthly_revenue(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Update the saved monthly revenue after orders and lines change, and show which months were restated.
 
     The first run saves the revenue of the stored tables, which stays as ``revenue_before``. Every run then
-    revalues just the lines that its staged changes affect, and rewrites just their months, including the
+    revalues just the orders that its staged changes affect, and rewrites just their months, including the
     ones that an order has left. Applied changes are kept in ``output``, so a repeated one alters nothing.
     """
     shop = open_shop(spark, source)
     store = TableStore(spark, output)
     if not store.version:
         with store.update(_TABLES) as update:
-            originals = {"original_lines": F.col("line_count"), "original_cents": F.col("revenue_cents")}
-            update.upsert(MONTHLY_REVENUE, _by_month(shop.order_items, shop.orders).withColumns(originals))
+            _start(shop, update)
     with store.update(_TABLES) as update:
         never_had_lines = (F.col("line_count") == 0) & (F.col("original_lines") == 0)
         update.add(MONTHLY_REVENUE, _restatements(shop, update), remove_when=never_had_lines)
@@ -47,38 +56,57 @@ def refresh_monthly_revenue(spark: SparkSession, source: Source, output: str | N
     )
 
 
+def _start(shop: Shop, update: Update) -> None:
+    earning = shop.orders.select("order_id", _earning_month().alias("month")).dropna()
+    totals = _signed(shop.order_items, 1).groupBy("order_id").agg(*sums(*_TOTALS))
+    orders = update.upsert(ORDER_TOTALS, totals.join(earning, "order_id", "full").fillna(0, _TOTALS))
+    originals = {"original_lines": F.col("line_count"), "original_cents": F.col("revenue_cents")}
+    update.upsert(MONTHLY_REVENUE, _by_month(orders, 1).withColumns(originals))
+
+
 def _restatements(shop: Shop, update: Update) -> DataFrame:
     """Record the delivery's changes, and return what they add to and take from each month."""
 
     def record(table: Table) -> DataFrame:
-        return update.upsert(tracked(table), effective_changes(shop.staged(table), table, update.before))
-
-    def until_now(table: Table) -> DataFrame:
-        return overlay(shop.stored(table), update.before.read(tracked(table)), [table.key]).select(*table.columns)
+        changes = effective_changes(newest_changes(shop.staged(table), table), _CHANGES[table], update.before)
+        return update.upsert(_CHANGES[table], changes)
 
     order_changes, line_changes = map_together(shop.spark, record, [ORDERS, ORDER_ITEMS])
-    changed_orders = order_changes.select("order_id", F.lit(True).alias("order_changed"))
-    changed_lines = line_changes.select("item_id", F.lit(True).alias("line_changed"))
-    old_lines = materialize(
-        until_now(ORDER_ITEMS)
-        .join(changed_lines, "item_id", "left")
-        .transform(join_parent, changed_orders, "order_id", "left")
-        .where(F.col("line_changed") | F.col("order_changed"))
-        .select(*ORDER_ITEMS.columns)
+    moves = order_changes.select("order_id", _earning_month().alias("month"), F.lit(True).alias("is_new"))
+    corrections = _signed(line_changes, 1).union(_signed(_replaced_lines(shop, update.before, line_changes), -1))
+    changes = materialize(moves.unionByName(corrections, allowMissingColumns=True))
+
+    before = update.before.lookup(ORDER_TOTALS, changes.select("order_id"))
+    merged = (
+        changes.unionByName(before.withColumn("is_new", F.lit(False)))
+        .groupBy("order_id")
+        .agg(F.max_by("month", "is_new").alias("month"), *sums(*_TOTALS))
     )
-    new_lines = overlay(old_lines, line_changes, ["item_id"])
-    order_ids = old_lines.select("order_id").union(line_changes.select("order_id")).distinct()
-    old_orders = materialize(until_now(ORDERS).join(order_ids, "order_id", "left_semi"))
-    new_orders = overlay(old_orders, order_changes, ["order_id"])
-    return _by_month(new_lines, new_orders).unionByName(_by_month(old_lines, old_orders, sign=-1))
+    after = update.upsert(ORDER_TOTALS, merged.fillna(0, _TOTALS))
+    return _by_month(after, 1).union(_by_month(before, -1))
+
+
+def _replaced_lines(shop: Shop, store: TableStore, changes: DataFrame) -> DataFrame:
+    """What the changed lines were until now. The stored lines are read once, or not at all if none changes."""
+    if not (count := changes.count()):
+        return changes
+    wanted = broadcast_if_few(changes.select("item_id"), count)
+    stored = shop.order_items.where(covering_ranges(changes, "item_id")).join(wanted, "item_id", "left_semi")
+    return overlay(stored, touched_rows(store, _CHANGES[ORDER_ITEMS], changes), ["item_id"])
+
+
+def _earning_month() -> Column:
+    return F.when(F.col("status") == COMPLETED, month_number("order_date"))
+
+
+def _signed(lines: DataFrame, sign: int) -> DataFrame:
+    return lines.select("order_id", F.lit(sign).alias("line_count"), (sign * line_cents()).alias("revenue_cents"))
 
 
-def _by_month(lines: DataFrame, orders: DataFrame, sign: int = 1) -> DataFrame:
+def _by_month(orders: DataFrame, sign: int) -> DataFrame:
     return (
-        lines.groupBy("order_id")
-        .agg(F.count("*").alias("lines"), F.sum(line_cents()).alias("cents"))
-        .join(with_month(orders.where(F.col("status") == COMPLETED)), "order_id")
+        orders.where(F.col("month").isNotNull() & (F.col("line_count") > 0))
         .groupBy("month")
-        .agg((sign * F.sum("lines")).alias("line_count"), (sign * F.sum("cents")).alias("revenue_cents"))
+        .agg(*((sign * F.sum(name)).alias(name) for name in _TOTALS))
         .withColumn("month", month_label("month"))
     )

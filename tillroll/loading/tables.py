@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.groups import overlay, union_all
-from tillroll.plans.changes import conform, newest_changes, rejected_changes
+from tillroll.plans.changes import conform, newer_than, newest_changes, rejected_changes
 from tillroll.quality.stored import table_row_counts
-from tillroll.schema import TABLES, Table, table_named
+from tillroll.schema import RECENCY, TABLES, Table, table_named
 from tillroll.sources.scratch import materialize
 from tillroll.sources.shop import Shop, Source, open_shop
 from tillroll.sources.versions import Version, new_version
@@ -39,11 +39,18 @@ def write_shop(shop: Shop, version: Version) -> Shop:
     def write(table: Table) -> None:
         typed = [F.col(name).cast(kind) for name, kind in table.types.items()]
         version.write(table.stored_name, shop.stored(table).select(*typed))
+        copy_applied_changes(shop, table, version)
 
     map_together(shop.spark, write, TABLES)
     return Shop(shop.spark, version.folder)
 
 
+def copy_applied_changes(shop: Shop, table: Table, version: Version) -> None:
+    """Let a copy of a table remember which changes its rows came from."""
+    if (applied := shop.applied_changes(table)) is not None:
+        version.write(table.applied_name, applied)
+
+
 def rebuild_shop_tables(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Rebuild the five tables from the staged rows alone, enforcing types, keys and required values.
 
@@ -58,7 +65,9 @@ def rebuild_shop_tables(spark: SparkSession, source: Source, output: str | None
 
 
 def _rebuild(table: Table, staged: DataFrame, version: Version) -> DataFrame:
-    loaded = version.write(table.stored_name, newest_changes(staged, table).select(*table.columns))
+    changes = materialize(newest_changes(staged, table))
+    loaded = version.write(table.stored_name, changes.select(*table.columns))
+    version.write(table.applied_name, changes.select(table.key, *RECENCY))
     rejected = _quarantine(table, staged, version)
     counts = staged.agg(F.count("*").alias("rows_read"), F.count_distinct("change_id").alias("changes"))
     return counts.withColumns({"rows_rejected": _count(rejected), "rows_loaded": _count(loaded)}).select(
@@ -79,29 +88,37 @@ def merge_staged_changes(
     The staged tables are read from ``delivery``, by default from ``source``. Each key's newest valid change
     replaces the stored row or is added; invalid changes go to ``rejected_<table>`` with their faults. The
     inputs stay as they are. The returned counts are also saved, as ``load_report``.
+
+    The change that each key has had is saved beside the tables, so deliveries may come in any order: a change
+    that is no newer leaves its row ``unchanged``.
     """
     shop = open_shop(spark, source)
     delivered = shop if delivery is None else open_shop(spark, delivery)
     with new_version(spark, output, SHOP_TABLES) as version:
 
         def merge(table: Table) -> DataFrame:
-            return _merge(table, shop.stored(table), delivered.staged(table), version)
+            return _merge(table, shop, delivered.staged(table), version)
 
         return version.write(LOAD_REPORT, union_all(map_together(spark, merge, TABLES)))
 
 
-def _merge(table: Table, stored: DataFrame, staged: DataFrame, version: Version) -> DataFrame:
-    changes = materialize(newest_changes(staged, table).select(*table.columns))
-    merged = version.write(table.stored_name, overlay(stored, changes, [table.key]))
+def _merge(table: Table, shop: Shop, staged: DataFrame, version: Version) -> DataFrame:
+    stored, applied, key = shop.stored(table), shop.applied_changes(table), table.key
+    delivered = materialize(newest_changes(staged, table))
+    changes = delivered if applied is None else materialize(newer_than(delivered, applied, key))
+    merged = version.write(table.stored_name, overlay(stored, changes.select(*table.columns), [key]))
+    now_applied = changes.select(key, *RECENCY)
+    version.write(table.applied_name, now_applied if applied is None else overlay(applied, now_applied, [key]))
     rejected = _quarantine(table, staged, version)
+
     row = F.struct(*table.columns)
-    replaced = stored.select(table.key, row.alias("old")).join(changes.select(table.key, row.alias("new")), table.key)
-    is_same = F.col("old") == F.col("new")
-    return replaced.agg(F.count_if(~is_same).alias("updated"), F.count_if(is_same).alias("unchanged")).select(
+    replaced = stored.select(key, row.alias("old")).join(changes.select(key, row.alias("new")), key)
+    counts = replaced.agg(F.count("*").alias("replaced"), F.count_if(F.col("old") != F.col("new")).alias("updated"))
+    return counts.withColumn("inserted", _count(changes) - F.col("replaced")).select(
         F.lit(table.name).alias("table_name"),
-        (_count(changes) - F.col("updated") - F.col("unchanged")).alias("inserted"),
+        "inserted",
         "updated",
-        "unchanged",
+        (_count(delivered) - F.col("inserted") - F.col("updated")).alias("unchanged"),
         _count(rejected).alias("rejected"),
         _count(merged).alias("rows_after"),
     )

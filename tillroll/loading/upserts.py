@@ -1,61 +1,88 @@
 """Single tables that one delivery after another keeps up to date.
 
 Each row remembers the change that it came from, so an older change in a later delivery cannot overwrite a
-newer one. The stored table is copied once, by the first delivery; later ones write only what they change.
+newer one. The stored table is copied once, by the first delivery. Rows that have had a change are kept apart
+from that copy, so later deliveries read only those, and write only what they change.
+
+The ``output`` can be the ``source`` of any other job. Tables that it lacks come from the first delivery's source.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.groups import overlay
-from tillroll.plans.changes import RECENCY, newest_changes
-from tillroll.schema import INSTANT, INTEGER, ORDER_ITEMS, ORDERS, Table, columns
+from tillroll.plans.changes import newer_than, newest_changes
+from tillroll.schema import FLAG, INSTANT, INTEGER, ORDER_ITEMS, ORDERS, Table, columns
 from tillroll.sources.keyed import KeyedTable, TableStore
+from tillroll.sources.pruning import covering_ranges
 from tillroll.sources.scratch import materialize
 from tillroll.sources.shop import Shop, Source, open_shop
 
+TOUCHED = "touched"
+
+
+def tracked(table: Table, name: str | None = None, *flags: str) -> KeyedTable:
+    """The table with the time and number of each row's change, if any, in folders by ``TOUCHED`` and ``flags``."""
+    flags = (TOUCHED, *flags)
+    schema = columns(**table.types, changed_at=INSTANT, change_id=INTEGER, **dict.fromkeys(flags, FLAG))
+    return KeyedTable(name or table.stored_name, schema, (table.key,), partition_by=flags)
+
+
+def tracked_rows(shop: Shop, table: Table) -> DataFrame:
+    """A stored table in its ``tracked`` form, with the changes that earlier loads have applied to it."""
+    rows, applied = shop.stored(table), shop.applied_changes(table)
+    if applied is None:
+        rows = rows.withColumns({"changed_at": F.lit(None).cast(INSTANT), "change_id": F.lit(None).cast(INTEGER)})
+    else:
+        rows = rows.join(applied, table.key, "left")
+    return rows.withColumn(TOUCHED, F.col("change_id").isNotNull())
+
 
-def tracked(table: Table) -> KeyedTable:
-    """The table with the time and number of each row's change, both null for a row that has had none."""
-    return KeyedTable(table.name, columns(**table.types, changed_at=INSTANT, change_id=INTEGER), (table.key,))
+def touched_rows(store: TableStore, target: KeyedTable, keys: DataFrame) -> DataFrame:
+    """The current rows of those ``keys`` that have had a change. No other row is read."""
+    if not store.holds(target):
+        return store.read(target, with_waiting=True)
+    return store.lookup(target, keys.select(*target.key), F.col(TOUCHED) & covering_ranges(keys, target.key[0]))
 
 
-def effective_changes(staged: DataFrame, table: Table, store: TableStore) -> DataFrame:
-    """Each key's newest valid change, unless the store already holds that change or a newer one."""
-    changes = newest_changes(staged, table)
-    if not store.holds(tracked(table)):
-        return changes
-    changes = materialize(changes)
-    applied = store.lookup(tracked(table), changes.select(table.key))
-    return (
-        changes.join(applied.select(table.key, F.struct(*RECENCY).alias("applied")), table.key, "left")
-        .where(F.col("applied.change_id").isNull() | (F.struct(*RECENCY) > F.col("applied")))
-        .drop("applied")
-    )
+def effective_changes(changes: DataFrame, target: KeyedTable, store: TableStore) -> DataFrame:
+    """``changes``, one per key, less those for which the store already holds that change or a newer one."""
+    if store.holds(target):
+        changes = materialize(changes)
+        changes = newer_than(changes, touched_rows(store, target, changes), target.key[0])
+    return changes.withColumn(TOUCHED, F.lit(True))
 
 
-def upsert_orders(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def upsert_orders(
+    spark: SparkSession, source: Source, output: str | None = None, delivery: Source | None = None
+) -> DataFrame:
     """Bring the orders in ``output`` up to date with new orders, status changes and corrections.
 
-    Changes may come late, twice or split over deliveries; the result is the same. Invalid ones change
-    nothing. Returns all orders, with the ``changed_at`` of those that a change has touched.
+    The staged rows are read from ``delivery``, by default from ``source``. Changes may come late, twice or
+    split over deliveries; the result is the same. Invalid ones change nothing. Returns all orders, with the
+    ``changed_at`` of those that a change has touched.
     """
-    return _upsert(ORDERS, open_shop(spark, source), output)
+    return _upsert(ORDERS, open_shop(spark, source), output, delivery)
 
 
-def upsert_order_items(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def upsert_order_items(
+    spark: SparkSession, source: Source, output: str | None = None, delivery: Source | None = None
+) -> DataFrame:
     """Merge new and corrected order lines into ``output``, turning raw prices into exact cents.
 
-    A correction may move a line to another order. Returns all lines, with the ``changed_at`` of those that
-    a change has touched.
+    The staged rows are read from ``delivery``, by default from ``source``. A correction may move a line to
+    another order. Returns all lines, with the ``changed_at`` of those that a change has touched.
     """
-    return _upsert(ORDER_ITEMS, open_shop(spark, source), output)
+    return _upsert(ORDER_ITEMS, open_shop(spark, source), output, delivery)
 
 
-def _upsert(table: Table, shop: Shop, output: str | None) -> DataFrame:
-    target = tracked(table)
-    store = TableStore(shop.spark, output)
-    with store.update([target]) as update:
-        changes = effective_changes(shop.staged(table), table, store)
-        update.upsert(target, changes if store.version else overlay(shop.stored(table), changes, target.key))
-    return store.read(target).drop("change_id")
+def _upsert(table: Table, shop: Shop, output: str | None, delivery: Source | None) -> DataFrame:
+    target, store = tracked(table), TableStore(shop.spark, output)
+    staged = open_shop(shop.spark, delivery or shop).staged(table)
+    with store.update([target], **({} if store.version else shop.as_base())) as update:
+        rows = effective_changes(newest_changes(staged, table), target, store)
+        if not store.version:
+            rows = newer_than(rows, shop.applied_changes(table), table.key)
+            rows = overlay(tracked_rows(shop, table), rows, target.key)
+        update.upsert(target, rows)
+    return store.read(target).select(*table.columns, "changed_at")

@@ -1,8 +1,13 @@
-"""Many-to-one joins in which one key may hold a large share of the rows."""
+"""Joins in which one key may hold a large share of the rows, or one side may be small."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: The most rows of a few integers each that may be broadcast: some tens of megabytes once hashed.
+BROADCAST_ROWS = 500_000
+#: About so many rows of one key meet their matches in one task.
+BLOCK_ROWS = 256
+
 _JOIN_KEY = "_join_key"
 
 
@@ -17,3 +22,20 @@ def join_parent(rows: DataFrame, parents: DataFrame, key: str, how: str = "inner
     complement = F.bitwise_not(key)
     keyed_parents = parents.withColumn(_JOIN_KEY, complement).drop(key)
     return rows.withColumn(_JOIN_KEY, complement).join(keyed_parents, _JOIN_KEY, how).drop(_JOIN_KEY)
+
+
+def join_many(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """An inner join in which an integer ``key`` may have many rows on both sides.
+
+    Spark splits a partition by what it reads, not by what it makes of that. So each key's ``rows`` are hashed into
+    small blocks, and its ``others`` go to every block. ``rows`` is read twice, so materialize it if it is costly.
+    """
+    blocks = rows.groupBy(key).agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("_blocks"))
+    dealt = join_parent(rows, blocks, key).withColumn("_block", F.pmod(F.xxhash64(*rows.columns), F.col("_blocks")))
+    numbered = blocks.select(key, F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_block"))
+    return dealt.join(others.join(numbered, key), [key, "_block"]).drop("_blocks", "_block")
+
+
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Broadcast ``rows`` in the next join if their measured ``count`` allows it. Otherwise the join shuffles."""
+    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows

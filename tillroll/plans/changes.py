@@ -14,9 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import iso_date
 from tillroll.functions.money import parse_amount
 from tillroll.operators.groups import newest_per_key
-from tillroll.schema import DATE, MONEY, Table
-
-RECENCY = ["changed_at", "change_id"]
+from tillroll.schema import DATE, MONEY, RECENCY, Table
 
 
 class Conversion(NamedTuple):
@@ -64,6 +62,17 @@ def newest_changes(staged: DataFrame, table: Table) -> DataFrame:
     return newest_per_key(valid_changes(staged, table), [table.key], RECENCY)
 
 
+def newer_than(changes: DataFrame, applied: DataFrame | None, key: str) -> DataFrame:
+    """The ``changes`` that are newer than the one that has been ``applied`` to their key, if any has."""
+    if applied is None:
+        return changes
+    return (
+        changes.join(applied.select(key, F.struct(*RECENCY).alias("applied")), key, "left")
+        .where(F.col("applied.change_id").isNull() | (F.struct(*RECENCY) > F.col("applied")))
+        .drop("applied")
+    )
+
+
 def rejected_changes(staged: DataFrame, table: Table) -> DataFrame:
     """Each invalid change once, as delivered, with its ``faults``."""
     return staged.withColumn("faults", faults(table)).where(F.col("faults") != "").distinct()

@@ -62,13 +62,14 @@ def _stray_labels(rows: DataFrame, table: Table, lists: Mapping[str, Sequence[st
             F.lit(table.stored_name).alias("table_name"),
             F.lit(name).alias("column_name"),
             F.col(name).alias("label"),
-            _likely_meaning(name, labels).alias("suggestion"),
+            likely_meaning(name, labels).alias("suggestion"),
         )
         for name, labels in lists.items()
     )
 
 
-def _likely_meaning(column: str, labels: Sequence[str]) -> Column:
+def likely_meaning(column: str, labels: Sequence[str]) -> Column:
+    """The one of ``labels`` that a stored label equals but for outer spaces and ASCII case, else null."""
     by_folded = F.map_from_arrays(F.lit([label.lower() for label in labels]), F.lit(list(labels)))
     return F.try_element_at(by_folded, fold_ascii(column))
 

@@ -7,6 +7,7 @@ from tillroll.reports.customers import (
     repeat_buyer_share,
     top_customers,
 )
+from tillroll.reports.delivery import reports_after_delivery
 from tillroll.reports.growth import country_yoy_growth, monthly_revenue_growth
 from tillroll.reports.products import category_profitability, category_return_rates, top_products_by_category
 from tillroll.reports.publish import publish_business_reports
@@ -23,4 +24,5 @@ __all__ = [
     "cohort_retention",
     "top_products_by_category",
     "publish_business_reports",
+    "reports_after_delivery",
 ]

@@ -1,9 +1,9 @@
 """Saving the business reports as JSON."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.groups import union_all
@@ -12,9 +12,8 @@ from tillroll.plans.products import product_sales
 from tillroll.plans.reuse import precompute
 from tillroll.plans.sales import sales
 from tillroll.reports import customers, growth, products
-from tillroll.sources.files import Location
 from tillroll.sources.shop import Shop, Source, open_shop
-from tillroll.sources.versions import Version, committed_version, new_version, version_count
+from tillroll.sources.versions import Version, committed_version, new_version, newest_version
 from tillroll.threads import map_together
 
 
@@ -50,22 +49,37 @@ def publish_business_reports(
     """
     if report is not None and report not in REPORTS:
         raise ValueError(f"Unknown report {report!r}; choose from {', '.join(REPORTS)}")
-    shop = open_shop(spark, source)
-    if report is None:
+    saved = save_reports(open_shop(spark, source), output, list(REPORTS) if report is None else [report])
+    return union_all(
+        rows.select(F.lit(name).alias("report"), F.count("*").alias("row_count"), control_total(name))
+        for name, rows in saved.items()
+    )
+
+
+def save_reports(shop: Shop, output: str | None, names: Sequence[str]) -> dict[str, DataFrame]:
+    """Save the named reports as one version of ``output``, and return each as it reads back."""
+    if len(names) > 1:
         # With these shared, the ten reports scan the order lines three times instead of nine.
         shop = precompute(precompute(shop, sales, product_sales), buyers)
-    with new_version(spark, output, "business reports") as version:
-        names = list(REPORTS) if report is None else [report]
-        return union_all(map_together(spark, lambda name: _save(shop, name, version), names))
+    earlier = output and newest_version(shop.spark, output)
+    with new_version(shop.spark, output, "business reports") as version:
+        version.notes.update(earlier.notes if earlier else {}, **dict.fromkeys(names, version.number))
+        version.builds_on.extend(sorted(set(version.notes.values()) - {version.number}))
+        return dict(zip(names, map_together(shop.spark, lambda name: _save(shop, name, version), names)))
+
+
+def control_total(report: str, copies: Column | int = 1) -> Column:
+    """Aggregate: the exact sum of a report's control column, over rows that each stand for ``copies``."""
+    total = F.sum(F.col(REPORTS[report].control_column).cast("decimal(22,2)") * F.lit(copies).cast("int"))
+    return F.zeroifnull(total).cast("double").alias("control_total")
 
 
 def published_report(spark: SparkSession, output: str, report: str) -> str:
     """The folder that holds the latest saved JSON of a report."""
-    for number in range(version_count(spark, output), 0, -1):
-        path = _report_path(committed_version(spark, output, number), report)
-        if Location(spark, path).exists():
-            return path
-    raise FileNotFoundError(f"{report} has not been published in {output}")
+    newest = newest_version(spark, output)
+    if newest is None or report not in newest.notes:
+        raise FileNotFoundError(f"{report} has not been published in {output}")
+    return _report_path(committed_version(spark, output, newest.notes[report]), report)
 
 
 def _report_path(version: Version, report: str) -> str:
@@ -73,13 +87,7 @@ def _report_path(version: Version, report: str) -> str:
 
 
 def _save(shop: Shop, name: str, version: Version) -> DataFrame:
-    build, control_column = REPORTS[name]
     path = _report_path(version, name)
-    rows = build(shop.spark, shop)
+    rows = REPORTS[name].build(shop.spark, shop)
     rows.write.json(path, ignoreNullFields=False)
-    control_total = F.sum(F.col(control_column).cast("decimal(28,2)"))
-    return shop.spark.read.json(path, schema=rows.schema, mode="FAILFAST").select(
-        F.lit(name).alias("report"),
-        F.count("*").alias("row_count"),
-        F.zeroifnull(control_total).cast("double").alias("control_total"),
-    )
+    return shop.spark.read.json(path, schema=rows.schema, mode="FAILFAST")

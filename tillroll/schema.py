@@ -35,6 +35,9 @@ STATUSES = (COMPLETED, CANCELLED, PROCESSING)
 
 RETURN_PERIOD_DAYS = 30
 
+# Of two changes to a row, the newer is the greater in these columns.
+RECENCY = ["changed_at", "change_id"]
+
 
 def columns(**types: DataType) -> StructType:
     """A schema with the given columns, in order."""
@@ -68,6 +71,10 @@ class Table:
     def staged_name(self) -> str:
         return f"staged_{self.name}"
 
+    @property
+    def applied_name(self) -> str:
+        return f"applied_{self.name}"
+
     @property
     def staged_schema(self) -> StructType:
         """Rows as delivered: numbered and timed, with dates still text and amounts still floating point."""

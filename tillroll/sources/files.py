@@ -4,6 +4,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_own_folders: set[str] = set()
+
 
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
@@ -61,3 +63,17 @@ class TemporaryFolder(Location):
     def remove(self) -> None:
         self._system.delete(self._path, True)
         self._system.cancelDeleteOnExit(self._path)
+
+
+def new_folder_path(parent: str, prefix: str) -> str:
+    """A random name for a folder that this run is about to make, and may therefore remove again."""
+    _own_folders.add(path := f"{parent}/{prefix}-{uuid4().hex[:8]}")
+    return path
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> bool:
+    """Remove a folder that this run named with ``new_folder_path``. Any other path is left alone."""
+    if path not in _own_folders:
+        return False
+    folder = Location(spark, path)
+    return folder._system.delete(folder._path, True)

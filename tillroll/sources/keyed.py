@@ -7,21 +7,23 @@ newest row of each key. So that reads stay short, every 8th version also folds t
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.operators.groups import newest_per_key, overlay, union_all
+from tillroll.operators.groups import newest_per_key, overlay, sums, union_all
 from tillroll.schema import FLAG, INTEGER, columns
 from tillroll.sources.pruning import covering_ranges
 from tillroll.sources.scratch import materialize, scratch_path
-from tillroll.sources.versions import Version, committed_version, new_version, table_path, version_count
+from tillroll.sources.versions import Version, committed_version, new_version, newest_version, table_path
 
 FOLD_EVERY = 8
+#: A table with this flag among its columns holds rows that readers are not to see yet.
+WAITING = "waiting"
 
 _VERSION = "_version"
 _REMOVED = "_removed"
@@ -33,6 +35,7 @@ class KeyedTable:
     """A table with one row per ``key``. Keys are never null.
 
     A key of an ``append_only`` table is written once and never again, so reading it needs no shuffle.
+    A ``summed`` table is written as increments that add up when it is read, so writing it needs no lookup.
     """
 
     name: str
@@ -40,6 +43,13 @@ class KeyedTable:
     key: tuple[str, ...]
     append_only: bool = False
     partition_by: tuple[str, ...] = ()
+    summed: bool = False
+
+    def totals(self, increments: DataFrame) -> DataFrame:
+        """The rows of a ``summed`` table. A key whose increments cancel out has none."""
+        measures = [name for name in self.schema.names if name not in self.key]
+        totals = increments.groupBy(*self.key).agg(*sums(*measures))
+        return totals.where(reduce(or_, (F.col(name) != 0 for name in measures))).select(*self.schema.names)
 
 
 def store_kind(tables: Sequence[KeyedTable]) -> str:
@@ -48,20 +58,32 @@ def store_kind(tables: Sequence[KeyedTable]) -> str:
 
 
 class TableStore:
-    """The keyed tables of one output folder. ``version`` is the number of updates that they have had."""
+    """The keyed tables of one output folder.
+
+    ``version`` is the number of updates that they have had, and ``notes`` what those updates have recorded.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root or scratch_path(spark)
-        self.version = version_count(spark, self.root)
+        newest = newest_version(spark, self.root)
+        self.version, self.notes = (newest.number, newest.notes) if newest else (0, {})
+
+    def declared(self, name: str) -> KeyedTable | None:
+        """The keyed table of this name, as its writer described it."""
+        if (table := self.notes.get("keyed", {}).get(name)) is None:
+            return None
+        tuples = {field: tuple(table[field]) for field in ("key", "partition_by")}
+        return KeyedTable(**table | tuples | {"schema": StructType.fromJson(table["schema"])})
 
     def holds(self, table: KeyedTable) -> bool:
         """Whether any update has written to the table."""
         return any(_part_name(table, version) in version.tables for version in self.needed_versions())
 
-    def read(self, table: KeyedTable) -> DataFrame:
+    def read(self, table: KeyedTable, with_waiting: bool = False) -> DataFrame:
         """The table's current rows."""
-        return self._current(table, self._parts(table))
+        rows = self._current(table, self._parts(table))
+        return rows if with_waiting or WAITING not in rows.columns else rows.where(~F.col(WAITING)).drop(WAITING)
 
     def lookup(self, table: KeyedTable, wanted: DataFrame, within: Column | None = None) -> DataFrame:
         """The current rows that match a row of ``wanted`` on all its columns, which never change for a key.
@@ -82,23 +104,21 @@ class TableStore:
         return union_all(self._parts(table) or [_no_rows(self.spark, table)]).where(condition).select(*table.key)
 
     @contextmanager
-    def update(self, tables: Sequence[KeyedTable]) -> Iterator["Update"]:
-        """Change the folder's ``tables`` in one commit."""
+    def update(self, tables: Sequence[KeyedTable], **notes: object) -> Iterator["Update"]:
+        """Change the folder's ``tables``, and add to its ``notes``, in one commit."""
+        described = {table.name: asdict(table) | {"schema": table.schema.jsonValue()} for table in tables}
         with new_version(self.spark, self.root, store_kind(tables), after=self.version) as version:
+            version.notes.update(self.notes | notes, keyed=described)
+            version.builds_on.extend(_chain(version.number)[:-1])
             yield Update(self, version)
             if _span(version.number) > 1:
                 for table in tables:
                     self._fold(table, version)
-        self.version = version.number
+        self.version, self.notes = version.number, version.notes
 
     def needed_versions(self, after: int = 0) -> list[Version]:
         """The versions that hold all changes since version ``after``, oldest first. Others may expire."""
-        needed = []
-        number = self.version
-        while number > after:
-            needed.append(committed_version(self.spark, self.root, number))
-            number -= _span(number)
-        return needed[::-1]
+        return [committed_version(self.spark, self.root, number) for number in _chain(self.version) if number > after]
 
     def _current(self, table: KeyedTable, parts: list[DataFrame], wanted: DataFrame | None = None) -> DataFrame:
         def matching(some_parts: list[DataFrame]) -> DataFrame:
@@ -109,6 +129,8 @@ class TableStore:
             return _no_rows(self.spark, table)
         if table.append_only or len(parts) == 1:
             return _visible(matching(parts), table)
+        if table.summed:
+            return table.totals(matching(parts))
         # The oldest part is the largest and has unique keys, so it is only filtered, never aggregated.
         changes = newest_per_key(matching(parts[1:]), table.key, [_VERSION])
         return _visible(overlay(matching(parts[:1]), changes, table.key), table)
@@ -127,7 +149,9 @@ class TableStore:
         if not parts:
             return
         rows = union_all(parts)
-        if not table.append_only:
+        if table.summed:
+            rows = table.totals(rows).withColumns({_REMOVED: F.lit(False), _VERSION: _stamp(version)})
+        elif not table.append_only:
             rows = newest_per_key(rows, table.key, [_VERSION])
         if after == 0:
             rows = rows.where(~F.col(_REMOVED))
@@ -167,6 +191,8 @@ class Update:
 
     def add(self, table: KeyedTable, increments: DataFrame, remove_when: Column | None = None) -> DataFrame:
         """Add ``increments`` to the totals of their keys. A missing key or column counts as 0."""
+        if table.summed:
+            return self.upsert(table, table.totals(increments))
         totals = [F.zeroifnull(F.sum(name)).alias(name) for name in table.schema.names if name not in table.key]
 
         def summed(rows: DataFrame, more: DataFrame) -> DataFrame:
@@ -182,9 +208,10 @@ class Update:
         typed = changes.select(
             *(F.col(field.name).cast(field.dataType) for field in table.schema),
             _REMOVED,
-            F.lit(self._version.number).cast(INTEGER).alias(_VERSION),
+            _stamp(self._version).alias(_VERSION),
         )
-        if table.partition_by:
+        # Flags make a few folders at most, which every task can write to without a shuffle.
+        if any(table.schema[name].dataType != FLAG for name in table.partition_by):
             typed = typed.hint("rebalance", *table.partition_by)
         return _visible(self._version.write(table.name, typed, table.partition_by), table)
 
@@ -197,6 +224,15 @@ def _span(number: int) -> int:
     return span
 
 
+def _chain(number: int) -> list[int]:
+    """The versions whose spans together reach from the first version to this one, oldest first."""
+    return [*_chain(number - _span(number)), number] if number else []
+
+
+def _stamp(version: Version) -> Column:
+    return F.lit(version.number).cast(INTEGER)
+
+
 def _part_name(table: KeyedTable, version: Version) -> str:
     """The name under which a version keeps all changes of its span."""
     return f"{table.name}.folded" if _span(version.number) > 1 else table.name

@@ -2,20 +2,28 @@
 
 import os
 from collections.abc import Mapping
+from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, RETURNS, SCHEMAS, TABLES, Table
+from tillroll.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, RECENCY, RETURNS, SCHEMAS, TABLES, Table
 from tillroll.sources.files import Location
+from tillroll.sources.keyed import TableStore
+from tillroll.sources.scratch import summarize
 from tillroll.sources.versions import current_folder, table_path
 
+#: The note in which an output that keeps some of a shop's tables names the folder that has the others.
+BASE = "base"
+
 
 class Shop:
     """One state of the shop's tables.
 
     A table comes from ``frames`` if it is given there by name (``shop_orders=...``), which suits catalogue
     tables and other formats. Any other is read from ``<root>/<name>.parquet`` with its declared schema.
-    If ``root`` is the output of a loading job, the version that is current now is read throughout.
+    If ``root`` is the output of a loading job, the version that is current now is read throughout. An output
+    that keeps only some tables, as that of an upsert does, takes the others from the source that it began with.
     ``bucketed_by_order`` is for ``tillroll.sources.bucketed``, and ``precomputed`` for ``tillroll.plans.reuse``.
     """
 
@@ -27,24 +35,58 @@ class Shop:
         **frames: DataFrame,
     ):
         self.spark = spark
+        self.root = None if root is None else os.fspath(root).rstrip("/")
         self.bucketed_by_order = bucketed_by_order
-        self._folder = None if root is None else current_folder(spark, os.fspath(root).rstrip("/"))
+        self._stores, self._folder = _resolve(spark, self.root)
         self._frames = frames
         self._opened: dict[str, DataFrame] = {}
         self.precomputed: dict[str, DataFrame] = {}
 
     def with_tables(self, **frames: DataFrame) -> "Shop":
         """The same shop with some tables added or replaced, and so with nothing precomputed."""
-        return Shop(self.spark, self._folder, self.bucketed_by_order, **{**self._frames, **frames})
+        shop = copy(self)
+        shop._frames, shop.precomputed = self._frames | frames, {}
+        return shop
+
+    def reopened(self) -> "Shop":
+        """The same shop as its folder stands now."""
+        return Shop(self.spark, self.root, self.bucketed_by_order, **self._frames)
+
+    def as_base(self) -> dict[str, str | None]:
+        """The note that makes an output take from this shop's folder whatever it does not keep itself."""
+        return {BASE: self.root and Location(self.spark, self.root).uri()}
 
     def table(self, name: str) -> DataFrame:
         """The named table. Its files are listed on first use, so every later use sees the same rows."""
         if name in self._frames:
             return self._frames[name]
         if name not in self._opened:
-            self._opened[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+            if store := self._store_of(name):
+                self._opened[name] = store.read(store.declared(name)).select(*SCHEMAS[name].names)
+            else:
+                self._opened[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
         return self._opened[name]
 
+    def state(self, name: str) -> str:
+        """A token that changes whenever the named table does. Only a table given as a DataFrame is read for it."""
+        if name in self._frames:
+            described = self._frames[name]
+        elif store := self._store_of(name):
+            return f"version {store.version} of {store.root}"
+        else:
+            files = self.spark.read.load(self._path(name), "binaryFile", recursiveFileLookup=True)
+            described = files.drop("content")
+        return "{} entries, hash {}".format(*summarize(described, n=F.count("*"), hash=F.bit_xor(F.xxhash64("*"))))
+
+    def applied_changes(self, table: Table) -> DataFrame | None:
+        """Per key, the time and number of the last change that a load has applied, if the loads kept a record."""
+        if table.stored_name in self._frames:
+            return None
+        if store := self._store_of(table.stored_name):
+            return store.read(store.declared(table.stored_name)).select(table.key, *RECENCY).dropna()
+        path = self._path(table.applied_name)
+        return self.spark.read.parquet(path) if Location(self.spark, path).exists() else None
+
     def stream(self, name: str, options: Mapping[str, str] | None = None) -> DataFrame:
         """The named table as a stream: the one that was given, or else the files that arrive in its folder."""
         if name in self._frames:
@@ -88,12 +130,26 @@ class Shop:
         for table in TABLES:
             self.stored(table).createOrReplaceTempView(table.name)
 
+    def _store_of(self, name: str) -> TableStore | None:
+        return next((store for store in self._stores if store.declared(name)), None)
+
     def _path(self, name: str) -> str:
         if self._folder is None:
             raise KeyError(f"This shop has no folder to read {name} from, and was not given that table")
         return table_path(self._folder, name)
 
 
+def _resolve(spark: SparkSession, root: str | None) -> tuple[list[TableStore], str | None]:
+    """The outputs with upserted tables that ``root`` leads through, and the folder of plain tables at their end."""
+    stores = []
+    while root is not None and BASE in (store := TableStore(spark, root)).notes:
+        stores.append(store)
+        root = store.notes[BASE]
+        if root == Location(spark, store.root).uri():
+            return stores, root
+    return stores, root and current_folder(spark, root)
+
+
 Source = str | os.PathLike | Shop
 
 

@@ -6,20 +6,19 @@ A job writes its tables into a new version folder, and then commits them with on
     output/_commits/00000002
 
 Readers follow the commits only, so they never see the files of a stopped job, and a reader that is under
-way is not disturbed by the next run. No table is moved, overwritten or deleted: when old versions expire
-is for the owner of the folder to decide. An output folder should have one writer at a time.
+way is not disturbed by the next run. No table is moved or overwritten, and ``superseded_versions`` tells
+which are no longer needed. An output folder should have one writer at a time.
 """
 
 import json
 from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, field
-from uuid import uuid4
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.sources.files import Location
+from tillroll.sources.files import Location, new_folder_path
 from tillroll.sources.scratch import scratch_path, write_and_read
 
 
@@ -33,12 +32,17 @@ def table_path(folder: str, name: str) -> str:
 
 @dataclass(frozen=True)
 class Version:
-    """One version of an output folder. Versions are numbered from 1, and all are of one ``kind``."""
+    """One version of an output folder. Versions are numbered from 1, and all are of one ``kind``.
+
+    Readers of this version also need the earlier ones that it ``builds_on``. ``notes`` are the writer's own.
+    """
 
     number: int
     folder: str
     kind: str
     tables: list[str] = field(default_factory=list)
+    builds_on: list[int] = field(default_factory=list)
+    notes: dict = field(default_factory=dict)
 
     def write(self, name: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Write a table of this version and return the written rows."""
@@ -60,7 +64,21 @@ def version_count(spark: SparkSession, root: str) -> int:
 
 def committed_version(spark: SparkSession, root: str, number: int) -> Version:
     commit = json.loads(_commit_file(spark, root, number).read_text())
-    return Version(number, f"{root}/{commit['folder']}", commit["kind"], commit["tables"])
+    return Version(**commit | {"number": number, "folder": f"{root}/{commit['folder']}"})
+
+
+def newest_version(spark: SparkSession, root: str) -> Version | None:
+    newest = version_count(spark, root)
+    return committed_version(spark, root, newest) if newest else None
+
+
+def superseded_versions(spark: SparkSession, root: str, keep: int = 1) -> list[Version]:
+    """The versions, still stored, that no reader of the newest ``keep`` needs."""
+    if keep < 1:
+        raise ValueError("At least the newest version must be kept")
+    versions = [committed_version(spark, root, number + 1) for number in range(version_count(spark, root))]
+    needed = {number for kept in versions[-keep:] for number in (kept.number, *kept.builds_on)}
+    return [each for each in versions if each.number not in needed and Location(spark, each.folder).exists()]
 
 
 def require_kind(spark: SparkSession, root: str, kind: str) -> None:
@@ -71,13 +89,8 @@ def require_kind(spark: SparkSession, root: str, kind: str) -> None:
 
 def current_folder(spark: SparkSession, root: str) -> str:
     """The folder that holds the tables of ``root``: its newest version, or itself if it has no versions."""
-    newest = version_count(spark, root)
-    return committed_version(spark, root, newest).folder if newest else root
-
-
-def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A table from the newest version of an output folder."""
-    return spark.read.parquet(table_path(current_folder(spark, root), name))
+    newest = newest_version(spark, root)
+    return newest.folder if newest else root
 
 
 @contextmanager
@@ -90,13 +103,13 @@ def new_version(spark: SparkSession, root: str | None, kind: str, after: int | N
     root = root or scratch_path(spark)
     require_kind(spark, root, kind)
     number = 1 + (version_count(spark, root) if after is None else after)
-    version = Version(number, f"{root}/v{number:08d}-{uuid4().hex[:8]}", kind)
+    version = Version(number, new_folder_path(root, f"v{number:08d}"), kind)
     yield version
     _commit(spark, root, version)
 
 
 def _commit(spark: SparkSession, root: str, version: Version) -> None:
-    commit = {"folder": version.folder.removeprefix(f"{root}/"), "kind": version.kind, "tables": version.tables}
+    commit = asdict(version) | {"folder": version.folder.removeprefix(f"{root}/")}
     try:
         _commit_file(spark, root, version.number).create_text(json.dumps(commit))
     except FileExistsError as error:
