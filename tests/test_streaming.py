@@ -22,14 +22,16 @@ from tests.support import (
     stopping_after_commit,
     stopping_before_commit,
 )
-from tillroll import streaming
+from tillroll import Shop, analyses, streaming
 from tillroll.sources import keyed
 from tillroll.sources.keyed import TableStore
+from tillroll.sources.published import read_published
 from tillroll.streaming.bookings import LATE_LINES
 from tillroll.streaming.orders import LANDED, QUARANTINED
 from tillroll.streaming.runner import Pace
 
 FEEDS = ("order_feed", "order_item_feed", "staged_returns")
+WITH_STORED_TABLES = ["stream_daily_category_bookings", "stream_trending_products", "stream_customer_lifetime_value"]
 
 
 def message(message_id, time, order_id, status, customer_id=1):
@@ -40,6 +42,17 @@ def line(item_id, time, order_id, quantity=1, product_id=1):
     return item_id, at(time), at(time), order_id, product_id, quantity, "10.00"
 
 
+def product(product_id, category):
+    return product_id, "P", category, "10.00", "4.00"
+
+
+def wait_until(condition, running):
+    deadline = monotonic() + 240
+    while not condition():
+        assert monotonic() < deadline and not running.done()
+        sleep(0.5)
+
+
 @pytest.fixture
 def feed(spark, tmp_path, output):
     """Deliver rows, run a job until it has caught up, and return its sorted rows."""
@@ -133,10 +146,7 @@ def test_a_file_with_an_old_timestamp_still_counts(feed, tmp_path):
 
 def test_a_running_job_picks_up_files_until_it_is_stopped(spark, tmp_path, output):
     def wait_for_version(number):
-        deadline = monotonic() + 120
-        while TableStore(spark, output).version < number:
-            assert monotonic() < deadline and not running.done()
-            sleep(0.2)
+        wait_until(lambda: TableStore(spark, output).version >= number, running)
 
     source = deliver(tmp_path / "feeds", order_feed=[message(1, "2024-01-01", 7, "processing")])
     with ThreadPoolExecutor(1) as pool:
@@ -150,3 +160,84 @@ def test_a_running_job_picks_up_files_until_it_is_stopped(spark, tmp_path, outpu
                 query.processAllAvailable()
                 query.stop()
     assert rows_of(running.result().select("status", "message_count")) == [("completed", 2)]
+
+
+@pytest.fixture(scope="module")
+def changing_stored_tables(spark, tmp_path_factory):
+    """Products and stored orders come, move and go between runs, with and without new messages."""
+    root, late = tmp_path_factory.mktemp("changing"), (9, at("2024-02-01"), at("2024-01-05"), 8, 2, 1, "10.00")
+    steps = [
+        {
+            "shop_products": [product(1, "Books")],
+            "order_feed": [message(1, "2024-01-05", 7, "processing"), message(2, "2024-01-05", 8, "completed", 2)],
+            "order_item_feed": [line(1, "2024-01-05", 7), line(2, "2024-01-05", 8, 5, product_id=2), late],
+        },
+        {
+            "shop_products": [product(1, "Books"), product(2, "Books")],
+            "shop_orders": [(7, 1, "2024-01-05", "completed", "US")],
+            "shop_order_items": [(1, 7, 1, 1, "10.00")],
+            "order_feed": [message(3, "2024-01-06", 7, "completed")],
+            "order_item_feed": [line(3, "2024-01-06", 8)],
+        },
+        {"shop_products": [product(2, "Beauty")], "shop_orders": [(8, 2, "2024-01-05", "cancelled", "US")]},
+    ]
+
+    def check(name):
+        job, folder, output = getattr(streaming, name), root / name, str(root / f"{name}-output")
+        for number, tables in enumerate(steps):
+            for stored in (table for table in tables if number and table not in FEEDS):
+                shutil.rmtree(folder / f"{stored}.parquet")
+            source = deliver(folder, **tables)
+            assert_matches_sql(job(spark, source, output), job, source)
+            if job is streaming.stream_daily_category_bookings:
+                assert read_published(spark, output, "late_lines").count() == min(number, 1)
+
+    return checked_together(WITH_STORED_TABLES, check)
+
+
+@pytest.mark.parametrize("name", WITH_STORED_TABLES)
+def test_a_resumed_job_follows_changes_to_the_stored_tables(changing_stored_tables, name):
+    changing_stored_tables[name].result()
+
+
+def test_running_jobs_follow_changes_to_the_stored_tables(spark, tmp_path):
+    feeds = {"order_feed": [message(1, "2024-01-05", 7, "completed")], "order_item_feed": [line(1, "2024-01-05", 7)]}
+    source, pace = deliver(tmp_path / "feeds", **feeds), Pace(interval="1 second", recheck_seconds=3)
+    jobs = {getattr(streaming, name): str(tmp_path / name) for name in WITH_STORED_TABLES}
+
+    def wait_for_version(number):
+        for job, output in jobs.items():
+            wait_until(lambda: TableStore(spark, output).version >= number, running[job])
+
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        running = {job: pool.submit(job, spark, source, output, pace) for job, output in jobs.items()}
+        try:
+            wait_for_version(2)
+            deliver(tmp_path / "feeds", shop_products=[product(1, "Books")], shop_orders=[(7, 1, None, "held", "US")])
+            wait_for_version(3)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    for job in jobs:
+        assert_matches_sql(running[job].result(), job, source)
+
+
+def test_a_batch_reads_no_customer_row(spark, feed):
+    job, keys = streaming.stream_customer_lifetime_value, range(5_000)
+    history = [(key, key, "2023-01-01", "completed", "US") for key in keys]
+    feed(job, shop_orders=history, shop_order_items=[(key, key, 1, 1, "1.00") for key in keys])
+    messages = [message(key, "2024-01-05", 9_000 + key, "completed", key) for key in (0, 2_500, 4_999)]
+    lines = [line(key, "2024-01-05", 9_000 + key) for key in (0, 2_500, 4_999)]
+    with patch.object(TableStore, "_parts", autospec=True, side_effect=TableStore._parts) as opened:
+        assert feed(job, order_feed=messages, order_item_feed=lines)[2_500] == (2_500, 2, 11.0, "repeat")
+    assert [call.args[1].name for call in opened.call_args_list].count("customer_value") == 1
+
+
+def test_reports_see_a_live_line_once_its_order_has_come(spark, feed, output):
+    job, nameless = streaming.stream_shop_tables, message(1, "2024-01-05", 7, "completed", customer_id=None)
+    early = feed(job, shop_products=[product(1, "Books")], order_item_feed=[line(1, "2024-01-05", 7)], order_feed=[nameless])
+    assert early == [(7, True, None, None, None, None, 1, 10.0, 0)] and Shop(spark, output).order_items.isEmpty()
+    assert rows_of(read_published(spark, output, "rejected_orders").select("faults")) == [("customer_id: missing_value",)]
+    feed(job, order_feed=[message(2, "2024-01-05", 7, "completed")])
+    assert rows_of(analyses.category_completed_orders(spark, output)) == [("Books", 1)]

@@ -9,10 +9,12 @@ from tillroll.streaming.returns import stream_return_matching
 from tillroll.streaming.revenue import stream_customer_lifetime_value, stream_monthly_revenue
 from tillroll.streaming.sessions import stream_order_sessions
 from tillroll.streaming.stalled import stream_stalled_orders
+from tillroll.streaming.tables import stream_shop_tables
 
 __all__ = [
     "stream_order_ingest",
     "stream_order_upsert",
+    "stream_shop_tables",
     "stream_monthly_revenue",
     "stream_customer_lifetime_value",
     "stream_daily_category_bookings",

@@ -1,32 +1,40 @@
-"""What is being ordered right now, whatever later becomes of the orders."""
+"""What is being ordered right now, whatever later becomes of the orders.
 
-from functools import partial
+Lines are totalled per product and day whether or not the product is known, and each job keeps the categories that
+it has booked them under. When a product appears, disappears or moves, its days are booked again, so the tables
+are always those that a fresh run over the current catalogue would give.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillroll.functions.dates import utc_day
 from tillroll.functions.money import amount, line_cents
-from tillroll.operators.groups import overlay, top_per_group
-from tillroll.plans.products import with_category
-from tillroll.schema import DATE, INTEGER, ORDER_ITEM_FEED, SCHEMAS, TEXT, columns
-from tillroll.sources.keyed import KeyedTable, Update
+from tillroll.operators.groups import top_per_group
+from tillroll.operators.joins import join_parent
+from tillroll.schema import DATE, FLAG, INTEGER, ORDER_ITEM_FEED, PRODUCTS, SCHEMAS, TEXT, columns
+from tillroll.sources.keyed import WAITING, KeyedTable, Update
+from tillroll.sources.scratch import materialize
 from tillroll.sources.shop import Shop, Source, open_shop
 from tillroll.streaming.runner import CATCH_UP, Pace, follow_feeds, is_late
 
 TRENDING_DAYS = 7
 TRENDING_PLACES = 3
 
-SEEN_LINES = KeyedTable("seen_lines", SCHEMAS[ORDER_ITEM_FEED], key=("item_id",), append_only=True)
-LATE_LINES = KeyedTable("late_lines", SCHEMAS[ORDER_ITEM_FEED], key=("item_id",), append_only=True)
-DAILY_BOOKINGS = KeyedTable(
-    "daily_bookings",
-    columns(day=DATE, category=TEXT, line_count=INTEGER, units=INTEGER, booked_cents=INTEGER),
-    key=("day", "category"),
+_LINE = SCHEMAS[ORDER_ITEM_FEED]
+_TOTALS = {"line_count": INTEGER, "units": INTEGER, "booked_cents": INTEGER}
+
+SEEN_LINES = KeyedTable("seen_lines", _LINE, key=("item_id",), append_only=True)
+CATEGORIES = KeyedTable("categories", columns(product_id=INTEGER, category=TEXT), key=("product_id",))
+PRODUCT_DAYS = KeyedTable(
+    "product_days", columns(product_id=INTEGER, day=DATE, **_TOTALS), key=("product_id", "day"), summed=True
 )
+LATE_LINES = KeyedTable("late_lines", StructType([*_LINE]).add(WAITING, FLAG), key=("item_id",))
+DAILY_BOOKINGS = KeyedTable("daily_bookings", columns(day=DATE, category=TEXT, **_TOTALS), key=("day", "category"))
 WINDOW_BOOKINGS = KeyedTable(
     "window_bookings",
-    columns(window_start=DATE, category=TEXT, product_id=INTEGER, booked_cents=INTEGER),
+    columns(window_start=DATE, category=TEXT, product_id=INTEGER, line_count=INTEGER, booked_cents=INTEGER),
     key=("window_start", "category", "product_id"),
 )
 TRENDING_PRODUCTS = KeyedTable(
@@ -41,26 +49,40 @@ def stream_daily_category_bookings(
 ) -> DataFrame:
     """Total live order lines per UTC day and category, and set aside those more than two days late.
 
-    Late lines go, whole, to the table ``late_lines``. Incomplete lines and unknown products are ignored.
+    Late lines go, whole, to the table ``late_lines``. Incomplete lines are ignored, and those of an unknown
+    product wait until it is in the catalogue.
     """
-    shop = open_shop(spark, source)
     store = follow_feeds(
-        shop,
+        open_shop(spark, source),
         output,
         pace,
         feeds=[ORDER_ITEM_FEED],
-        tables=[SEEN_LINES, LATE_LINES, DAILY_BOOKINGS],
-        apply=partial(_update_days, shop),
+        tables=[SEEN_LINES, CATEGORIES, PRODUCT_DAYS, LATE_LINES, DAILY_BOOKINGS],
+        apply=_update_days,
+        stored=[PRODUCTS.stored_name],
+        reconcile=_rebook_days,
     )
     return store.read(DAILY_BOOKINGS).select(
         "day", "category", "line_count", "units", amount("booked_cents").alias("booked_value")
     )
 
 
-def _update_days(shop: Shop, update: Update, lines: DataFrame) -> None:
+def _update_days(update: Update, lines: DataFrame) -> None:
     fresh = _fresh_lines(update, lines)
-    update.upsert(LATE_LINES, with_category(fresh.where(is_late()), shop))
-    update.add(DAILY_BOOKINGS, _daily_totals(fresh.where(~is_late()), shop))
+    categories = update.before.lookup(CATEGORIES, fresh.select("product_id"))
+    _set_aside(update, fresh.where(is_late()), categories)
+    update.add(DAILY_BOOKINGS, _booked(update, fresh.where(~is_late()), categories))
+
+
+def _rebook_days(shop: Shop, update: Update) -> None:
+    if (moves := _catalogue_moves(shop, update)) is not None:
+        _set_aside(update, update.before.lookup(LATE_LINES, moves.select("product_id")), moves)
+        update.add(DAILY_BOOKINGS, _rebooked(update, moves), remove_when=F.col("line_count") == 0)
+
+
+def _set_aside(update: Update, late: DataFrame, categories: DataFrame) -> None:
+    lines = join_parent(late, categories, "product_id", "left")
+    update.upsert(LATE_LINES, lines.withColumn(WAITING, F.col("category").isNull()))
 
 
 def stream_trending_products(
@@ -71,42 +93,70 @@ def stream_trending_products(
     A week starts on every UTC day, and tied products share a place. A batch ranks again only the weeks
     and categories that its lines fall in, however late they are.
     """
-    shop = open_shop(spark, source)
     store = follow_feeds(
-        shop,
+        open_shop(spark, source),
         output,
         pace,
         feeds=[ORDER_ITEM_FEED],
-        tables=[SEEN_LINES, WINDOW_BOOKINGS, TRENDING_PRODUCTS],
-        apply=partial(_update_ranking, shop),
+        tables=[SEEN_LINES, CATEGORIES, PRODUCT_DAYS, WINDOW_BOOKINGS, TRENDING_PRODUCTS],
+        apply=_update_ranking,
+        stored=[PRODUCTS.stored_name],
+        reconcile=_rebook_ranking,
     )
     return store.read(TRENDING_PRODUCTS).select(
         "window_start", "product_id", "category", amount("booked_cents").alias("booked_value"), "rank_in_category"
     )
 
 
-def _update_ranking(shop: Shop, update: Update, lines: DataFrame) -> None:
+def _update_ranking(update: Update, lines: DataFrame) -> None:
+    fresh = _fresh_lines(update, lines)
+    _rank(update, _booked(update, fresh, update.before.lookup(CATEGORIES, fresh.select("product_id"))))
+
+
+def _rebook_ranking(shop: Shop, update: Update) -> None:
+    if (moves := _catalogue_moves(shop, update)) is not None:
+        _rank(update, _rebooked(update, moves))
+
+
+def _rank(update: Update, bookings: DataFrame) -> None:
     increments = (
-        _daily_totals(_fresh_lines(update, lines), shop)
+        materialize(bookings)
         .withColumn("days_back", F.explode(F.lit(list(range(TRENDING_DAYS)))))
         .withColumn("window_start", F.date_sub("day", "days_back"))
     )
-    changed = update.add(WINDOW_BOOKINGS, increments)
+    changed = update.add(WINDOW_BOOKINGS, increments, remove_when=F.col("line_count") == 0)
     # A negative line can sink a leader, so all products of a touched ranking compete again.
-    rankings = changed.select("window_start", "category")
-    standings = overlay(update.before.lookup(WINDOW_BOOKINGS, rankings), changed, WINDOW_BOOKINGS.key)
+    rankings = increments.select("window_start", "category")
+    others = update.before.lookup(WINDOW_BOOKINGS, rankings).join(increments, list(WINDOW_BOOKINGS.key), "left_anti")
+    standings = others.unionByName(changed)
     leaders = top_per_group(standings, rankings.columns, "booked_cents", TRENDING_PLACES, rank="rank_in_category")
     update.upsert(TRENDING_PRODUCTS, leaders, replacing=update.before.lookup(TRENDING_PRODUCTS, rankings))
 
 
 def _fresh_lines(update: Update, lines: DataFrame) -> DataFrame:
     """The lines that can be dated and valued, and that no earlier batch has brought."""
-    return update.insert_new(SEEN_LINES, lines.dropna(subset=["event_time", "quantity", "unit_price"]))
+    return update.insert_new(SEEN_LINES, lines.dropna(subset=["event_time", "product_id", "quantity", "unit_price"]))
 
 
-def _daily_totals(lines: DataFrame, shop: Shop) -> DataFrame:
-    """Per day and known product, with its category."""
-    totals = lines.groupBy(utc_day("event_time").alias("day"), "product_id").agg(
+def _booked(update: Update, lines: DataFrame, categories: DataFrame) -> DataFrame:
+    """Record the lines' totals per product and day. Returns those of known products, with their category."""
+    totals = lines.groupBy("product_id", utc_day("event_time").alias("day")).agg(
         F.count("*").alias("line_count"), F.sum("quantity").alias("units"), F.sum(line_cents()).alias("booked_cents")
     )
-    return with_category(totals, shop)
+    return join_parent(update.add(PRODUCT_DAYS, totals), categories, "product_id")
+
+
+def _catalogue_moves(shop: Shop, update: Update) -> DataFrame | None:
+    """Record the products whose ``category`` is not their ``earlier`` one. None if that can affect no booking."""
+    earlier = update.before.read(CATEGORIES).withColumnRenamed("category", "earlier")
+    both = shop.products.select("product_id", "category").join(earlier, "product_id", "full")
+    moves = materialize(both.where(~F.col("category").eqNullSafe(F.col("earlier"))))
+    update.upsert(CATEGORIES, moves.dropna(subset="category"), replacing=moves)
+    return moves if update.before.holds(SEEN_LINES) and not moves.isEmpty() else None
+
+
+def _rebooked(update: Update, moves: DataFrame) -> DataFrame:
+    """The moved products' days, once under their new category and once, negated, under their earlier one."""
+    days = join_parent(update.before.lookup(PRODUCT_DAYS, moves.select("product_id")), moves, "product_id")
+    taken_back = days.withColumns({"category": F.col("earlier"), **{name: -F.col(name) for name in _TOTALS}})
+    return days.unionByName(taken_back).dropna(subset="category").drop("earlier")

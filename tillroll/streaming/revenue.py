@@ -15,7 +15,18 @@ from tillroll.functions.money import amount, line_cents
 from tillroll.operators.groups import sums
 from tillroll.plans.customers import buyer_type, totals_per_customer
 from tillroll.plans.sales import dated, sales, with_monthly_growth
-from tillroll.schema import COMPLETED, DATE, INSTANT, INTEGER, ORDER_FEED, ORDER_ITEM_FEED, TEXT, columns
+from tillroll.schema import (
+    COMPLETED,
+    DATE,
+    INSTANT,
+    INTEGER,
+    ORDER_FEED,
+    ORDER_ITEM_FEED,
+    ORDER_ITEMS,
+    ORDERS,
+    TEXT,
+    columns,
+)
 from tillroll.sources.keyed import KeyedTable, Update
 from tillroll.sources.pruning import covering_ranges
 from tillroll.sources.shop import Shop, Source, open_shop
@@ -45,7 +56,10 @@ MONTHLY_REVENUE = KeyedTable(
     "monthly_revenue", columns(month=TEXT, order_count=INTEGER, revenue_cents=INTEGER), key=("month",)
 )
 CUSTOMER_VALUE = KeyedTable(
-    "customer_value", columns(customer_id=INTEGER, total_orders=INTEGER, revenue_cents=INTEGER), key=("customer_id",)
+    "customer_value",
+    columns(customer_id=INTEGER, total_orders=INTEGER, revenue_cents=INTEGER),
+    key=("customer_id",),
+    summed=True,
 )
 
 
@@ -76,7 +90,9 @@ def stream_customer_lifetime_value(
 ) -> DataFrame:
     """Keep every customer's lifetime value and buyer type current, from stored history plus live orders.
 
-    Live messages about an order that is already stored are ignored, so that no sale counts twice.
+    Live messages about an order that is already stored are ignored, so that no sale counts twice. A batch
+    only appends what it adds to or takes from its customers. When the stored orders or lines change, every
+    customer is valued again and the differences are appended likewise.
     """
     shop = open_shop(spark, source)
     store = follow_feeds(
@@ -85,23 +101,31 @@ def stream_customer_lifetime_value(
         pace,
         feeds=[ORDER_FEED, ORDER_ITEM_FEED],
         tables=[COUNTED_LINES, LIVE_ORDERS, CUSTOMER_VALUE],
-        start=partial(_start_customers, shop),
         apply=partial(_update_customers, shop),
+        stored=[ORDERS.stored_name, ORDER_ITEMS.stored_name],
+        reconcile=_revalue_customers,
     )
     return store.read(CUSTOMER_VALUE).select(
         "customer_id", "total_orders", amount("revenue_cents").alias("lifetime_revenue"), buyer_type()
     )
 
 
-def _start_customers(shop: Shop, update: Update) -> None:
-    update.upsert(CUSTOMER_VALUE, totals_per_customer(sales(shop)))
+def _revalue_customers(shop: Shop, update: Update) -> None:
+    stored = totals_per_customer(sales(shop)).select(*CUSTOMER_VALUE.schema.names)
+    live = _unless_stored(_as_sales(update.before.read(LIVE_ORDERS), sign=1), shop.orders)
+    until_now = update.before.read(CUSTOMER_VALUE).select("customer_id", -F.col("total_orders"), -F.col("revenue_cents"))
+    update.add(CUSTOMER_VALUE, stored.union(live).union(until_now))
 
 
 def _update_customers(shop: Shop, update: Update, messages: DataFrame, lines: DataFrame) -> None:
-    changes = _sale_changes(update, messages, lines).where(F.col("customer_id").isNotNull())
-    live = changes.join(shop.orders.where(covering_ranges(changes, "order_id")), "order_id", "left_anti")
-    increments = live.select("customer_id", F.col("sales").alias("total_orders"), "revenue_cents")
-    update.add(CUSTOMER_VALUE, increments, remove_when=F.col("total_orders") == 0)
+    changes = _sale_changes(update, messages, lines)
+    orders = shop.reopened().orders.where(covering_ranges(changes, "order_id"))
+    update.add(CUSTOMER_VALUE, _unless_stored(changes, orders))
+
+
+def _unless_stored(live_sales: DataFrame, stored_orders: DataFrame) -> DataFrame:
+    counted = live_sales.dropna(subset="customer_id").join(stored_orders, "order_id", "left_anti")
+    return counted.select("customer_id", F.col("sales").alias("total_orders"), "revenue_cents")
 
 
 def _sale_changes(update: Update, messages: DataFrame, lines: DataFrame) -> DataFrame:

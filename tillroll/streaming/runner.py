@@ -2,12 +2,14 @@
 
 A message may be days late and must still count, so these jobs cannot use watermarks, and Spark's state
 store would only ever grow. Their state is their tables instead. A micro-batch looks up the keys that it
-touches, writes the rows that change, and commits all its tables as one version. The version number follows
-from the batch number, so a batch that Spark replays after a stop is recognised and skipped.
+touches, writes the rows that change, and commits all its tables as one version. The commit records the
+batch number, so a batch that Spark replays after a stop is recognised and skipped. It also records the state
+of any stored tables that the job depends on, so that a change to them is noticed and worked in.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from threading import RLock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,10 +31,12 @@ class Pace:
 
     Without an ``interval`` it catches up with the files that have arrived and returns. With one, such as
     ``"1 minute"``, it runs until it is stopped. ``files_per_batch`` cuts a backlog into bounded batches.
+    Stored tables are checked for changes before each batch, and every ``recheck_seconds`` in between.
     """
 
     interval: str | None = None
     files_per_batch: int = 1_000
+    recheck_seconds: int = 60
 
 
 CATCH_UP = Pace()
@@ -52,39 +56,56 @@ def follow_feeds(
     tables: Sequence[KeyedTable],
     apply: Callable[..., None],
     start: Callable[[Update], None] | None = None,
+    stored: Sequence[str] = (),
+    reconcile: Callable[[Shop, Update], None] | None = None,
 ) -> TableStore:
     """Call ``apply(update, *batches)`` with one batch per feed as rows arrive, and return the tables.
 
-    ``start`` fills the tables once, before the first batch. The stream's progress is kept in ``output``
+    ``start`` fills the tables once, before the first batch. ``reconcile`` brings them in line with the shop's
+    ``stored`` tables, at first and whenever those have changed. The stream's progress is kept in ``output``
     too, so running again with the same ``output`` resumes where the last run stopped.
     """
     store = TableStore(shop.spark, output)
     require_kind(shop.spark, store.root, store_kind(tables))
     if start is not None and not store.version:
-        with store.update(tables) as update:
+        with store.update(tables, **shop.as_base()) as update:
             start(update)
-    first_batch_version = 1 if start is None else 2
     # By default Spark passes over a file whose timestamp is a week behind the newest.
     options = {"maxFilesPerTrigger": str(pace.files_per_batch), "maxFileAge": "36500d"}
     streams = {feed: shop.stream(feed, options) for feed in feeds}
+    writing = RLock()
+
+    def follow_stored_tables() -> None:
+        if not stored:
+            return
+        with writing:
+            current = shop.reopened()
+            state = [current.state(name) for name in stored]
+            if state != store.notes.get("stored"):
+                with scratch_scope(shop.spark), store.update(tables, stored=state) as update:
+                    reconcile(current, update)
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
-        version = first_batch_version + batch_id
-        if store.version == version:
+        last = store.notes.get("batch", -1)
+        if batch_id == last:
             return
-        if store.version != version - 1:
-            raise RuntimeError(f"{store.root} is at version {store.version}, which batch {batch_id} cannot follow")
+        if batch_id != last + 1:
+            raise RuntimeError(f"{store.root} has had batch {last}, which batch {batch_id} cannot follow")
         batches = [rows.where(F.col(_FEED) == feed).select(*stream.columns) for feed, stream in streams.items()]
-        with scratch_scope(shop.spark), store.update(tables) as update:
-            apply(update, *batches)
+        with writing:
+            follow_stored_tables()
+            with scratch_scope(shop.spark), store.update(tables, batch=batch_id) as update:
+                apply(update, *batches)
 
     writer = _interleave(streams).writeStream.foreachBatch(on_batch)
     writer = writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)
     query = writer.start(checkpointLocation=f"{store.root}/_progress")
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(pace.recheck_seconds):
+            follow_stored_tables()
     finally:
         query.stop()
+    follow_stored_tables()
     return store
 
 
