@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
-from tests.support import as_on_a_cluster, deliver, rows_of, run_sql
+from tests.support import as_on_a_cluster, deliver, rows_of, run_sql, work_of
 from tillroll.analyses import product_centrality
 from tillroll.operators.components import connected_components
 from tillroll.operators.cooccurrence import co_occurrences
@@ -81,6 +81,26 @@ def test_a_giant_group_is_counted_without_being_paired(spark):
     assert rows_of(pairs.groupBy("shared", F.col("item_b") - F.col("item_a")).count()) == [(2, 1, 100_000)]
 
 
+@pytest.mark.parametrize("accounts", [2, 5])
+def test_accounts_that_own_the_catalogue_cost_in_proportion_to_it(spark, accounts):
+    """Products 0 and 1 have few other buyers, so they qualify together; no other pair does."""
+
+    def work(products):
+        items = spark.range(products).select(F.col("id").alias("item"))
+        others = F.when(F.col("item") < 2, 1).otherwise(5 * accounts)
+        own = F.transform(F.sequence(F.lit(1), others), lambda buyer: 100 * F.col("item") + buyer)
+        buyers = F.concat(own, F.sequence(F.lit(-accounts), F.lit(-1)))
+        bought = materialize(items.select(F.explode(buyers).alias("group"), "item"))
+
+        def search():
+            pairs = co_occurrences(bought, min_jaccard=Fraction(1, 5))
+            assert rows_of(pairs.select("item_a", "item_b", "shared")) == [(0, 1, accounts)]
+
+        return work_of(spark, search).rows_shuffled
+
+    assert work(8_000) < 2.1 * work(4_000)
+
+
 def test_frequent_itemsets_are_exact(spark, baskets, members):
     expected = {items: n for size in range(2, 6) for items, n in subsets(baskets, size).items() if n >= 5}
     assert max(map(len, expected)) == 5

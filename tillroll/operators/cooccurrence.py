@@ -1,28 +1,35 @@
 """Exact counts of the items that share many groups, such as products that share baskets.
 
 Pairing everything in a group costs the square of its size, which one wholesale basket or one marketplace
-account makes ruinous. Three measures avoid that, and none loses a pair. The first two are from Bayardo,
+account makes ruinous. Four measures avoid that, and none loses a pair. The two filters are from Bayardo,
 Ma and Srikant, "Scaling Up All Pairs Similarity Search", 2007.
 
+* Classes. The very largest groups, the giants, never pair items. An item's giants are the bits of one number,
+  and items alike in those and in their count of groups form a class. Only classes are compared, and a pair of
+  classes is spelled out only if all its pairs of items qualify.
 * Prefix filtering. Two items that share ``n`` groups still meet when each holds back its ``n - 1`` largest
-  groups. So the giant groups propose no pairs; they are only probed, to complete the counts of the pairs
-  that smaller groups proposed.
+  groups. Those are only probed, to complete the counts of the pairs that smaller groups proposed.
 * Size filtering. An item is not paired with one so much commoner that they could never overlap enough.
 * Tiling. Whatever does propose pairs is first cut into tiles of a fixed size, spread over the cluster.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.groups import first_per_group
-from tillroll.operators.joins import join_parent
-from tillroll.sources.scratch import materialize
+from tillroll.operators.joins import join_many, join_parent
+from tillroll.sources.scratch import materialize, summarize
 
 TILE_ITEMS = 64
 # Holding back fewer groups than allowed only prunes less. The limit bounds the probes per proposed pair.
 MAX_HELD_BACK = 16
+# Likewise, a large group beyond these is held back or tiled instead. The limit is the bits of a positive integer.
+MAX_GIANTS = 63
+
+Threshold = Callable[[Column, Column], Column]
 
 
 def large_groups(members: DataFrame) -> DataFrame:
@@ -53,22 +60,44 @@ def co_occurrences(
         return F.greatest(F.lit(min_shared), F.ceil((groups_a + groups_b) * part / (part + whole)))
 
     large = large_groups(members) if large is None else large
+    giants = [row.group for row in large.orderBy(F.desc("size"), "group").take(MAX_GIANTS)]
+    bit = _giant_bit(giants)
+    counts = members.groupBy("item").agg(F.count("*").alias("groups"), F.bit_or(bit).alias("giants"))
+    counts = materialize(counts.where(F.col("groups") >= max(min_shared, min_groups)))
+    fewest = summarize(counts, fewest=F.min("groups")).fewest or 1
+    in_any_pair = F.greatest(must_share(F.col("groups"), F.lit(fewest)), F.ceil(F.col("groups") * part / whole))
+    counts = counts.withColumn("least_shared", in_any_pair)
+
+    pairs = _pairs_beyond_giants(members.where(bit == 0), counts, large, must_share)
+    by_giants = counts.where(F.bit_count("giants") >= F.col("least_shared"))
+    if by_giants.isEmpty():
+        return pairs
+    both_kinds = pairs.unionByName(_pairs_of_giants(by_giants, must_share))
+    return both_kinds.groupBy("item_a", "item_b", "groups_a", "groups_b").agg(F.max("shared").alias("shared"))
+
+
+def _giant_bit(giants: list[int]) -> Column:
+    """The bit that stands for a row's group, the lowest for the largest; 0 if the group is no giant."""
+    bits = F.lit([1 << place for place in range(len(giants))]).cast("array<long>")
+    return F.zeroifnull(F.map_from_arrays(F.lit(giants).cast("array<long>"), bits)[F.col("group")])
+
+
+def _shared_giants() -> Column:
+    return F.col("one.giants").bitwiseAND(F.col("other.giants"))
+
+
+def _pairs_beyond_giants(members: DataFrame, counts: DataFrame, large: DataFrame, must_share: Threshold) -> DataFrame:
+    """The qualifying pairs that share at least one group of ``members``, which holds no giant."""
     large_members = join_parent(members, large, "group")
-    counts = members.groupBy("item").agg(F.count("*").alias("groups"))
-    items = materialize(
-        _with_held_back(
-            counts.where(F.col("groups") >= max(min_shared, min_groups)),
-            large_members,
-            must_share=F.greatest(F.lit(min_shared), F.ceil(F.col("groups") * part / whole)),
-        )
-    )
+    beyond_giants = F.greatest(F.col("least_shared") - F.bit_count("giants"), F.lit(1))
+    items = materialize(_with_held_back(counts, large_members, beyond_giants))
     proposing = join_parent(members, items, "item").where(~F.array_contains("held", F.col("group")))
 
     one, other = F.col("one"), F.col("other")
-    needed = must_share(one["groups"], other["groups"])
+    needed = must_share(one["groups"], other["groups"]) - F.bit_count(_shared_giants())
     proposed = (
-        _pairs_by_tile(join_parent(proposing, large, "group", "left"))
-        .where(needed <= F.least(one["groups"], other["groups"]))
+        _pairs_by_tile(join_parent(proposing, large, "group", "left"), F.size("held").alias("held"))
+        .where(needed <= F.least(*(side["groups"] - F.bit_count(side["giants"]) for side in (one, other))))
         .groupBy(
             F.least(one["item"], other["item"]).alias("item_a"),
             F.greatest(one["item"], other["item"]).alias("item_b"),
@@ -79,10 +108,48 @@ def co_occurrences(
     )
     for side in "ab":
         proposed = join_parent(proposed, items.toDF(*(f"{name}_{side}" for name in items.columns)), f"item_{side}")
-    counted = _count_held_back(proposed, large_members)
+    with_giants = F.col("shared") + F.bit_count(F.col("giants_a").bitwiseAND(F.col("giants_b")))
+    counted = _count_held_back(proposed.withColumn("shared", with_giants), large_members)
     return counted.where(F.col("shared") >= must_share(F.col("groups_a"), F.col("groups_b")))
 
 
+def _pairs_of_giants(items: DataFrame, must_share: Threshold) -> DataFrame:
+    """The pairs that qualify by their giants alone, with only those counted as ``shared``.
+
+    A class goes by its smallest item. Two classes meet in the smallest giant that they share, which the classes
+    can tell from the bits; a class stays away from the giants that are too early among its own to be that one.
+    """
+    classes = materialize(items.groupBy("giants", "groups", "least_shared").agg(F.min("item").alias("item")))
+    place = F.col("group")
+    up_to_here = F.bit_count(F.call_function("shiftleft", F.col("giants"), 63 - place))
+    meeting = classes.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(MAX_GIANTS - 1)))).where(
+        (F.getbit("giants", place) == 1) & (up_to_here >= F.col("least_shared"))
+    )
+    sizes = meeting.groupBy("group").agg(F.count("*").alias("size"))
+    one, other, shared = F.col("one"), F.col("other"), F.bit_count(_shared_giants())
+    unlike = _pairs_by_tile(join_parent(meeting, sizes, "group"), place)
+    unlike = unlike.where(F.call_function("shiftright", _shared_giants(), one["group"]) == 1)
+    itself = F.struct("item", "groups", "giants", F.lit(0).alias("group"))
+    linked = (
+        unlike.union(classes.select(itself, itself))
+        .where(shared >= must_share(one["groups"], other["groups"]))
+        .select(one["item"].alias("class_a"), other["item"].alias("class_b"), shared.cast("long").alias("shared"))
+    )
+
+    classed = items.join(classes.select("giants", "groups", F.col("item").alias("class")), ["giants", "groups"])
+    classed = materialize(classed.select("class", F.struct("item", "groups").alias("member")))
+    half = join_many(classed.toDF("class_a", "a"), materialize(linked), "class_a")
+    pairs = join_many(classed.toDF("class_b", "b"), half, "class_b")
+    first, second = F.least("a", "b"), F.greatest("a", "b")
+    return pairs.where((F.col("class_a") != F.col("class_b")) | (F.col("a.item") < F.col("b.item"))).select(
+        first["item"].alias("item_a"),
+        second["item"].alias("item_b"),
+        first["groups"].alias("groups_a"),
+        second["groups"].alias("groups_b"),
+        "shared",
+    )
+
+
 def _with_held_back(items: DataFrame, large_members: DataFrame, must_share: Column) -> DataFrame:
     """Add ``held``: the item's largest groups, fewer than any partner must share with it.
 
@@ -96,15 +163,15 @@ def _with_held_back(items: DataFrame, large_members: DataFrame, must_share: Colu
     )
     allowed = F.least(must_share - 1, F.lit(MAX_HELD_BACK)).cast("int")
     held = F.slice(F.coalesce("largest", F.array()), 1, allowed)
-    return items.join(largest, "item", "left").select("item", "groups", held.alias("held"))
+    return items.join(largest, "item", "left").select("item", "groups", "giants", held.alias("held"))
 
 
-def _pairs_by_tile(members: DataFrame) -> DataFrame:
+def _pairs_by_tile(members: DataFrame, detail: Column) -> DataFrame:
     """Hash a group's items into blocks; a tile pairs one block with itself or with one other."""
     blocks = F.coalesce(F.ceil(F.col("size") / TILE_ITEMS), F.lit(1)).cast("int")
     placed = members.select(
         "group",
-        F.struct("item", "groups", F.size("held").alias("held")).alias("member"),
+        F.struct("item", "groups", "giants", detail).alias("member"),
         F.pmod(F.xxhash64("item"), blocks).cast("int").alias("block"),
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("facing"),
     )

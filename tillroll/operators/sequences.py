@@ -2,14 +2,15 @@
 
 No history is ever gathered whole. A group follows a sequence as early as it can, so all that is kept of
 a match is the day on which it ``reached`` its last item. Only frequent sequences are extended, and only by
-frequent items, so the support threshold bounds a group's rows however long its history is.
+frequent items, so the support threshold bounds a group's rows however long its history is. The rows of a
+long one are spread over tasks.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.groups import union_all
-from tillroll.operators.joins import join_parent
+from tillroll.operators.joins import join_many, join_parent
 from tillroll.sources.scratch import materialize
 
 
@@ -28,8 +29,8 @@ def frequent_sequences(histories: DataFrame, min_count: int, max_length: int) ->
     histories = materialize(join_parent(histories, frequent_items, "item", "left_semi"))
     matches = histories.select("group", F.array("item").alias("items"), F.array_min("days").alias("reached"))
     found = []
-    for _ in range(2, max_length + 1):
-        extended = _extend(matches, histories)
+    for length in range(2, max_length + 1):
+        extended = _extend(matches if length == 2 else materialize(matches), histories)
         frequent = materialize(
             extended.groupBy("items").agg(F.count("*").alias("groups")).where(F.col("groups") >= min_count)
         )
@@ -43,7 +44,7 @@ def frequent_sequences(histories: DataFrame, min_count: int, max_length: int) ->
 def _extend(matches: DataFrame, histories: DataFrame) -> DataFrame:
     later_days = F.filter("days", lambda day: day > F.col("reached"))
     return (
-        matches.join(histories, "group")
+        join_many(matches, histories, "group")
         .where(F.array_max("days") > F.col("reached"))
         .select(
             "group",
