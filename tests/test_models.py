@@ -1,6 +1,6 @@
 """Models beat their baselines on held-out periods, and never see those periods."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tests.awkward import awkward_tables
 from tests.support import checked_together, deliver, rows_of, run_sql
 from tillroll import Shop, analyses, models
+from tillroll.models.logistic import fit_probability
 from tillroll.plain_sql import plain_sql
-from tillroll.sources.versions import read_published
+from tillroll.sources.published import read_published
 
 LINES = """(
     FROM shop_orders JOIN shop_order_items USING (order_id) WHERE status = 'completed' AND order_date IS NOT NULL
@@ -220,3 +221,54 @@ def test_category_forecast(fitted, folders, data):
     assert (quality.absolute_error[0], quality.absolute_error_of_last_week[0]) == pytest.approx((error, baseline))
     if data == "sample":
         assert error < baseline
+
+
+def shop_of(folder, sales):
+    """A shop with one completed order per ``(customer, day, product, quantity)``."""
+    return deliver(
+        folder,
+        shop_customers=[(key, "", "", "US", None, "retail") for key in {sale[0] for sale in sales}],
+        shop_products=[(key, "", "Books", "1.00", "0.50") for key in {sale[2] for sale in sales}],
+        shop_orders=[(key, customer, day, "completed", "US") for key, (customer, day, _, _) in enumerate(sales)],
+        shop_order_items=[(key, key, product, units, "1.00") for key, (_, _, product, units) in enumerate(sales)],
+    )
+
+
+def test_every_linked_product_can_be_recommended_and_owning_everything_links_nothing(spark, tmp_path):
+    """Customer 0 owns product 0 and the first ten of its fourteen neighbours. Products from 100 on sell better."""
+    day = date(2023, 1, 1)
+    bought = [(0, product) for product in range(11)] + [(fan, product) for fan in range(1, 6) for product in range(15)]
+    bought += [(100 * product + buyer, product) for product in range(100, 200) for buyer in range(8)]
+    bought += [(account, product) for account in (-1, -2, -3) for product in (*range(15), *range(100, 200))]
+    offers = models.product_recommendations(spark, shop_of(tmp_path, [(who, day, what, 1) for who, what in bought]))
+    ranked = offers.where("customer_id IN (0, 19900)").orderBy("customer_id", "rank").select("product_id")
+    assert [key for key, in rows_of(ranked)] == [11, 12, 13, 14, *range(100, 106), *range(100, 110)]
+
+
+@pytest.mark.parametrize("positives", [0, 1, 9])
+def test_a_model_is_fitted_whenever_both_outcomes_occur(spark, positives):
+    examples = spark.range(5_000).withColumn("x", F.col("id") / 5_000)
+    fit = fit_probability(examples, (F.col("id") % 100 == 0) & (F.col("id") >= 5_000 - 100 * positives), [F.col("x")])
+    [(low, high, *_, fitted)] = rows_of(fit.described(examples.agg(F.min(fit.probability), F.max(fit.probability))))
+    assert 0 <= low <= high <= 1 and fitted == (low < high) == (positives > 0)
+
+
+def test_every_earlier_horizon_is_learned_from(spark, tmp_path, output):
+    days = [(1, date(2020, 1, 1)), (1, date(2020, 7, 1)), (2, date(2022, 12, 31)), (3, date(2023, 1, 1))]
+    models.repeat_purchase_scores(spark, shop_of(tmp_path / "shop", [(*sale, 1, 1) for sale in days]), output)
+    quality = read_published(spark, output, "quality")
+    assert rows_of(quality.select("training_examples", "training_positives", "fitted")) == [(7, 1, True)]
+
+
+def test_the_season_counts_more_as_history_grows_and_never_jumps(spark, tmp_path):
+    """Sales are 100 a day, and 900 in the four weeks that match the forecast in earlier years."""
+
+    def daily_forecast(days):
+        ages = range(1, days + 1)
+        sales = [(1, date(2023, 10, 1) - timedelta(age), 1, 900 if -age % 364 < 28 else 100) for age in ages]
+        forecast = models.category_revenue_forecast(spark, shop_of(tmp_path / str(days), sales))
+        return forecast.agg(F.avg("forecast_revenue")).first()[0]
+
+    runs = checked_together([7 * weeks for weeks in (40, 60, 77, 79, 200)], daily_forecast)
+    none, young, before, after, old = (run.result() for run in runs.values())
+    assert none == pytest.approx(100, abs=0.01) and none < young < before < after < 1.05 * before < old < 900

@@ -1,7 +1,6 @@
 """Daily revenue per category, a few weeks ahead."""
 
 from datetime import date
-from math import sqrt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,9 +18,10 @@ WEEK = 7
 YEAR = 52 * WEEK
 # Each week of history weighs this much of the week after it.
 WEEKLY_DECAY = 0.8
-# A shop's first months show its launch and not the season, so they give no seasonal lift.
+# For the season and the weekdays, each year weighs this much of the year after it.
+YEARLY_DECAY = 0.5
+# A shop's first months show its launch more than the season. At this age, what it shows counts half.
 LAUNCH = 26 * WEEK
-MAX_LIFT = 2.0
 
 
 def category_revenue_forecast(
@@ -30,7 +30,7 @@ def category_revenue_forecast(
     """Forecast each category's revenue for the ``days`` from ``cutoff``, and set it beside what happened.
 
     A category's weekly level is an exponentially weighted mean of its past weeks. The season and the spread
-    over the weekdays are taken from the whole shop's last year, which also serves categories with little
+    over the weekdays are taken from the whole shop's past, which also serves categories with little
     history. The quality table sets the error beside that of repeating the last week.
     """
     shop = open_shop(spark, source)
@@ -45,7 +45,7 @@ def category_revenue_forecast(
     last_week = history.where(F.col("offset") >= -WEEK).select("category", "weekday", "revenue_cents")
     scores = (
         history.groupBy("category")
-        .agg((_weekly_level(0) * _seasonal_lift(history, days)).alias("weekly_cents"))
+        .agg((_weekly_level() * _seasonal_lift(history, days)).alias("weekly_cents"))
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .withColumn("weekday", weekday)
         .join(_weekday_shares(history), "weekday", "left")
@@ -63,30 +63,41 @@ def category_revenue_forecast(
     return publish_scores("revenue forecasts", scores, _quality, output).drop("last_week_revenue")
 
 
-def _weekly_level(before: int) -> Column:
-    """Aggregate: the level ahead of a day. Weeks without sales count as zero once sales have begun."""
-    weeks_back = F.when(F.col("offset") < before, F.floor((before - F.col("offset") - 1) / WEEK))
+def _weekly_level() -> Column:
+    """Aggregate: the level ahead of offset 0. Weeks without sales count as zero once sales have begun."""
+    weeks_back = F.when(F.col("offset") < 0, F.floor((-F.col("offset") - 1) / WEEK))
     weighted = F.sum(F.col("revenue_cents") * F.pow(WEEKLY_DECAY, weeks_back))
     all_weights = (1 - F.pow(WEEKLY_DECAY, F.max(weeks_back) + 1)) / (1 - WEEKLY_DECAY)
     return F.greatest(weighted / all_weights, F.lit(0.0))
 
 
 def _seasonal_lift(history: DataFrame, days: int) -> float:
-    """How the same days compared with the level a year ago. One year is thin evidence, so it counts half."""
+    """How the same days compared with the level before them, in every earlier year.
+
+    A year's contrast runs from -1 to 1. The contrasts are averaged together with one imagined year without any,
+    so the lift shrinks towards 1 as the evidence thins, and stays finite however extreme a year was.
+    """
     days = min(days, YEAR)
-    same_days = sum_if(F.col("offset").between(-YEAR, days - YEAR - 1), "revenue_cents")
-    then = summarize(history, lift=ratio(same_days * WEEK / days, _weekly_level(-YEAR)), start=F.min("offset"))
-    if then.lift is None or then.lift <= 0 or then.start > -YEAR - LAUNCH:
-        return 1.0
-    return min(max(sqrt(then.lift), 1 / MAX_LIFT), MAX_LIFT)
+    same_days = F.greatest(sum_if(F.col("offset") >= 0, "revenue_cents") * WEEK / days, F.lit(0.0))
+    age = F.greatest(-F.min("offset"), F.lit(0)) / LAUNCH
+    years = (
+        history.where(F.col("offset") < days - YEAR)
+        .withColumn("years_ago", F.explode(F.sequence(F.lit(1), F.floor((days - 1 - F.col("offset")) / YEAR))))
+        .withColumn("offset", F.col("offset") + F.col("years_ago") * YEAR)
+        .groupBy("years_ago")
+        .agg(
+            ratio(same_days - _weekly_level(), same_days + _weekly_level()).alias("contrast"),
+            (F.pow(YEARLY_DECAY, F.col("years_ago") - 1) * age**2 / (1 + age**2)).alias("weight"),
+        )
+    )
+    mean = F.sum(F.col("weight") * F.col("contrast")) / (1 + F.sum("weight"))
+    contrast = summarize(years, mean=mean).mean or 0.0
+    return (1 + contrast) / (1 - contrast)
 
 
 def _weekday_shares(history: DataFrame) -> DataFrame:
-    weekdays = (
-        history.where(F.col("offset") >= -YEAR)
-        .groupBy("weekday")
-        .agg(sum_if(F.col("revenue_cents") > 0, "revenue_cents").alias("cents"))
-    )
+    faded = F.col("revenue_cents") * F.pow(YEARLY_DECAY, -F.col("offset") / YEAR)
+    weekdays = history.groupBy("weekday").agg(sum_if(F.col("revenue_cents") > 0, faded).alias("cents"))
     return weekdays.select("weekday", ratio("cents", F.sum("cents").over(Window.partitionBy())).alias("share"))
 
 

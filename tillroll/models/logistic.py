@@ -1,6 +1,7 @@
 """Logistic regression: fitted by MLlib, and applied as a plain column expression."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -9,26 +10,42 @@ from pyspark.sql import functions as F
 
 from tillroll.sources.scratch import materialize, summarize
 
-MIN_EXAMPLES_PER_OUTCOME = 10
-
 # Sums over tasks vary in their last bits from run to run. Rounding the weights keeps scores repeatable.
 _WEIGHT_DIGITS = 6
 
 
-def fit_probability(examples: DataFrame, outcome: Column, features: Sequence[Column]) -> Column:
-    """Learn from ``examples`` now, and return the probability of ``outcome`` for any rows with these features.
+@dataclass(frozen=True)
+class Fit:
+    """The ``probability`` of an outcome for any rows with the features, and what it was learned from."""
+
+    probability: Column
+    examples: int
+    positives: int
+
+    def described(self, quality: DataFrame) -> DataFrame:
+        """Add to a quality table the training counts, and whether they allowed a model to be ``fitted``."""
+        return quality.select(
+            "*",
+            F.lit(self.examples).cast("long").alias("training_examples"),
+            F.lit(self.positives).cast("long").alias("training_positives"),
+            F.lit(0 < self.positives < self.examples).alias("fitted"),
+        )
+
+
+def fit_probability(examples: DataFrame, outcome: Column, features: Sequence[Column]) -> Fit:
+    """Learn the probability of ``outcome`` from ``examples``, now. A null feature counts as 0.
 
-    A null feature counts as 0. With too few examples of either outcome, every row gets their smoothed rate.
+    If only one outcome ever occurs there is nothing to tell apart, and every row gets its smoothed rate.
     """
     features = [F.zeroifnull(feature.cast("double")) for feature in features]
     training = materialize(examples.select(outcome.cast("double").alias("label"), F.array(*features).alias("x")))
     seen = summarize(training, rows=F.count("*"), positives=F.count_if(F.col("label") > 0))
-    if min(seen.positives, seen.rows - seen.positives) < MIN_EXAMPLES_PER_OUTCOME:
-        return F.lit((seen.positives + 1) / (seen.rows + 2))
+    if seen.positives in (0, seen.rows):
+        return Fit(F.lit((seen.positives + 1) / (seen.rows + 2)), *seen)
 
     # With few features, Newton's method needs a handful of passes where LogisticRegression needs a hundred.
     regression = GeneralizedLinearRegression(family="binomial", regParam=1 / seen.rows, tol=1e-3)
     model = regression.fit(training.select("label", array_to_vector("x").alias("features")))
     intercept, *weights = (round(float(weight), _WEIGHT_DIGITS) for weight in (model.intercept, *model.coefficients))
     log_odds = sum((weight * feature for weight, feature in zip(weights, features)), F.lit(intercept))
-    return 1 / (1 + F.exp(-log_odds))
+    return Fit(1 / (1 + F.exp(-log_odds)), *seen)

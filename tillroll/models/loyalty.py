@@ -1,27 +1,27 @@
 """Who will buy again, and for how much.
 
-Both models learn by replaying the past: they look at customers as they stood one and two horizons before
-the cutoff, and at what those customers went on to do in the horizon that followed.
+Both models learn by replaying the past: they look at customers as they stood at every whole number of
+horizons before the cutoff, and at what those customers went on to do in the horizon that followed.
 """
 
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import amount, amounts, sum_if
+from tillroll.functions.dates import month_number
+from tillroll.functions.money import amount, amounts
 from tillroll.functions.ratios import log_scale, ratio
 from tillroll.models.evaluation import beside, publish_scores, roc_areas
-from tillroll.models.logistic import fit_probability
+from tillroll.models.logistic import Fit, fit_probability
+from tillroll.operators.series import fill_gaps
 from tillroll.plans.customers import with_segment
 from tillroll.plans.sales import dated, sales
 from tillroll.schema import SEGMENTS
 from tillroll.sources.scratch import materialize, summarize
 from tillroll.sources.shop import Shop, Source, open_shop
 
-REPLAYS = 2
-
 # The last horizon's spend is trusted as much as the lifetime pace once it holds this many orders.
 _PRIOR_ORDERS = 20
 
@@ -43,10 +43,11 @@ def repeat_purchase_scores(
     quality table sets it beside ranking by last order and beside the best constant.
     """
     standings = _standings(open_shop(spark, source), cutoff, months)
+    fit = _repeat_fit(standings)
     scores = standings.present.select(
-        "customer_id", "last_order", "bought_again", _repeat_probability(standings).alias("repeat_probability")
+        "customer_id", "last_order", "bought_again", fit.probability.alias("repeat_probability")
     )
-    return publish_scores("repeat purchase scores", scores, _repeat_quality, output)
+    return publish_scores("repeat purchase scores", scores, lambda rows: fit.described(_repeat_quality(rows)), output)
 
 
 def customer_value_forecast(
@@ -59,7 +60,8 @@ def customer_value_forecast(
     of repeating ``previous_revenue``.
     """
     standings = _standings(open_shop(spark, source), cutoff, months)
-    expected = _repeat_probability(standings) * _spending_pace()
+    fit = _repeat_fit(standings)
+    expected = fit.probability * _spending_pace()
     scale = summarize(standings.past, scale=ratio(F.sum("actual_revenue_cents"), F.sum(expected))).scale
     predicted = expected * (1.0 if scale is None else max(scale, 0.0))
     scores = standings.present.select(
@@ -67,29 +69,46 @@ def customer_value_forecast(
         *amounts("previous_revenue", "actual_revenue"),
         amount(F.round(predicted)).alias("predicted_revenue"),
     )
-    return publish_scores("customer value forecasts", scores, _forecast_quality, output)
+    return publish_scores(
+        "customer value forecasts", scores, lambda rows: fit.described(_forecast_quality(rows)), output
+    )
 
 
 def _standings(shop: Shop, cutoff: date, months: int) -> _Standings:
-    """Summarise each known customer's history before, and purchases after, every date in one pass."""
-    day, as_of = F.col("order_date"), F.col("as_of")
-    before = day < as_of
-    previous = before & (day >= F.add_months(as_of, -months))
-    following = ~before & (day < F.add_months(as_of, months))
-    dates = F.array(*(F.add_months(F.lit(cutoff), -months * back) for back in range(REPLAYS + 1)))
-    customers = (
+    """Summarise each known customer's history before, and purchases in, every horizon since their first.
+
+    Horizons are numbered from the one that starts at the cutoff. Sales are totalled per horizon first, so the
+    calendar bounds what a customer's window sees.
+    """
+    day, as_of, start = F.col("order_date"), F.col("as_of"), F.lit(cutoff)
+    months_apart = month_number(day) - month_number(start)
+    whole_months = months_apart - (day < F.add_months(start, months_apart)).cast("int")
+    horizons = (
         dated(sales(shop))
-        .withColumn("as_of", F.explode(dates))
-        .groupBy("customer_id", "as_of")
+        .where(day < F.add_months(start, months))
+        .groupBy("customer_id", F.floor(whole_months / months).cast("int").alias("horizon"))
         .agg(
-            F.min(F.when(before, day)).alias("first_order"),
-            F.max(F.when(before, day)).alias("last_order"),
-            F.count_if(before).alias("orders"),
-            sum_if(before, "revenue_cents").alias("revenue_cents"),
-            F.count_if(previous).alias("previous_orders"),
-            sum_if(previous, "revenue_cents").alias("previous_revenue_cents"),
-            F.bool_or(following).alias("bought_again"),
-            sum_if(following, "revenue_cents").alias("actual_revenue_cents"),
+            F.count("*").alias("sales"),
+            F.sum("revenue_cents").alias("cents"),
+            F.min(F.unix_date(day)).alias("first_day"),
+            F.max(F.unix_date(day)).alias("last_day"),
+        )
+    )
+    in_order, bought = Window.partitionBy("customer_id").orderBy("horizon"), F.col("sales") > 0
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    customers = (
+        fill_gaps(horizons, "horizon", ["customer_id"], last=F.lit(0))
+        .select(
+            "customer_id",
+            F.add_months(start, F.col("horizon") * months).alias("as_of"),
+            F.date_from_unix_date(F.first("first_day").over(before)).alias("first_order"),
+            F.date_from_unix_date(F.max(F.when(bought, F.col("last_day"))).over(before)).alias("last_order"),
+            F.sum("sales").over(before).alias("orders"),
+            F.sum("cents").over(before).alias("revenue_cents"),
+            F.lag("sales").over(in_order).alias("previous_orders"),
+            F.lag("cents").over(in_order).alias("previous_revenue_cents"),
+            bought.alias("bought_again"),
+            F.col("cents").alias("actual_revenue_cents"),
         )
         .where(F.col("orders") > 0)
         .withColumn("horizon_days", F.datediff(F.add_months(as_of, months), as_of))
@@ -98,7 +117,7 @@ def _standings(shop: Shop, cutoff: date, months: int) -> _Standings:
     return _Standings(past=customers.where(as_of < cutoff), present=customers.where(as_of == cutoff))
 
 
-def _repeat_probability(standings: _Standings) -> Column:
+def _repeat_fit(standings: _Standings) -> Fit:
     silence, tenure = F.datediff("as_of", "last_order"), F.datediff("as_of", "first_order")
     features = [
         silence,

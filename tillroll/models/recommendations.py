@@ -9,15 +9,14 @@ from pyspark.sql import functions as F
 from tillroll.models.evaluation import beside, publish_scores
 from tillroll.operators.cooccurrence import co_occurrences
 from tillroll.operators.groups import first_per_group
-from tillroll.operators.joins import join_parent
+from tillroll.operators.joins import join_many, join_parent
 from tillroll.operators.windows import RowNumber, sliced_window
 from tillroll.plans.products import with_product
 from tillroll.plans.sales import completed_lines, dated
 from tillroll.sources.scratch import materialize
 from tillroll.sources.shop import Shop, Source, open_shop
 
-# The model: each product points to this many others, chosen among those whose buyers overlap enough.
-NEIGHBOURS = 10
+# The model: two products are linked if they share this many buyers beyond chance, and this part of all their buyers.
 MIN_SHARED_BUYERS = 3
 MIN_BUYER_OVERLAP = Fraction(1, 20)
 
@@ -47,7 +46,7 @@ def product_recommendations(
     most_bought = materialize(_most_bought(history, customers, shop, count))
 
     # An owned product enters without a number of buyers, which marks it for removal.
-    offers = _suggestions(history, customers).unionByName(most_bought, allowMissingColumns=True)
+    offers = _suggestions(history, customers, shop).unionByName(most_bought, allowMissingColumns=True)
     score = F.max("buyers") + F.zeroifnull(F.sum("uplift"))
     candidates = (
         offers.unionByName(history, allowMissingColumns=True)
@@ -83,21 +82,21 @@ def _most_bought(history: DataFrame, customers: DataFrame, shop: Shop, count: in
     return first_per_group(unbought, ["customer_id"], ["place"], count, position="rank").select(*_PAIR, "buyers")
 
 
-def _suggestions(history: DataFrame, customers: DataFrame) -> DataFrame:
+def _suggestions(history: DataFrame, customers: DataFrame, shop: Shop) -> DataFrame:
     """The neighbours of each customer's products. In a long history, each product counts for less.
 
     ``uplift`` is a whole number, so that its sums, and with them the ranking, are the same in every run.
     """
-    return (
-        join_parent(history, customers, "customer_id")
-        .transform(join_parent, _neighbours(history, customers.count()), "product_id")
-        .select("customer_id", "products", F.inline("neighbours"))
-        .select(*_PAIR, "buyers", F.ceil(F.col("uplift") / F.sqrt("products")).alias("uplift"))
-    )
+    owners = join_parent(history, customers, "customer_id").withColumnRenamed("product_id", "source")
+    suggested = join_many(materialize(owners), _neighbours(history, customers, shop), "source")
+    return suggested.select(*_PAIR, "buyers", F.ceil(F.col("uplift") / F.sqrt("products")).alias("uplift"))
+
 
+def _neighbours(history: DataFrame, customers: DataFrame, shop: Shop) -> DataFrame:
+    """A row for every ``source`` product and each product that its buyers choose more often than others do.
 
-def _neighbours(history: DataFrame, customer_count: int) -> DataFrame:
-    """Per product, the products that its buyers choose more often than others do.
+    Chance is the buyers that two products would share if everybody chose their number of products at random.
+    An account that buys the whole catalogue adds one to it, and so links nothing.
 
     A neighbour's ``uplift`` is the buyers that it would gain if everybody behaved like this product's buyers.
     """
@@ -112,11 +111,8 @@ def _neighbours(history: DataFrame, customer_count: int) -> DataFrame:
             (chance * customer_count - buyers).alias("uplift"),
         )
 
-    pairs = co_occurrences(history.toDF("group", "item"), MIN_SHARED_BUYERS, MIN_BUYER_OVERLAP)
-    gains = pairs.select(F.inline(F.array(direction("a", "b"), direction("b", "a")))).where(F.col("uplift") > 0)
-    return materialize(
-        first_per_group(gains, ["source"], [F.desc("uplift"), "product_id"], NEIGHBOURS, position="place")
-        .groupBy("source")
-        .agg(F.collect_list(F.struct("product_id", "buyers", "uplift")).alias("neighbours"))
-        .withColumnRenamed("source", "product_id")
-    )
+    by_chance = F.zeroifnull(F.sum((F.col("products") / max(shop.products.count(), 1)) ** 2))
+    customer_count, shared_by_chance = summarize(customers, count=F.count("*"), shared=F.round(by_chance))
+    pairs = co_occurrences(history.toDF("group", "item"), MIN_SHARED_BUYERS + int(shared_by_chance), MIN_BUYER_OVERLAP)
+    gains = pairs.select(F.inline(F.array(direction("a", "b"), direction("b", "a"))))
+    return materialize(gains.where(F.col("uplift") > 0))

@@ -40,11 +40,15 @@ def return_risk_scores(
     own_rate = (F.col("past_returns") - past_return + _PRIOR_ORDERS * overall_rate) / (
         F.col("past_sales") - is_past.cast("int") + _PRIOR_ORDERS
     )
-    probability = fit_probability(orders.where(is_past), F.col("returned"), [F.log(own_rate), *_order_features()])
+    fit = fit_probability(orders.where(is_past), F.col("returned"), [F.log(own_rate), *_order_features()])
     scores = orders.where(~is_past).select(
-        "order_id", F.col("returned").alias("was_returned"), probability.alias("return_probability"), "revenue_cents"
+        "order_id",
+        F.col("returned").alias("was_returned"),
+        fit.probability.alias("return_probability"),
+        "revenue_cents",
     )
-    return publish_scores("return risks", scores, _quality, output).drop("revenue_cents")
+    saved = publish_scores("return risks", scores, lambda rows: fit.described(_quality(rows)), output)
+    return saved.drop("revenue_cents")
 
 
 def _described_sales(shop: Shop) -> DataFrame:
