@@ -8,13 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, configured, rows_of
-from tillroll import Shop, analyses, reports
+from tillroll import Shop, analyses, estimates, reports
 from tillroll.operators.groups import with_group_totals
-from tillroll.operators.joins import join_parent
+from tillroll.operators.joins import join_many, join_parent
 from tillroll.operators.windows import RowNumber, sliced_window
 from tillroll.plans.sales import completed_lines, sales
 from tillroll.sources.bucketed import save_bucketed
-from tillroll.sources.versions import read_published
+from tillroll.sources.published import read_published
 
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -63,6 +63,24 @@ def test_sales_shuffle_each_table_once_and_sum_the_lines_first(shop):
     assert plan.count("hashpartitioning(") == 2 and "partial_sum" in plan
 
 
+@pytest.mark.parametrize("job", [reports.category_return_rates, analyses.category_completed_orders])
+def test_an_orders_categories_are_gathered_in_the_shuffle_of_its_join(spark, shop, job):
+    assert "hashpartitioning(order_id, category" not in plan_of(job(spark, shop))
+
+
+@pytest.mark.parametrize(
+    "job", [analyses.daily_revenue_trend, analyses.cohort_value_curves, analyses.second_order_survival]
+)
+def test_series_take_their_bounds_from_a_subquery_and_stay_spread(spark, shop, job):
+    main_plan, subqueries = plan_of(job(spark, shop)).split("===== Subqueries =====")
+    assert "SinglePartition" not in main_plan and "partial_max" in subqueries
+
+
+def test_pairs_of_sketches_are_spread(spark, shop):
+    plan = plan_of(estimates.approx_category_buyer_overlap(spark, shop))
+    assert "hashpartitioning(category_a, category_b" in plan and "Window" not in plan
+
+
 def test_the_cube_reads_each_table_once(spark, shop):
     assert plan_of(analyses.revenue_cube(spark, shop)).count("ReadSchema") == 4
 
@@ -101,6 +119,12 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_that_key(spark, one_h
         assert "skew=true" in plan_of(result)
 
 
+def test_a_key_with_many_rows_on_both_sides_is_spread(spark, one_hot_key):
+    others = spark.range(10_000).select((F.col("id") % 5_000).alias("key"))
+    joined = join_many(one_hot_key, others, "key").withColumn("task", F.spark_partition_id())
+    assert joined.count() == 2 * ROWS and largest_task_share(joined) < 2 * 0.1
+
+
 def test_group_totals_spread_a_hot_group(one_hot_key):
     totals = with_group_totals(one_hot_key, ["key"], size=F.count("*")).where(F.col("size") > 0)
     assert largest_task_share(totals.withColumn("task", F.spark_partition_id())) < 0.1

@@ -8,7 +8,10 @@ from random import Random
 import pytest
 
 from tests.support import deliver
+from tillroll import Shop
 from tillroll.analyses import revenue_change_drivers
+from tillroll.analyses.swings import _unusual_months
+from tillroll.plans.sales import monthly_totals
 
 
 @pytest.fixture(scope="module")
@@ -60,3 +63,17 @@ def test_a_fall_and_its_recovery_point_to_the_same_country(explained):
     fall, recovery = explained["2023-09", 1], explained["2023-10", 1]
     assert slice_of(fall) == slice_of(recovery) == ("US", None, None, None)
     assert fall.surprise < 0 < recovery.surprise and fall.revenue_after == recovery.revenue_before == 0
+
+
+def test_a_swing_that_comes_every_year_is_not_unusual(spark, tmp_path):
+    """Every November doubles, and so does one April."""
+    random, months = Random(2), list(product((2021, 2022, 2023), range(1, 13)))
+    peaks = {(2021, 11), (2022, 11), (2023, 11), (2022, 4)}
+    daily = [(1_000 + 9 * (key % 3) + random.randrange(2)) * (1 + (month in peaks)) for key, month in enumerate(months)]
+    shop = deliver(
+        tmp_path,
+        shop_orders=[(key, 1, date(*month, 15), "completed", "US") for key, month in enumerate(months)],
+        shop_order_items=[(key, key, 1, daily[key] * monthrange(*month)[1], "1.00") for key, month in enumerate(months)],
+    )
+    swings = _unusual_months(monthly_totals(Shop(spark, shop)), min_surprise=2.0)
+    assert {divmod(row.month, 12) for row in swings.collect()} == {(2022, 3), (2022, 4)}

@@ -17,6 +17,7 @@ from tillroll.operators.windows import so_far
 from tillroll.plans.customers import active_days, active_months, with_cohort, with_segment
 from tillroll.plans.sales import completed_orders, sales, valued_orders, with_month
 from tillroll.schema import COMPLETED
+from tillroll.sources.scratch import materialize
 from tillroll.sources.shop import Source, open_shop
 
 
@@ -72,12 +73,12 @@ def cohort_value_curves(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("customer_id", "month")
         .agg(F.sum("revenue_cents").alias("revenue_cents"))
     )
-    activity = (
+    activity = materialize(
         with_cohort(customer_months)
         .groupBy("cohort", "month")
         .agg(F.count("*").alias("active_customers"), F.sum("revenue_cents").alias("revenue_cents"))
     )
-    curves = fill_gaps(activity, "month", ["cohort"], last=F.max("month").over(Window.partitionBy()))
+    curves = fill_gaps(activity, "month", ["cohort"], last=activity.select(F.max("month")).scalar())
     to_date = so_far(Window.partitionBy("cohort").orderBy("month"))
     cohort_size = F.first("active_customers").over(to_date)
     return curves.select(
@@ -166,7 +167,7 @@ def second_order_survival(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     # At most two rows per segment and day: repeaters by their gap, the others by the date of their order.
-    alike = (
+    alike = materialize(
         with_segment(customers, shop)
         .groupBy(
             "segment",
@@ -175,7 +176,7 @@ def second_order_survival(spark: SparkSession, source: Source) -> DataFrame:
         )
         .agg(F.count("*").alias("customers"), F.max("last").alias("last"))
     )
-    observed_days = F.datediff(F.max("last").over(Window.partitionBy()), "only_order")
+    observed_days = F.datediff(alike.select(F.max("last")).scalar(), "only_order")
     durations = (
         alike.withColumn("days", F.coalesce("gap", observed_days).cast("long"))
         .groupBy("segment", "days")

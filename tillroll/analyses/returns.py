@@ -18,17 +18,22 @@ from tillroll.sources.shop import Shop, Source, open_shop
 def category_completed_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Count the completed orders that contain each category."""
     shop = open_shop(spark, source)
-    return _orders_per_category(completed_orders(shop), shop, "completed_orders")
+    return _orders_per_category(order_categories(completed_orders(shop), shop), "completed_orders")
 
 
 def category_returned_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Count the returned orders, of any status, that contain each category."""
     shop = open_shop(spark, source)
-    return _orders_per_category(returned_orders(shop), shop, "returned_orders")
+    return _orders_per_category(_categories_of(lines_of(returned_orders(shop), shop), shop), "returned_orders")
 
 
-def _orders_per_category(orders: DataFrame, shop: Shop, name: str) -> DataFrame:
-    return order_categories(lines_of(orders, shop), shop).groupBy("category").agg(F.count("*").alias(name))
+def _categories_of(returned_lines: DataFrame, shop: Shop) -> DataFrame:
+    """Like ``order_categories``. Few orders come back, so their lines are picked out before the catalogue joins."""
+    return with_category(returned_lines, shop).select("order_id", "category").distinct()
+
+
+def _orders_per_category(orders: DataFrame, name: str) -> DataFrame:
+    return orders.groupBy("category").agg(F.count("*").alias(name))
 
 
 def net_revenue_after_returns(spark: SparkSession, source: Source) -> DataFrame:
@@ -70,7 +75,7 @@ def return_reasons_by_category(spark: SparkSession, source: Source) -> DataFrame
     returned_lines = lines_of(shop.returns.select("order_id").distinct(), shop)
     total_delay = F.sum(F.col("delay") * F.col("return_count"))
     reasons = materialize(
-        returns.join(order_categories(returned_lines, shop), "order_id")
+        returns.join(_categories_of(returned_lines, shop), "order_id")
         .groupBy("category", "reason")
         .agg(
             *sums("return_count"),

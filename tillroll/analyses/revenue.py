@@ -13,6 +13,7 @@ from tillroll.operators.series import fill_gaps
 from tillroll.operators.windows import so_far
 from tillroll.plans.products import profit_cents, with_product
 from tillroll.plans.sales import completed_orders, dated, monthly_totals, sales, valued_lines, with_year
+from tillroll.sources.scratch import materialize
 from tillroll.sources.shop import Source, open_shop
 
 
@@ -37,14 +38,14 @@ def daily_revenue_trend(spark: SparkSession, source: Source) -> DataFrame:
 
     All countries share one calendar. The year before is 364 days back, which is the same weekday.
     """
-    days = (
+    days = materialize(
         dated(sales(open_shop(spark, source)))
         .groupBy(F.col("shipping_country").alias("country"), F.unix_date("order_date").alias("step"))
         .agg(*sums("revenue_cents"))
     )
     # The windows see one row per country and day, however many sales there are.
-    all_days = Window.partitionBy()
-    series = fill_gaps(days, "step", ["country"], F.min("step").over(all_days), F.max("step").over(all_days))
+    first, last = (days.select(end("step")).scalar() for end in (F.min, F.max))
+    series = fill_gaps(days, "step", ["country"], first, last)
     day = F.date_from_unix_date("step")
     in_order = Window.partitionBy("country").orderBy("step")
     year_to_date = so_far(Window.partitionBy("country", F.year(day)).orderBy("step"))

@@ -33,7 +33,8 @@ def revenue_change_drivers(
     """Find the few slices of country, segment, category and product that best explain each unusual swing.
 
     A month is unusual if the change in its revenue per day lies more than ``min_surprise`` robust standard
-    deviations from the median change of the months around it. So neither steady growth nor a short month is.
+    deviations from the median change of the months around it, and as far from what the same month did in other
+    years. So neither steady growth nor a short month nor the season is unusual.
 
     A slice fixes some of the four dimensions; null means all. Its ``excess_change`` is how far it moved
     beyond what the month's overall growth would have given it. A slice that is merely large thus explains
@@ -87,6 +88,7 @@ def _unusual_months(months: DataFrame, min_surprise: float) -> DataFrame:
         .withColumn("change", F.zeroifnull(ratio(rate - earlier_rate, (F.abs(rate) + F.abs(earlier_rate)) / 2)))
         .withColumn("distance", F.col("change") - trend)
         .withColumn("deviation", _MAD_TO_DEVIATION * F.median(F.abs("distance")).over(all_months))
+        .withColumn("distance", _unless_seasonal(F.col("distance")))
         .where(F.abs("distance") > min_surprise * F.col("deviation"))
         .select(
             "month",
@@ -98,6 +100,15 @@ def _unusual_months(months: DataFrame, min_surprise: float) -> DataFrame:
     )
 
 
+def _unless_seasonal(distance: Column) -> Column:
+    """``distance``, less its median in the same month of other years if that explains some of it."""
+    same_month = F.collect_list(F.struct("month", distance)).over(Window.partitionBy(F.col("month") % 12))
+    others = F.sort_array(F.array_remove(same_month, F.struct("month", distance))["distance"])
+    middle = (F.size(others) - 1) / 2
+    remainder = distance - sum(F.get(others, whole(middle).cast("int")) for whole in (F.floor, F.ceil)) / 2
+    return F.when(F.abs(remainder) < F.abs(distance), remainder).otherwise(distance)
+
+
 def _slice_totals(shop: Shop, swings: DataFrame) -> DataFrame:
     """Every slice's revenue in each unusual month (``after``) and the month before it (``before``)."""
     sides = swings.select(

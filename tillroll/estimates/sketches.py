@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_label
@@ -11,6 +11,7 @@ from tillroll.functions.money import amount
 from tillroll.plans.customers import buyers, segmented_sales
 from tillroll.plans.products import with_category
 from tillroll.plans.sales import completed_lines, completed_orders, with_month, with_year
+from tillroll.sources.scratch import materialize
 from tillroll.sources.shop import Source, open_shop
 from tillroll.sources.versions import new_version
 
@@ -111,17 +112,19 @@ def approx_category_buyer_overlap(spark: SparkSession, source: Source) -> DataFr
     Both figures are within 5% of the number who bought from either category.
     """
     shop = open_shop(spark, source)
-    categories = (
+    sketches = materialize(
         with_category(completed_lines(shop), shop)
         .groupBy("category")
         .agg(F.theta_sketch_agg("customer_id", DISTINCT_SKETCH_BITS).alias("buyers"))
-        .withColumn("place", F.row_number().over(Window.orderBy("category")))
     )
+    # Only the labels meet in one task. Their pairs are dealt out before any sketch joins them.
+    labels = sketches.select(F.sort_array(F.collect_list("category")).alias("labels"))
     pairs = (
-        categories.toDF("category_b", "buyers_b", "place_b")
-        .where(F.col("place_b") > 1)
-        .withColumn("place_a", F.explode(F.sequence(F.lit(1), F.col("place_b") - 1)))
-        .join(categories.toDF("category_a", "buyers_a", "place_a"), "place_a")
+        labels.select("labels", F.posexplode("labels").alias("place", "category_b"))
+        .select("category_b", F.explode(F.slice("labels", 1, F.col("place"))).alias("category_a"))
+        .repartition(spark.sparkContext.defaultParallelism, "category_a", "category_b")
+        .join(sketches.toDF("category_a", "buyers_a"), "category_a")
+        .join(sketches.toDF("category_b", "buyers_b"), "category_b")
     )
     either = F.theta_sketch_estimate(F.theta_union("buyers_a", "buyers_b", DISTINCT_SKETCH_BITS))
     both = F.theta_sketch_estimate(F.theta_intersection("buyers_a", "buyers_b"))

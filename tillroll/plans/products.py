@@ -55,9 +55,13 @@ def product_sales(shop: Shop) -> DataFrame:
     return totals.join(catalogue(shop), "product_id").withColumn("profit_cents", profit_cents("units_sold"))
 
 
-def order_categories(lines: DataFrame, shop: Shop) -> DataFrame:
-    """Each order once for every category among its lines' existing products."""
-    return with_category(lines, shop).select("order_id", "category").distinct()
+def order_categories(orders: DataFrame, shop: Shop) -> DataFrame:
+    """Each of the given orders once for every category among its lines' existing products.
+
+    The lines are reduced to one set of labels per order, and the join reuses that shuffle.
+    """
+    labels = with_category(shop.order_items, shop).groupBy("order_id").agg(F.collect_set("category").alias("category"))
+    return labels.join(orders, "order_id").withColumn("category", F.explode("category"))
 
 
 def category_order_counts(shop: Shop) -> DataFrame:
@@ -66,8 +70,7 @@ def category_order_counts(shop: Shop) -> DataFrame:
         "order_id", "returned", (F.col("status") == COMPLETED).alias("completed")
     )
     return (
-        order_categories(shop.order_items, shop)
-        .join(orders.where(F.col("completed") | F.col("returned")), "order_id")
+        order_categories(orders.where(F.col("completed") | F.col("returned")), shop)
         .groupBy("category")
         .agg(F.count_if("completed").alias("completed_orders"), F.count_if("returned").alias("returned_orders"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_number, year_of
-from tillroll.functions.money import amounts, line_cents
+from tillroll.functions.money import amounts, line_cents, to_cents
 from tillroll.functions.ratios import percent_change
 from tillroll.operators.joins import join_parent
 from tillroll.plans.reuse import reusable
@@ -53,13 +53,22 @@ def completed_lines(shop: Shop) -> DataFrame:
     return lines_of(completed_orders(shop), shop)
 
 
-def order_totals(shop: Shop) -> DataFrame:
-    """Per order that has lines: ``line_items``, ``total_units`` and ``revenue_cents``."""
-    return shop.order_items.groupBy("order_id").agg(
+def with_totals(orders: DataFrame, shop: Shop, how: str = "inner") -> DataFrame:
+    """Add ``line_items``, ``total_units`` and ``revenue_cents``. Orders without lines stay only in a left join.
+
+    All lines are summed before their orders are known, so a total too large for 64 bits is null at first. It is
+    an error only if its order is among ``orders``.
+    """
+    cents = F.try_multiply("quantity", to_cents("unit_price"))
+    totals = shop.order_items.groupBy("order_id").agg(
         F.count("*").alias("line_items"),
-        F.sum("quantity").alias("total_units"),
-        F.sum(line_cents()).alias("revenue_cents"),
+        F.try_sum("quantity").alias("total_units"),
+        F.when(F.count(cents) == F.count("*"), F.try_sum(cents)).alias("revenue_cents"),
     )
+    overflow = F.raise_error(F.format_string("The lines of order %d cannot be totalled in 64 bits", "order_id"))
+    checked = F.when(F.col("line_items").isNotNull(), overflow)
+    joined = orders.join(totals, "order_id", how)
+    return joined.withColumns({name: F.coalesce(name, checked) for name in ("total_units", "revenue_cents")})
 
 
 @reusable
@@ -69,13 +78,13 @@ def sales(shop: Shop) -> DataFrame:
     Lines are summed before they are shuffled, and the join reuses that shuffle. It is one to one, so no
     order can unbalance it, however many lines it has.
     """
-    return order_totals(shop).join(completed_orders(shop), "order_id")
+    return with_totals(completed_orders(shop), shop)
 
 
 def valued_orders(shop: Shop) -> DataFrame:
     """Orders of every status with their totals, which are 0 for an order without lines."""
     totals = ["line_items", "total_units", "revenue_cents"]
-    return shop.orders.join(order_totals(shop), "order_id", "left").fillna(0, totals)
+    return with_totals(shop.orders, shop, "left").fillna(0, totals)
 
 
 def with_returned(orders: DataFrame, shop: Shop) -> DataFrame:

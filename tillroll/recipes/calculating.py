@@ -85,8 +85,11 @@ def delivered_order_days(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def return_deadlines(spark: SparkSession, source: Source, books_close: date = date(2023, 12, 31)) -> DataFrame:
-    """Give the last day to return each completed order, before the books close. Adds days, up to a cap."""
-    deadline = shift_date("order_date", RETURN_PERIOD_DAYS, cap=books_close)
+    """Give the last day to return each completed order, before the books close. Adds days, up to a cap.
+
+    An order placed after the close has no such day.
+    """
+    deadline = F.when(F.col("order_date") <= books_close, shift_date("order_date", RETURN_PERIOD_DAYS, cap=books_close))
     return completed_orders(open_shop(spark, source)).select("order_id", "order_date", deadline.alias("return_by"))
 
 
