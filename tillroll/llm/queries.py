@@ -55,7 +55,7 @@ def archived_pages(spark: SparkSession, folder: str, output: str | None = None)
 
     payload = [F.col("size").alias("payload_bytes"), F.col("digest").alias("payload_digest")]
     responses = records.where("record_type = 'response'").select("page_id", *payload, "record_type", "record_id")
-    originals = responses.drop("record_type").withColumnRenamed("page_id", "refers_to")
+    originals = responses.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct()
     revisits = records.where("record_type = 'revisit'").select("page_id", "record_type", F.col("refers_to").alias("record_id"))
     return responses.unionByName(revisits.join(originals, "record_id", "left"), allowMissingColumns=True).drop("record_id")
 

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tillroll.llm.bktree import BKTree
-from tillroll.llm.rows import broadcast_if_few, document_key, match_documents
+from tillroll.llm.rows import document_key, match_documents
 from tillroll.llm.tasks import ship_library, text_slices
 from tillroll.operators.components import connected_components
-from tillroll.operators.joins import join_parent
+from tillroll.operators.joins import broadcast_if_few, join_parent
 from tillroll.sources.scratch import materialize
 
 SHINGLE_SEED = 42
