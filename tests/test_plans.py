@@ -60,7 +60,7 @@ def test_filters_and_column_choices_reach_the_scans(spark, shop):
 
 def test_sales_shuffle_each_table_once_and_sum_the_lines_first(shop):
     plan = plan_of(sales(shop))
-    assert plan.count("hashpartitioning(") == 2 and "partial_sum" in plan
+    assert plan.count("hashpartitioning(") == 2 and "partial_try_sum" in plan
 
 
 @pytest.mark.parametrize("job", [reports.category_return_rates, analyses.category_completed_orders])
