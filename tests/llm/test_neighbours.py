@@ -66,7 +66,9 @@ def test_a_few_partitions_give_most_of_the_true_neighbours(table, index, points)
 
 
 def test_all_partitions_give_exact_ranks_scores_and_ties(table, index, points):
-    found = search_index(replace(index, probes=1000), table.where("vec_id % 20 = 0 OR vec_id >= 2000 OR vec_id IS NULL"))
+    found = search_index(
+        replace(index, probes=1000), table.where("vec_id % 20 = 0 OR vec_id >= 2000 OR vec_id IS NULL")
+    )
     assert_same_rows(rows_of(found), brute_force(points, range(0, 1500, 20)))
 
 

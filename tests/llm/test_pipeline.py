@@ -39,6 +39,15 @@ def test_only_clean_redacted_documents_are_packed(spark, tmp_path):
     assert texts == CLEAN | {203: f"{prose(203, 120)} <EMAIL>", 204: PLANTED[204]}
 
 
+def test_bytes_that_are_not_utf8_stop_no_stage(spark, tmp_path):
+    # The text is corrupted on purpose.
+    docs = spark.range(1).selectExpr("id AS doc_id", "string(X'61FF20C3') AS text")
+    folder = corpus(spark, tmp_path, [], labelled=[0])
+    for _, stage in corpus_pipeline.STAGES:
+        docs = materialize(stage(spark, docs, folder))
+    assert docs.count() == 1
+
+
 @pytest.mark.parametrize("rows", [[], [*odd_rows(), (1, "a@b.test")]], ids=["no rows", "odd rows"])
 def test_stages_keep_the_columns_of_any_table(spark, tmp_path, rows):
     folder = corpus(spark, tmp_path, rows, labelled=[])

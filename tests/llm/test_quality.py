@@ -49,7 +49,9 @@ def test_scores_are_the_weighted_vote_of_the_nearest_examples(corpus, rows, mode
         voters = (cosines >= sorted(cosines)[-5] - 1e-9) & (cosines > 1e-9)
         vote = np.average(model.labels[voters], weights=cosines[voters]) if voters.any() else model.labels.mean()
         expected.append((doc_id, round(float(vote), 6)))
-    assert in_order((key, round(score, 6)) for key, score in rows_of(score_quality(corpus, model))) == in_order(expected)
+    assert in_order((key, round(score, 6)) for key, score in rows_of(score_quality(corpus, model))) == in_order(
+        expected
+    )
 
 
 def test_unseen_junk_goes_and_unseen_prose_stays(corpus, model):
@@ -74,7 +76,9 @@ def test_empty_tables(spark):
 def test_held_out_labels_are_predicted_and_never_seen(spark, data_dir, tmp_path):
     folder = str(data_dir / "sf0.01")
     scores, truth = quality_scores(spark, folder), read_table(spark, folder, "labels")
-    [(accuracy,)] = rows_of(scores.where("held_out").join(truth, "doc_id").agg(F.avg(F.expr("int(predicted = quality)"))))
+    [(accuracy,)] = rows_of(
+        scores.where("held_out").join(truth, "doc_id").agg(F.avg(F.expr("int(predicted = quality)")))
+    )
     assert accuracy >= 0.95
 
     flipped = truth.withColumn("quality", F.expr("if(crc32(string(doc_id)) % 5 = 0, 1 - quality, quality)"))

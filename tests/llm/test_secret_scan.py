@@ -40,7 +40,13 @@ def test_rule_spans_are_exact(spark, tmp_path):
     parts = ["token", "Secret", "API_KEY", "apiKey", "passwd", "toKen", "ſecret", "=", ": ", '"', " ", "\n", "😀", "é"]
     parts += ["AKIA", "B2C4D6E", "deadbeef", "0123456", "x", RANDOM_KEY]
     texts = ["".join(random.choices(parts, k=random.randrange(40))) for _ in range(400)]
-    texts += ["token: secret: abcdefghijklmnop", "token=" + "a" * 11, "AKIA" + "A" * 13, "f" * 15, "é ffffffffffffffff" * 3000]
+    texts += [
+        "token: secret: abcdefghijklmnop",
+        "token=" + "a" * 11,
+        "AKIA" + "A" * 13,
+        "f" * 15,
+        "é ffffffffffffffff" * 3000,
+    ]
     rows = [*enumerate(texts), *odd_rows()]
     found = secret_findings(spark, save_tables(tmp_path, documents=with_clashing_columns(documents(spark, rows))))
     by_rules = [(*row[:-1], ",".join(s for s in row[-1].split(",") if "entropy" not in s)) for row in rows_of(found)]
@@ -61,10 +67,26 @@ def test_sliding_counts_give_the_entropy_of_the_best_window(spark, window):
 
 def test_entropy_adds_spans_unless_the_allow_list_knows_the_string(spark):
     harmless = ["3f2b8c1e-9a4d-4e7f-b6c5-0d1a2e3f4b5c", "theQuickBrownFoxJumpsOverLazyDogs", f"{RANDOM_KEY}EXAMPLE"]
-    texts = [f"😀 {RANDOM_KEY}.", "a" * 300 + RANDOM_KEY + "z" * 300, "9F3A7C1E5B8D2046FACE", "ZZ" * 40, *harmless]
+    texts = [
+        f"😀 {RANDOM_KEY}.",
+        "a" * (1024 * 500 - 14) + RANDOM_KEY + "z" * 300,
+        "9F3A7C1E5B8D2046FACE",
+        "ZZ" * 40,
+        *harmless,
+    ]
     corpus = documents(spark, enumerate(texts), 1)
-    found = [[tuple(span.values()) for span in spans if span["kind"] != "hex"] for _, spans in rows_of(find_secrets(corpus))]
-    assert found == [[("entropy_base64", 2, 30)], [("entropy_base64", 0, 628)], [("entropy_hex", 0, 20)], [], [], [], []]
+    found = [
+        [tuple(span.values()) for span in spans if span["kind"] != "hex"] for _, spans in rows_of(find_secrets(corpus))
+    ]
+    assert found == [
+        [("entropy_base64", 2, 30)],
+        [("entropy_base64", 0, len(texts[1]))],
+        [("entropy_hex", 0, 20)],
+        [],
+        [],
+        [],
+        [],
+    ]
     assert all(spans for _, spans in rows_of(find_secrets(corpus, allow_list=()))[-2:])
 
 

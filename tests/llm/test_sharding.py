@@ -38,7 +38,9 @@ def assert_gapless_and_whole(dealt, group):
 
 
 def deal(spark, rows, partitions=3):
-    table = with_clashing_columns(spark.createDataFrame(rows, "id long, family long, bytes long").repartition(partitions))
+    table = with_clashing_columns(
+        spark.createDataFrame(rows, "id long, family long, bytes long").repartition(partitions)
+    )
     dealt = assign_shards(table, F.col("bytes"), F.col("family"), F.col("id"), shards=5, bucket_groups=700)
     assert dealt.columns == table.columns
     return dealt.collect()

@@ -88,7 +88,13 @@ def test_pages_come_back_with_their_revisits_resolved(spark, tmp_path):
     rows += [(-24, "u", long), (25, "u", long), (26, "u", record(5).decode()), (None, None, None)]
     originals = {7: 3, 12: 3, 25: -24}
     expected = [
-        (key, len(body), hashlib.sha256(body).hexdigest(), "revisit" if key in originals else "response", originals.get(key))
+        (
+            key,
+            len(body),
+            hashlib.sha256(body).hexdigest(),
+            "revisit" if key in originals else "response",
+            originals.get(key),
+        )
         for key, body in ((key, (html or "").encode()) for key, _, html in rows)
     ]
     folder = save_tables(tmp_path, pages=with_clashing_columns(pages(spark, rows)))

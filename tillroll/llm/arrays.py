@@ -18,4 +18,7 @@ def running_totals(numbers: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), level)
         return F.transform(totals, lambda total, at: total + F.coalesce(F.get(totals, at - reach), F.lit(0)))
 
-    return let(numbers, lambda own: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(own)).cast("int")), own, add_earlier))
+    def all_levels(own: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(own)).cast("int")), own, add_earlier)
+
+    return let(numbers, all_levels)

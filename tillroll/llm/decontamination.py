@@ -94,9 +94,10 @@ def remove_benchmark_spans(documents: DataFrame, benchmark: DataFrame, window_wo
 
     kept = let(F.regexp_extract_all(text, F.lit(f"[^{_SEPARATORS}]+[{_SEPARATORS}]*"), 0), between_spans)
     cut = F.concat(F.regexp_extract(text, f"^[{_SEPARATORS}]*", 0), F.array_join(kept, ""))
-    cleaned = F.when(spans.isNull(), text).otherwise(cut).alias("text")
+    cleaned = F.when(spans.isNull(), text).otherwise(cut)
     same = F.col("doc_id").eqNullSafe(found["hit_id"]) & (document_key() == found["key"])
-    return documents.join(found, same, "left").withColumn("text", cleaned).drop(*(found[name] for name in found.columns))
+    joined = documents.join(found, same, "left").withColumn("text", cleaned)
+    return joined.drop(*(found[name] for name in found.columns))
 
 
 def _words() -> Column:

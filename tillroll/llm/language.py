@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.char_model import CODE_TYPE, CharacterModel, count_grams, cross_entropies
+from tillroll.llm.rows import readable_text
 from tillroll.llm.tasks import ship_library, text_slices
 from tillroll.sources.scratch import materialize
 
@@ -68,7 +69,7 @@ def fit_language_identifier(
         raise ValueError("order must be at least 2")
     ship_library(examples.sparkSession)
     halved = examples.where(F.col("lang").isNotNull()).select(
-        F.pmod(F.xxhash64("text"), F.lit(2)).alias("part"), F.col("lang").cast("string"), "text"
+        F.pmod(F.xxhash64("text"), F.lit(2)).alias("part"), F.col("lang").cast("string"), readable_text()
     )
     shares = _discounted_shares(_gram_counts(halved, order), order, max_grams)
     first, second, whole = (_load_models(shares.where(F.col("part") == part)) for part in (0, 1, _WHOLE))
@@ -91,7 +92,7 @@ def identify_languages(documents: DataFrame, identifier: LanguageIdentifier) ->
     def language(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([shared.value.identify(run.to_pylist()) for run in text_slices(texts)])
 
-    return documents.select("doc_id", language("text").alias("found")).select("doc_id", "found.*")
+    return documents.select("doc_id", language(readable_text()).alias("found")).select("doc_id", "found.*")
 
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, str, list[str]]]:
@@ -104,6 +105,7 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, str,
 
 def _gram_counts(halved: DataFrame, order: int) -> DataFrame:
     """How often each longest n-gram occurs per language, in each half and in the whole."""
+    gram_type = pa.binary(order * CODE_TYPE.itemsize)
 
     def merged(held: list[pa.Table]) -> list[pa.RecordBatch]:
         table = pa.concat_tables(held).group_by(["part", "lang", "gram"], use_threads=False).aggregate([("n", "sum")])
@@ -113,7 +115,7 @@ def _gram_counts(halved: DataFrame, order: int) -> DataFrame:
         held: list[pa.Table] = []
         for part, lang, texts in _by_language(batches):
             for grams, counts in count_grams(texts, order):
-                packed = pa.Array.from_buffers(pa.binary(order * CODE_TYPE.itemsize), len(grams), [None, pa.py_buffer(grams)])
+                packed = pa.Array.from_buffers(gram_type, len(grams), [None, pa.py_buffer(grams)])
                 keys = {"part": pa.repeat(part, len(grams)), "lang": pa.repeat(lang, len(grams))}
                 held.append(pa.table({**keys, "gram": packed.cast(pa.binary()), "n": counts}))
             if sum(map(len, held)) > _COUNTS_HELD:
@@ -183,4 +185,5 @@ def _limits(halved: DataFrame, judges: list[dict[str, CharacterModel]], order: i
     language = Window.partitionBy("lang")
     reached = F.sum("count").over(language.orderBy("bits")) / F.sum("count").over(language)
     histogram = halved.mapInArrow(judge, "lang string, bits double").groupBy("lang", "bits").count()
-    return dict(histogram.withColumn("reached", reached).where(F.col("reached") >= share).groupBy("lang").min("bits").collect())
+    admitting = histogram.withColumn("reached", reached).where(F.col("reached") >= share)
+    return dict(admitting.groupBy("lang").min("bits").collect())

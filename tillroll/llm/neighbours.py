@@ -112,7 +112,9 @@ def _learn_router(sample: DataFrame, total: int, tile_rows: int) -> Router:
     distinct = materialize(sample.groupBy("embedding").agg(F.min("vec_id").alias("vec_id")))
     table = distinct.toArrow().sort_by("vec_id")
     nodes = len(table)
-    graph = _brute_force(distinct.withColumn("partition", F.lit(0)), nodes, distinct, nodes, _GRAPH_NEIGHBOURS, tile_rows)
+    graph = _brute_force(
+        distinct.withColumn("partition", F.lit(0)), nodes, distinct, nodes, _GRAPH_NEIGHBOURS, tile_rows
+    )
     ends = graph.select("query_id", "vec_id").toArrow().sort_by([("query_id", "ascending"), ("vec_id", "ascending")])
     edges = np.searchsorted(table["vec_id"].to_numpy(), np.column_stack([end.to_numpy() for end in ends.columns]))
 
@@ -154,7 +156,9 @@ def _nearest(
 
     def tiles(counts: dict[int, int]) -> Column:
         partitions = range(1 + max([0, *sizes, *asked]))
-        return F.lit([max(1, ceil(counts.get(partition, 0) / tile_rows)) for partition in partitions])[F.col("partition")]
+        return F.lit([max(1, ceil(counts.get(partition, 0) / tile_rows)) for partition in partitions])[
+            F.col("partition")
+        ]
 
     def tiled(side: DataFrame, own: str, own_tiles: Column, other: str, other_tiles: Column, *more: Column):
         return side.select(
@@ -168,7 +172,9 @@ def _nearest(
     row_tiles = tiled(rows, "row_tile", tiles(sizes), "query_tile", tiles(asked), home)
     query_tiles = tiled(queries, "query_tile", tiles(asked), "row_tile", tiles(sizes))
     found = row_tiles.cogroup(query_tiles).applyInArrow(
-        lambda candidates, wanted: _rerank(candidates, wanted, count), "query_id long, vec_id long, score double, home long"
+        lambda candidates, wanted: _rerank(
+            candidates, wanted, count
+        ), "query_id long, vec_id long, score double, home long"
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score", "home").where(F.col("rank") <= count)

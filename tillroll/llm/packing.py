@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tillroll.llm.rows import readable_text
 from tillroll.llm.tasks import ship_library
 from tillroll.llm.tokens import ID_TYPE, shared_encoder
 
@@ -69,7 +70,7 @@ def pack_documents(
         while some := list(islice(rows, _ROWS_PER_BATCH)):
             yield pa.record_batch(list(zip(*some)), schema=PLACED_PIECES)
 
-    ordered = documents.select(F.col("doc_id").cast("long"), "text").sortWithinPartitions("doc_id", "text")
+    ordered = documents.select(F.col("doc_id").cast("long"), readable_text()).sortWithinPartitions("doc_id", "text")
     return ordered.mapInArrow(pack, from_arrow_schema(PLACED_PIECES))
 
 

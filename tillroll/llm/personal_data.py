@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from tillroll.llm.rows import readable_text
 from tillroll.llm.tasks import ship_library
 
 SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
@@ -65,7 +66,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     def spans(texts: pa.Array) -> pa.Array:
         return pa.array([personal_spans(text.as_py() or "") for text in texts], SPANS)
 
-    return documents.select("doc_id", spans("text").alias("spans"))
+    return documents.select("doc_id", spans(readable_text()).alias("spans"))
 
 
 def redact_personal_data(documents: DataFrame) -> DataFrame:
@@ -78,9 +79,10 @@ def redact_personal_data(documents: DataFrame) -> DataFrame:
 
     @F.arrow_udf("string")
     def redacted(texts: pa.Array) -> pa.Array:
-        return pa.array((redact(text.as_py()) if text.is_valid else None for text in texts), pa.string(), size=len(texts))
+        one_by_one = (redact(text.as_py()) if text.is_valid else None for text in texts)
+        return pa.array(one_by_one, pa.string(), size=len(texts))
 
-    return documents.withColumn("text", redacted("text"))
+    return documents.withColumn("text", redacted(readable_text()))
 
 
 def personal_spans(text: str) -> list[Span]:

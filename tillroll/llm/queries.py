@@ -10,8 +10,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, language, neighbours, packing, personal_data, quality, secret_scan
-from tillroll.llm import sharding, simhash, warc
+from tillroll.llm import (
+    decontamination,
+    language,
+    neighbours,
+    packing,
+    personal_data,
+    quality,
+    secret_scan,
+    sharding,
+    simhash,
+    warc,
+)
 from tillroll.sources.scratch import materialize, scratch_path
 
 MIN_QUALITY = 0.3
@@ -56,16 +66,23 @@ def archived_pages(spark: SparkSession, folder: str, output: str | None = None)
     payload = [F.col("size").alias("payload_bytes"), F.col("digest").alias("payload_digest")]
     responses = records.where("record_type = 'response'").select("page_id", *payload, "record_type", "record_id")
     originals = responses.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct()
-    revisits = records.where("record_type = 'revisit'").select("page_id", "record_type", F.col("refers_to").alias("record_id"))
-    return responses.unionByName(revisits.join(originals, "record_id", "left"), allowMissingColumns=True).drop("record_id")
+    revisits = records.where("record_type = 'revisit'").selectExpr("page_id", "record_type", "refers_to AS record_id")
+    resolved = revisits.join(originals, "record_id", "left")
+    return responses.unionByName(resolved, allowMissingColumns=True).drop("record_id")
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Count each document's words that lie in a 13-word window of the benchmark, and the items that they come from."""
-    overlap = decontamination.benchmark_overlap(*(read_table(spark, folder, name) for name in ("documents", "benchmark")))
+    documents, benchmark = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
-    n_items = F.size("item_ids").cast("long").alias("n_items")
-    return overlap.select("doc_id", "n_words", "n_hit", n_items, F.sha2(items, 256).alias("items_sha256"), "contaminated")
+    return decontamination.benchmark_overlap(documents, benchmark, window_words=13, min_percent=5).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(items, 256).alias("items_sha256"),
+        "contaminated",
+    )
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

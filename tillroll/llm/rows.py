@@ -8,6 +8,11 @@ from tillroll.operators.joins import broadcast_if_few
 _DRAWS = 1 << 62
 
 
+def readable_text() -> Column:
+    """``text`` with any bytes that are not UTF-8 replaced, as Spark's own functions see it, so Python can decode it."""
+    return F.make_valid_utf8("text").alias("text")
+
+
 def document_key() -> Column:
     """Tells apart rows whose ``doc_id`` is equal or missing but whose texts differ."""
     return F.xxhash64("doc_id", "text")

@@ -33,7 +33,9 @@ class CharacterClass(NamedTuple):
 
 
 RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 12, 2),
+    Rule(
+        "assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 12, 2
+    ),
     Rule("access", "AKIA[A-Z0-9]+", 18),
     Rule("hex", "[0-9a-f]{16,}", 16),
 )
@@ -54,6 +56,7 @@ ALLOW_LIST = (
     r"(?i)example|placeholder|changeme|abcdefghij|0123456789",  # a stand-in or an alphabet
 )
 
+_STRETCH = 1024
 _SPANS = "array<struct<start:int,priority:int,end:int,kind:string>>"
 
 
@@ -97,11 +100,11 @@ def peak_entropy(candidate: Column, window: int) -> Column:
             leaving_count = F.coalesce(F.get(state.counts, step.leaving), F.lit(0))
             entering_count = state.counts[step.entering] + (step.entering != step.leaving).cast("int")
             load = state.load - rise_to[leaving_count] + rise_to[entering_count]
-            counts = F.transform(
-                state.counts,
-                lambda count, symbol: count + (symbol == step.entering).cast("int") - (symbol == step.leaving).cast("int"),
-            )
-            return _state(counts, load, F.when(step.full, F.least(state.lowest, load)))
+
+            def moved(count: Column, symbol: Column) -> Column:
+                return count + (symbol == step.entering).cast("int") - (symbol == step.leaving).cast("int")
+
+            return _state(F.transform(state.counts, moved), load, F.when(step.full, F.least(state.lowest, load)))
 
         steps = F.transform(
             symbols,
@@ -131,9 +134,16 @@ def _long_enough(rule: Rule) -> Callable[[Column], Column]:
 
 
 def _random(characters: CharacterClass, allow_list: Sequence[str]) -> Callable[[Column], Column]:
+    """A candidate is taken in stretches that overlap by a window, so a giant one needs no more memory than a key."""
+    stretches = f"(?s)(?=(.{{{characters.window},{_STRETCH + characters.window - 1}}})).{{1,{_STRETCH}}}"
+
+    def reaches_threshold(stretch: Column) -> Column:
+        most_bits = F.log2(F.size(F.array_distinct(F.split(stretch, ""))))
+        return (most_bits >= characters.min_bits) & (peak_entropy(stretch, characters.window) >= characters.min_bits)
+
     def accept(match: Column) -> Column:
         allowed = match.rlike("|".join(f"(?:{pattern})" for pattern in allow_list)) if allow_list else F.lit(False)
-        return ~allowed & (peak_entropy(match, characters.window) >= characters.min_bits)
+        return ~allowed & F.exists(F.regexp_extract_all(match, F.lit(stretches), 1), reaches_threshold)
 
     return accept
 
@@ -141,14 +151,13 @@ def _random(characters: CharacterClass, allow_list: Sequence[str]) -> Callable[[
 def _spans(text: Column, priority: int, kind: str, pattern: str, accept: Callable[[Column], Column]) -> Column:
     """The accepted matches of ``pattern``. Spark gives no positions, so they are summed from matches and gaps."""
 
+    def span(match: Column, end: Column) -> Column:
+        return F.when(accept(match), F.struct(end - F.length(match), F.lit(priority), end, F.lit(kind)))
+
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         ends = running_totals(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)))
-        spans = F.zip_with(
-            matches,
-            ends,
-            lambda match, end: F.when(accept(match), F.struct(end - F.length(match), F.lit(priority), end, F.lit(kind))),
-        )
-        return F.when(F.size(matches) > 0, F.array_compact(spans).cast(_SPANS)).otherwise(F.array().cast(_SPANS))
+        spans = F.array_compact(F.zip_with(matches, ends, span))
+        return F.when(F.size(matches) > 0, spans.cast(_SPANS)).otherwise(F.array().cast(_SPANS))
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)

@@ -114,7 +114,8 @@ def read_archives(archives: DataFrame, max_record_bytes: int = 1 << 29) -> DataF
 def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
     """Add the id of the ``original`` that a page revisits. Only digests are grouped, never payloads."""
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    rows = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
+    rows = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"))
+    rows = rows.withColumn("digest", F.sha2("payload", 256))
     repeated = materialize(
         rows.where(F.length("payload") >= min_bytes)
         .groupBy("digest")

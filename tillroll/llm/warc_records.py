@@ -47,7 +47,8 @@ class Damage(ValueError):
 
 def record_bytes(fields: Mapping[str, object], block: bytes) -> bytes:
     """A record with the ``fields`` that are not None, and the length and digest of its ``block``."""
-    fields = {**fields, "WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}", "Content-Length": len(block)}
+    digest = hashlib.sha256(block).hexdigest()
+    fields = {**fields, "WARC-Block-Digest": f"sha256:{digest}", "Content-Length": len(block)}
     header = "\r\n".join(["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items() if value is not None)])
     return b"".join([header.encode(), _BLANK_LINE, block, _BLANK_LINE])
 
