@@ -1,4 +1,4 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: ``python corpus_pipeline.py run FOLDER --save OUTPUT``.
 
 Each stage takes a session, the documents that the stage before kept, and the folder of tables that also holds
 ``labels`` and ``benchmark``. All but the last return the columns that they were given. Odd rows are treated as the
@@ -8,6 +8,7 @@ stage's operator says: a null text is an empty one throughout, and an empty tabl
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.cli import main
 from tillroll.llm.decontamination import drop_contaminated
 from tillroll.llm.personal_data import redact_personal_data
 from tillroll.llm.quality import keep_good_documents
@@ -59,3 +60,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(topics={"pipeline": [run]})
