@@ -180,7 +180,9 @@ def test_a_late_change_takes_its_place_in_the_history(spark, tmp_path, output):
 
 def test_deliveries_merge_to_the_same_tables_in_either_order(spark, awkward, tmp_path):
     tables = {name: rows for name, rows in awkward_tables(seed=4).items() if name.startswith("staged_")}
-    halves = [deliver(tmp_path / str(half), **{name: rows[half::2] for name, rows in tables.items()}) for half in (0, 1)]
+    halves = [
+        deliver(tmp_path / str(half), **{name: rows[half::2] for name, rows in tables.items()}) for half in (0, 1)
+    ]
 
     def merged(deliveries):
         source, output = awkward, str(tmp_path / f"after-{Path(deliveries[0]).name}")

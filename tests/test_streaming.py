@@ -236,8 +236,12 @@ def test_a_batch_reads_no_customer_row(spark, feed):
 
 def test_reports_see_a_live_line_once_its_order_has_come(spark, feed, output):
     job, nameless = streaming.stream_shop_tables, message(1, "2024-01-05", 7, "completed", customer_id=None)
-    early = feed(job, shop_products=[product(1, "Books")], order_item_feed=[line(1, "2024-01-05", 7)], order_feed=[nameless])
+    early = feed(
+        job, shop_products=[product(1, "Books")], order_item_feed=[line(1, "2024-01-05", 7)], order_feed=[nameless]
+    )
     assert early == [(7, True, None, None, None, None, 1, 10.0, 0)] and Shop(spark, output).order_items.isEmpty()
-    assert rows_of(read_published(spark, output, "rejected_orders").select("faults")) == [("customer_id: missing_value",)]
+    assert rows_of(read_published(spark, output, "rejected_orders").select("faults")) == [
+        ("customer_id: missing_value",)
+    ]
     feed(job, order_feed=[message(2, "2024-01-05", 7, "completed")])
     assert rows_of(analyses.category_completed_orders(spark, output)) == [("Books", 1)]

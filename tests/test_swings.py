@@ -73,7 +73,9 @@ def test_a_swing_that_comes_every_year_is_not_unusual(spark, tmp_path):
     shop = deliver(
         tmp_path,
         shop_orders=[(key, 1, date(*month, 15), "completed", "US") for key, month in enumerate(months)],
-        shop_order_items=[(key, key, 1, daily[key] * monthrange(*month)[1], "1.00") for key, month in enumerate(months)],
+        shop_order_items=[
+            (key, key, 1, daily[key] * monthrange(*month)[1], "1.00") for key, month in enumerate(months)
+        ],
     )
     swings = _unusual_months(monthly_totals(Shop(spark, shop)), min_surprise=2.0)
     assert {divmod(row.month, 12) for row in swings.collect()} == {(2022, 3), (2022, 4)}

@@ -14,7 +14,11 @@ from tillroll.schema import TABLES
 
 on = date.fromisoformat
 DAY, NOON = "2023-01-10", at("2024-02-01 12:00")
-CUSTOMERS = [(1, "A", "", "US", DAY, "retail"), (2, "B", "", "US", DAY, "retail"), (3, "C", "", "UK", None, "wholesale")]
+CUSTOMERS = [
+    (1, "A", "", "US", DAY, "retail"),
+    (2, "B", "", "US", DAY, "retail"),
+    (3, "C", "", "UK", None, "wholesale"),
+]
 PRODUCTS = [(1, "", "Books", "10.00", "4.00"), (2, "", "Books", "10.00", "4.00"), (3, "", "Beauty", "20.00", "15.00")]
 MANY_CUSTOMERS = [(key, "", "", "US", None, "retail") for key in range(1, 6)]
 
@@ -56,7 +60,10 @@ RAW = {
         (3, NOON, None, 1, " 2024-01-01", "completed", "US"),
         (4, NOON, None, 1, None, "completed", "US"),
     ],
-    "staged_products": [(1, NOON, 1, "", "", float("nan"), -0.001), (2, NOON, 2, "", "", 9_999_999_999.99, 1e10 - 0.004)],
+    "staged_products": [
+        (1, NOON, 1, "", "", float("nan"), -0.001),
+        (2, NOON, 2, "", "", 9_999_999_999.99, 1e10 - 0.004),
+    ],
 }
 RAW_NULLS = {("orders", "order_id"): 2, ("orders", "order_date"): 1, ("orders", "status"): 1}
 
@@ -72,7 +79,11 @@ EXAMPLES = {
     ),
     analyses.cross_border_flows: (
         shop(sale(1, DAY, 10), sale(1, None, 20), sale(2, DAY, 10, to="us"), sale(3, DAY, 0), sale(9, DAY, 5)),
-        [("US", "US", False, 2, 1, 30.0, 0.75), ("US", "us", True, 1, 1, 10.0, 0.25), ("UK", "US", True, 1, 1, 0.0, None)],
+        [
+            ("US", "US", False, 2, 1, 30.0, 0.75),
+            ("US", "us", True, 1, 1, 10.0, 0.25),
+            ("UK", "US", True, 1, 1, 0.0, None),
+        ],
     ),
     analyses.customer_category_pivot: (
         shop(order(1, None, (1, 2, 5), (3, 1, 7), (9, 1, 1)), sale(2, DAY, 5, status="cancelled"), sale(9, DAY, 5)),
@@ -102,7 +113,10 @@ EXAMPLES = {
     ),
     analyses.customer_lifetime_value: (
         shop(sale(1, DAY, 5), sale(1, None, -7), order(2, DAY), sale(3, None, 1), sale(9, DAY, 1)),
-        [(1, "retail", "US", 2, -2.0, on(DAY), on(DAY), "repeat"), (3, "wholesale", "UK", 1, 1.0, None, None, "one-time")],
+        [
+            (1, "retail", "US", 2, -2.0, on(DAY), on(DAY), "repeat"),
+            (3, "wholesale", "UK", 1, 1.0, None, None, "one-time"),
+        ],
     ),
     analyses.customer_ltv_quartiles: (
         shop(*(sale(key, None, value) for key, value in enumerate([9, 5, 5, 1, 7], 1)), shop_customers=MANY_CUSTOMERS),
@@ -151,11 +165,21 @@ EXAMPLES = {
         [("1,1", 2, 20, 0.8), ("2,1", 2, 20, 0.8)],
     ),
     analyses.ltv_quartile_migration: (
-        shop(sale(1, "2022-12-31", 1), sale(2, "2022-01-01", 5), sale(1, DAY, 9), sale(3, DAY, 2), sale(3, "2024-01-01", 99)),
+        shop(
+            sale(1, "2022-12-31", 1),
+            sale(2, "2022-01-01", 5),
+            sale(1, DAY, 9),
+            sale(3, DAY, 2),
+            sale(3, "2024-01-01", 99),
+        ),
         [("retail", 1, 3, 1, 9.0), ("retail", 2, 2, 1, 0.0), ("wholesale", 0, 1, 1, 2.0)],
     ),
     analyses.net_revenue_after_returns: (
-        shop(order(1, DAY, (1, 1, 2), (3, 1, 0), (9, 1, 5)), sale(1, DAY, 6), shop_returns=[(1, 1, "", None), (2, 1, "", DAY)]),
+        shop(
+            order(1, DAY, (1, 1, 2), (3, 1, 0), (9, 1, 5)),
+            sale(1, DAY, 6),
+            shop_returns=[(1, 1, "", None), (2, 1, "", DAY)],
+        ),
         [("2023-01", "Books", 8.0, 2.0, 6.0, 0.25), ("2023-01", "Beauty", 0.0, 0.0, 0.0, None)],
     ),
     analyses.order_baskets: (
@@ -163,11 +187,17 @@ EXAMPLES = {
         [(1, "US", "wholesale", 3, 3, 17.0)],
     ),
     analyses.order_status_mix: (
-        shop(*(sale(9, DAY, 3, status=status) for status in ("completed", "cancelled", "Completed")), order(1, DAY, status="processing")),
+        shop(
+            *(sale(9, DAY, 3, status=status) for status in ("completed", "cancelled", "Completed")),
+            order(1, DAY, status="processing"),
+        ),
         [("2023-01", "US", 1, 1, 1, 1, 3.0, 0.0, 0.25)],
     ),
     analyses.order_value_outliers: (
-        shop(*(sale(1, None, value) for value in (1, 2, 3, 3, 3, 4, 10, 10.01)), *(sale(3, DAY, value) for value in (1, 1, 1, 99))),
+        shop(
+            *(sale(1, None, value) for value in (1, 2, 3, 3, 3, 4, 10, 10.01)),
+            *(sale(3, DAY, value) for value in (1, 1, 1, 99)),
+        ),
         [(8, "US", "retail", 10.01, 2.0, 4.0)],
     ),
     analyses.price_elasticity: (
@@ -223,7 +253,9 @@ EXAMPLES = {
         [("Books", "Damaged", 3, 0.75, 1.5, 3), ("Books", "damaged", 1, 0.25, None, None)],
     ),
     analyses.revenue_concentration: (
-        shop(*(sale(key, DAY, value) for key, value in enumerate([1, 1, 2, 6, -3, 50], 1)), shop_customers=MANY_CUSTOMERS),
+        shop(
+            *(sale(key, DAY, value) for key, value in enumerate([1, 1, 2, 6, -3, 50], 1)), shop_customers=MANY_CUSTOMERS
+        ),
         [(2023, "retail", 4, 10.0, 0.6, 2, 0.4)],
     ),
     analyses.revenue_cube: (
@@ -236,11 +268,18 @@ EXAMPLES = {
     ),
     analyses.rolling_active_customers: (
         shop(order(1, "2023-01-01"), order(1, "2023-01-01"), order(9, "2023-01-31"), order(2, DAY, status="cancelled")),
-        [(on("2023-01-01"), 1, 1, 1, 1), *((date(2023, 1, day), 0, 1, 1, 1) for day in range(2, 31)), (on("2023-01-31"), 1, 1, 2, 2)],
+        [
+            (on("2023-01-01"), 1, 1, 1, 1),
+            *((date(2023, 1, day), 0, 1, 1, 1) for day in range(2, 31)),
+            (on("2023-01-31"), 1, 1, 2, 2),
+        ],
     ),
     analyses.second_order_survival: (
         shop(
-            *(order(key, f"2023-01-{day:02}") for key, day in [(1, 1), (1, 1), (2, 1), (2, 6), (2, 20), (3, 15), (4, 16)]),
+            *(
+                order(key, f"2023-01-{day:02}")
+                for key, day in [(1, 1), (1, 1), (2, 1), (2, 6), (2, 20), (3, 15), (4, 16)]
+            ),
             order(9, "2023-12-31"),
             shop_customers=MANY_CUSTOMERS,
         ),
@@ -251,7 +290,13 @@ EXAMPLES = {
         [("2023-01", "retail", 2, 2, 1, 30.5)],
     ),
     analyses.similar_products: (
-        shop(*(basket(key, customer=buyer) for key, buyers in [(1, 50), (2, 10), (3, 9), (4, 51)] for buyer in range(buyers))),
+        shop(
+            *(
+                basket(key, customer=buyer)
+                for key, buyers in [(1, 50), (2, 10), (3, 9), (4, 51)]
+                for buyer in range(buyers)
+            )
+        ),
         [(1, 2, 10, 0.2), (1, 4, 50, 50 / 51)],
     ),
     calculating.return_deadlines: (
@@ -307,7 +352,10 @@ EXAMPLES = {
         [
             *((1, rule, 1) for rule in ("no_lines", "no_date")),
             *((2, rule, 1) for rule in ("bad_line", "before_signup")),
-            *((3, rule, 2) for rule in ("several_returns", "return_not_completed", "return_before_order", "late_return")),
+            *(
+                (3, rule, 2)
+                for rule in ("several_returns", "return_not_completed", "return_before_order", "late_return")
+            ),
         ],
     ),
     quality.duplicate_orders: (
@@ -322,7 +370,13 @@ EXAMPLES = {
         [(3, 1, 1, 3.0), (4, 1, 1, 3.0)],
     ),
     loading.expire_shop_versions: (
-        {"staged_returns": [(3, NOON, 1, 1, "newer", DAY), (-2, at("2024-01-01"), 1, 1, "older", DAY), (5, NOON, 2, 1, "", DAY)]},
+        {
+            "staged_returns": [
+                (3, NOON, 1, 1, "newer", DAY),
+                (-2, at("2024-01-01"), 1, 1, "older", DAY),
+                (5, NOON, 2, 1, "", DAY),
+            ]
+        },
         [
             *((version, table.name, 0, 0, 0) for version in (1, 2, 3) for table in TABLES if table.name != "returns"),
             (1, "returns", 1, 1, 0),
@@ -332,8 +386,13 @@ EXAMPLES = {
     ),
     loading.margin_at_historical_cost: (
         shop(
-            staged_products=[(key, NOON, 1, None, None, None, cost) for key, cost in enumerate([9.0, 6.005, float("nan")])],
-            order_item_feed=[(1, NOON, at("2024-02-01 11:59"), None, 1, 1, "10.00"), *[(2, NOON, NOON, 7, 1, 2, "10.00")] * 2],
+            staged_products=[
+                (key, NOON, 1, None, None, None, cost) for key, cost in enumerate([9.0, 6.005, float("nan")])
+            ],
+            order_item_feed=[
+                (1, NOON, at("2024-02-01 11:59"), None, 1, 1, "10.00"),
+                *[(2, NOON, NOON, 7, 1, 2, "10.00")] * 2,
+            ],
         ),
         [(1, 2, 30.0, 18.0, 13.98)],
     ),

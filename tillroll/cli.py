@@ -3,22 +3,27 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.jobs import Job, all_jobs, jobs_by_topic, purpose
+from tillroll.jobs import Job, jobs_by_topic, purpose
 from tillroll.session import build_session
 from tillroll.streaming.runner import Pace
 
+Topics = Mapping[str, Sequence[Job]]
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(_parser().parse_args(argv))
+
+def main(argv: Sequence[str] | None = None, topics: Topics | None = None) -> None:
+    """Run one of the jobs in ``topics``, by default the shop's."""
+    topics = topics or jobs_by_topic()
+    arguments = vars(_parser(topics).parse_args(argv))
     job = arguments.pop("job")
     if job is None:
-        _print_jobs()
+        _print_jobs(topics)
         return
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
@@ -43,20 +48,20 @@ def _with_plain_numbers(rows: DataFrame) -> DataFrame:
     return rows.withColumns(spelled)
 
 
-def _print_jobs() -> None:
-    for topic, jobs in jobs_by_topic().items():
+def _print_jobs(topics: Topics) -> None:
+    for topic, jobs in topics.items():
         print(f"{topic}:")
         for job in jobs:
             print(f"  {job.__name__:<32}{purpose(job)}")
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(topics: Topics) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillroll", description=__doc__)
     commands = parser.add_subparsers(metavar="JOB", required=True)
     commands.add_parser("list").set_defaults(job=None)
-    for name, job in all_jobs().items():
+    for job in chain(*topics.values()):
         command = commands.add_parser(
-            name, description=inspect.getdoc(job), formatter_class=argparse.RawDescriptionHelpFormatter
+            job.__name__, description=inspect.getdoc(job), formatter_class=argparse.RawDescriptionHelpFormatter
         )
         command.set_defaults(job=job)
         _add_parameters(command, job)

@@ -58,7 +58,8 @@ def _with_actions(shop: Shop) -> dict[Table, DataFrame]:
     earliest = F.min_by("return_id", F.struct(F.isnull("return_date"), "return_date", "return_id"))
     firsts = shop.returns.groupBy("order_id").agg(earliest.alias("first"))
     extra = F.when(F.col("return_id") != F.col("first"), "extra_return")
-    returns = join_parent(with_order(rows[RETURNS]), firsts, "order_id").withColumn("action", F.coalesce("action", extra))
+    returns = join_parent(with_order(rows[RETURNS]), firsts, "order_id")
+    returns = returns.withColumn("action", F.coalesce("action", extra))
     lines, returns = map_together(shop.spark, materialize, [lines, returns])
     return rows | {ORDERS: orders, ORDER_ITEMS: lines, RETURNS: returns}
 

@@ -113,8 +113,8 @@ def stream_customer_lifetime_value(
 def _revalue_customers(shop: Shop, update: Update) -> None:
     stored = totals_per_customer(sales(shop)).select(*CUSTOMER_VALUE.schema.names)
     live = _unless_stored(_as_sales(update.before.read(LIVE_ORDERS), sign=1), shop.orders)
-    until_now = update.before.read(CUSTOMER_VALUE).select("customer_id", -F.col("total_orders"), -F.col("revenue_cents"))
-    update.add(CUSTOMER_VALUE, stored.union(live).union(until_now))
+    taken_back = update.before.read(CUSTOMER_VALUE).selectExpr("customer_id", "-total_orders", "-revenue_cents")
+    update.add(CUSTOMER_VALUE, stored.union(live).union(taken_back))
 
 
 def _update_customers(shop: Shop, update: Update, messages: DataFrame, lines: DataFrame) -> None:

@@ -82,8 +82,10 @@ def _load(update: Update, messages: DataFrame, lines: DataFrame, returns: DataFr
     def dated_by(rows: DataFrame, table: Table, *recency: str) -> DataFrame:
         return rows.select(*table.columns, *(F.col(own).alias(name) for own, name in zip(recency, RECENCY)))
 
+    states = dated_by(messages, ORDERS, "event_time", "message_id")
+    # Per table: the rows as they came, their faults, and the rows as typed changes.
     arrivals = {
-        ORDERS: (messages, _missing("event_time", *ORDERS.columns), dated_by(messages, ORDERS, "event_time", "message_id")),
+        ORDERS: (messages, _missing("event_time", *ORDERS.columns), states),
         ORDER_ITEMS: (lines, _missing(*ORDER_ITEMS.columns), dated_by(lines, ORDER_ITEMS, "received_at", "item_id")),
         RETURNS: (returns, faults(RETURNS), conform(returns, RETURNS)),
     }
@@ -102,7 +104,8 @@ def _place(update: Update, table: Table, changes: DataFrame, new_orders: DataFra
     """Write the changed rows, and the waiting ones whose order has just come, each as loaded or waiting."""
     target, store = LOADED[table], update.before
     once_waiting = store.keys_ever(target, F.col(WAITING) & covering_ranges(new_orders, "order_id"))
-    released = join_parent(touched_rows(store, target, once_waiting).where(WAITING), new_orders, "order_id", "left_semi")
+    waiting = touched_rows(store, target, once_waiting).where(WAITING)
+    released = join_parent(waiting, new_orders, "order_id", "left_semi")
     rows = materialize(overlay(released.drop(WAITING), changes, target.key))
     known = store.keys_ever(LOADED[ORDERS], covering_ranges(rows, "order_id")).union(new_orders)
     update.upsert(target, _with_waiting(rows, known.distinct()))
