@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, in_order, odd_rows, prose, save_tables, with_clashing_columns
 from tests.support import rows_of
-from tillroll.llm.quality import QualityModel, fit_quality_model, keep_good_documents, score_quality
+from tillroll.llm.quality import SHARPNESS, QualityModel, fit_quality_model, keep_good_documents, score_quality
 from tillroll.llm.queries import quality_scores, read_table
 from tillroll.llm.terms import term_weights
 
@@ -47,7 +47,8 @@ def test_scores_are_the_weighted_vote_of_the_nearest_examples(corpus, rows, mode
         vector = term_weights(pa.array([text or ""]))[0] @ model.projection
         cosines = model.examples @ vector / max(np.linalg.norm(vector), 1e-9)
         voters = (cosines >= sorted(cosines)[-5] - 1e-9) & (cosines > 1e-9)
-        vote = np.average(model.labels[voters], weights=cosines[voters]) if voters.any() else model.labels.mean()
+        weights = cosines[voters] ** SHARPNESS
+        vote = np.average(model.labels[voters], weights=weights) if voters.any() else model.labels.mean()
         expected.append((doc_id, round(float(vote), 6)))
     assert in_order((key, round(score, 6)) for key, score in rows_of(score_quality(corpus, model))) == in_order(
         expected
@@ -79,7 +80,7 @@ def test_held_out_labels_are_predicted_and_never_seen(spark, data_dir, tmp_path)
     [(accuracy,)] = rows_of(
         scores.where("held_out").join(truth, "doc_id").agg(F.avg(F.expr("int(predicted = quality)")))
     )
-    assert accuracy >= 0.95
+    assert accuracy >= 0.98
 
     flipped = truth.withColumn("quality", F.expr("if(crc32(string(doc_id)) % 5 = 0, 1 - quality, quality)"))
     other = save_tables(tmp_path, documents=read_table(spark, folder, "documents"), labels=flipped)

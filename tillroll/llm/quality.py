@@ -20,6 +20,9 @@ from tillroll.llm.terms import TERMS, term_weights
 from tillroll.operators.joins import broadcast_if_few
 from tillroll.sources.scratch import materialize
 
+#: A vote weighs its cosine to this power, so that a few close examples outweigh many distant ones.
+SHARPNESS = 16
+
 _PRODUCTS_AT_ONCE = 1 << 21
 _ROUNDING_ERROR = 1e-9
 
@@ -39,14 +42,14 @@ class QualityModel:
         return np.concatenate([self.vote(vectors[start : start + block]) for start in range(0, len(vectors), block)])
 
     def vote(self, vectors: np.ndarray) -> np.ndarray:
-        """The mean label of each vector's nearest examples, weighted by cosine. Examples that tie all vote."""
+        """The mean label of each vector's nearest examples, weighted by similarity. Examples that tie all vote."""
         if not len(self.labels):
             return np.full(len(vectors), 0.5)
         cosines = vectors @ self.examples.T
         place = max(0, len(self.labels) - self.neighbours)
         bar = np.maximum(np.partition(cosines, place, axis=1)[:, place] - _ROUNDING_ERROR, _ROUNDING_ERROR)
         voted_on, voter = np.divmod(np.flatnonzero(cosines >= bar[:, None]), len(self.labels))
-        weights = cosines[voted_on, voter]
+        weights = cosines[voted_on, voter] ** SHARPNESS
         cast = np.bincount(voted_on, weights, len(vectors))
         in_favour = np.bincount(voted_on, weights * self.labels[voter], len(vectors))
         return np.divide(in_favour, cast, out=np.full(len(vectors), self.labels.mean()), where=cast > 0).round(9)
