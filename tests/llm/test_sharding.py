@@ -4,13 +4,14 @@ import zlib
 from collections import Counter, defaultdict
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, in_order, odd_rows, prose, save_tables, with_clashing_columns
-from tests.support import rows_of
+from tests.support import configured, rows_of
 from tillroll.llm.queries import balanced_shards
-from tillroll.llm.sharding import assign_shards, difference
+from tillroll.llm.sharding import assign_shards, difference, write_shards
 
 
 def loads_of(sizes, shards, count):
@@ -85,5 +86,12 @@ def test_documents_are_measured_and_equal_texts_stay_together(spark, tmp_path):
     assert_gapless_and_whole(dealt.collect(), "text_crc32")
 
 
+def test_a_shards_files_hold_its_rows_in_slot_order(spark, tmp_path):
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_shards(assign_shards(spark.range(100), F.lit(1), F.col("id"), F.col("id"), 2), str(tmp_path / "out"))
+    files = sorted((tmp_path / "out" / "shard=1").glob("*.parquet"))
+    assert len(files) > 1 and pq.read_table(files)["slot"].to_pylist() == list(range(50))
+
+
 def test_no_rows(spark):
     assert deal(spark, []) == []

@@ -57,18 +57,18 @@ def archived_pages(spark: SparkSession, folder: str, output: str | None = None)
 
     A revisit reports the payload of the response that it refers to. Quarantined bytes are an error here.
     """
-    entries = warc.read_archives(warc.write_archives(read_table(spark, folder, "pages"), output or scratch_path(spark)))
-    size, digest = F.length("payload").cast("long").alias("size"), F.sha2("payload", 256).alias("digest")
-    damage = F.raise_error(F.concat_ws(" ", "problem", F.lit("in"), "archive", F.lit("at byte"), "start"))
-    kind = F.when(F.col("problem").isNull(), F.col("record_type")).otherwise(damage).alias("record_type")
-    records = materialize(entries.select("page_id", size, digest, kind, "record_id", "refers_to"))
-
-    payload = [F.col("size").alias("payload_bytes"), F.col("digest").alias("payload_digest")]
-    responses = records.where("record_type = 'response'").select("page_id", *payload, "record_type", "record_id")
-    originals = responses.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct()
-    revisits = records.where("record_type = 'revisit'").selectExpr("page_id", "record_type", "refers_to AS record_id")
-    resolved = revisits.join(originals, "record_id", "left")
-    return responses.unionByName(resolved, allowMissingColumns=True).drop("record_id")
+    archives = warc.write_archives(read_table(spark, folder, "pages"), output or scratch_path(spark))
+    damage = F.raise_error(F.format_string("%s in %s at byte %d", "problem", "archive", "start"))
+    records = warc.read_archives(archives).select(
+        "page_id",
+        F.length("payload").cast("long").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"),
+        F.when(F.col("problem").isNull(), F.col("record_type")).otherwise(damage).alias("record_type"),
+        "record_id",
+        "refers_to",
+    )
+    resolved = warc.resolve_revisits(materialize(records), "payload_bytes", "payload_digest")
+    return resolved.drop("record_id", "refers_to").withColumnRenamed("original_page_id", "refers_to")
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

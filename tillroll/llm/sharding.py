@@ -65,6 +65,14 @@ def assign_shards(
     return numbered.select(completed.alias("row")).select("row.*")
 
 
+def write_shards(assigned: DataFrame, folder: str) -> None:
+    """Write rows from ``assign_shards`` as Parquet in a new ``folder``, one subfolder per shard.
+
+    Many tasks share the writing of a shard. Its files, taken by name, hold its rows in the order of their slots.
+    """
+    assigned.orderBy("shard", "slot").write.partitionBy("shard").parquet(folder)
+
+
 def difference(sizes: Sequence[int], loads: Sequence[int]) -> list[int]:
     """The shard for each of ``sizes``, given the ``loads`` that the shards already carry.
 

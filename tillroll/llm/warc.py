@@ -111,6 +111,25 @@ def read_archives(archives: DataFrame, max_record_bytes: int = 1 << 29) -> DataF
     return paths.repartitionByRange(max(1, paths.count()), "path").mapInArrow(read, from_arrow_schema(ENTRIES))
 
 
+def resolve_revisits(entries: DataFrame, *borrowed: str) -> DataFrame:
+    """Give each revisit the ``borrowed`` columns, such as ``payload``, of the response that it refers to.
+
+    Adds ``original_page_id``. That and the borrowed columns are null if the response was lost; other rows stay as
+    they are. ``entries`` is read several times, so materialize it.
+    """
+    is_revisit = F.col("record_type") == "revisit"
+    originals = (
+        entries.where(F.col("record_type") == "response")
+        .select(F.col("record_id").alias("refers_to"), F.col("page_id").alias("original_page_id"), *borrowed)
+        .dropDuplicates(["refers_to"])
+    )
+    # The join has a key of its own, shared with no other step, so that Spark can split a much-revisited response.
+    link = F.reverse("refers_to").alias("link")
+    revisits = entries.where(is_revisit).drop(*borrowed).select("*", link)
+    resolved = revisits.join(originals.select(link, "original_page_id", *borrowed), "link", "left").drop("link")
+    return entries.where(~is_revisit).unionByName(resolved, allowMissingColumns=True)
+
+
 def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
     """Add the id of the ``original`` that a page revisits. Only digests are grouped, never payloads."""
     payload = F.coalesce("html", F.lit("")).cast("binary")
