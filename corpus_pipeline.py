@@ -14,7 +14,8 @@ from tillroll.llm.personal_data import redact_personal_data
 from tillroll.llm.quality import keep_good_documents
 from tillroll.llm.queries import MIN_QUALITY, pack_for_training, quality_model, read_table
 from tillroll.llm.simhash import drop_near_duplicates
-from tillroll.sources.scratch import materialize
+from tillroll.sources.files import TemporaryFolder
+from tillroll.sources.scratch import scratch_scope, shared_folder, write_and_read
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,10 +56,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read again by the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply the stages to ``documents``, and return the packed pieces.
+
+    Each result is written to the shared folder and read again by the next stage. Once that has written its own,
+    the earlier one is removed, so no more than two copies of the corpus exist beside the input.
+    """
+    docs, earlier = read_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        folder = TemporaryFolder(spark, shared_folder(spark))
+        with scratch_scope(spark):
+            docs = write_and_read(stage(spark, docs, sf_dir), f"{folder.path}/{name}.parquet")
+        if earlier:
+            earlier.remove()
+        earlier = folder
     return docs
 
 
