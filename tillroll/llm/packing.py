@@ -60,11 +60,12 @@ def pack_documents(
     ending = np.array([end_id], ID_TYPE).tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = shared_encoder(definition.value)
         pieces = (
             piece
             for batch in batches
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"])
-            for piece in _cut(doc_id, shared_encoder(definition.value).encode(text.as_py() or "") + ending, capacity)
+            for piece in _cut(doc_id, encoder.encode(text.as_py() or "") + ending, capacity)
         )
         rows = _placed(_sequences(pieces, capacity, pool_size), TaskContext.get().partitionId() << _SEQUENCE_BITS)
         while some := list(islice(rows, _ROWS_PER_BATCH)):
