@@ -1,10 +1,8 @@
 """Packed pieces give back the tokenizer's ids, and windows are as full as any subset could make them."""
 
-import os
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate, combinations
-from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -15,12 +13,10 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import documents, in_order, odd_rows, prose, with_clashing_columns
 from tests.support import rows_of
-from tillroll.llm.packing import fullest_subset, minimum_slack_windows, pack_documents
+from tillroll.llm.packing import assemble_sequences, fullest_subset, minimum_slack_windows, pack_documents
 from tillroll.llm.queries import TOKENIZER_FILE, packed_sequences
 from tillroll.llm.tokens import Encoder
 
-TOKENIZERS = Path(os.environ["TOKENIZER_DIR"])
-BYTE_BPE = str(TOKENIZERS / TOKENIZER_FILE)
 LENGTHS = st.lists(st.integers(1, 30), max_size=10)
 
 
@@ -59,18 +55,18 @@ def test_slack_is_closed_where_taking_the_longest_first_leaves_some():
 
 
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "word_bpe_49k.json"])
-def test_the_encoder_gives_the_ids_of_the_tokenizer(name):
-    definition, random = (TOKENIZERS / name).read_text(encoding="utf-8"), Random(1)
+def test_the_encoder_gives_the_ids_of_the_tokenizer(tokenizer_dir, name):
+    definition, random = (tokenizer_dir / name).read_text(encoding="utf-8"), Random(1)
     encoder, tokenizer = Encoder(definition), Tokenizer.from_str(definition)
     parts = [*" \n\t\r\x00\x1c\x85  'stlé1²٣ß中😀.!-", "  ", " the", "'ll", "aaaa", "<|endoftext|>"]
     for text in ("".join(random.choices(parts, k=random.randrange(12))) for _ in range(3000)):
         assert encoder.encode(text) == ids_of(tokenizer, text)[:-4], repr(text)
 
 
-def test_pieces_give_back_every_document(spark):
+def test_pieces_give_back_every_document(spark, byte_bpe, tokenizer):
     rows = [*((seed, prose(seed, words=seed % 70)) for seed in range(600)), *odd_rows()]
-    packed = pack_documents(with_clashing_columns(documents(spark, rows)), BYTE_BPE, capacity=256, pool_size=100)
-    pieces, tokenizer = packed.collect(), Tokenizer.from_file(BYTE_BPE)
+    packed = pack_documents(with_clashing_columns(documents(spark, rows)), byte_bpe, capacity=256, pool_size=100)
+    pieces = packed.collect()
     expected = [
         (doc_id, at // 4, len(ids[at : at + 1024]) // 4, len(ids) // 4, ids[at : at + 1024])
         for doc_id, ids in ((doc_id, ids_of(tokenizer, text)) for doc_id, text in rows)
@@ -80,14 +76,20 @@ def test_pieces_give_back_every_document(spark):
     assert padding(pieces, 256) < 0.005
 
 
-def test_a_task_gives_the_same_sequences_in_whatever_order_its_rows_come(spark):
+def test_sequences_are_their_pieces_in_order_and_then_padding(spark, byte_bpe, tokenizer):
+    pieces = pack_documents(documents(spark, [(1, "one"), (2, "two three")], 1), byte_bpe, capacity=7)
+    ids = ids_of(tokenizer, "two three") + ids_of(tokenizer, "one") + np.array([999, 999], "<u4").tobytes()
+    assert rows_of(assemble_sequences(pieces, capacity=7, pad_id=999)) == [(0, ids, [3, 2])]
+
+
+def test_a_task_gives_the_same_sequences_in_whatever_order_its_rows_come(spark, byte_bpe):
     rows = [(seed, prose(seed % 7, words=20)) for seed in range(40)]
-    first, second = (rows_of(pack_documents(documents(spark, order, 1), BYTE_BPE, 200)) for order in (rows, rows[::-1]))
+    first, second = (rows_of(pack_documents(documents(spark, order, 1), byte_bpe, 200)) for order in (rows, rows[::-1]))
     assert first == second
 
 
-def test_the_sample_needs_little_padding(spark, data_dir):
-    folder, tokenizer = data_dir / "sf0.01", Tokenizer.from_file(BYTE_BPE)
+def test_the_sample_needs_little_padding(spark, data_dir, tokenizer):
+    folder = data_dir / "sf0.01"
     texts = dict(rows_of(spark.read.parquet(str(folder / "documents.parquet")).select("doc_id", "text")))
     pieces = packed_sequences(spark, str(folder)).collect()
     assert padding(pieces, 2048) < 0.005
@@ -96,5 +98,5 @@ def test_the_sample_needs_little_padding(spark, data_dir):
         assert piece.ids_crc32 == zlib.crc32(ids[4 * piece.start : 4 * (piece.start + piece.length)])
 
 
-def test_no_documents(spark):
-    assert pack_documents(documents(spark, []), BYTE_BPE).isEmpty()
+def test_no_documents(spark, byte_bpe):
+    assert pack_documents(documents(spark, []), byte_bpe).isEmpty()

@@ -1,16 +1,13 @@
 """Every stage's decisions take effect, and odd rows pass through all of them."""
 
-import os
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.corpus import documents, odd_rows, prose, save_tables, with_clashing_columns
 from tests.support import rows_of
-from tillroll.llm.queries import TOKENIZER_FILE, read_table
+from tillroll.llm.queries import read_table
 from tillroll.sources.scratch import materialize
 
 CLEAN = {key: prose(key, 120) for key in range(60)}
@@ -30,10 +27,9 @@ def corpus(spark, folder, rows, labelled):
     )
 
 
-def test_only_clean_redacted_documents_are_packed(spark, tmp_path):
+def test_only_clean_redacted_documents_are_packed(spark, tmp_path, tokenizer):
     folder = corpus(spark, tmp_path, (CLEAN | JUNK | PLANTED).items(), [*range(50), *range(100, 130)])
     pieces = corpus_pipeline.run(spark, folder).orderBy("start").collect()
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     ids = {piece.doc_id: b"".join(own.ids for own in pieces if own.doc_id == piece.doc_id) for piece in pieces}
     texts = {key: tokenizer.decode(np.frombuffer(packed, "<u4")[:-1].tolist()) for key, packed in ids.items()}
     assert texts == CLEAN | {203: f"{prose(203, 120)} <EMAIL>", 204: PLANTED[204]}

@@ -75,6 +75,18 @@ def pack_documents(
     return ordered.mapInArrow(pack, from_arrow_schema(PLACED_PIECES))
 
 
+def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
+    """Turn placed pieces into training rows: ``sequence_id``, ``ids`` padded to ``capacity``, and ``lengths``.
+
+    ``lengths`` are those of the pieces, in order, from which a trainer can keep attention within each piece.
+    """
+    placed = F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("placed")
+    joined = F.aggregate("placed.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
+    padded = F.rpad(joined, capacity * ID_TYPE.itemsize, F.lit(np.array([pad_id], ID_TYPE).tobytes()))
+    sequences = pieces.groupBy("sequence_id").agg(placed)
+    return sequences.select("sequence_id", padded.alias("ids"), F.col("placed.length").alias("lengths"))
+
+
 def minimum_slack_windows(lengths: Iterable[int], capacity: int) -> Iterator[list[int]]:
     """Divide ``lengths`` into windows, each as near to ``capacity`` as the lengths still left allow.
 

@@ -110,6 +110,7 @@ def _place(groups: DataFrame, loads: list[int], buckets: int) -> DataFrame:
 
     def settle(key: tuple[pa.Scalar], bucket: pa.Table) -> pa.Table:
         bucket = bucket.sort_by("group")
+        # Rounded by the bucket's number, the shares of all buckets add up to the excess exactly.
         share = [(load + key[0].as_py()) // buckets for load in excess]
         shard = pa.array(difference(bucket["size"].to_pylist(), share), pa.int32())
         return pa.table({"group": bucket["group"], "size": bucket["size"], "shard": shard})
