@@ -34,11 +34,11 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags, and bring ``n_chars`` up to date if there is such a column. Every row stays."""
-    redacted = redact_personal_data(docs)
+    """Replace personal data by tags. Every row stays, and ``n_chars``, if there, changes as much as its text does."""
     if "n_chars" not in docs.columns:
-        return redacted
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+        return redact_personal_data(docs)
+    count, length = F.col("n_chars"), F.zeroifnull(F.length("text"))
+    return redact_personal_data(docs.withColumn("n_chars", count - length)).withColumn("n_chars", count + length)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
