@@ -222,7 +222,7 @@ def test_a_refresh_reads_the_stored_lines_only_for_changed_lines_and_then_once(s
         refresh("first")
         assert refresh("orders", orders=range(0, 5_000, 499)).rows_read < 6_000
         with_lines = refresh("lines", orders=[7], lines=range(0, 50_000, 4_999))
-    assert 50_000 <= with_lines.rows_read < 56_000 and with_lines.rows_shuffled < 6_000
+    assert 50_000 <= with_lines.rows_read < 56_000 and with_lines.rows_shuffled < 500
 
 
 def test_a_repaired_shop_needs_no_repair_and_keeps_what_it_removed(spark, awkward, output):

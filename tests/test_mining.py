@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations, pairwise
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -59,7 +60,8 @@ def assert_close_to_exact(found, links):
     ("min_shared", "min_jaccard", "min_groups"),
     [(1, Fraction(0), 1), (5, Fraction(0), 1), (3, Fraction(1, 10), 1), (1, Fraction(1, 5), 6)],
 )
-def test_co_occurrences_are_exact(spark, baskets, members, min_shared, min_jaccard, min_groups):
+@pytest.mark.parametrize("giants", [2, 63])
+def test_co_occurrences_are_exact(spark, baskets, members, giants, min_shared, min_jaccard, min_groups):
     counts = Counter(item for basket in baskets for item in basket)
     expected = [
         (a, b, counts[a], counts[b], shared)
@@ -68,7 +70,7 @@ def test_co_occurrences_are_exact(spark, baskets, members, min_shared, min_jacca
         and Fraction(shared, counts[a] + counts[b] - shared) >= min_jaccard
         and min(counts[a], counts[b]) >= min_groups
     ]
-    with as_on_a_cluster(spark):
+    with as_on_a_cluster(spark), patch("tillroll.operators.cooccurrence.MAX_GIANTS", giants):
         pairs = co_occurrences(members, min_shared, min_jaccard, min_groups)
         assert sorted(rows_of(pairs.select("item_a", "item_b", "groups_a", "groups_b", "shared"))) == sorted(expected)
 

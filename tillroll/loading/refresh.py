@@ -76,7 +76,7 @@ def _restatements(shop: Shop, update: Update) -> DataFrame:
     corrections = _signed(line_changes, 1).union(_signed(_replaced_lines(shop, update.before, line_changes), -1))
     changes = materialize(moves.unionByName(corrections, allowMissingColumns=True))
 
-    before = update.before.lookup(ORDER_TOTALS, changes.select("order_id"))
+    before = update.before.lookup(ORDER_TOTALS, broadcast_if_few(changes.select("order_id"), changes.count()))
     merged = (
         changes.unionByName(before.withColumn("is_new", F.lit(False)))
         .groupBy("order_id")
