@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.char_model import CODE_TYPE, CharacterModel, count_grams, cross_entropies
 from tillroll.llm.rows import readable_text
 from tillroll.llm.tasks import ship_library, text_slices
+from tillroll.operators.joins import broadcast_if_few
 from tillroll.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -124,12 +125,10 @@ def _gram_counts(halved: DataFrame, order: int) -> DataFrame:
         if held:
             yield from merged(held)
 
-    return (
-        halved.mapInArrow(count, "part long, lang string, gram binary, n long")
-        .withColumn("part", F.explode(F.array("part", F.lit(_WHOLE))))
-        .groupBy("part", "lang", "gram")
-        .agg(F.sum("n").alias("n"))
-    )
+    counted = halved.mapInArrow(count, "part long, lang string, gram binary, n long")
+    halves = materialize(counted.groupBy("part", "lang", "gram").agg(F.sum("n").alias("n")))
+    whole = halves.groupBy(F.lit(_WHOLE).alias("part"), "lang", "gram").agg(F.sum("n").alias("n"))
+    return halves.union(materialize(whole))
 
 
 def _discounted_shares(longest: DataFrame, order: int, max_grams: int) -> DataFrame:
@@ -139,7 +138,6 @@ def _discounted_shares(longest: DataFrame, order: int, max_grams: int) -> DataFr
     an order is n1 / (n1 + 2 n2), from how many of its n-grams count one and two, both raised by one.
     """
     width, model, gram = CODE_TYPE.itemsize, ["part", "lang"], F.col("gram")
-    longest = materialize(longest)
     endings = F.array(*(F.substring(gram, 1 + skip * width, order * width) for skip in range(order - 1)))
     shorter = (
         longest.select(*model, F.explode(endings).alias("gram"))
@@ -150,9 +148,10 @@ def _discounted_shares(longest: DataFrame, order: int, max_grams: int) -> DataFr
     grams = materialize(longest.union(shorter).withColumn("size", F.length(gram)))
     once, twice = (1 + F.count_if(F.col("n") == times) for times in (1, 2))
     orders = grams.groupBy(*model, "size").agg((once / (once + 2 * twice)).alias("discount"), F.sum("n").alias("all"))
+    orders = materialize(orders)
     context = Window.partitionBy(*model, F.substring(gram, 1, F.col("size") - width))
     shares = materialize(
-        grams.join(orders, [*model, "size"]).select(
+        grams.join(broadcast_if_few(orders, orders.count()), [*model, "size"]).select(
             *model,
             "gram",
             ((F.col("n") - F.col("discount")) / F.sum("n").over(context)).alias("share"),
