@@ -9,12 +9,13 @@ or its vector is null, empty, all zero, or has a null or non-finite component. N
 not the commonest one. Rows that share an id count once, with their smallest vector. Other columns are ignored.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.router import Router, balanced_parts
@@ -25,6 +26,7 @@ from tillroll.sources.scratch import materialize
 _GRAPH_NEIGHBOURS = 10
 _SAMPLE_ROWS_PER_PARTITION = 32
 _QUERIES_AT_ONCE = 256
+_MATCHES = "query_id long, vec_id long, score double, partition long"
 _RESULT = "query_id long, rank int, vec_id long, score double"
 
 
@@ -84,7 +86,7 @@ def search_index(index: VectorIndex, queries: DataFrame, count: int = 10) -> Dat
     router, probes = index.router, index.probes
     if router is None:
         return queries.sparkSession.createDataFrame([], _RESULT)
-    sizes = np.array([index.sizes.get(partition, 0) for partition in range(len(router.layers[-1]))])
+    sizes = np.array([index.sizes.get(partition, 0) for partition in range(router.partitions)])
 
     @F.arrow_udf("array<long>")
     def route(embeddings: pa.Array) -> pa.Array:
@@ -95,9 +97,7 @@ def search_index(index: VectorIndex, queries: DataFrame, count: int = 10) -> Dat
 
     asked = usable_vectors(queries).where(F.size("embedding") == len(router.centre))
     routes = materialize(asked.withColumn("partition", route("embedding")))
-    routed = routes.withColumn("partition", F.explode("partition"))
-    found = _nearest(index.rows, index.sizes, routed, _partition_sizes(routed), count, index.tile_rows)
-    return found.drop("home")
+    return _nearest(index, routes.withColumn("partition", F.explode("partition")), count).drop("partition")
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -112,9 +112,8 @@ def _learn_router(sample: DataFrame, total: int, tile_rows: int) -> Router:
     distinct = materialize(sample.groupBy("embedding").agg(F.min("vec_id").alias("vec_id")))
     table = distinct.toArrow().sort_by("vec_id")
     nodes = len(table)
-    graph = _brute_force(
-        distinct.withColumn("partition", F.lit(0)), nodes, distinct, nodes, _GRAPH_NEIGHBOURS, tile_rows
-    )
+    spread = distinct.withColumn("partition", F.lit(0).cast("long")).repartition(ceil(4 * nodes / tile_rows), "vec_id")
+    graph = _brute_force(spread, table, _GRAPH_NEIGHBOURS, tile_rows)
     ends = graph.select("query_id", "vec_id").toArrow().sort_by([("query_id", "ascending"), ("vec_id", "ascending")])
     edges = np.searchsorted(table["vec_id"].to_numpy(), np.column_stack([end.to_numpy() for end in ends.columns]))
 
@@ -128,11 +127,12 @@ def _learn_router(sample: DataFrame, total: int, tile_rows: int) -> Router:
 def _calibrated(index: VectorIndex, trials: DataFrame, count: int, target_recall: float) -> VectorIndex:
     """See how far down its ranking each trial query has to go for each of its true neighbours."""
     asked = trials.toArrow().sort_by("vec_id")
-    truth = _brute_force(index.rows, sum(index.sizes.values()), trials, len(asked), count, index.tile_rows).toArrow()
+    truth = _brute_force(index.rows, asked, count, index.tile_rows).toArrow()
     if not len(truth):
         return index
     places = np.argsort(index.router.ranking(matrix(asked["embedding"])), axis=1)
-    needed = places[np.searchsorted(asked["vec_id"].to_numpy(), truth["query_id"].to_numpy()), truth["home"].to_numpy()]
+    trial = np.searchsorted(asked["vec_id"].to_numpy(), truth["query_id"].to_numpy())
+    needed = places[trial, truth["partition"].to_numpy()]
     recalls = np.cumsum(np.bincount(needed)) / len(needed)
     last = min(int(np.searchsorted(recalls, target_recall)), len(recalls) - 1)
     return replace(index, probes=last + 1, recall=float(recalls[last]))
@@ -142,67 +142,76 @@ def _partition_sizes(rows: DataFrame) -> dict[int, int]:
     return dict(rows.groupBy("partition").count().collect())
 
 
-def _brute_force(rows: DataFrame, size: int, queries: DataFrame, asked: int, count: int, tile_rows: int) -> DataFrame:
-    """The true nearest ``rows``, each with its own partition as ``home``."""
-    together = F.lit(0).cast("long")
-    rows = rows.withColumn("home", F.col("partition").cast("long")).withColumn("partition", together)
-    return _nearest(rows, {0: size}, queries.withColumn("partition", together), {0: asked}, count, tile_rows)
+def _brute_force(rows: DataFrame, queries: pa.Table, count: int, tile_rows: int) -> DataFrame:
+    """The true nearest ``rows`` for a bounded sample of ``queries``, which go to the rows where they lie."""
+    shared = rows.sparkSession.sparkContext.broadcast(queries)
 
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), tile_rows):
+                yield from _rerank(pa.table(batch.slice(start, tile_rows)), shared.value, count).to_batches()
 
-def _nearest(
-    rows: DataFrame, sizes: dict[int, int], queries: DataFrame, asked: dict[int, int], count: int, tile_rows: int
-) -> DataFrame:
+    return _ranked(rows.mapInArrow(scan, _MATCHES), count)
+
+
+def _nearest(index: VectorIndex, routed: DataFrame, count: int) -> DataFrame:
     """Rank the rows that share a partition with each query. Both sides are cut into tiles, which meet in pairs."""
 
-    def tiles(counts: dict[int, int]) -> Column:
-        partitions = range(1 + max([0, *sizes, *asked]))
-        return F.lit([max(1, ceil(counts.get(partition, 0) / tile_rows)) for partition in partitions])[
-            F.col("partition")
-        ]
+    def tiles(sizes: dict[int, int]) -> Column:
+        counts = [max(1, ceil(sizes.get(number, 0) / index.tile_rows)) for number in range(index.router.partitions)]
+        return F.lit(counts)[F.col("partition")]
+
+    tile_counts = {"row_tile": tiles(index.sizes), "query_tile": tiles(_partition_sizes(routed))}
 
-    def tiled(side: DataFrame, own: str, own_tiles: Column, other: str, other_tiles: Column, *more: Column):
+    def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
         return side.select(
             *(F.col(name).alias(name) for name in ("partition", "vec_id", "embedding")),
-            *more,
-            F.pmod(F.hash("vec_id"), own_tiles).alias(own),
-            F.explode(F.sequence(F.lit(0), other_tiles - 1)).alias(other),
-        ).groupBy("partition", "row_tile", "query_tile")
-
-    home = F.col("home" if "home" in rows.columns else "partition").alias("home")
-    row_tiles = tiled(rows, "row_tile", tiles(sizes), "query_tile", tiles(asked), home)
-    query_tiles = tiled(queries, "query_tile", tiles(asked), "row_tile", tiles(sizes))
-    found = row_tiles.cogroup(query_tiles).applyInArrow(
-        lambda candidates, wanted: _rerank(
-            candidates, wanted, count
-        ), "query_id long, vec_id long, score double, home long"
-    )
+            F.pmod(F.hash("vec_id"), tile_counts[own]).alias(own),
+            F.explode(F.sequence(F.lit(0), tile_counts[other] - 1)).alias(other),
+        ).groupBy("partition", *tile_counts)
+
+    meetings = tiled(index.rows, "row_tile", "query_tile").cogroup(tiled(routed, "query_tile", "row_tile"))
+    return _ranked(meetings.applyInArrow(lambda rows, queries: _rerank(rows, queries, count), _MATCHES), count)
+
+
+def _ranked(matches: DataFrame, count: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score", "home").where(F.col("rank") <= count)
+    return matches.select("query_id", rank.alias("rank"), "vec_id", "score", "partition").where(F.col("rank") <= count)
 
 
 def _rerank(candidates: pa.Table, queries: pa.Table, count: int) -> pa.Table:
-    """One matrix product shortlists all that could be nearest within its rounding error; those are measured."""
-    query_ids, places, scores = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0)]
+    """Each query's ``count`` nearest among one tile of candidates."""
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(candidates):
-        ids, points = candidates["vec_id"].to_numpy(), matrix(candidates["embedding"]).astype(np.float64)
-        norms = np.einsum("ij,ij->i", points, points)
-        for block in queries.to_batches(_QUERIES_AT_ONCE):
-            if not len(block):
-                continue
-            asking, targets = block["vec_id"].to_numpy(), matrix(block["embedding"]).astype(np.float64)
-            rough = norms - 2 * targets @ points.T
-            error = 1e-12 * (norms + np.einsum("ij,ij->i", targets, targets)[:, None])
-            last = min(count, len(ids) - 1)
-            beaten = rough - error > np.partition(rough + error, last, axis=1)[:, last, None]
-            query, place = np.nonzero(~beaten & (asking[:, None] != ids))
-            steps = range(len(ids), len(query), len(ids))
-            pairs = zip(np.split(query, steps), np.split(place, steps))
-            score = np.concatenate([np.linalg.norm(points[at] - targets[of], axis=1) for of, at in pairs])
-            order = np.lexsort((ids[place], score, query))
-            best = order[np.arange(len(query)) - np.searchsorted(query, query) < count]
-            query_ids.append(asking[query[best]])
-            places.append(place[best])
-            scores.append(score[best])
-    chosen = candidates.select(["vec_id", "home"]).take(np.concatenate(places))
-    columns = [np.concatenate(query_ids), chosen["vec_id"], np.concatenate(scores), chosen["home"]]
-    return pa.table(columns, ["query_id", "vec_id", "score", "home"])
+        ids, points = _ids_and_points(candidates)
+        for start in range(0, len(queries), _QUERIES_AT_ONCE):
+            found.append(_closest(ids, points, *_ids_and_points(queries.slice(start, _QUERIES_AT_ONCE)), count))
+    query_ids, places, scores = map(np.concatenate, zip(*found))
+    chosen = {name: candidates[name].take(places) for name in ("vec_id", "partition")}
+    return pa.table({"query_id": query_ids, "vec_id": chosen["vec_id"], "score": scores, **chosen})
+
+
+def _ids_and_points(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return rows["vec_id"].to_numpy(), matrix(rows["embedding"]).astype(np.float64)
+
+
+def _closest(
+    ids: np.ndarray, points: np.ndarray, query_ids: np.ndarray, targets: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query ids, places of their nearest points and the distances, aligned.
+
+    One matrix product shortlists every point that could be among the nearest within its rounding error. Only
+    those are measured exactly, a tile's worth at a time, since copies of one vector can make them many.
+    """
+    norms = np.einsum("ij,ij->i", points, points)
+    rough = norms - 2 * targets @ points.T
+    error = 1e-12 * (norms + np.einsum("ij,ij->i", targets, targets)[:, None])
+    last = min(count, len(ids) - 1)
+    beaten = rough - error > np.partition(rough + error, last, axis=1)[:, last, None]
+    query, place = np.nonzero(~beaten & (query_ids[:, None] != ids))
+
+    steps = range(len(ids), len(query), len(ids))
+    pairs = zip(np.split(query, steps), np.split(place, steps))
+    score = np.concatenate([np.linalg.norm(points[at] - targets[of], axis=1) for of, at in pairs])
+    best = np.lexsort((ids[place], score, query))[np.arange(len(query)) - np.searchsorted(query, query) < count]
+    return query_ids[query[best]], place[best], score[best]
