@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from tillroll.llm.router import Router, balanced_parts
 from tillroll.llm.rows import bounded_sample
 from tillroll.llm.tasks import matrix, ship_library
+from tillroll.operators.groups import first_per_group
+from tillroll.operators.joins import broadcast_if_few, join_parent
 from tillroll.sources.scratch import materialize
 
 _GRAPH_NEIGHBOURS = 10
@@ -70,7 +72,7 @@ def build_index(
     def home(embeddings: pa.Array) -> pa.Array:
         return pa.array(router.logits(matrix(embeddings)).argmax(axis=1))
 
-    rows = materialize(rows.withColumn("partition", home("embedding")))
+    rows = materialize(rows.withColumns({"partition": home("embedding"), "vector_hash": F.xxhash64("embedding")}))
     index = VectorIndex(rows, router, _partition_sizes(rows), tile_rows)
     trials = materialize(bounded_sample(rows, "vec_id", trial_queries, total, seed=1))
     return _calibrated(index, trials, count, target_recall)
@@ -127,7 +129,7 @@ def _learn_router(sample: DataFrame, total: int, tile_rows: int) -> Router:
 def _calibrated(index: VectorIndex, trials: DataFrame, count: int, target_recall: float) -> VectorIndex:
     """See how far down its ranking each trial query has to go for each of its true neighbours."""
     asked = trials.toArrow().sort_by("vec_id")
-    truth = _brute_force(index.rows, asked, count, index.tile_rows).toArrow()
+    truth = _brute_force(_contenders(index.rows, count), asked, count, index.tile_rows).toArrow()
     if not len(truth):
         return index
     places = np.argsort(index.router.ranking(matrix(asked["embedding"])), axis=1)
@@ -142,6 +144,17 @@ def _partition_sizes(rows: DataFrame) -> dict[int, int]:
     return dict(rows.groupBy("partition").count().collect())
 
 
+def _contenders(rows: DataFrame, count: int) -> DataFrame:
+    """The rows that can be among anyone's ``count`` nearest, however many copies a vector has.
+
+    Copies tie and ties go to the smaller id, so that is the first ``count`` copies, and one more for the query itself.
+    """
+    firsts = first_per_group(rows.select("vector_hash", "vec_id"), ["vector_hash"], ["vec_id"], count + 2, "place")
+    cutoffs = materialize(firsts.where(F.col("place") == count + 2).selectExpr("vector_hash", "vec_id AS cutoff"))
+    marked = join_parent(rows, broadcast_if_few(cutoffs, cutoffs.count()), "vector_hash", "left")
+    return marked.where("cutoff IS NULL OR vec_id < cutoff").select("partition", "vec_id", "embedding")
+
+
 def _brute_force(rows: DataFrame, queries: pa.Table, count: int, tile_rows: int) -> DataFrame:
     """The true nearest ``rows`` for a bounded sample of ``queries``, which go to the rows where they lie."""
     shared = rows.sparkSession.sparkContext.broadcast(queries)
@@ -161,7 +174,8 @@ def _nearest(index: VectorIndex, routed: DataFrame, count: int) -> DataFrame:
         counts = [max(1, ceil(sizes.get(number, 0) / index.tile_rows)) for number in range(index.router.partitions)]
         return F.lit(counts)[F.col("partition")]
 
-    tile_counts = {"row_tile": tiles(index.sizes), "query_tile": tiles(_partition_sizes(routed))}
+    candidates = _contenders(index.rows, count)
+    tile_counts = {"row_tile": tiles(_partition_sizes(candidates)), "query_tile": tiles(_partition_sizes(routed))}
 
     def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
         return side.select(
@@ -170,7 +184,7 @@ def _nearest(index: VectorIndex, routed: DataFrame, count: int) -> DataFrame:
             F.explode(F.sequence(F.lit(0), tile_counts[other] - 1)).alias(other),
         ).groupBy("partition", *tile_counts)
 
-    meetings = tiled(index.rows, "row_tile", "query_tile").cogroup(tiled(routed, "query_tile", "row_tile"))
+    meetings = tiled(candidates, "row_tile", "query_tile").cogroup(tiled(routed, "query_tile", "row_tile"))
     return _ranked(meetings.applyInArrow(lambda rows, queries: _rerank(rows, queries, count), _MATCHES), count)
 
 

@@ -81,6 +81,10 @@ class Router(NamedTuple):
                 layer -= rate * (mean / (np.sqrt(square) + 1e-8) + _WEIGHT_DECAY * layer)
         return router
 
+    @property
+    def partitions(self) -> int:
+        return len(self.layers[-1])
+
     def logits(self, vectors: np.ndarray) -> np.ndarray:
         """A row per vector and a column per partition; higher is more probable."""
         return self._activations(vectors)[-1]
