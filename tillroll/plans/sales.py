@@ -59,11 +59,11 @@ def with_totals(orders: DataFrame, shop: Shop, how: str = "inner") -> DataFrame:
     All lines are summed before their orders are known, so a total too large for 64 bits is null at first. It is
     an error only if its order is among ``orders``.
     """
-    cents = F.try_multiply("quantity", to_cents("unit_price"))
-    totals = shop.order_items.groupBy("order_id").agg(
+    lines = shop.order_items.withColumn("cents", F.try_multiply("quantity", to_cents("unit_price")))
+    totals = lines.groupBy("order_id").agg(
         F.count("*").alias("line_items"),
         F.try_sum("quantity").alias("total_units"),
-        F.when(F.count(cents) == F.count("*"), F.try_sum(cents)).alias("revenue_cents"),
+        F.when(F.count("cents") == F.count("*"), F.try_sum("cents")).alias("revenue_cents"),
     )
     overflow = F.raise_error(F.format_string("The lines of order %d cannot be totalled in 64 bits", "order_id"))
     checked = F.when(F.col("line_items").isNotNull(), overflow)
