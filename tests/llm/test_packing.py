@@ -76,6 +76,28 @@ def test_pieces_give_back_every_document(spark, byte_bpe, tokenizer):
     assert padding(pieces, 256) < 0.005
 
 
+@pytest.mark.parametrize("pool_size", [1, 50, 1000])
+def test_a_limit_on_slack_holds_where_whole_pieces_fit_badly(spark, byte_bpe, tokenizer, pool_size):
+    rows = [(key, " the" * 64 if key % 10 else prose(key, words=key)) for key in range(300)]
+    corpus = documents(spark, rows, partitions=1)
+    assert padding(pack_documents(corpus, byte_bpe, 128, pool_size=pool_size).collect(), 128) > 0.25
+
+    pieces = pack_documents(corpus, byte_bpe, 128, pool_size=pool_size, max_slack=2).collect()
+    filled, joined = Counter(), defaultdict(bytes)
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        assert (4 * piece.start, 4 * piece.length) == (len(joined[piece.doc_id]), len(piece.ids))
+        joined[piece.doc_id] += piece.ids
+        filled[piece.sequence_id] += piece.length
+    assert joined == {key: ids_of(tokenizer, text) for key, text in rows}
+    assert sum(tokens < 126 for tokens in filled.values()) <= 1 and padding(pieces, 128) < 0.01
+
+
+def test_a_limit_on_slack_cuts_nothing_that_fits_whole(spark, byte_bpe):
+    rows = enumerate(" the" * (length - 1) for length in (3, 3, 2, 2, 2, 2))
+    pieces = pack_documents(documents(spark, rows, partitions=1), byte_bpe, capacity=7, max_slack=0).collect()
+    assert len(pieces) == 6 and padding(pieces, 7) == 0
+
+
 def test_sequences_are_their_pieces_in_order_and_then_padding(spark, byte_bpe, tokenizer):
     pieces = pack_documents(documents(spark, [(1, "one"), (2, "two three")], 1), byte_bpe, capacity=7)
     ids = ids_of(tokenizer, "two three") + ids_of(tokenizer, "one") + np.array([999, 999], "<u4").tobytes()

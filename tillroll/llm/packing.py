@@ -1,12 +1,13 @@
 """Packing documents into training sequences by minimum bin slack (Gupta and Ho, 1999).
 
-A document is cut only where it is longer than a sequence. Its full-length pieces are sequences of their own,
-and the rest joins a pool of pieces that are fitted together. Every task packs what it reads, so no token is
-ever shuffled and memory is bounded by the pool.
+A document's full-length pieces are sequences of their own, and the rest joins a pool of pieces that are fitted
+together whole. Some lengths allow no good fit, as when many copies each fill just over half a sequence; a limit on
+the slack then lets a few more pieces be cut. Every task packs what it reads, so no token is ever shuffled and memory
+is bounded by the pool.
 """
 
 from bisect import bisect_right
-from collections import Counter, defaultdict
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterable, Iterator
 from itertools import islice
 from typing import NamedTuple
@@ -38,9 +39,19 @@ class Piece(NamedTuple):
     doc_tokens: int
     ids: bytes
 
+    def part(self, skip: int, most: int) -> "Piece":
+        """At most ``most`` of the tokens that follow the first ``skip``."""
+        ids = self.ids[skip * ID_TYPE.itemsize : (skip + most) * ID_TYPE.itemsize]
+        return Piece(self.doc_id, self.start + skip, len(ids) // ID_TYPE.itemsize, self.doc_tokens, ids)
+
 
 def pack_documents(
-    documents: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 1, pool_size: int = 8192
+    documents: DataFrame,
+    tokenizer_file: str,
+    capacity: int = 2048,
+    end_id: int = 1,
+    pool_size: int = 8192,
+    max_slack: int | None = None,
 ) -> DataFrame:
     """Tokenise every document, end it with ``end_id``, and place its pieces in sequences of ``capacity`` tokens.
 
@@ -49,11 +60,17 @@ def pack_documents(
     ids are unique but not consecutive. A task sorts its rows first, so a repeated task repeats its result.
     ``tokenizer_file`` is read where the application starts. ``pool_size`` pieces are fitted together at a time.
 
+    Without ``max_slack``, only documents longer than a sequence are cut. With it, a sequence that whole pieces leave
+    with more free tokens is filled by one further cut, so at most one sequence per task has more padding than that.
+
     A null or empty text is the end id alone. A long text gives as many pieces as it needs. Repeated rows and
     rows without an id are packed like any other, pieces of equal length in id order. An empty table gives no rows.
     """
     if capacity < 1 or pool_size < 1:
         raise ValueError("capacity and pool_size must be at least 1")
+    slack = capacity if max_slack is None else max_slack
+    if slack < 0:
+        raise ValueError("max_slack must not be negative")
     ship_library(documents.sparkSession)
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = documents.sparkSession.sparkContext.broadcast(file.read())
@@ -67,7 +84,8 @@ def pack_documents(
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"])
             for piece in _cut(doc_id, encoder.encode(text.as_py() or "") + ending, capacity)
         )
-        rows = _placed(_sequences(pieces, capacity, pool_size), TaskContext.get().partitionId() << _SEQUENCE_BITS)
+        sequences = _sequences(pieces, capacity, pool_size, slack)
+        rows = _placed(sequences, TaskContext.get().partitionId() << _SEQUENCE_BITS)
         while some := list(islice(rows, _ROWS_PER_BATCH)):
             yield pa.record_batch(list(zip(*some)), schema=PLACED_PIECES)
 
@@ -134,12 +152,11 @@ def fullest_subset(left: Counter, ascending: list[int], room: int) -> Counter:
 
 def _cut(doc_id: int | None, ids: bytes, capacity: int) -> Iterator[Piece]:
     tokens = len(ids) // ID_TYPE.itemsize
-    for start in range(0, tokens, capacity):
-        end = min(start + capacity, tokens)
-        yield Piece(doc_id, start, end - start, tokens, ids[start * ID_TYPE.itemsize : end * ID_TYPE.itemsize])
+    whole = Piece(doc_id, 0, tokens, tokens, ids)
+    return (whole.part(start, capacity) for start in range(0, tokens, capacity))
 
 
-def _sequences(pieces: Iterable[Piece], capacity: int, pool_size: int) -> Iterator[list[Piece]]:
+def _sequences(pieces: Iterable[Piece], capacity: int, pool_size: int, max_slack: int) -> Iterator[list[Piece]]:
     """Fit the pieces together a pool at a time. The emptiest sequences get another chance in the next pool."""
     pool: list[Piece] = []
     for piece in pieces:
@@ -148,19 +165,41 @@ def _sequences(pieces: Iterable[Piece], capacity: int, pool_size: int) -> Iterat
             continue
         pool.append(piece)
         if len(pool) >= pool_size:
-            sequences, pool = sorted(_fit(pool, capacity), key=_tokens, reverse=True), []
+            sequences, pool = _fit(pool, capacity), []
             while _tokens(sequences[-1]) < capacity and len(pool) + len(sequences[-1]) <= pool_size // 8:
                 pool += sequences.pop()
-            yield from sequences
-    yield from _fit(pool, capacity)
+            for sequence in _topped_up(sequences, capacity, max_slack):
+                if capacity - _tokens(sequence) > max_slack:
+                    pool += sequence
+                else:
+                    yield sequence
+    yield from _topped_up(_fit(pool, capacity), capacity, max_slack)
 
 
-def _fit(pool: list[Piece], capacity: int) -> Iterator[list[Piece]]:
+def _fit(pool: list[Piece], capacity: int) -> list[list[Piece]]:
+    """The pool's pieces, whole, in sequences of minimum slack. The fullest come first."""
     by_length = defaultdict(list)
     for piece in reversed(pool):
         by_length[piece.length].append(piece)
-    for window in minimum_slack_windows((piece.length for piece in pool), capacity):
-        yield [by_length[length].pop() for length in window]
+    windows = minimum_slack_windows((piece.length for piece in pool), capacity)
+    return sorted(([by_length[length].pop() for length in window] for window in windows), key=_tokens, reverse=True)
+
+
+def _topped_up(fullest_first: list[list[Piece]], capacity: int, max_slack: int) -> Iterator[list[Piece]]:
+    """Fill each sequence with over ``max_slack`` free tokens from the emptiest ones. Only the last can stay loose."""
+    waiting = deque(fullest_first)
+    while waiting:
+        sequence = waiting.popleft()
+        room = capacity - _tokens(sequence)
+        while room > max_slack and waiting:
+            piece = waiting[-1].pop()
+            if piece.length > room:
+                waiting[-1].append(piece.part(room, capacity))
+            elif not waiting[-1]:
+                waiting.pop()
+            sequence.append(piece.part(0, room))
+            room -= sequence[-1].length
+        yield sequence
 
 
 def _tokens(sequence: list[Piece]) -> int:

@@ -135,7 +135,7 @@ def quality_model(documents: DataFrame, labels: DataFrame) -> quality.QualityMod
 def pack_for_training(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The placed pieces with their ids and ``ids_crc32``. The tokenizer's folder defaults to ``$TOKENIZER_DIR``."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = packing.pack_documents(documents, tokenizer_file, capacity=2048, end_id=1)
+    pieces = packing.pack_documents(documents, tokenizer_file, capacity=2048, end_id=1, max_slack=20)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
