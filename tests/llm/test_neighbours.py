@@ -77,6 +77,24 @@ def test_a_query_looks_further_until_it_has_enough_rows(table, index):
     assert search_index(index, table.where("vec_id < 0")).isEmpty()
 
 
+def test_a_table_far_larger_than_the_sample_is_divided_on_two_levels(spark):
+    spread = np.random.default_rng(2).standard_normal((12_000, 4)).astype(np.float32)
+    many = vectors(spark, enumerate(spread.tolist()))
+    deep = build_index(many, sample_size=320, trial_queries=200, tile_rows=300)
+    assert deep.router.top.partitions == 10 and len(deep.sizes) > 70 and sum(deep.sizes.values()) == len(spread)
+    assert deep.probes <= len(deep.sizes) // 8
+
+    asked, truth = many.where("vec_id % 100 = 0"), brute_force(spread, range(0, len(spread), 100))
+    assert recall(rows_of(search_index(deep, asked)), truth) >= 0.9
+    assert_same_rows(rows_of(search_index(replace(deep, probes=1000), asked)), truth)
+
+
+def test_a_table_of_copies_cannot_be_divided(spark):
+    copies = vectors(spark, ((key, [1.0, 2.0]) for key in range(400)))
+    found = search_index(build_index(copies, tile_rows=50), copies.where("vec_id = 3"), count=4)
+    assert_same_rows(rows_of(found), [(3, rank, key, 0.0) for rank, key in enumerate([0, 1, 2, 4], 1)])
+
+
 @pytest.mark.parametrize("size", [0, 1, 4])
 def test_a_tiny_table_gives_all_its_candidates(spark, points, size):
     few = vectors(spark, [*enumerate(points[:size].tolist()), (99, None)])

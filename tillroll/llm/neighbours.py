@@ -2,13 +2,16 @@
 
 The neighbour graph of a bounded sample is cut into balanced parts, and a small classifier learns to predict them.
 It puts every row into one partition and sends every query to its most probable ones, where candidates are ranked
-exactly. How many partitions a query visits is calibrated against brute force on the data at hand.
+exactly. Partitions that come out too large are divided again in the same way, side by side in tasks. How many
+partitions a query visits is calibrated against brute force on the data at hand.
 
 Vectors are tables of ``vec_id`` and ``embedding``. A row takes no part, as query or candidate, if its id is null
 or its vector is null, empty, all zero, or has a null or non-finite component. Nor does it if the vector's length is
 not the commonest one. Rows that share an id count once, with their smallest vector. Other columns are ignored.
 """
 
+import json
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from math import ceil, isqrt
@@ -18,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.router import Router, balanced_parts
+from tillroll.llm.router import Router, RouterTree, balanced_parts
 from tillroll.llm.rows import bounded_sample
 from tillroll.llm.tasks import matrix, ship_library
 from tillroll.operators.groups import first_per_group
@@ -29,6 +32,7 @@ _GRAPH_NEIGHBOURS = 10
 _SAMPLE_ROWS_PER_PARTITION = 32
 _QUERIES_AT_ONCE = 256
 _MATCHES = "query_id long, vec_id long, score double, partition long"
+_ROUTERS = "partition long, router binary"
 _RESULT = "query_id long, rank int, vec_id long, score double"
 
 
@@ -37,7 +41,7 @@ class VectorIndex:
     """Every usable row with its ``partition``. Visiting ``probes`` of them gave the measured ``recall``."""
 
     rows: DataFrame
-    router: Router | None
+    router: RouterTree | None
     sizes: dict[int, int]
     tile_rows: int
     probes: int = 1
@@ -54,7 +58,8 @@ def build_index(
 ) -> VectorIndex:
     """Index all rows so that a search finds about ``target_recall`` of the true ``count`` nearest.
 
-    Partitions are learned from at most ``sample_size`` rows and number at most a 32nd of that. Recall is measured
+    Partitions aim at the square root of the number of rows. A classifier is learned from at most ``sample_size``
+    rows and tells a 32nd as many partitions apart, so the two levels give up to 65,536 by default. Recall is measured
     for ``trial_queries`` rows against all rows. A task compares about ``tile_rows`` queries with as many
     candidates, however large a partition is. Without usable rows the index is empty.
     """
@@ -66,13 +71,12 @@ def build_index(
         return VectorIndex(rows, None, {}, tile_rows)
     rows, total = rows.where(F.size("embedding") == commonest.length), commonest["count"]
 
-    router = _learn_router(materialize(bounded_sample(rows, "vec_id", sample_size, total)), total, tile_rows)
-
-    @F.arrow_udf("long")
-    def home(embeddings: pa.Array) -> pa.Array:
-        return pa.array(router.logits(matrix(embeddings)).argmax(axis=1))
-
-    rows = materialize(rows.withColumns({"partition": home("embedding"), "vector_hash": F.xxhash64("embedding")}))
+    top = _learn_router(materialize(bounded_sample(rows, "vec_id", sample_size, total)), isqrt(total), tile_rows)
+    router = RouterTree(top, {})
+    rows = _housed(rows.withColumn("vector_hash", F.xxhash64("embedding")), router)
+    if children := _learn_children(rows, isqrt(total), sample_size, tile_rows):
+        router = RouterTree(top, children)
+        rows = _housed(rows, router)
     index = VectorIndex(rows, router, _partition_sizes(rows), tile_rows)
     trials = materialize(bounded_sample(rows, "vec_id", trial_queries, total, seed=1))
     return _calibrated(index, trials, count, target_recall)
@@ -90,14 +94,16 @@ def search_index(index: VectorIndex, queries: DataFrame, count: int = 10) -> Dat
         return queries.sparkSession.createDataFrame([], _RESULT)
     sizes = np.array([index.sizes.get(partition, 0) for partition in range(router.partitions)])
 
-    @F.arrow_udf("array<long>")
-    def route(embeddings: pa.Array) -> pa.Array:
-        ranking = router.ranking(matrix(embeddings))
+    def visits(ranking: np.ndarray) -> pa.Array:
         held_before = np.cumsum(sizes[ranking], axis=1) - sizes[ranking]
         visited = (np.arange(len(sizes)) < probes) | (held_before <= count)
         return pa.ListArray.from_arrays(np.r_[0, np.cumsum(visited.sum(axis=1))].astype(np.int32), ranking[visited])
 
-    asked = usable_vectors(queries).where(F.size("embedding") == len(router.centre))
+    @F.arrow_udf("array<long>")
+    def route(embeddings: pa.Array) -> pa.Array:
+        return pa.concat_arrays([visits(ranking) for ranking in router.rankings(matrix(embeddings))])
+
+    asked = usable_vectors(queries).where(F.size("embedding") == len(router.top.centre))
     routes = materialize(asked.withColumn("partition", route("embedding")))
     return _nearest(index, routes.withColumn("partition", F.explode("partition")), count).drop("partition")
 
@@ -109,21 +115,54 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return by_id.agg(F.min("embedding").alias("embedding"))
 
 
-def _learn_router(sample: DataFrame, total: int, tile_rows: int) -> Router:
-    """Each sampled vector is labelled with the parts of itself and its neighbours, in equal shares."""
+def _housed(rows: DataFrame, router: RouterTree) -> DataFrame:
+    @F.arrow_udf("long")
+    def home(embeddings: pa.Array) -> pa.Array:
+        return pa.array(router.homes(matrix(embeddings)))
+
+    return materialize(rows.withColumn("partition", home("embedding")))
+
+
+def _learn_router(sample: DataFrame, partitions: int, tile_rows: int) -> Router:
+    """The top router. There is only one, so several tasks share the work on its neighbour graph."""
     distinct = materialize(sample.groupBy("embedding").agg(F.min("vec_id").alias("vec_id")))
-    table = distinct.toArrow().sort_by("vec_id")
-    nodes = len(table)
-    spread = distinct.withColumn("partition", F.lit(0).cast("long")).repartition(ceil(4 * nodes / tile_rows), "vec_id")
-    graph = _brute_force(spread, table, _GRAPH_NEIGHBOURS, tile_rows)
-    ends = graph.select("query_id", "vec_id").toArrow().sort_by([("query_id", "ascending"), ("vec_id", "ascending")])
-    edges = np.searchsorted(table["vec_id"].to_numpy(), np.column_stack([end.to_numpy() for end in ends.columns]))
-
-    partitions = max(1, min(isqrt(total), nodes // _SAMPLE_ROWS_PER_PARTITION))
-    parts = balanced_parts(nodes, edges, partitions)
+    nodes = distinct.toArrow().sort_by("vec_id")
+    tasks = ceil(4 * len(nodes) / tile_rows)
+    spread = distinct.withColumn("partition", F.lit(0).cast("long")).repartition(tasks, "vec_id")
+    return _fit_router(nodes, _brute_force(spread, nodes, _GRAPH_NEIGHBOURS, tile_rows).toArrow(), partitions)
+
+
+def _learn_children(rows: DataFrame, wanted_size: int, sample_size: int, tile_rows: int) -> dict[int, Router]:
+    """A router for each partition that overfills a tile and has over twice the ``wanted_size``.
+
+    Each is learned in one task, from at most ``sample_size`` distinct vectors of its partition.
+    """
+    limit = max(tile_rows, 2 * wanted_size)
+    crowded = {number: size for number, size in _partition_sizes(rows).items() if size > limit}
+    if not crowded:
+        return {}
+
+    def learn(key: tuple[pa.Scalar], sample: pa.Table) -> pa.Table:
+        number, nodes = key[0].as_py(), sample.sort_by("vec_id")
+        nodes = nodes.take(np.sort(np.unique(nodes["vector_hash"].to_numpy(), return_index=True)[1][:sample_size]))
+        child = _fit_router(nodes, _rerank(nodes, nodes, _GRAPH_NEIGHBOURS), crowded[number] // wanted_size)
+        return pa.table({"partition": [number], "router": [pickle.dumps(child)]})
+
+    size = _of_partition([crowded.get(number, 1) for number in range(max(crowded) + 1)])
+    drawn = F.col("partition").isin(*crowded) & (F.pmod(F.xxhash64("vec_id", "partition"), size) < sample_size)
+    learned = rows.where(drawn).repartition(len(crowded), "partition").groupBy("partition")
+    return {number: pickle.loads(child) for number, child in learned.applyInArrow(learn, _ROUTERS).collect()}
+
+
+def _fit_router(nodes: pa.Table, graph: pa.Table, wanted: int) -> Router:
+    """Label each of ``nodes``, which are in id order, with the parts of itself and its neighbours, in equal shares."""
+    ends = graph.select(["query_id", "vec_id"]).sort_by([("query_id", "ascending"), ("vec_id", "ascending")])
+    edges = np.searchsorted(nodes["vec_id"].to_numpy(), np.column_stack([end.to_numpy() for end in ends.columns]))
+    partitions = max(1, min(wanted, len(nodes) // _SAMPLE_ROWS_PER_PARTITION))
+    parts = balanced_parts(len(nodes), edges, partitions)
     targets = np.eye(partitions)[parts]
     np.add.at(targets, (edges[:, 0], parts[edges[:, 1]]), 1)
-    return Router.train(matrix(table["embedding"]).astype(np.float64), targets / targets.sum(axis=1, keepdims=True))
+    return Router.train(matrix(nodes["embedding"]).astype(np.float64), targets / targets.sum(axis=1, keepdims=True))
 
 
 def _calibrated(index: VectorIndex, trials: DataFrame, count: int, target_recall: float) -> VectorIndex:
@@ -132,7 +171,8 @@ def _calibrated(index: VectorIndex, trials: DataFrame, count: int, target_recall
     truth = _brute_force(_contenders(index.rows, count), asked, count, index.tile_rows).toArrow()
     if not len(truth):
         return index
-    places = np.argsort(index.router.ranking(matrix(asked["embedding"])), axis=1)
+    rankings = index.router.rankings(matrix(asked["embedding"]))
+    places = np.concatenate([np.argsort(ranking, axis=1).astype(np.int32) for ranking in rankings])
     trial = np.searchsorted(asked["vec_id"].to_numpy(), truth["query_id"].to_numpy())
     needed = places[trial, truth["partition"].to_numpy()]
     recalls = np.cumsum(np.bincount(needed)) / len(needed)
@@ -144,6 +184,11 @@ def _partition_sizes(rows: DataFrame) -> dict[int, int]:
     return dict(rows.groupBy("partition").count().collect())
 
 
+def _of_partition(values: list[int]) -> Column:
+    """The entry of ``values`` for a row's partition. One text literal plans far faster than thousands of numbers."""
+    return F.get(F.from_json(F.lit(json.dumps(values)), "array<long>"), F.col("partition").cast("int"))
+
+
 def _contenders(rows: DataFrame, count: int) -> DataFrame:
     """The rows that can be among anyone's ``count`` nearest, however many copies a vector has.
 
@@ -172,7 +217,7 @@ def _nearest(index: VectorIndex, routed: DataFrame, count: int) -> DataFrame:
 
     def tiles(sizes: dict[int, int]) -> Column:
         counts = [max(1, ceil(sizes.get(number, 0) / index.tile_rows)) for number in range(index.router.partitions)]
-        return F.lit(counts)[F.col("partition")]
+        return _of_partition(counts)
 
     candidates = _contenders(index.rows, count)
     tile_counts = {"row_tile": tiles(_partition_sizes(candidates)), "query_tile": tiles(_partition_sizes(routed))}

@@ -1,8 +1,10 @@
 """Learning where to look: balanced parts of a neighbour graph, and a small network that predicts them.
 
-This is the training step of Neural LSH (Dong, Indyk, Razenshteyn and Wagner, 2020). It sees only a bounded sample.
+This is the training step of Neural LSH (Dong, Indyk, Razenshteyn and Wagner, 2020). It sees only a bounded sample,
+which supports only so many parts, so large tables get a second level of networks, each with a sample of its own.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +16,7 @@ _TRAINING_STEPS = 600
 _BATCH_ROWS = 256
 _LEARNING_RATE = 0.01
 _WEIGHT_DECAY = 0.1
+_RANKS_AT_ONCE = 1 << 22
 
 
 def balanced_parts(nodes: int, edges: np.ndarray, parts: int, seed: int = 0) -> np.ndarray:
@@ -89,9 +92,9 @@ class Router(NamedTuple):
         """A row per vector and a column per partition; higher is more probable."""
         return self._activations(vectors)[-1]
 
-    def ranking(self, vectors: np.ndarray) -> np.ndarray:
-        """Each vector's partitions, most probable first."""
-        return np.argsort(-self.logits(vectors), axis=1, kind="stable")
+    def log_probabilities(self, vectors: np.ndarray) -> np.ndarray:
+        logits = self.logits(vectors)
+        return logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
 
     def _activations(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         into_hidden, hidden_bias, into_output, output_bias = self.layers
@@ -105,3 +108,39 @@ class Router(NamedTuple):
         error = (odds / odds.sum(axis=1, keepdims=True) - targets) / len(vectors)
         hidden_error = error @ self.layers[2].T * (hidden > 0)
         return [scaled.T @ hidden_error, hidden_error.sum(axis=0), hidden.T @ error, error.sum(axis=0)]
+
+
+class RouterTree(NamedTuple):
+    """The partitions of ``top``, of which those in ``children`` are divided again by a router of their own."""
+
+    top: Router
+    children: dict[int, Router]
+
+    @property
+    def partitions(self) -> int:
+        return int(self._firsts()[-1])
+
+    def homes(self, vectors: np.ndarray) -> np.ndarray:
+        """The partition that stores each vector: the most probable one, level by level."""
+        upper = self.top.logits(vectors).argmax(axis=1)
+        homes = self._firsts()[upper]
+        for number, child in self.children.items():
+            homes[upper == number] += child.logits(vectors[upper == number]).argmax(axis=1)
+        return homes
+
+    def rankings(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
+        """Each vector's partitions, most probable first, for a bounded block of vectors at a time."""
+        firsts = self._firsts()
+        step = max(1, _RANKS_AT_ONCE // firsts[-1])
+        for start in range(0, len(vectors), step):
+            block = vectors[start : start + step]
+            joint = np.repeat(self.top.log_probabilities(block), np.diff(firsts), axis=1)
+            for number, child in self.children.items():
+                joint[:, firsts[number] : firsts[number + 1]] += child.log_probabilities(block)
+            yield np.argsort(-joint, axis=1, kind="stable")
+
+    def _firsts(self) -> np.ndarray:
+        """The first partition below each of ``top``'s, and then the number of all."""
+        widths = np.ones(self.top.partitions, np.int64)
+        widths[list(self.children)] = [child.partitions for child in self.children.values()]
+        return np.r_[0, np.cumsum(widths)]
