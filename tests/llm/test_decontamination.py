@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from tests.llm.corpus import documents, in_order, odd_rows, prose, save_tables, with_clashing_columns
-from tests.support import rows_of
+from tests.support import rows_of, work_of
 from tillroll.llm.decontamination import benchmark_overlap, drop_contaminated, remove_benchmark_spans
 from tillroll.llm.queries import benchmark_contamination
 
@@ -64,6 +64,20 @@ def test_a_benchmark_too_large_to_broadcast_at_once_gives_the_same(spark, rows):
     assert in_order(rows_of(in_passes)) == in_order(rows_of(benchmark_overlap(corpus, items)))
 
 
+def test_hits_and_repeated_rows_are_merged_before_the_shuffle(spark):
+    def shuffled(repeats):
+        corpus = documents(spark, [(None, " ".join([prose(102, 40)] * repeats))] * repeats, partitions=1)
+        return work_of(spark, benchmark_overlap(corpus, benchmark(spark, ITEMS)).collect).rows_shuffled
+
+    assert shuffled(50) == shuffled(1)
+
+
+def test_hits_that_nest_or_touch_are_one_span(spark):
+    items = benchmark(spark, [(1, "a b c d e"), (2, "b"), (3, "d"), (4, "f g")])
+    overlap = benchmark_overlap(documents(spark, [(1, "a b c d e f g x b x")]), items).first()
+    assert overlap.spans == [(0, 7), (8, 9)] and overlap.item_ids == [1, 2, 3, 4]
+
+
 def test_contaminated_rows_go_and_all_others_stay(spark, rows, expected):
     corpus = with_clashing_columns(documents(spark, [*rows, (None, "lonely"), (9006, "lonely")]))
     kept = drop_contaminated(corpus, benchmark(spark, ITEMS))

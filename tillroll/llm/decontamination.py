@@ -1,7 +1,8 @@
 """Finding and removing benchmark text in training documents, with Spark's own functions only.
 
 The benchmark's word windows are hashed and broadcast. Every document's windows are looked up where the document
-is read, and a hit counts only if its words are really equal. Only hits are shuffled.
+is read, and a hit counts only if its words are really equal. A task merges its hits into one row per
+document, and only those rows are shuffled.
 
 Words are runs of ASCII letters, digits and any characters beyond ASCII, with A to Z lower-cased. A window is
 ``window_words`` consecutive words of an item; an item with fewer, but not none, is one window.
@@ -11,7 +12,7 @@ from functools import reduce
 from math import ceil
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import let
@@ -52,23 +53,12 @@ def benchmark_overlap(
     ]
     hits = reduce(DataFrame.union, map(materialize, scans[1:]), scans[0])
 
-    earlier = Window.partitionBy(_DOCUMENT).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
-    hits = hits.withColumn("reach", F.coalesce(F.max("end").over(earlier), F.lit(-1)))
-    opening = F.when(F.col("start") > F.col("reach"), F.struct("start", "reach"))
-    overlap = hits.groupBy(_DOCUMENT).agg(
-        F.sort_array(F.collect_list(opening)).alias("openings"),
-        F.max("end").alias("last_end"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
-    )
-
-    def span(opened: Column, at: Column) -> Column:
-        """A span ends as far as hits had reached when the next one opened."""
-        end = F.coalesce(F.get("openings", at + 1).reach, "last_end")
-        return F.struct(opened.start.alias("start"), end.alias("end"))
-
+    spans = _merged(F.collect_set("hit"))
+    item_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids"))))
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
     return (
-        overlap.select(*_DOCUMENT, F.transform("openings", span).alias("spans"), "item_ids")
+        hits.groupBy(_DOCUMENT)
+        .agg(spans.alias("spans"), item_ids.alias("item_ids"))
         .withColumn("n_hit", n_hit)
         .withColumn("contaminated", (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_percent * F.col("n_words")))
     )
@@ -100,6 +90,20 @@ def remove_benchmark_spans(documents: DataFrame, benchmark: DataFrame, window_wo
     return joined.drop(*(found[name] for name in found.columns))
 
 
+def _merged(hits: Column) -> Column:
+    """The maximal spans that ``hits`` cover.
+
+    With starts and ends sorted apart, a word lies outside all hits just where one end comes before the next start.
+    """
+
+    def spans(bounds: Column) -> Column:
+        starts = F.filter(bounds.starts, lambda start, at: (at == 0) | (F.get(bounds.ends, at - 1) < start))
+        ends = F.filter(bounds.ends, lambda end, at: end < F.coalesce(F.get(bounds.starts, at + 1), end + 1))
+        return F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+
+    return let(F.struct(F.sort_array(hits.start).alias("starts"), F.sort_array(hits.end).alias("ends")), spans)
+
+
 def _words() -> Column:
     lowered = F.translate(F.coalesce("text", F.lit("")), ascii_uppercase, ascii_lowercase)
     return F.regexp_extract_all(lowered, F.lit(f"[^{_SEPARATORS}]+"), 0).alias("words")
@@ -119,7 +123,7 @@ def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 
 
 def _hits(documents: DataFrame, windows: DataFrame, window_words: int) -> DataFrame:
-    """A row per verified hit, and one with null ``start`` and ``end`` that keeps a clean document in view.
+    """A row per verified hit, and one with a null ``hit`` that keeps a clean document in view.
 
     Words are taken in overlapping segments, so that no row drags a whole long text along. A window is hashed
     only for those lengths in which some benchmark window starts with its first word.
@@ -140,8 +144,7 @@ def _hits(documents: DataFrame, windows: DataFrame, window_words: int) -> DataFr
         .where(is_hit | (start == 0))
         .select(
             *_DOCUMENT,
-            F.when(is_hit, start).alias("start"),
-            F.when(is_hit, start + F.col("length")).alias("end"),
+            F.when(is_hit, F.struct(start.alias("start"), (start + F.col("length")).alias("end"))).alias("hit"),
             F.when(is_hit, F.col("item_ids")).alias("item_ids"),
         )
     )
