@@ -72,11 +72,9 @@ def build_index(
     rows, total = rows.where(F.size("embedding") == commonest.length), commonest["count"]
 
     top = _learn_router(materialize(bounded_sample(rows, "vec_id", sample_size, total)), isqrt(total), tile_rows)
-    router = RouterTree(top, {})
-    rows = _housed(rows.withColumn("vector_hash", F.xxhash64("embedding")), router)
-    if children := _learn_children(rows, isqrt(total), sample_size, tile_rows):
-        router = RouterTree(top, children)
-        rows = _housed(rows, router)
+    rows = rows.withColumn("vector_hash", F.xxhash64("embedding"))
+    router = RouterTree(top, _learn_children(_housed(rows, RouterTree(top, {})), isqrt(total), sample_size, tile_rows))
+    rows = materialize(_housed(rows, router))
     index = VectorIndex(rows, router, _partition_sizes(rows), tile_rows)
     trials = materialize(bounded_sample(rows, "vec_id", trial_queries, total, seed=1))
     return _calibrated(index, trials, count, target_recall)
@@ -120,7 +118,7 @@ def _housed(rows: DataFrame, router: RouterTree) -> DataFrame:
     def home(embeddings: pa.Array) -> pa.Array:
         return pa.array(router.homes(matrix(embeddings)))
 
-    return materialize(rows.withColumn("partition", home("embedding")))
+    return rows.withColumn("partition", home("embedding"))
 
 
 def _learn_router(sample: DataFrame, partitions: int, tile_rows: int) -> Router:
