@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from tests.llm.corpus import documents, in_order, odd_rows, prose, save_tables, with_clashing_columns
-from tests.support import rows_of, work_of
+from tests.support import assert_matches_sql, rows_of, work_of
 from tillroll.llm.decontamination import benchmark_overlap, drop_contaminated, remove_benchmark_spans
 from tillroll.llm.queries import benchmark_contamination
 
@@ -54,10 +54,16 @@ def test_overlap_is_exact(spark, tmp_path, rows, expected):
     tables = {"documents": with_clashing_columns(documents(spark, rows)), "benchmark": benchmark(spark, ITEMS)}
     found = benchmark_contamination(spark, save_tables(tmp_path, **tables))
     assert in_order(rows_of(found)) == in_order(expected.values())
+    assert_matches_sql(found, benchmark_contamination, tmp_path)
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and not re.search("Python|Arrow|Pandas|SortMergeJoin", plan)
 
 
+def test_the_sample_agrees_with_plain_sql(spark, data_dir):
+    folder = str(data_dir / "sf0.01")
+    assert_matches_sql(benchmark_contamination(spark, folder), benchmark_contamination, folder)
+
+
 def test_a_benchmark_too_large_to_broadcast_at_once_gives_the_same(spark, rows):
     corpus, items = documents(spark, rows[:-1]), benchmark(spark, ITEMS)
     in_passes = benchmark_overlap(corpus, items, broadcast_bytes=4000)
