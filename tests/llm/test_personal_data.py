@@ -43,6 +43,7 @@ def test_expanded_anchors_are_the_leftmost_matches():
     for _ in range(30_000):
         text = "".join(random.choices(parts, k=random.randrange(25)))
         assert [span for span in personal_spans(text) if span.kind in RULES] == plain_spans(text), repr(text)
+        assert not plain_spans(redact(text)), repr(text)
         kinds.update(kind for kind, *_ in plain_spans(text))
     assert kinds == set(RULES)
 
@@ -58,6 +59,8 @@ def test_expanded_anchors_are_the_leftmost_matches():
         ("iban GB83WEST12345698765432", "iban GB83WEST12345698765432"),
         ("SSN 123-45-6789, social security number: 666-45-6789", "SSN <SSN>, social security number: 666-45-6789"),
         ("Account no. AB-1234567; an account of 1234567", "Account no. <ACCOUNT>; an account of 1234567"),
+        ("4111 1111 1111 1111 10.0.0.1", "<CARD> <IP>"),
+        ("+1 202 555 0100 4111111111111111@mail.test", "<PHONE> <EMAIL>"),
         ("version 1.2.3 of a@b costs 999.1.1.1", "version 1.2.3 of a@b costs 999.1.1.1"),
     ],
 )

@@ -72,8 +72,8 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
 def redact_personal_data(documents: DataFrame) -> DataFrame:
     """Replace each span of ``find_personal_data`` in ``text`` by a tag such as ``<EMAIL>``.
 
-    Overlapping spans become one tag, that of the first to start. Every row and every other column stays, and a
-    text without personal data, null or empty included, is unchanged.
+    Overlapping spans become one tag, that of the first to start, and the result has no span left. Every row and
+    every other column stays, and a text without personal data, null or empty included, is unchanged.
     """
     ship_library(documents.sparkSession)
 
@@ -99,8 +99,15 @@ def personal_spans(text: str) -> list[Span]:
 
 
 def redact(text: str) -> str:
+    """A number that runs into the digits of the next finding is valid only once that is gone, so look again."""
+    while spans := personal_spans(text):
+        text = _tagged(text, spans)
+    return text
+
+
+def _tagged(text: str, spans: list[Span]) -> str:
     parts, reached = [], 0
-    for kind, start, end in sorted(personal_spans(text), key=lambda span: span.start):
+    for kind, start, end in sorted(spans, key=lambda span: span.start):
         if start >= reached:
             parts += [text[reached:start], f"<{kind.upper()}>"]
         reached = max(reached, end)
