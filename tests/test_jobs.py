@@ -39,7 +39,8 @@ def test_no_rows_in_no_rows_out(on_no_rows, name):
 
 
 def test_every_sql_statement_belongs_to_a_job():
-    statements = {path.stem for path in Path(tillroll.__file__).parent.glob("*/sql/*.sql")}
+    """The optional corpus package has its own queries, and its own test of this."""
+    statements = {path.stem for path in Path(tillroll.__file__).parent.glob("*/sql/*.sql") if path.parts[-3] != "llm"}
     assert statements == {name for name, job in all_jobs().items() if plain_sql(job)}
 
 
