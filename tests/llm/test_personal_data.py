@@ -68,7 +68,40 @@ def test_values_are_validated_and_overlaps_become_one_tag(text, redacted):
     assert redact(text) == redacted
 
 
-@pytest.mark.parametrize("unit", ["1", "1.", "a@", "@a.", "+1", "://", "account-", "iban-", "tel:", "ssn 1"])
+@pytest.mark.parametrize(
+    ("text", "redacted"),
+    [
+        ("4111 1111 1111 1111 12/27 123", "<CARD> 12/27 123"),
+        ("exp 12/2027 4111-1111-1111-1111.", "exp 12/2027 <CARD>."),
+        ("3782 822463 10005 09 2027", "<CARD> 09 2027"),
+        ("4111111111111111 5555555555554444 4111111111111111", "<CARD> <CARD> <CARD>"),
+        ("from 2001:db8::8a2e:370:7334.", "from <IP>."),
+        ("node:2001:DB8::1: down, [2001:db8::2]:443, IP:2001:db8::3", "node:<IP>: down, [<IP>]:443, IP:<IP>"),
+        ("(https://site.test/~ann/cv), HTTP://site.test/users/ann.", "(<PROFILE>), <PROFILE>."),
+        ("<a href='https://site.test/out?x=1&email=ann%40mail.test'>", "<a href='<PROFILE>'>"),
+    ],
+)
+def test_cards_among_numbers_and_network_addresses_are_found(text, redacted):
+    assert redact(text) == redacted
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        "4111 1111 1111 1112 12/27",
+        "1000 4111 1111 1111 1111 1000",
+        "1999 2000 2001 2002 2003 2004 2005",
+        "at 12:30:45, std::vector, x[1000::2], dead:beef::cafe, 00:1a:2b:3c:4d:5e, 2001:db8::1x, ::1",
+        "https://site.test/users/ https://site.test/a?page=2&user= file:///users/share",
+    ],
+)
+def test_look_alikes_are_left_alone(text):
+    assert personal_spans(text) == []
+
+
+@pytest.mark.parametrize(
+    "unit", ["1", "1.", "a@", "@a.", "+1", "://", "account-", "iban-", "tel:", "ssn 1", ":", "a:", "4111 ", "http://"]
+)
 def test_repetitive_text_takes_linear_time(unit):
     started = process_time()
     personal_spans(unit * 40_000)

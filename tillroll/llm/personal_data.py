@@ -1,8 +1,8 @@
 """Finding and redacting personal data by anchor expansion.
 
-One Aho-Corasick pass finds the few places where personal data can be: at-signs, plus signs, digits, URL schemes
-and cue words such as "IBAN". A small parser then grows each anchor to its boundaries and validates what it got.
-Ordinary prose has no anchors, so it costs one automaton step per character. Nothing is shuffled.
+One Aho-Corasick pass finds the few places where personal data can be: at-signs, plus signs, colons, digits, URL
+schemes and cue words such as "IBAN". A small parser then grows each anchor to its boundaries and validates what it
+got. Ordinary prose has few anchors, so it costs about one automaton step per character. Nothing is shuffled.
 
 ======= ===============================================================================================
 Kind    What is reported
@@ -11,7 +11,10 @@ email   A local part, an at-sign and a domain of at least two labels
 ip      Four dotted numbers, each at most 255
 card    13 to 19 digits, with single spaces or hyphens between them, that pass the Luhn check
 phone   A plus sign and 9 to 15 digits, with spaces, brackets, dots or hyphens between them
+pan     A card number, grouped as printed, that opens or closes a longer run of numbers, as before an expiry date
+ipv6    A valid IPv6 address with a digit and at least three groups written out
 login   The user name and password in a web, file or database address
+profile A web address whose path or query names a person, as ``/~ann``, ``/users/ann`` or ``?email=ann`` do
 dial    The 7 to 15 digits of a ``tel:`` or ``sms:`` address without a country code
 iban    After its cue, an international bank account number with valid check digits
 ssn     After its cue, a United States social security number that could have been issued
@@ -22,7 +25,8 @@ account After a cue such as "account no", an identifier of at most 34 characters
 import re
 from collections.abc import Callable
 from functools import cache
-from string import ascii_letters, digits
+from ipaddress import AddressValueError, IPv6Address
+from string import ascii_letters, digits, hexdigits
 from typing import NamedTuple
 
 import ahocorasick
@@ -36,6 +40,8 @@ from tillroll.llm.tasks import ship_library
 
 SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
+_SHARED_TAGS = {"pan": "card", "ipv6": "ip"}
+
 
 class Span(NamedTuple):
     kind: str
@@ -109,7 +115,7 @@ def _tagged(text: str, spans: list[Span]) -> str:
     parts, reached = [], 0
     for kind, start, end in sorted(spans, key=lambda span: span.start):
         if start >= reached:
-            parts += [text[reached:start], f"<{kind.upper()}>"]
+            parts += [text[reached:start], f"<{_SHARED_TAGS.get(kind, kind).upper()}>"]
         reached = max(reached, end)
     return "".join(parts) + text[reached:]
 
@@ -124,7 +130,16 @@ _skip_digits = _skipper("0-9")
 _skip_label = _skipper("A-Za-z0-9-")
 _skip_dialling = _skipper(" ().0-9-")
 _skip_user = _skipper("A-Za-z0-9._~%!$&'()*+,;=:-")
-_MAILBOX_CHARACTERS = frozenset(ascii_letters + digits + "._%+-")
+_skip_ipv6 = _skipper("0-9A-Fa-f:.")
+_skip_url = _skipper("A-Za-z0-9._~%!$&*+,;=:/?#@-")
+_MAILBOX_CHARACTERS = ascii_letters + digits + "._%+-"
+#: How card numbers are grouped in print, and the leading digits of the large card networks.
+_CARD_LAYOUT = re.compile(r"(?:\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5})|\d{14,16})(?!\d)", re.ASCII)
+_CARD_ISSUER = re.compile("2[2-7]|3[4-7]|4|5[1-5]|6[025]")
+_DIGITS_GO_ON = re.compile("[0-9][ -][0-9]")
+_NAMES_PERSON = re.compile(
+    r"/(?:~|@|(?:users?|profiles?|members?|people)/)\w|[?&](?:user(?:name|_?id)?|uid|e?mail|phone)=[\w%+]", re.IGNORECASE
+)
 _AFTER_CUE = re.compile(r"(?:[ _-]?(?:number|no|nr|id)\b)?[ .:#=\"']{1,4}(?:is )?", re.IGNORECASE)
 _LONGEST_IBAN = 34
 
@@ -144,10 +159,15 @@ def _digits(text: str) -> list[int]:
     return [int(character) for character in text if character in digits]
 
 
+def _run_start(text: str, end: int, floor: int, characters: str) -> int:
+    """The start of the run of ``characters`` that ends at a position, but not before ``floor``."""
+    while end > floor and text[end - 1] in characters:
+        end -= 1
+    return end
+
+
 def _email(text: str, at: int, after: int, floor: int) -> Reading | None:
-    start = at
-    while start > floor and text[start - 1] in _MAILBOX_CHARACTERS:
-        start -= 1
+    start = _run_start(text, at, floor, _MAILBOX_CHARACTERS)
     end, labels = _groups(text, after, _skip_label, (".",))
     return Reading(start, end, True) if start < at and labels > 1 else None
 
@@ -158,13 +178,45 @@ def _ip(text: str, start: int, _after: int, _floor: int) -> Reading:
     return Reading(start, end, count == 4 and all(len(part) <= 3 and int(part or 0) <= 255 for part in parts))
 
 
+def _ipv6(text: str, colon: int, after: int, floor: int) -> Reading:
+    """The first colon lies within the address, or else ends a label before it, as in "node:2001:db8::1"."""
+    start = _run_start(text, colon, floor, hexdigits)
+    if not _starts_word(text, start) or start == colon and not text.startswith(":", after):
+        start = after
+    reached = _skip_ipv6(text, after)
+    address = text[start:reached].rstrip(".:")
+    end, groups = start + len(address), sum(map(bool, address.split(":")))
+    if groups >= 3 and not text[end : end + 1].isalnum() and _is_ipv6(address) and _digits(address):
+        return Reading(start, end, True)
+    return Reading(start, reached, False)
+
+
+def _is_ipv6(address: str) -> bool:
+    try:
+        IPv6Address(address)
+    except AddressValueError:
+        return False
+    return True
+
+
+def _passes_luhn(spelled: str) -> bool:
+    number = _digits(spelled)
+    return (sum(number[-1::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in number[-2::-2])) % 10 == 0
+
+
 def _card(text: str, start: int, _after: int, _floor: int) -> Reading:
     end, count = _groups(text, start, _skip_digits, (" ", "-"))
-    if not 13 <= end - start - (count - 1) <= 19:
-        return Reading(start, end, False)
-    number = _digits(text[start:end])
-    luhn = sum(number[-1::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in number[-2::-2])
-    return Reading(start, end, luhn % 10 == 0)
+    return Reading(start, end, 13 <= end - start - (count - 1) <= 19 and _passes_luhn(text[start:end]))
+
+
+def _pan(text: str, start: int, _after: int, _floor: int) -> Reading:
+    """With numbers on neither side it is a plain ``card``, and with numbers on both more likely part of a table."""
+    if _CARD_ISSUER.match(text, start) and (number := _CARD_LAYOUT.match(text, start)):
+        follows = start >= 2 and _DIGITS_GO_ON.match(text, start - 2) is not None
+        precedes = _DIGITS_GO_ON.match(text, number.end() - 1) is not None
+        if follows != precedes and _passes_luhn(number[0]):
+            return Reading(start, number.end(), True)
+    return Reading(start, _skip_digits(text, start), False)
 
 
 def _dialled(text: str, start: int) -> str:
@@ -181,6 +233,13 @@ def _login(text: str, _start: int, after: int, _floor: int) -> Reading:
     return Reading(after, end, end > after and text.startswith("@", end) and _skip_label(text, end + 1) > end + 1)
 
 
+def _profile(text: str, at: int, after: int, floor: int) -> Reading:
+    start = _run_start(text, at, floor, ascii_letters)
+    rest = text[after : _skip_url(text, after)].rstrip(".,;:!?")
+    is_web = text[start:at].lower() in ("http", "https")
+    return Reading(start, after + len(rest), is_web and _NAMES_PERSON.search(rest) is not None)
+
+
 def _dial(text: str, start: int, after: int, _floor: int) -> Reading:
     number = _dialled(text, after)
     end = after + len(number)
@@ -240,7 +299,10 @@ ANCHORS = {
     "ip": Anchor(tuple(digits), _ip),
     "card": Anchor(tuple(digits), _card),
     "phone": Anchor(tuple(f"+{digit}" for digit in digits), _phone),
+    "pan": Anchor(tuple(digits), _pan),
+    "ipv6": Anchor((":",), _ipv6),
     "login": Anchor(("://",), _login),
+    "profile": Anchor(("://",), _profile),
     "dial": Anchor(("tel:", "sms:"), _dial),
     "iban": Anchor(("iban",), _iban),
     "ssn": Anchor(("ssn", "social security"), _ssn),
