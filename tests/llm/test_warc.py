@@ -136,5 +136,30 @@ def test_a_folder_without_a_manifest_is_listed(spark, tmp_path):
     assert sorted(rows_of(read_archives(list_archives(spark, str(tmp_path))).select("record_id"))) == [("1",), ("2",)]
 
 
+@pytest.mark.parametrize("split_bytes", [1500, 9000])
+def test_a_file_shared_among_tasks_reads_as_it_does_in_one(spark, tmp_path, split_bytes):
+    """The file is corrupted on purpose, and two of its records hold whole archives, which must stay payload."""
+    inner = [record(number) for number in range(100, 108)]
+    content = b"".join(
+        [
+            *(gzip_member(record(number), 6) for number in range(5)),
+            record(5, b"".join(inner)),
+            record(6)[:-90],
+            bytes(4000),
+            gzip_member(record(7, b"".join(gzip_member(each, 6) for each in inner)), 0),
+            *(record(number) for number in range(8, 12)),
+            record(12)[:200],
+        ]
+    )
+    path = tmp_path / "large.warc"
+    path.write_bytes(content)
+    listed = spark.createDataFrame([(str(path), len(content))] * 2 + [(None, 7)], "path string, length long")
+    entries = read_archives(listed, split_bytes=split_bytes)
+    found = sorted(rows_of(entries.selectExpr("start", "end", "nvl(record_id, problem)", "spark_partition_id()")))
+    whole = read(content)
+    assert [row[:3] for row in found] == [(at.start, at.end, str(name)) for at, name in zip(whole, numbers(whole))]
+    assert sum(isinstance(item, Gap) for item in whole) == 2 and len({row[3] for row in found}) > 2
+
+
 def test_no_pages(spark, tmp_path):
     assert archived_pages(spark, save_tables(tmp_path, pages=pages(spark, []))).isEmpty()

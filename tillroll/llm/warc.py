@@ -14,7 +14,7 @@ from uuid import NAMESPACE_URL, uuid4, uuid5
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -84,31 +84,33 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     return files.load(folder).select(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))).alias("path"), "length")
 
 
-def read_archives(archives: DataFrame, max_record_bytes: int = 1 << 29) -> DataFrame:
-    """Read the files named in ``path``, plain or gzipped, and give a row per record and per quarantined gap.
+def read_archives(archives: DataFrame, max_record_bytes: int = 1 << 29, split_bytes: int = 1 << 31) -> DataFrame:
+    """Read the files listed by ``path`` and ``length``, plain or gzipped: a row per record and per quarantined gap.
 
     Every row has its ``archive`` and byte range there. A record has its ``record_type``, ``record_id``, the id
     that it ``refers_to``, ``url``, ``date``, ``payload`` and, if this module wrote it, ``page_id``. A gap has the
     type ``gap`` and the ``problem`` that opened it. Gzip checksums, headers, lengths and block digests are checked.
-    A record or member that unpacks to over ``max_record_bytes`` is quarantined too. An empty file has no rows.
+    A record or member that unpacks to over ``max_record_bytes`` is quarantined too.
+
+    A file of over ``split_bytes`` is shared among tasks, which gives the same rows but reads it twice. A file
+    that is listed twice counts once. An empty file, a null path and an empty list give no rows.
     """
+    if split_bytes < 1:
+        raise ValueError("split_bytes must be at least 1")
     ship_library(archives.sparkSession)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            system, name = _file_system(path)
-            with system.open_input_file(name) as file:
-                for item in salvage(io.BufferedReader(file, _BUFFER_BYTES), file.size(), max_record_bytes):
-                    rows.append({"archive": path, "start": item.start, "end": item.end, **_described(item)})
-                    held += len(rows[-1].get("payload", b""))
-                    if held >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
-                        yield pa.RecordBatch.from_pylist(rows, ENTRIES)
-                        rows, held = [], 0
+        for part in (part for batch in batches for part in batch.to_pylist()):
+            for item in _salvaged(max_record_bytes, **part):
+                rows.append({"archive": part["path"], "start": item.start, "end": item.end, **_described(item)})
+                held += len(rows[-1].get("payload", b""))
+                if held >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
+                    yield pa.RecordBatch.from_pylist(rows, ENTRIES)
+                    rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, ENTRIES)
 
-    paths = archives.select("path").dropna()
-    return paths.repartitionByRange(max(1, paths.count()), "path").mapInArrow(read, from_arrow_schema(ENTRIES))
+    return _one_per_task(_parts(archives, max_record_bytes, split_bytes)).mapInArrow(read, from_arrow_schema(ENTRIES))
 
 
 def resolve_revisits(entries: DataFrame, *borrowed: str) -> DataFrame:
@@ -130,6 +132,42 @@ def resolve_revisits(entries: DataFrame, *borrowed: str) -> DataFrame:
     return entries.where(~is_revisit).unionByName(resolved, allowMissingColumns=True)
 
 
+def _parts(archives: DataFrame, max_record_bytes: int, split_bytes: int) -> DataFrame:
+    """Cut the files between records, into rows of ``path``, ``start`` and ``stop``, which is null for a file's end.
+
+    Each stretch but a file's last proposes the end of its last record. A stretch that begins inside an archived
+    archive can take an inner record for a real one, but an earlier stretch then reaches further, and that counts.
+    """
+
+    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stretch in (stretch for batch in batches for stretch in batch.to_pylist()):
+            ends = (item.end for item in _salvaged(max_record_bytes, **stretch) if isinstance(item, Record))
+            yield pa.RecordBatch.from_pylist([{**stretch, "stop": max(ends, default=0)}])
+
+    files = archives.where(F.col("path").isNotNull()).groupBy("path").agg(F.max("length").alias("length"))
+    zero, step = F.lit(0).cast("long"), F.lit(split_bytes).cast("long")
+    stretches = (
+        files.where(F.col("length") > step)
+        .select("path", F.explode(F.sequence(zero, F.col("length") - step - 1, step)).alias("start"))
+        .withColumn("stop", F.col("start") + step)
+    )
+    starts, along = files.select("path", zero.alias("start")), Window.partitionBy("path").orderBy("start")
+    if not stretches.isEmpty():
+        proposed = materialize(_one_per_task(stretches).mapInArrow(propose, "path string, start long, stop long"))
+        starts = starts.union(proposed.select("path", F.max("stop").over(along))).distinct()
+    return starts.withColumn("stop", F.lead("start").over(along))
+
+
+def _one_per_task(parts: DataFrame) -> DataFrame:
+    return parts.repartitionByRange(max(1, parts.count()), "path", "start")
+
+
+def _salvaged(max_record_bytes: int, path: str, start: int, stop: int | None) -> Iterator[Record | Gap]:
+    system, name = _file_system(path)
+    with system.open_input_file(name) as file:
+        yield from salvage(io.BufferedReader(file, _BUFFER_BYTES), file.size(), max_record_bytes, start, stop)
+
+
 def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
     """Add the id of the ``original`` that a page revisits. Only digests are grouped, never payloads."""
     payload = F.coalesce("html", F.lit("")).cast("binary")

@@ -58,20 +58,23 @@ def gzip_member(record: bytes, level: int) -> bytes:
     return packer.compress(record) + packer.flush()
 
 
-def salvage(file: BinaryIO, size: int, max_record_bytes: int, inflate: bool = True) -> Iterator[Record | Gap]:
+def salvage(
+    file: BinaryIO, size: int, max_record_bytes: int, start: int = 0, stop: int | None = None, inflate: bool = True
+) -> Iterator[Record | Gap]:
     """Account for every byte of a seekable file, plain or gzipped, as a valid record or a quarantined gap.
 
     After a failed check, reading resumes at the next gzip member or version line that passes all checks. The
-    search starts one byte on, and never trusts a length that a damaged record states.
+    search starts one byte on, and never trusts a length that a damaged record states. Only what begins from
+    ``start`` up to ``stop`` is read, but a record that begins there is read to its end.
     """
-    at, gap = 0, None
-    while at < size:
+    at, gap, stop = start, None, size if stop is None else min(stop, size)
+    while at < stop:
         file.seek(at)
         gzipped = inflate and file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
         try:
             found = _member(file, at, max_record_bytes) if gzipped else [_record(file, at, size, max_record_bytes)]
         except Damage as damage:
-            resume = _next_start(file, at + 1, size)
+            resume = _next_start(file, at + 1, stop)
             at, gap = resume, gap._replace(end=resume) if gap else Gap(at, resume, str(damage))
             continue
         yield from [gap, *found] if gap else found
@@ -147,10 +150,10 @@ def _digest_holds(labelled: str, block: bytes) -> bool:
     return stated == digest.hex() or stated.rstrip("=") == base64.b32encode(digest).decode().lower().rstrip("=")
 
 
-def _next_start(file: BinaryIO, at: int, size: int) -> int:
-    for start in range(at, size, _READ_BYTES):
+def _next_start(file: BinaryIO, at: int, stop: int) -> int:
+    for start in range(at, stop, _READ_BYTES):
         file.seek(start)
         match = _ANY_START.search(file.read(_READ_BYTES + _START_BYTES))
         if match:
             return start + match.start()
-    return size
+    return stop
