@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import documents, in_order, odd_rows, save_tables, with_clashing_columns
 from tests.support import rows_of
 from tillroll.llm.queries import secret_findings
-from tillroll.llm.secret_scan import find_secrets, peak_entropy
+from tillroll.llm.secret_scan import find_secrets, peak_entropy, redact_secrets
 
 ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 RULES = {"assign": (ASSIGNMENT, 2, 12), "access": ("AKIA[A-Z0-9]+", 0, 18), "hex": ("[0-9a-f]+", 0, 16)}
@@ -90,5 +90,17 @@ def test_entropy_adds_spans_unless_the_allow_list_knows_the_string(spark):
     assert all(spans for _, spans in rows_of(find_secrets(corpus, allow_list=()))[-2:])
 
 
+def test_redaction_merges_overlaps_and_changes_nothing_else(spark):
+    redacted = {
+        f"😀 token = {RANDOM_KEY} é {RANDOM_KEY}.": "😀 <SECRET> é <SECRET>.",
+        "AKIA" + "A" * 14 + "f" * 16: "<SECRET>",
+        "é ffffffffffffffff" * 3000: "é <SECRET>" * 3000,
+    }
+    corpus = with_clashing_columns(documents(spark, [*enumerate(redacted), *odd_rows()]))
+    found = redact_secrets(corpus)
+    assert rows_of(found) == [(key, redacted.get(text, text), *rest) for key, text, *rest in rows_of(corpus)]
+    assert not re.search("Python|Arrow|Pandas|Exchange", found._jdf.queryExecution().executedPlan().toString())
+
+
 def test_no_documents(spark):
-    assert find_secrets(documents(spark, [])).isEmpty()
+    assert find_secrets(documents(spark, [])).isEmpty() and redact_secrets(documents(spark, [])).isEmpty()

@@ -22,3 +22,27 @@ def running_totals(numbers: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(own)).cast("int")), own, add_earlier)
 
     return let(numbers, all_levels)
+
+
+def merged_spans(spans: Column) -> Column:
+    """The maximal spans, in order, that an array of ``start`` and exclusive ``end`` covers.
+
+    With starts and ends sorted apart, a place lies outside all spans just where one end comes before the next start.
+    """
+
+    def merged(bounds: Column) -> Column:
+        starts = F.filter(bounds.starts, lambda start, at: (at == 0) | (F.get(bounds.ends, at - 1) < start))
+        ends = F.filter(bounds.ends, lambda end, at: end < F.coalesce(F.get(bounds.starts, at + 1), end + 1))
+        return F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+
+    return let(F.struct(F.sort_array(spans.start).alias("starts"), F.sort_array(spans.end).alias("ends")), merged)
+
+
+def between_spans(items: Column, spans: Column) -> Column:
+    """The runs of ``items`` before, between and after ``spans``, which are in order and do not overlap."""
+
+    def runs(own: Column) -> Column:
+        starts, ends = F.array_prepend(spans.end, 0), F.array_append(spans.start, F.size(own))
+        return F.zip_with(starts, ends, lambda start, end: F.slice(own, start + 1, end - start))
+
+    return let(items, runs)

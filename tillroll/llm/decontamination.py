@@ -15,7 +15,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import let
+from tillroll.llm.arrays import between_spans, merged_spans
 from tillroll.llm.rows import document_key, match_documents
 from tillroll.sources.scratch import materialize, summarize
 
@@ -53,7 +53,7 @@ def benchmark_overlap(
     ]
     hits = reduce(DataFrame.union, map(materialize, scans[1:]), scans[0])
 
-    spans = _merged(F.collect_set("hit"))
+    spans = merged_spans(F.collect_set("hit"))
     item_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids"))))
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
     return (
@@ -77,12 +77,8 @@ def remove_benchmark_spans(documents: DataFrame, benchmark: DataFrame, window_wo
     overlap = benchmark_overlap(documents, benchmark, window_words).where("n_hit > 0")
     found = materialize(overlap.select(F.col("doc_id").alias("hit_id"), "key", "spans"))
     text, spans = F.col("text"), found["spans"]
-
-    def between_spans(words: Column) -> Column:
-        starts, ends = F.array_prepend(spans.end, 0), F.array_append(spans.start, F.size(words))
-        return F.flatten(F.zip_with(starts, ends, lambda start, end: F.slice(words, start + 1, end - start)))
-
-    kept = let(F.regexp_extract_all(text, F.lit(f"[^{_SEPARATORS}]+[{_SEPARATORS}]*"), 0), between_spans)
+    words = F.regexp_extract_all(text, F.lit(f"[^{_SEPARATORS}]+[{_SEPARATORS}]*"), 0)
+    kept = F.flatten(between_spans(words, spans))
     cut = F.concat(F.regexp_extract(text, f"^[{_SEPARATORS}]*", 0), F.array_join(kept, ""))
     cleaned = F.when(spans.isNull(), text).otherwise(cut)
     same = F.col("doc_id").eqNullSafe(found["hit_id"]) & (document_key() == found["key"])
@@ -90,20 +86,6 @@ def remove_benchmark_spans(documents: DataFrame, benchmark: DataFrame, window_wo
     return joined.drop(*(found[name] for name in found.columns))
 
 
-def _merged(hits: Column) -> Column:
-    """The maximal spans that ``hits`` cover.
-
-    With starts and ends sorted apart, a word lies outside all hits just where one end comes before the next start.
-    """
-
-    def spans(bounds: Column) -> Column:
-        starts = F.filter(bounds.starts, lambda start, at: (at == 0) | (F.get(bounds.ends, at - 1) < start))
-        ends = F.filter(bounds.ends, lambda end, at: end < F.coalesce(F.get(bounds.starts, at + 1), end + 1))
-        return F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
-
-    return let(F.struct(F.sort_array(hits.start).alias("starts"), F.sort_array(hits.end).alias("ends")), spans)
-
-
 def _words() -> Column:
     lowered = F.translate(F.coalesce("text", F.lit("")), ascii_uppercase, ascii_lowercase)
     return F.regexp_extract_all(lowered, F.lit(f"[^{_SEPARATORS}]+"), 0).alias("words")

@@ -1,4 +1,4 @@
-"""Finding credentials in text, with Spark's own functions only and without a shuffle.
+"""Finding and redacting credentials, with Spark's own functions only and without a shuffle.
 
 Fixed rules catch the well-known shapes. Beyond them, every long run of one character class is a candidate: a
 window slides over it, and the run is reported if the window's Shannon entropy ever reaches the class's threshold.
@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import let, running_totals
+from tillroll.llm.arrays import between_spans, let, merged_spans, running_totals
 
 
 class Rule(NamedTuple):
@@ -75,15 +75,28 @@ def find_secrets(
     Null and empty texts have no spans, and long texts are scanned in full. Every input row gives one row,
     repeated or without an id, so an empty table gives an empty result.
     """
-    text = F.coalesce("text", F.lit(""))
-    finders = [(rule.kind, rule.pattern, _long_enough(rule)) for rule in rules]
-    finders += [(each.kind, f"[{each.characters}]{{{each.window},}}", _random(each, allow_list)) for each in classes]
-    found = F.array(*(_spans(text, priority, *finder) for priority, finder in enumerate(finders)))
-    spans = F.transform(
-        F.sort_array(F.flatten(found.cast(f"array<{_SPANS}>"))),
-        lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))),
-    )
-    return documents.select("doc_id", spans.alias("spans"))
+    return documents.select("doc_id", _secret_spans(rules, classes, allow_list).alias("spans"))
+
+
+def redact_secrets(
+    documents: DataFrame,
+    rules: Sequence[Rule] = RULES,
+    classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
+    allow_list: Sequence[str] = ALLOW_LIST,
+    tag: str = "<SECRET>",
+) -> DataFrame:
+    """Replace each span of ``find_secrets`` in ``text`` by ``tag``. Spans that overlap or touch become one tag.
+
+    Every row and every other column stays, and a text without secrets, null or empty included, is unchanged.
+    """
+    text = F.col("text")
+
+    def tagged(spans: Column) -> Column:
+        kept = let(merged_spans(spans), lambda merged: between_spans(F.split(text, ""), merged))
+        joined = F.array_join(F.transform(kept, lambda characters: F.array_join(characters, "")), tag)
+        return F.when(F.size(spans) > 0, joined).otherwise(text)
+
+    return documents.withColumn("text", let(_secret_spans(rules, classes, allow_list), tagged))
 
 
 def peak_entropy(candidate: Column, window: int) -> Column:
@@ -125,6 +138,17 @@ def peak_entropy(candidate: Column, window: int) -> Column:
     return F.round(log2(window) - let(numbered, lowest_load) / window, 9)
 
 
+def _secret_spans(rules: Sequence[Rule], classes: Sequence[CharacterClass], allow_list: Sequence[str]) -> Column:
+    text = F.coalesce("text", F.lit(""))
+    finders = [(rule.kind, rule.pattern, _long_enough(rule)) for rule in rules]
+    finders += [(each.kind, f"[{each.characters}]{{{each.window},}}", _random(each, allow_list)) for each in classes]
+    found = F.array(*(_spans(text, priority, *finder) for priority, finder in enumerate(finders)))
+    return F.transform(
+        F.sort_array(F.flatten(found.cast(f"array<{_SPANS}>"))),
+        lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))),
+    )
+
+
 def _state(counts: Column, load: Column, lowest: Column) -> Column:
     return F.struct(counts.alias("counts"), load.alias("load"), lowest.alias("lowest"))
 
