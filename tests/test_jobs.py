@@ -10,9 +10,10 @@ from tests.awkward import awkward_tables
 from tests.support import at, checked_together, deliver, rows_of
 from tillroll import analyses, cli
 from tillroll.jobs import all_jobs, purpose
+from tillroll.loading import merge_staged_changes, retention
 from tillroll.plain_sql import plain_sql
 
-ALWAYS_REPORTING = ("publish_business_reports", "reports_after_delivery", "write_synthetic_shop")
+ALWAYS_REPORTING = ("publish_business_reports", "reports_after_delivery", "write_synthetic_shop", "load_deliveries")
 WITHOUT_SQL = {name: job for name, job in all_jobs().items() if not plain_sql(job) and name not in ALWAYS_REPORTING}
 
 
@@ -74,6 +75,28 @@ def test_a_job_that_keeps_tables_needs_an_output(run, tmp_path):
         run("upsert_orders", tmp_path)
 
 
+def test_a_backlog_of_deliveries_never_piles_up_versions(run, tmp_path, output, monkeypatch):
+    def versions():
+        return len(list(Path(output).glob("v*")))
+
+    def delivery(number, day, status):
+        change = (number, at(day), 1, 1, "2023-01-01", status, "US")
+        return deliver(tmp_path / f"delivery{number}", staged_orders=[change])
+
+    def merge(*arguments):
+        stored_before.append(versions())
+        return merge_staged_changes(*arguments)
+
+    stored_before = []
+    monkeypatch.setattr(retention, "merge_staged_changes", merge)
+    shop, empty = deliver(tmp_path / "shop", shop_order_items=[(1, 1, 1, 7, "1.00")]), deliver(tmp_path / "empty")
+    newer, older = delivery(1, "2024-01-03", "completed"), delivery(2, "2024-01-02", "processing")
+    report = run("load_deliveries", shop, newer, empty, older, "--output", output).replace(" ", "")
+    assert all(row in report for row in ("|1|orders|1|1|0|", "|2|orders|1|0|0|", "|3|orders|1|0|1|"))
+    assert (stored_before, versions()) == ([0, 1, 1], 1)
+    assert "|2023-01|1|7.0|" in run("monthly_revenue", output).replace(" ", "")
+
+
 def test_a_report_sees_all_rows_of_upserted_tables(run, tmp_path):
     def staged(number, **rows):
         changes = {name: [(number, at("2024-01-01"), *row)] for name, row in rows.items()}

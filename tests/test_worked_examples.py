@@ -369,21 +369,6 @@ EXAMPLES = {
         ),
         [(3, 1, 1, 3.0), (4, 1, 1, 3.0)],
     ),
-    loading.expire_shop_versions: (
-        {
-            "staged_returns": [
-                (3, NOON, 1, 1, "newer", DAY),
-                (-2, at("2024-01-01"), 1, 1, "older", DAY),
-                (5, NOON, 2, 1, "", DAY),
-            ]
-        },
-        [
-            *((version, table.name, 0, 0, 0) for version in (1, 2, 3) for table in TABLES if table.name != "returns"),
-            (1, "returns", 1, 1, 0),
-            (2, "returns", 1, 0, 0),
-            (3, "returns", 2, 1, 2),
-        ],
-    ),
     loading.margin_at_historical_cost: (
         shop(
             staged_products=[

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from datetime import date
 from itertools import chain
+from typing import get_origin
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -77,7 +78,8 @@ def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
     for parameter in parameters:
         flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
         if default is parameter.empty:
-            command.add_argument(parameter.name, help="a folder of tables")
+            several = get_origin(parameter.annotation) is Sequence
+            command.add_argument(parameter.name, nargs="+" if several else None, help="a folder of tables")
         elif parameter.name == "output":
             command.add_argument(flag, required=True, help="the folder that keeps the job's tables")
         elif isinstance(default, Pace):

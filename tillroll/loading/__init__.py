@@ -12,7 +12,7 @@ from tillroll.loading.generate import (
 from tillroll.loading.history import customer_history, margin_at_historical_cost
 from tillroll.loading.refresh import refresh_monthly_revenue
 from tillroll.loading.repair import repair_shop_tables
-from tillroll.loading.retention import expire_shop_versions, expire_versions
+from tillroll.loading.retention import expire_versions, load_deliveries
 from tillroll.loading.tables import (
     conform_schema,
     merge_staged_changes,
@@ -29,7 +29,7 @@ __all__ = [
     "rebuild_shop_tables",
     "merge_staged_changes",
     "repair_shop_tables",
-    "expire_shop_versions",
+    "load_deliveries",
     "expire_versions",
     "upsert_orders",
     "upsert_order_items",

@@ -1,5 +1,7 @@
 """Freeing the storage of versions that newer ones have replaced."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,23 +25,23 @@ def expire_versions(spark: SparkSession, output: str, keep: int = 1) -> DataFram
     return spark.createDataFrame(rows, "version long, folder string, removed boolean")
 
 
-def expire_shop_versions(
-    spark: SparkSession, source: Source, output: str | None = None, deliveries: int = 3, keep: int = 1
+def load_deliveries(
+    spark: SparkSession, source: Source, deliveries: Sequence[Source], output: str | None = None, keep: int = 1
 ) -> DataFrame:
-    """Load the staged rows as successive deliveries, and drop the copies of the five tables that they supersede.
+    """Load successive deliveries, and drop the copies of the five tables that they supersede.
 
-    The remainder of ``change_id`` picks a row's delivery, and each is merged into the version before it. Gives
-    each version's ``row_count`` per table, its ``rows_changed``, and the ``rows_left`` in storage after the drop.
+    Each delivery is merged into the version before it, an empty one too. Versions expire after every load, so
+    this run never stores more than ``keep + 1`` of its own. Gives each version's ``row_count`` per table, its
+    ``rows_changed``, and the ``rows_left`` in storage at the end.
     """
-    shop, output = open_shop(spark, source), output or scratch_path(spark)
-    current, loads = shop, []
-    for turn in range(deliveries):
-        is_due = F.pmod("change_id", F.lit(deliveries)) == turn
-        delivery = Shop(spark, **{table.staged_name: shop.staged(table).where(is_due) for table in TABLES})
+    if not deliveries or keep < 1:
+        raise ValueError("At least one delivery must be given, and one version kept")
+    current, output, loads = open_shop(spark, source), output or scratch_path(spark), []
+    for delivery in deliveries:
         report = materialize(merge_staged_changes(spark, current, output, delivery))
         loads.append((report, newest_version(spark, output)))
         current = Shop(spark, output)
-    expire_versions(spark, output, keep)
+        expire_versions(spark, output, keep)
     return union_all(
         report.select(
             F.lit(number).cast(INTEGER).alias("version"),
