@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import between_spans, merged_spans
 from tillroll.llm.rows import document_key, match_documents
+from tillroll.llm.sieve import sift
 from tillroll.sources.scratch import materialize, summarize
 
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
@@ -82,8 +83,9 @@ def remove_benchmark_spans(documents: DataFrame, benchmark: DataFrame, window_wo
     cut = F.concat(F.regexp_extract(text, f"^[{_SEPARATORS}]*", 0), F.array_join(kept, ""))
     cleaned = F.when(spans.isNull(), text).otherwise(cut)
     same = F.col("doc_id").eqNullSafe(found["hit_id"]) & (document_key() == found["key"])
-    joined = documents.join(found, same, "left").withColumn("text", cleaned)
-    return joined.drop(*(found[name] for name in found.columns))
+    suspects, cleared = sift(documents, found.select(F.col("hit_id").alias("doc_id")), "doc_id", found.count())
+    joined = suspects.join(found, same, "left").withColumn("text", cleaned)
+    return joined.drop(*(found[name] for name in found.columns)).union(cleared)
 
 
 def _words() -> Column:

@@ -138,7 +138,7 @@ _CARD_LAYOUT = re.compile(r"(?:\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5})
 _CARD_ISSUER = re.compile("2[2-7]|3[4-7]|4|5[1-5]|6[025]")
 _DIGITS_GO_ON = re.compile("[0-9][ -][0-9]")
 _NAMES_PERSON = re.compile(
-    r"/(?:~|@|(?:users?|profiles?|members?|people)/)\w|[?&](?:user(?:name|_?id)?|uid|e?mail|phone)=[\w%+]", re.IGNORECASE
+    r"(?i)/(?:~|@|(?:users?|profiles?|members?|people)/)\w|[?&](?:user(?:name|_?id)?|uid|e?mail|phone)=[\w%+]"
 )
 _AFTER_CUE = re.compile(r"(?:[ _-]?(?:number|no|nr|id)\b)?[ .:#=\"']{1,4}(?:is )?", re.IGNORECASE)
 _LONGEST_IBAN = 34

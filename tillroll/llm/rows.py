@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import broadcast_if_few
+from tillroll.llm.sieve import sift
+from tillroll.operators import joins
 
 _DRAWS = 1 << 62
 
@@ -21,11 +22,16 @@ def document_key() -> Column:
 def match_documents(documents: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     """Keep (``semi``) or remove (``anti``) the documents that a written table names by ``doc_id`` and ``key``.
 
-    While the list is short no text is shuffled.
+    While the list is short no text is shuffled, and beyond that only the texts that a sieve of its ids holds back.
     """
+    count = listed.count()
     names = listed.select(F.col("doc_id").alias("listed_id"), F.col("key").alias("listed_key"))
     same = F.col("doc_id").eqNullSafe(names["listed_id"]) & (document_key() == names["listed_key"])
-    return documents.join(broadcast_if_few(names, listed.count()), same, how)
+    if count <= joins.BROADCAST_ROWS:
+        return documents.join(F.broadcast(names), same, how)
+    suspects, cleared = sift(documents, listed, "doc_id", count)
+    matched = suspects.join(names, same, how)
+    return matched.union(cleared) if how == "anti" else matched
 
 
 def bounded_sample(rows: DataFrame, key: str, size: int, total: int, seed: int = 0) -> DataFrame:
