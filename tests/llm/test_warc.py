@@ -11,7 +11,7 @@ from random import Random
 import pytest
 
 from tests.llm.corpus import in_order, prose, save_tables, with_clashing_columns
-from tests.support import assert_matches_sql, rows_of
+from tests.support import as_on_a_cluster, assert_matches_sql, rows_of
 from tillroll.llm.queries import archived_pages
 from tillroll.llm.warc import list_archives, read_archives, write_archives
 from tillroll.llm.warc_records import Gap, Record, gzip_member, record_bytes, salvage
@@ -101,6 +101,8 @@ def test_pages_come_back_with_their_revisits_resolved(spark, tmp_path):
     found = archived_pages(spark, folder)
     assert in_order(rows_of(found)) == in_order(expected)
     assert_matches_sql(found, archived_pages, folder)
+    with as_on_a_cluster(spark):
+        assert in_order(rows_of(archived_pages(spark, folder))) == in_order(expected)
 
 
 def test_the_sample_agrees_with_plain_sql(spark, data_dir):

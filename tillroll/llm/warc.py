@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tillroll.llm.sieve import sift
 from tillroll.llm.tasks import ship_library
 from tillroll.llm.warc_records import Gap, Record, gzip_member, record_bytes, salvage
-from tillroll.operators.joins import broadcast_if_few
+from tillroll.operators import joins
 from tillroll.sources.files import Location
 from tillroll.sources.scratch import materialize, write_and_read
 
@@ -37,6 +38,8 @@ _URL_PUNCTUATION = "!#$%&'()*+,/:;=?@[]"
 _BUFFER_BYTES = 1 << 20
 _BATCH_BYTES = 8 << 20
 _BATCH_ROWS = 2048
+#: A row with a digest is as large as this many rows of a few integers.
+_DIGEST_ROW_WEIGHT = 4
 
 
 def write_archives(
@@ -169,19 +172,34 @@ def _salvaged(max_record_bytes: int, path: str, start: int, stop: int | None) ->
 
 
 def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
-    """Add the id of the ``original`` that a page revisits. Only digests are grouped, never payloads."""
-    payload = F.coalesce("html", F.lit("")).cast("binary")
-    rows = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"))
-    rows = rows.withColumn("digest", F.sha2("payload", 256))
+    """Add the id of the ``original`` that a page revisits. Only digests are grouped, never payloads.
+
+    Once the repeated digests are too many to broadcast, only the pages that a sieve holds back are shuffled.
+    """
+    html = F.coalesce("html", F.lit(""))
+    rows = pages.select(
+        F.col("page_id").cast("long"),
+        "url",
+        html.cast("binary").alias("payload"),
+        F.sha2(html.cast("binary"), 256).alias("digest"),
+        F.xxhash64(html).alias("quick_hash"),
+    )
+    content = ["digest", "quick_hash"]
     repeated = materialize(
         rows.where(F.length("payload") >= min_bytes)
-        .groupBy("digest")
+        .groupBy(content)
         .agg(F.min("page_id").alias("original"), F.max("page_id").alias("last"))
         .where("original < last")
         .drop("last")
     )
-    joined = rows.join(broadcast_if_few(repeated, 4 * repeated.count()), "digest", "left")
-    return joined.withColumn("original", F.when(F.col("original") < F.col("page_id"), F.col("original")))
+    count = repeated.count()
+    if _DIGEST_ROW_WEIGHT * count <= joins.BROADCAST_ROWS:
+        joined = rows.join(F.broadcast(repeated), content, "left")
+    else:
+        suspects, cleared = sift(rows, repeated, "quick_hash", count)
+        joined = suspects.join(repeated, content, "left").unionByName(cleared, allowMissingColumns=True)
+    earlier = F.when(F.col("original") < F.col("page_id"), F.col("original"))
+    return joined.drop("quick_hash").withColumn("original", earlier)
 
 
 def _page_record(
