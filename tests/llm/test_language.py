@@ -3,12 +3,13 @@
 from collections import Counter
 from functools import cache
 from math import log2
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import SYLLABLES, documents, odd_rows, prose, with_clashing_columns
+from tests.llm.corpus import SYLLABLES, documents, in_order, odd_rows, prose, with_clashing_columns
 from tests.support import rows_of
 from tillroll.llm.char_model import CODE_TYPE, cross_entropies, probabilities
 from tillroll.llm.language import LanguageIdentifier, fit_language_identifier, identify_languages
@@ -62,11 +63,24 @@ def test_cross_entropies_are_those_of_interpolated_kneser_ney(identifier):
         assert cross_entropies([model], texts, ORDER)[0][:, 0] == pytest.approx(expected)
 
 
-def test_a_pruned_model_is_bounded_and_still_a_distribution(spark):
-    pruned = fit_language_identifier(examples(spark, TRAINING), max_grams=300)
-    assert 100 < sum(len(model.shares.keys) for model in pruned.models.values()) <= 300
+def test_a_model_is_a_distribution(identifier):
     grams = np.array([[*map(ord, " ka"), code] for code in range(1, 2**17 + 1)], CODE_TYPE)
-    assert probabilities(list(pruned.models.values()), grams).sum(axis=1) == pytest.approx([1, 1, 1])
+    assert probabilities(list(identifier.models.values()), grams).sum(axis=1) == pytest.approx([1, 1, 1])
+
+
+@pytest.mark.parametrize("max_grams", [1, 300])
+def test_a_tiny_bound_loads_little_and_changes_no_result(spark, identifier, max_grams):
+    texts = [prose(seed, 40, lang) for lang in SYLLABLES for seed in range(100, 110)]
+    texts += ["Nothing of this was ever learned 中", "\u0301", prose(902, words=200_000), "ta ta"]
+    corpus = documents(spark, [*enumerate(texts), (0, texts[0]), *odd_rows()])
+    with patch.object(spark.sparkContext, "broadcast", wraps=spark.sparkContext.broadcast) as broadcast:
+        bounded = fit_language_identifier(examples(spark, TRAINING), max_grams=max_grams)
+        found = in_order(rows_of(identify_languages(with_clashing_columns(corpus), bounded)))
+    expected = in_order(rows_of(identify_languages(corpus, identifier)))
+    assert bounded.limits == identifier.limits
+    assert found == [pytest.approx(row, abs=1e-8) for row in expected]
+    assert max(call.args[0].bits.size for call in broadcast.call_args_list) <= max_grams
+    assert bounded.identify(texts[:2]).to_pylist() == identifier.identify(texts[:2]).to_pylist()
 
 
 def test_unseen_texts_are_identified_and_foreign_ones_rejected(spark, identifier):

@@ -14,7 +14,7 @@ CODE_TYPE = np.dtype("<u4")
 
 _SPACE = ord(" ")
 #: Below the unigrams lies a uniform distribution over about as many characters as there are letters.
-_UNSEEN = 2.0**-17
+UNSEEN = 2.0**-17
 _POSITIONS_AT_ONCE = 1 << 20
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -51,6 +51,13 @@ class CharacterModel(NamedTuple):
         return cls(HashArray(hashes[order], shares[order]), HashArray(context_keys, left_over))
 
 
+class GramCosts(NamedTuple):
+    """The sorted hashes of some n-grams, and the bits that each (rows) costs under each model (columns)."""
+
+    keys: np.ndarray
+    bits: np.ndarray
+
+
 class GramBlock(NamedTuple):
     """A stretch of text as its ``distinct`` n-grams and, per position, the number of the one that ends there."""
 
@@ -67,9 +74,15 @@ def gram_hashes(codes: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def gram_column(grams: np.ndarray) -> pa.Array:
+    """Rows of code points as a binary column."""
+    gram_type = pa.binary(grams.shape[1] * CODE_TYPE.itemsize)
+    return pa.Array.from_buffers(gram_type, len(grams), [None, pa.py_buffer(grams.tobytes())]).cast(pa.binary())
+
+
 def probabilities(models: Sequence[CharacterModel], grams: np.ndarray) -> np.ndarray:
     """For each model and n-gram, the probability of the last character after the others."""
-    result = np.full((len(models), len(grams)), _UNSEEN)
+    result = np.full((len(models), len(grams)), UNSEEN)
     for first in reversed(range(grams.shape[1])):
         hashes, example, gram_of = np.unique(gram_hashes(grams[:, first:]), return_index=True, return_inverse=True)
         contexts, context_of = np.unique(gram_hashes(grams[example, first:-1]), return_inverse=True)
@@ -79,6 +92,10 @@ def probabilities(models: Sequence[CharacterModel], grams: np.ndarray) -> np.nda
     return result
 
 
+def have_letters(texts: list[str]) -> np.ndarray:
+    return np.array([any(map(str.isalpha, text)) for text in texts], bool)
+
+
 def count_grams(texts: list[str], order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The n-grams of ``texts`` and their counts, block by block."""
     for block in _blocks(_spelled(texts, order)[0], order):
@@ -92,14 +109,41 @@ def cross_entropies(models: Sequence[CharacterModel], texts: list[str], order: i
     bits, done = np.zeros((len(texts), len(models))), 0
     for block in _blocks(codes, order):
         costs = -np.log2(probabilities(models, block.distinct)) * _is_real(block.distinct)
-        within = slice(np.searchsorted(firsts, done, "right") - 1, np.searchsorted(firsts, done + len(block.numbers)))
-        for column, cost in enumerate(costs):
-            bits[within, column] += np.add.reduceat(cost[block.numbers], np.maximum(firsts[within] - done, 0))
+        _add_bits(bits, costs, block, firsts - done)
         done += len(block.numbers)
     characters = np.diff(firsts, append=len(codes)) - order
     return (bits / np.maximum(characters, 1)[:, None]).round(9), characters
 
 
+def known_bits(known: GramCosts, texts: list[str], order: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Per text: the bits of its ``known`` n-grams, its characters, and each other ``gram`` with its ``times``."""
+    codes, firsts = _spelled(texts, order)
+    bits, done, owners, others = np.zeros((len(texts), known.bits.shape[1])), 0, [], []
+    for block in _blocks(codes, order):
+        hashes, costs = gram_hashes(block.distinct), np.zeros((bits.shape[1], len(block.distinct)))
+        places = np.searchsorted(known.keys, hashes)
+        found = np.searchsorted(known.keys, hashes, "right") > places
+        costs[:, found] = known.bits[places[found]].T
+        _add_bits(bits, costs, block, firsts - done)
+
+        left = np.flatnonzero((_is_real(block.distinct) & ~found)[block.numbers])
+        owner = np.searchsorted(firsts, done + left, "right") - 1
+        pairs, times = np.unique(owner * len(hashes) + block.numbers[left], return_counts=True)
+        owners.append(pairs // len(hashes))
+        grams = gram_column(block.distinct[pairs % len(hashes)])
+        others.append(pa.StructArray.from_arrays([grams, times], ["gram", "times"]))
+        done += len(block.numbers)
+    offsets = np.searchsorted(np.concatenate(owners), np.arange(len(texts) + 1)).astype(np.int32)
+    return bits, np.diff(firsts, append=len(codes)) - order, pa.ListArray.from_arrays(offsets, pa.concat_arrays(others))
+
+
+def _add_bits(bits: np.ndarray, costs: np.ndarray, block: GramBlock, firsts: np.ndarray) -> None:
+    """Add the ``costs`` of a block's n-grams to their texts, whose ``firsts`` count from the start of the block."""
+    within = slice(np.searchsorted(firsts, 0, "right") - 1, np.searchsorted(firsts, len(block.numbers)))
+    for column, cost in enumerate(costs):
+        bits[within, column] += np.add.reduceat(cost[block.numbers], np.maximum(firsts[within], 0))
+
+
 def _spelled(texts: list[str], order: int) -> tuple[np.ndarray, np.ndarray]:
     """The texts as lower-case words with a space after each, every text led by ``order`` spaces; and their starts."""
     joined = "".join(f"{' ' * order}{text} " for text in texts)

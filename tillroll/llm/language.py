@@ -2,7 +2,8 @@
 
 Each language gets an interpolated Kneser-Ney model, counted over all of its training text. A text belongs to the
 language under which it has the lowest cross-entropy per character, and is rejected if even that is higher than
-texts of the language usually get. Tasks count their own n-grams, so only counts are shuffled.
+texts of the language usually get. Tasks count their own n-grams, so only counts are shuffled. Models
+that are too large to broadcast stay in a table, and give the same results from there.
 """
 
 from collections.abc import Iterator
@@ -14,9 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.char_model import CODE_TYPE, CharacterModel, count_grams, cross_entropies
+from tillroll.llm.char_model import CODE_TYPE, CharacterModel, count_grams, cross_entropies, gram_column, have_letters
 from tillroll.llm.rows import readable_text
-from tillroll.llm.tasks import ship_library, text_slices
+from tillroll.llm.stored_models import StoredModels, with_cross_entropies
+from tillroll.llm.tasks import matrix, ship_library, text_slices
+from tillroll.operators.groups import union_all
 from tillroll.operators.joins import broadcast_if_few
 from tillroll.sources.scratch import materialize
 
@@ -25,32 +28,27 @@ UNDETERMINED = "und"
 _WHOLE = 2
 _COUNTS_HELD = 1 << 20
 _STEPS_PER_BIT = 100
+_FOUND = "struct<lang_pred:string,score:double,cross_entropy:double,rejected:boolean>"
+
+Models = dict[str, CharacterModel] | StoredModels
 
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A model per language, by name, and the cross-entropies above which a text is rejected."""
+    """A model per language, loaded by name or stored, and the cross-entropies above which a text is rejected."""
 
     order: int
-    models: dict[str, CharacterModel]
+    models: Models
     limits: dict[str, float]
 
     def identify(self, texts: list[str]) -> pa.StructArray:
+        if isinstance(self.models, StoredModels):
+            rows = self.models.shares.sparkSession.createDataFrame(enumerate(texts), "doc_id long, text string")
+            found = identify_languages(rows, self).orderBy("doc_id").drop("doc_id")
+            return found.toArrow().to_struct_array().combine_chunks()
         names = sorted(self.models)
         bits, characters = cross_entropies([self.models[name] for name in names], texts, self.order)
-        known = np.array([bool(names) and any(map(str.isalpha, text)) for text in texts])
-        lowest = bits.min(axis=1, initial=np.inf)
-        best = np.where(known, bits.argmin(axis=1) if names else 0, len(names))
-        # Characters are far from independent, so the evidence counts with the root of their number.
-        odds = np.exp2((lowest[:, None] - bits) * np.sqrt(characters)[:, None]).sum(axis=1)
-        limits = np.array([*(self.limits.get(name, np.inf) for name in names), -np.inf])
-        columns = {
-            "lang_pred": pa.array([*names, UNDETERMINED]).take(best),
-            "score": pa.array(np.divide(1, odds, out=np.zeros(len(texts)), where=known).round(6)),
-            "cross_entropy": pa.array(lowest, mask=~known),
-            "rejected": pa.array(lowest > limits[best]),
-        }
-        return pa.record_batch(columns).to_struct_array()
+        return _best_languages(names, self.limits, bits, characters, have_letters(texts) & bool(names))
 
 
 def fit_language_identifier(
@@ -60,8 +58,8 @@ def fit_language_identifier(
 
     Rejection is calibrated on unseen text: each half of the examples is scored by models of the other half, and
     a language's limit admits ``accepted_share`` of its texts. A language found in one half only has no limit.
-    ``max_grams`` bounds the broadcast. Beyond it the n-grams that are rarest within their language are pruned,
-    and their probability passes to the shorter contexts.
+    Every n-gram is kept. ``max_grams`` bounds only how many are loaded at once, over all languages: the rarer
+    ones of a larger model are joined from a table, which is slower and changes no result.
 
     Rows with a null ``lang`` or without letters teach nothing, and repeated rows count each time. Without any
     example the identifier calls every text undetermined.
@@ -72,8 +70,8 @@ def fit_language_identifier(
     halved = examples.where(F.col("lang").isNotNull()).select(
         F.pmod(F.xxhash64("text"), F.lit(2)).alias("part"), F.col("lang").cast("string"), readable_text()
     )
-    shares = _discounted_shares(_gram_counts(halved, order), order, max_grams)
-    first, second, whole = (_load_models(shares.where(F.col("part") == part)) for part in (0, 1, _WHOLE))
+    shares = _discounted_shares(_gram_counts(halved, order), order)
+    first, second, whole = (_models(shares.where(F.col("part") == part), max_grams) for part in (0, 1, _WHOLE))
     return LanguageIdentifier(order, whole, _limits(halved, [second, first], order, accepted_share))
 
 
@@ -87,15 +85,47 @@ def identify_languages(documents: DataFrame, identifier: LanguageIdentifier) ->
     name. Every row gives one row, repeated or without an id, so an empty table gives an empty result.
     """
     ship_library(documents.sparkSession)
+    if isinstance(identifier.models, StoredModels):
+        return _identify_by_stored(documents, identifier)
     shared = documents.sparkSession.sparkContext.broadcast(identifier)
 
-    @F.arrow_udf("struct<lang_pred:string,score:double,cross_entropy:double,rejected:boolean>")
+    @F.arrow_udf(_FOUND)
     def language(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([shared.value.identify(run.to_pylist()) for run in text_slices(texts)])
 
     return documents.select("doc_id", language(readable_text()).alias("found")).select("doc_id", "found.*")
 
 
+def _identify_by_stored(documents: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
+    names, limits = identifier.models.names, identifier.limits
+
+    @F.arrow_udf(_FOUND)
+    def language(bits: pa.Array, characters: pa.Array, lettered: pa.Array) -> pa.Array:
+        return _best_languages(names, limits, matrix(bits), characters.to_numpy(), np.asarray(lettered))
+
+    texts = documents.select("doc_id", readable_text())
+    scored = with_cross_entropies(texts, "doc_id", identifier.models, identifier.order)
+    return scored.select("doc_id", language("bits", "characters", "lettered").alias("found")).select("doc_id", "found.*")
+
+
+def _best_languages(
+    names: list[str], limits: dict[str, float], bits: np.ndarray, characters: np.ndarray, known: np.ndarray
+) -> pa.StructArray:
+    """Judge texts by their ``bits`` under each language. Those that are not ``known`` to have a letter get none."""
+    lowest = bits.min(axis=1, initial=np.inf)
+    best = np.where(known, bits.argmin(axis=1) if names else 0, len(names))
+    # Characters are far from independent, so the evidence counts with the root of their number.
+    odds = np.exp2((lowest[:, None] - bits) * np.sqrt(characters)[:, None]).sum(axis=1)
+    highest = np.array([*(limits.get(name, np.inf) for name in names), -np.inf])
+    columns = {
+        "lang_pred": pa.array([*names, UNDETERMINED]).take(best),
+        "score": pa.array(np.divide(1, odds, out=np.zeros(len(bits)), where=known).round(6)),
+        "cross_entropy": pa.array(lowest, mask=~known),
+        "rejected": pa.array(lowest > highest[best]),
+    }
+    return pa.record_batch(columns).to_struct_array()
+
+
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, str, list[str]]]:
     for batch in batches:
         places = pa.table({"part": batch["part"], "lang": batch["lang"], "row": np.arange(len(batch))})
@@ -106,7 +136,6 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, str,
 
 def _gram_counts(halved: DataFrame, order: int) -> DataFrame:
     """How often each longest n-gram occurs per language, in each half and in the whole."""
-    gram_type = pa.binary(order * CODE_TYPE.itemsize)
 
     def merged(held: list[pa.Table]) -> list[pa.RecordBatch]:
         table = pa.concat_tables(held).group_by(["part", "lang", "gram"], use_threads=False).aggregate([("n", "sum")])
@@ -116,9 +145,8 @@ def _gram_counts(halved: DataFrame, order: int) -> DataFrame:
         held: list[pa.Table] = []
         for part, lang, texts in _by_language(batches):
             for grams, counts in count_grams(texts, order):
-                packed = pa.Array.from_buffers(gram_type, len(grams), [None, pa.py_buffer(grams)])
                 keys = {"part": pa.repeat(part, len(grams)), "lang": pa.repeat(lang, len(grams))}
-                held.append(pa.table({**keys, "gram": packed.cast(pa.binary()), "n": counts}))
+                held.append(pa.table({**keys, "gram": gram_column(grams), "n": counts}))
             if sum(map(len, held)) > _COUNTS_HELD:
                 yield from merged(held)
                 held = []
@@ -131,8 +159,8 @@ def _gram_counts(halved: DataFrame, order: int) -> DataFrame:
     return halves.union(materialize(whole))
 
 
-def _discounted_shares(longest: DataFrame, order: int, max_grams: int) -> DataFrame:
-    """Each kept n-gram's ``share``: its count less the discount, over the total count of its context.
+def _discounted_shares(longest: DataFrame, order: int) -> DataFrame:
+    """Each n-gram's ``share``: its count less the discount, over the total count of its context.
 
     As Kneser and Ney have it, a shorter n-gram counts the different characters seen before it. The discount of
     an order is n1 / (n1 + 2 n2), from how many of its n-grams count one and two, both raised by one.
@@ -147,42 +175,52 @@ def _discounted_shares(longest: DataFrame, order: int, max_grams: int) -> DataFr
     )
     grams = materialize(longest.union(shorter).withColumn("size", F.length(gram)))
     once, twice = (1 + F.count_if(F.col("n") == times) for times in (1, 2))
-    orders = grams.groupBy(*model, "size").agg((once / (once + 2 * twice)).alias("discount"), F.sum("n").alias("all"))
-    orders = materialize(orders)
+    orders = materialize(grams.groupBy(*model, "size").agg((once / (once + 2 * twice)).alias("discount")))
     context = Window.partitionBy(*model, F.substring(gram, 1, F.col("size") - width))
-    shares = materialize(
-        grams.join(broadcast_if_few(orders, orders.count()), [*model, "size"]).select(
-            *model,
-            "gram",
-            ((F.col("n") - F.col("discount")) / F.sum("n").over(context)).alias("share"),
-            F.floor(_STEPS_PER_BIT * F.log2(F.col("all") / F.col("n"))).alias("rarity"),
-        )
-    )
-    up_to = F.sum("count").over(Window.partitionBy("part").orderBy("rarity"))
-    affordable = shares.groupBy("part", "rarity").count().withColumn("grams", up_to).where(F.col("grams") <= max_grams)
-    rarest = dict(affordable.groupBy("part").agg(F.max("rarity")).collect())
-    return shares.where(F.col("rarity") <= F.lit([rarest.get(part, -1) for part in range(_WHOLE + 1)])[F.col("part")])
+    share = ((F.col("n") - F.col("discount")) / F.sum("n").over(context)).alias("share")
+    discounted = grams.join(broadcast_if_few(orders, orders.count()), [*model, "size"])
+    return materialize(discounted.select(*model, "gram", share))
 
 
-def _load_models(shares: DataFrame) -> dict[str, CharacterModel]:
-    table = shares.select("lang", "gram", "share").toArrow()
+def _models(shares: DataFrame, max_grams: int) -> Models:
+    shares = shares.select("lang", "gram", "share")
+    if shares.count() > max_grams:
+        return StoredModels(shares, sorted(row.lang for row in shares.select("lang").distinct().collect()), max_grams)
+    table = shares.toArrow()
     own = ((lang, table.filter(pc.field("lang") == lang)) for lang in table["lang"].unique().to_pylist())
     return {lang: CharacterModel.from_shares(rows["gram"].to_pylist(), rows["share"].to_numpy()) for lang, rows in own}
 
 
-def _limits(halved: DataFrame, judges: list[dict[str, CharacterModel]], order: int, share: float) -> dict[str, float]:
+def _limits(halved: DataFrame, judges: list[Models], order: int, share: float) -> dict[str, float]:
     """Per language, the cross-entropy that ``share`` of its texts stay under, with each half's ``judges``."""
+    stored = {part: models for part, models in enumerate(judges) if isinstance(models, StoredModels)}
+    loaded = {part: models for part, models in enumerate(judges) if part not in stored}
+    judged = [_judged_by_stored(halved.where(F.col("part") == part), models, order) for part, models in stored.items()]
+    if loaded:
+        judged.append(_judged_by_loaded(halved, loaded, order))
+
+    language = Window.partitionBy("lang")
+    reached = F.sum("count").over(language.orderBy("bits")) / F.sum("count").over(language)
+    step = (F.ceil(F.col("bits") * _STEPS_PER_BIT) / _STEPS_PER_BIT).alias("bits")
+    histogram = union_all(judged).groupBy("lang", step).count()
+    admitting = histogram.withColumn("reached", reached).where(F.col("reached") >= share)
+    return dict(admitting.groupBy("lang").min("bits").collect())
+
+
+def _judged_by_loaded(halved: DataFrame, judges: dict[int, dict[str, CharacterModel]], order: int) -> DataFrame:
     shared = halved.sparkSession.sparkContext.broadcast(judges)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, lang, texts in _by_language(batches):
-            if lang in shared.value[part]:
+            if lang in shared.value.get(part, ()):
                 bits, characters = cross_entropies([shared.value[part][lang]], texts, order)
-                steps = np.ceil(bits[characters > 0, 0] * _STEPS_PER_BIT)
-                yield pa.record_batch({"lang": pa.repeat(lang, len(steps)), "bits": steps / _STEPS_PER_BIT})
+                own = bits[characters > 0, 0]
+                yield pa.record_batch({"lang": pa.repeat(lang, len(own)), "bits": own})
 
-    language = Window.partitionBy("lang")
-    reached = F.sum("count").over(language.orderBy("bits")) / F.sum("count").over(language)
-    histogram = halved.mapInArrow(judge, "lang string, bits double").groupBy("lang", "bits").count()
-    admitting = histogram.withColumn("reached", reached).where(F.col("reached") >= share)
-    return dict(admitting.groupBy("lang").min("bits").collect())
+    return halved.mapInArrow(judge, "lang string, bits double")
+
+
+def _judged_by_stored(half: DataFrame, judges: StoredModels, order: int) -> DataFrame:
+    scored = with_cross_entropies(half.where(F.col("lang").isin(judges.names)), "lang", judges, order)
+    own = F.element_at("bits", F.array_position(F.lit(judges.names), F.col("lang")).cast("int"))
+    return scored.where(F.col("characters") > 0).select("lang", own.alias("bits"))
