@@ -245,6 +245,16 @@ def test_every_linked_product_can_be_recommended_and_owning_everything_links_not
     assert [key for key, in rows_of(ranked)] == [11, 12, 13, 14, *range(100, 106), *range(100, 110)]
 
 
+def test_customers_who_bought_neither_product_do_not_remove_a_link(spark, tmp_path):
+    """Products 0 and 1 share just three buyers. Forty others each buy half of the products from 100 on."""
+    day = date(2023, 1, 1)
+    bought = [(0, 0)] + [(fan, product) for fan in (1, 2, 3) for product in (0, 1)]
+    bought += [(other, product) for other in range(10, 50) for product in range(100 + other % 2, 120, 2)]
+    bought += [(other, 100) for other in range(50, 150)]
+    offers = models.product_recommendations(spark, shop_of(tmp_path, [(who, day, what, 1) for who, what in bought]))
+    assert rows_of(offers.where("customer_id = 0 AND rank <= 2").orderBy("rank").select("product_id")) == [(100,), (1,)]
+
+
 @pytest.mark.parametrize("positives", [0, 1, 9])
 def test_a_model_is_fitted_whenever_both_outcomes_occur(spark, positives):
     examples = spark.range(5_000).withColumn("x", F.col("id") / 5_000)

@@ -13,12 +13,14 @@ from tillroll.operators.joins import join_many, join_parent
 from tillroll.operators.windows import RowNumber, sliced_window
 from tillroll.plans.products import with_product
 from tillroll.plans.sales import completed_lines, dated
-from tillroll.sources.scratch import materialize, summarize
+from tillroll.sources.scratch import materialize
 from tillroll.sources.shop import Shop, Source, open_shop
 
-# The model: two products are linked if they share this many buyers beyond chance, and this part of all their buyers.
+# The model: two products are linked if they share this many buyers, and this part of all their buyers.
 MIN_SHARED_BUYERS = 3
 MIN_BUYER_OVERLAP = Fraction(1, 20)
+# An account that owns this part of the catalogue stocks it rather than chooses from it, and is no evidence of a link.
+CATALOGUE_WIDE = Fraction(9, 10)
 
 # Imagined buyers who bought nothing else, which damp what a rarely bought product suggests.
 _PRIOR_BUYERS = 5
@@ -70,8 +72,7 @@ def _most_bought(history: DataFrame, customers: DataFrame, shop: Shop, count: in
     They lie within as many places of the chart as the customer has products, plus ``count``. The places are
     dealt out in pages, so that those of an account that owns most of the catalogue are spread over tasks.
     """
-    buyers = history.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    products = shop.products.select("product_id").join(buyers, "product_id", "left").fillna({"buyers": 0})
+    products = shop.products.select("product_id").join(_buyers(history), "product_id", "left").fillna({"buyers": 0})
     chart = sliced_window(products, order_by=["buyers"], descending=True, tie_break=["product_id"], place=RowNumber())
 
     last_place = F.col("products") + count
@@ -95,24 +96,28 @@ def _suggestions(history: DataFrame, customers: DataFrame, shop: Shop) -> DataFr
 def _neighbours(history: DataFrame, customers: DataFrame, shop: Shop) -> DataFrame:
     """A row for every ``source`` product and each product that its buyers choose more often than others do.
 
-    Chance is the buyers that two products would share if everybody chose their number of products at random.
-    An account that buys the whole catalogue adds one to it, and so links nothing.
+    Chance is judged per pair, from the two products' own buyers. A catalogue-wide account is left out of the counts
+    of just the products that it owns, so customers who bought neither product never remove a link.
 
     A neighbour's ``uplift`` is the buyers that it would gain if everybody behaved like this product's buyers.
     """
 
     def direction(source: str, target: str) -> Column:
-        buyers = F.col(f"groups_{target}")
         chance = F.col("shared") / (F.col(f"groups_{source}") + _PRIOR_BUYERS)
         return F.struct(
             F.col(f"item_{source}").alias("source"),
             F.col(f"item_{target}").alias("product_id"),
-            buyers.alias("buyers"),
-            (chance * customer_count - buyers).alias("uplift"),
+            (chance * customer_count - F.col(f"groups_{target}")).alias("uplift"),
         )
 
-    by_chance = F.zeroifnull(F.sum((F.col("products") / max(shop.products.count(), 1)) ** 2))
-    customer_count, shared_by_chance = summarize(customers, count=F.count("*"), shared=F.round(by_chance))
-    pairs = co_occurrences(history.toDF("group", "item"), MIN_SHARED_BUYERS + int(shared_by_chance), MIN_BUYER_OVERLAP)
+    part, whole = CATALOGUE_WIDE.as_integer_ratio()
+    wide = customers.where(F.col("products") * whole >= shop.products.count() * part)
+    choices = history if wide.isEmpty() else materialize(join_parent(history, wide, "customer_id", "left_anti"))
+    customer_count = customers.count()
+    pairs = co_occurrences(choices.toDF("group", "item"), MIN_SHARED_BUYERS, MIN_BUYER_OVERLAP)
     gains = pairs.select(F.inline(F.array(direction("a", "b"), direction("b", "a"))))
-    return materialize(gains.where(F.col("uplift") > 0))
+    return materialize(join_parent(gains.where(F.col("uplift") > 0), _buyers(history), "product_id"))
+
+
+def _buyers(history: DataFrame) -> DataFrame:
+    return history.groupBy("product_id").agg(F.count("*").alias("buyers"))
