@@ -5,7 +5,7 @@ from collections import Counter
 from hashlib import sha256
 from math import log2
 from random import Random
-from string import ascii_letters, digits
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import pytest
 from pyspark.sql import functions as F
@@ -90,6 +90,23 @@ def test_entropy_adds_spans_unless_the_allow_list_knows_the_string(spark):
     assert all(spans for _, spans in rows_of(find_secrets(corpus, allow_list=()))[-2:])
 
 
+def test_short_keys_and_keys_of_small_alphabets_are_found(spark):
+    """The keys are made up for the test, by drawing their characters at random."""
+    random = Random(8)
+    alphabets = [ascii_uppercase + "234567", ascii_lowercase + digits, ascii_letters + digits + "+/"]
+    cases = [(alphabet, *size) for alphabet in alphabets for size in ((16, 180), (24, 194), (32, 198))]
+    keys = [
+        (case, "".join(random.choices(alphabet, k=length)))
+        for case, (alphabet, length, _) in enumerate(cases)
+        for _ in range(200)
+    ]
+    names = ["release-2024-build7", "/usr/lib/python3", "Windows10Professional", "XMLHttpRequestUpload"]
+    found = rows_of(find_secrets(documents(spark, [*keys, (-1, " ".join(names))])))
+    whole = Counter((case, span["start"], span["end"]) for case, spans in found for span in spans)
+    assert all(least <= whole[case, 0, length] <= 200 for case, (_, length, least) in enumerate(cases))
+    assert dict(found)[-1] == []
+
+
 def test_redaction_merges_overlaps_and_changes_nothing_else(spark):
     redacted = {
         f"😀 token = {RANDOM_KEY} é {RANDOM_KEY}.": "😀 <SECRET> é <SECRET>.",

@@ -24,12 +24,18 @@ class Rule(NamedTuple):
 
 
 class CharacterClass(NamedTuple):
-    """A run of ``characters`` is a secret if some ``window`` of them carries at least ``min_bits`` each."""
+    """A run of ``characters`` is a secret if some ``window`` of them carries at least ``min_bits`` each.
+
+    A run in which the pattern ``unless`` is found is no candidate. A ``fallback`` class leaves out a run that an
+    earlier rule or class covers from the same start.
+    """
 
     kind: str
     characters: str
     window: int
     min_bits: float
+    fallback: bool = False
+    unless: str | None = None
 
 
 RULES = (
@@ -40,10 +46,17 @@ RULES = (
     Rule("hex", "[0-9a-f]{16,}", 16),
 )
 
+# A short window cannot tell a key from a name, a path or a version, so these are told by their one case or their words.
+_ONE_CASE_OR_WORDS = r"^([^A-Z]++|[^a-z]++|([A-Z]*+[a-z]{3,}+|[A-Z]{2,}+|[0-9/_-]++){1,12})$"
+
 #: Each threshold lies about two standard deviations below the entropy of a random window of its class.
+#: Those of the single-case classes are set for base 32, the smallest alphabet that they are to cover.
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", "0-9A-Fa-f", 20, 3.0),
     CharacterClass("entropy_base64", "A-Za-z0-9+/_-", 24, 4.0),
+    CharacterClass("entropy_upper", "A-Z0-9", 16, 3.2, fallback=True),
+    CharacterClass("entropy_lower", "a-z0-9", 16, 3.2, fallback=True),
+    CharacterClass("entropy_mixed", "A-Za-z0-9+/_-", 16, 3.45, fallback=True, unless=_ONE_CASE_OR_WORDS),
 )
 
 #: Candidates that look random but are harmless.
@@ -143,8 +156,18 @@ def _secret_spans(rules: Sequence[Rule], classes: Sequence[CharacterClass], allo
     finders = [(rule.kind, rule.pattern, _long_enough(rule)) for rule in rules]
     finders += [(each.kind, f"[{each.characters}]{{{each.window},}}", _random(each, allow_list)) for each in classes]
     found = F.array(*(_spans(text, priority, *finder) for priority, finder in enumerate(finders)))
+    fallbacks = [len(rules) + place for place, each in enumerate(classes) if each.fallback]
+
+    def without_repeats(spans: Column) -> Column:
+        def is_new(span: Column, at: Column) -> Column:
+            earlier = F.slice(spans, F.greatest(at - len(finders), F.lit(0)) + 1, F.least(at, F.lit(len(finders))))
+            covered = F.exists(earlier, lambda other: (other.start == span.start) & (other.end >= span.end))
+            return ~(span.priority.isin(fallbacks) & covered)
+
+        return F.filter(spans, is_new)
+
     return F.transform(
-        F.sort_array(F.flatten(found.cast(f"array<{_SPANS}>"))),
+        let(F.sort_array(F.flatten(found.cast(f"array<{_SPANS}>"))), without_repeats),
         lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))),
     )
 
@@ -160,13 +183,14 @@ def _long_enough(rule: Rule) -> Callable[[Column], Column]:
 def _random(characters: CharacterClass, allow_list: Sequence[str]) -> Callable[[Column], Column]:
     """A candidate is taken in stretches that overlap by a window, so a giant one needs no more memory than a key."""
     stretches = f"(?s)(?=(.{{{characters.window},{_STRETCH + characters.window - 1}}})).{{1,{_STRETCH}}}"
+    harmless = [*allow_list, characters.unless] if characters.unless else allow_list
 
     def reaches_threshold(stretch: Column) -> Column:
         most_bits = F.log2(F.size(F.array_distinct(F.split(stretch, ""))))
         return (most_bits >= characters.min_bits) & (peak_entropy(stretch, characters.window) >= characters.min_bits)
 
     def accept(match: Column) -> Column:
-        allowed = match.rlike("|".join(f"(?:{pattern})" for pattern in allow_list)) if allow_list else F.lit(False)
+        allowed = match.rlike("|".join(f"(?:{pattern})" for pattern in harmless)) if harmless else F.lit(False)
         return ~allowed & F.exists(F.regexp_extract_all(match, F.lit(stretches), 1), reaches_threshold)
 
     return accept
