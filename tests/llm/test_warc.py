@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import io
+import tracemalloc
 from itertools import accumulate, pairwise
 from pathlib import Path
 from random import Random
@@ -64,7 +65,7 @@ def test_random_damage_loses_no_untouched_record_and_no_byte(gzipped):
         (record(2)[:40] + b"\n", "truncated header"),
         (gzip_member(record(2), 6)[:-8] + bytes(8), "corrupt gzip member"),
         (gzip_member(b"no record", 6), "no version line"),
-        (gzip_member(record(2, bytes(1 << 20)), 6), "gzip member over the size limit"),
+        (gzip_member(record(2, bytes(1 << 20)), 6), "block over the size limit"),
     ],
     ids=lambda value: value if isinstance(value, str) else "",
 )
@@ -73,6 +74,28 @@ def test_a_gap_names_the_check_that_failed(broken, problem):
     assert numbers(found) == [1, problem, 3] and found[1] == Gap(len(record(1)), len(record(1) + broken), problem)
 
 
+def test_a_member_far_over_the_record_limit_is_read_in_bounded_memory():
+    blocks = [Random(number).randbytes(500) * 100 for number in range(1000)]
+    member = gzip_member(b"".join(record(*numbered) for numbered in enumerate(blocks)), 1)
+    content = member + record(1000, b"last")
+    expected = [*((0, len(member), block) for block in blocks), (len(member), len(content), b"last")]
+    tracemalloc.start()
+    try:
+        for item, wanted in zip(salvage(io.BytesIO(content), len(content), 50_000), expected, strict=True):
+            assert isinstance(item, Record) and (item.start, item.end, item.block) == wanted
+        assert tracemalloc.get_traced_memory()[1] < 8 << 20
+    finally:
+        tracemalloc.stop()
+
+
+def test_damage_in_a_large_member_costs_only_its_records():
+    """One record, and then the member's checksum, are corrupted on purpose."""
+    wrong = record(2, b"abc" * 900_000).replace(b"\nabc", b"\nabd")
+    member = gzip_member(record(0, bytes(12 << 20)) + record(1) + wrong + record(3), 1)
+    assert numbers(read(member, limit=3 << 20)) == ["block over the size limit", 1, "wrong block digest", 3]
+    assert numbers(read(member[:-8] + bytes(8), limit=3 << 20)) == ["corrupt gzip member"]
+
+
 def test_archives_of_other_writers_are_read():
     digest = base64.b32encode(hashlib.sha1(b"hello").digest())
     head = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: 7\r\nWARC-Date: x\r\nNote: folded\r\n  line\r\n"

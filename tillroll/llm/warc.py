@@ -93,7 +93,7 @@ def read_archives(archives: DataFrame, max_record_bytes: int = 1 << 29, split_by
     Every row has its ``archive`` and byte range there. A record has its ``record_type``, ``record_id``, the id
     that it ``refers_to``, ``url``, ``date``, ``payload`` and, if this module wrote it, ``page_id``. A gap has the
     type ``gap`` and the ``problem`` that opened it. Gzip checksums, headers, lengths and block digests are checked.
-    A record or member that unpacks to over ``max_record_bytes`` is quarantined too.
+    A record of over ``max_record_bytes`` is quarantined too. A gzip member may hold any number of records.
 
     A file of over ``split_bytes`` is shared among tasks, which gives the same rows but reads it twice. A file
     that is listed twice counts once. An empty file, a null path and an empty list give no rows.

@@ -6,6 +6,7 @@ import io
 import re
 import zlib
 from collections.abc import Iterator, Mapping
+from itertools import chain, islice
 from typing import BinaryIO, NamedTuple
 
 _GZIP_MAGIC = b"\x1f\x8b\x08"
@@ -17,6 +18,7 @@ _BLANK_LINE = b"\r\n\r\n"
 _MANDATORY_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 _MAX_HEADER_BYTES = 1 << 22
 _READ_BYTES = 1 << 13
+_PAGE_BYTES = 1 << 20
 
 
 class Record(NamedTuple):
@@ -77,29 +79,89 @@ def salvage(
             resume = _next_start(file, at + 1, stop)
             at, gap = resume, gap._replace(end=resume) if gap else Gap(at, resume, str(damage))
             continue
-        yield from [gap, *found] if gap else found
-        at, gap = found[-1].end, None
+        for item in chain([gap], found) if gap else found:
+            yield item
+        at, gap = item.end, None
     if gap:
         yield gap
 
 
-def _member(file: BinaryIO, start: int, max_bytes: int) -> list[Record | Gap]:
+def _member(file: BinaryIO, start: int, max_bytes: int) -> Iterator[Record | Gap]:
+    """The contents of a gzip member of any size, one at a time. ``max_bytes`` applies to each record.
+
+    The checksum comes last, so a member of more than a page is inflated twice: to check it, and to parse it.
+    """
     file.seek(start)
-    unpacker, content = zlib.decompressobj(_GZIP_FORMAT), io.BytesIO()
+    unpacker = zlib.decompressobj(_GZIP_FORMAT)
+    page = _next_page(file, unpacker)
+    size = len(page)
     while not unpacker.eof:
-        if not (chunk := file.read(_READ_BYTES)):
+        size += len(_next_page(file, unpacker))
+    end = file.tell() - len(unpacker.unused_data)
+    reach = max_bytes + _MAX_HEADER_BYTES
+    content = io.BytesIO(page) if size == len(page) else io.BufferedReader(_Inflated(file, start, reach))
+    found = salvage(content, size, max_bytes, inflate=False)
+    # No gap follows another, so a member that has a record has one among its first two items.
+    first = list(islice(found, 2))
+    if not any(isinstance(item, Record) for item in first):
+        raise Damage(first[0].problem if first else "empty gzip member")
+    return (item._replace(start=start, end=end) for item in chain(iter(first), found))
+
+
+def _next_page(file: BinaryIO, unpacker: "zlib._Decompress") -> bytes:
+    pieces, room = [], _PAGE_BYTES
+    while room and not unpacker.eof:
+        if not (chunk := unpacker.unconsumed_tail or file.read(_READ_BYTES)):
             raise Damage("truncated gzip member")
         try:
-            content.write(unpacker.decompress(chunk))
+            pieces.append(unpacker.decompress(chunk, room))
         except zlib.error as error:
             raise Damage("corrupt gzip member") from error
-        if content.tell() > max_bytes:
-            raise Damage("gzip member over the size limit")
-    end = file.tell() - len(unpacker.unused_data)
-    found = list(salvage(content, content.tell(), max_bytes, inflate=False))
-    if not any(isinstance(item, Record) for item in found):
-        raise Damage(found[0].problem if found else "empty gzip member")
-    return [item._replace(start=start, end=end) for item in found]
+        room -= len(pieces[-1])
+    return b"".join(pieces)
+
+
+class _Inflated(io.RawIOBase):
+    """The content of a sound gzip member as a seekable file, of which one page is held.
+
+    The unpacker's state is saved before each page of the last ``reach`` bytes, so that going back into a damaged
+    record does not inflate the member from its start.
+    """
+
+    def __init__(self, file: BinaryIO, start: int, reach: int):
+        self._file, self._pages_saved = file, reach // _PAGE_BYTES + 3
+        self._saved = {0: (start, zlib.decompressobj(_GZIP_FORMAT))}
+        self._at, self._number, self._page = 0, -1, b""
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        self._at = offset + {io.SEEK_SET: 0, io.SEEK_CUR: self._at}[whence]
+        return self._at
+
+    def readinto(self, buffer: memoryview) -> int:
+        number, offset = divmod(self._at, _PAGE_BYTES)
+        if number != self._number:
+            self._turn_to(number)
+        piece = self._page[offset : offset + len(buffer)]
+        buffer[: len(piece)] = piece
+        self._at += len(piece)
+        return len(piece)
+
+    def _turn_to(self, wanted: int) -> None:
+        nearest = max(number for number in self._saved if number <= wanted)
+        place, saved = self._saved[nearest]
+        unpacker = saved.copy()
+        self._file.seek(place)
+        for number in range(nearest, wanted + 1):
+            self._number, self._page = number, _next_page(self._file, unpacker)
+            self._saved[number + 1] = self._file.tell(), unpacker.copy()
+            if number > self._pages_saved:
+                self._saved.pop(number - self._pages_saved, None)
 
 
 def _record(file: BinaryIO, start: int, size: int, max_bytes: int) -> Record:
