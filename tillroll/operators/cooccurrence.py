@@ -19,7 +19,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.groups import first_per_group
+from tillroll.operators.groups import first_per_group, spread
 from tillroll.operators.joins import join_many, join_parent
 from tillroll.sources.scratch import materialize, summarize
 
@@ -28,6 +28,11 @@ TILE_ITEMS = 64
 MAX_HELD_BACK = 16
 # Likewise, a large group beyond these is held back or tiled instead. The limit is the bits of a positive integer.
 MAX_GIANTS = 63
+# Pairing a group of up to so many blocks costs less than probing the pairs that holding it back lets through.
+ALWAYS_PAIRED_BLOCKS = 4
+# An item in more groups than this is common: its pairs are too many to count in one task.
+COMMON_GROUPS = 10_000
+MEMBERS_PER_TASK = 200_000
 
 Threshold = Callable[[Column, Column], Column]
 
@@ -64,11 +69,13 @@ def co_occurrences(
     bit = _giant_bit(giants)
     counts = members.groupBy("item").agg(F.count("*").alias("groups"), F.bit_or(bit).alias("giants"))
     counts = materialize(counts.where(F.col("groups") >= max(min_shared, min_groups)))
-    fewest = summarize(counts, fewest=F.min("groups")).fewest or 1
+    extent = summarize(counts, fewest=F.min("groups"), most=F.max("groups"), total=F.sum("groups"))
+    fewest, most, total = (figure or 1 for figure in extent)
     in_any_pair = F.greatest(must_share(F.col("groups"), F.lit(fewest)), F.ceil(F.col("groups") * part / whole))
     counts = counts.withColumn("least_shared", in_any_pair)
 
-    pairs = _pairs_beyond_giants(members.where(bit == 0), counts, large, must_share)
+    tasks, any_common = total / MEMBERS_PER_TASK, most > COMMON_GROUPS
+    pairs = _pairs_beyond_giants(members.where(bit == 0), counts, large, must_share, tasks, any_common)
     by_giants = counts.where(F.bit_count("giants") >= F.col("least_shared"))
     if by_giants.isEmpty():
         return pairs
@@ -86,26 +93,30 @@ def _shared_giants() -> Column:
     return F.col("one.giants").bitwiseAND(F.col("other.giants"))
 
 
-def _pairs_beyond_giants(members: DataFrame, counts: DataFrame, large: DataFrame, must_share: Threshold) -> DataFrame:
+def _pairs_beyond_giants(
+    members: DataFrame, counts: DataFrame, large: DataFrame, must_share: Threshold, tasks: float, any_common: bool
+) -> DataFrame:
     """The qualifying pairs that share at least one group of ``members``, which holds no giant."""
-    large_members = join_parent(members, large, "group")
+    large_members = join_parent(members, large.where(F.col("size") > ALWAYS_PAIRED_BLOCKS * TILE_ITEMS), "group")
     beyond_giants = F.greatest(F.col("least_shared") - F.bit_count("giants"), F.lit(1))
     items = materialize(_with_held_back(counts, large_members, beyond_giants))
     proposing = join_parent(members, items, "item").where(~F.array_contains("held", F.col("group")))
 
     one, other = F.col("one"), F.col("other")
     needed = must_share(one["groups"], other["groups"]) - F.bit_count(_shared_giants())
-    proposed = (
-        _pairs_by_tile(join_parent(proposing, large, "group", "left"), F.size("held").alias("held"))
+    equally_rare = one["groups"] == other["groups"]
+    one_is_rarer = F.when(equally_rare, one["item"] < other["item"]).otherwise(one["groups"] < other["groups"])
+    meetings = (
+        _pairs_by_tile(join_parent(proposing, large, "group", "left"), F.size("held").alias("held"), tasks)
         .where(needed <= F.least(*(side["groups"] - F.bit_count(side["giants"]) for side in (one, other))))
-        .groupBy(
-            F.least(one["item"], other["item"]).alias("item_a"),
-            F.greatest(one["item"], other["item"]).alias("item_b"),
+        .select(
+            F.when(one_is_rarer, one["item"]).otherwise(other["item"]).alias("rarer"),
+            F.when(one_is_rarer, other["item"]).otherwise(one["item"]).alias("commoner"),
             (needed - F.greatest(one["held"], other["held"])).alias("needed_in_tiles"),
+            (F.least(one["groups"], other["groups"]) > COMMON_GROUPS).alias("both_common"),
         )
-        .agg(F.count("*").alias("shared"))
-        .where(F.col("shared") >= F.col("needed_in_tiles"))
     )
+    proposed = _count_meetings(meetings, tasks, any_common)
     for side in "ab":
         proposed = join_parent(proposed, items.toDF(*(f"{name}_{side}" for name in items.columns)), f"item_{side}")
     with_giants = F.col("shared") + F.bit_count(F.col("giants_a").bitwiseAND(F.col("giants_b")))
@@ -113,6 +124,24 @@ def _pairs_beyond_giants(members: DataFrame, counts: DataFrame, large: DataFrame
     return counted.where(F.col("shared") >= must_share(F.col("groups_a"), F.col("groups_b")))
 
 
+def _count_meetings(meetings: DataFrame, tasks: float, any_common: bool) -> DataFrame:
+    """The pairs that meet in enough tiles, with that number as ``shared``.
+
+    Most pairs meet once, so counting them before the shuffle would only fill memory. They go to the task of their
+    rarer item, in runs that compress well. Pairs of common items do repeat, and are counted where they meet.
+    """
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("rarer", "commoner", "needed_in_tiles").agg(F.count("*").alias("shared"))
+
+    pairs = counted(spread(meetings.where(~F.col("both_common")), tasks, "rarer"))
+    if any_common:
+        pairs = pairs.unionByName(counted(meetings.where("both_common")))
+    return pairs.where(F.col("shared") >= F.col("needed_in_tiles")).select(
+        F.least("rarer", "commoner").alias("item_a"), F.greatest("rarer", "commoner").alias("item_b"), "shared"
+    )
+
+
 def _pairs_of_giants(items: DataFrame, must_share: Threshold) -> DataFrame:
     """The pairs that qualify by their giants alone, with only those counted as ``shared``.
 
@@ -166,7 +195,7 @@ def _with_held_back(items: DataFrame, large_members: DataFrame, must_share: Colu
     return items.join(largest, "item", "left").select("item", "groups", "giants", held.alias("held"))
 
 
-def _pairs_by_tile(members: DataFrame, detail: Column) -> DataFrame:
+def _pairs_by_tile(members: DataFrame, detail: Column, tasks: float = 1) -> DataFrame:
     """Hash a group's items into blocks; a tile pairs one block with itself or with one other."""
     blocks = F.coalesce(F.ceil(F.col("size") / TILE_ITEMS), F.lit(1)).cast("int")
     placed = members.select(
@@ -175,8 +204,9 @@ def _pairs_by_tile(members: DataFrame, detail: Column) -> DataFrame:
         F.pmod(F.xxhash64("item"), blocks).cast("int").alias("block"),
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("facing"),
     )
-    low, high = F.least("block", "facing"), F.greatest("block", "facing")
-    tiles = placed.groupBy("group", low.alias("low"), high.alias("high")).agg(
+    placed = placed.withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
+    tile = ["group", "low", "high"]
+    tiles = spread(placed, tasks, *tile).groupBy(*tile).agg(
         F.collect_list(F.when(F.col("block") <= F.col("facing"), F.col("member"))).alias("low_members"),
         F.collect_list(F.when(F.col("block") > F.col("facing"), F.col("member"))).alias("high_members"),
     )

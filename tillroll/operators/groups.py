@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,17 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def spread(rows: DataFrame, tasks: float, *key: str) -> DataFrame:
+    """Partition ``rows`` by ``key`` into at least so many ``tasks``. No key may hold a large share of the rows.
+
+    Spark sizes a task by the compressed bytes that it reads, which is far too large for a step that multiplies its
+    rows. Groupings and windows whose columns include ``key`` then need no further shuffle.
+    """
+    if tasks <= 1:
+        return rows.repartition(*key)
+    return rows.repartition(max(ceil(tasks), rows.sparkSession.sparkContext.defaultParallelism), *key)
+
+
 def overlay(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """``rows`` with ``changes``, one per key, replacing or added to them. A missing column is null.
 

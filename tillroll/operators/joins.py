@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.groups import spread
+from tillroll.sources.scratch import materialize
+
 #: The most rows of a few integers each that may be broadcast: some tens of megabytes once hashed.
 BROADCAST_ROWS = 500_000
 #: About so many rows of one key meet their matches in one task.
@@ -24,16 +27,22 @@ def join_parent(rows: DataFrame, parents: DataFrame, key: str, how: str = "inner
     return rows.withColumn(_JOIN_KEY, complement).join(keyed_parents, _JOIN_KEY, how).drop(_JOIN_KEY)
 
 
-def join_many(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+def join_many(rows: DataFrame, others: DataFrame, key: str, tasks: float = 1) -> DataFrame:
     """An inner join in which an integer ``key`` may have many rows on both sides.
 
     Spark splits a partition by what it reads, not by what it makes of that. So each key's ``rows`` are hashed into
-    small blocks, and its ``others`` go to every block. ``rows`` is read twice, so materialize it if it is costly.
+    small blocks, and its ``others`` go to every block. A caller who knows the size of the result may say how many
+    ``tasks`` it takes. ``rows`` is read twice, so materialize it if it is costly.
     """
     blocks = rows.groupBy(key).agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("_blocks"))
-    dealt = join_parent(rows, blocks, key).withColumn("_block", F.pmod(F.xxhash64(*rows.columns), F.col("_blocks")))
-    numbered = blocks.select(key, F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_block"))
-    return dealt.join(others.join(numbered, key), [key, "_block"]).drop("_blocks", "_block")
+    # Few keys have several blocks, so looking them up seldom takes a shuffle.
+    busy, block_count = materialize(blocks.where(F.col("_blocks") > 1)), F.coalesce("_blocks", F.lit(1))
+    dealt = join_parent(rows, busy, key, "left").withColumn("_block", F.pmod(F.xxhash64(*rows.columns), block_count))
+    copies = join_parent(others, busy, key, "left")
+    copies = copies.withColumn("_block", F.explode(F.sequence(F.lit(0), block_count - 1)))
+    if tasks > 1:
+        dealt = spread(dealt, tasks, key, "_block")
+    return dealt.join(copies, [key, "_block"]).drop("_blocks", "_block")
 
 
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
