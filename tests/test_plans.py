@@ -7,7 +7,7 @@ from io import StringIO
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, configured, rows_of
+from tests.support import assert_matches_sql, configured, deliver, rows_of
 from tillroll import Shop, analyses, estimates, reports
 from tillroll.operators.groups import with_group_totals
 from tillroll.operators.joins import join_many, join_parent
@@ -134,3 +134,14 @@ def test_sliced_windows_spread_a_hot_group(spark, one_hot_key):
     numbered = sliced_window(one_hot_key, partition_by=["key"], order_by=["id"], position=RowNumber())
     slices = spark.read.parquet(*numbered.inputFiles()).withColumnRenamed("_slice", "task")
     assert largest_task_share(slices) < 0.1
+
+
+def test_the_cube_takes_more_tasks_for_more_lines(spark, tmp_path):
+    def tasks(line_count):
+        keys = ["id AS item_id", "id DIV 3 AS order_id", "id % 7 AS product_id"]
+        lines = spark.range(line_count).selectExpr(*keys, "1L AS quantity", "1.00 AS unit_price")
+        plan = plan_of(analyses.revenue_cube(spark, Shop(spark, deliver(tmp_path), shop_order_items=lines)))
+        counts = (re.findall(rf"hashpartitioning\({key}, (\d+)\)", plan) for key in ("order_id", "customer_id"))
+        return [min(map(int, found)) for found in counts]
+
+    assert (tasks(50_000_000), tasks(100_000_000)) == ([200, 200], [400, 400])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import in_years, month_label
 from tillroll.functions.money import amount, amounts
 from tillroll.functions.ratios import ratio
-from tillroll.operators.groups import sums
+from tillroll.operators.groups import spread, sums
 from tillroll.operators.series import fill_gaps
 from tillroll.operators.windows import so_far
 from tillroll.plans.products import profit_cents, with_product
@@ -16,6 +16,8 @@ from tillroll.plans.sales import completed_orders, dated, monthly_totals, sales,
 from tillroll.sources.scratch import materialize
 from tillroll.sources.shop import Source, open_shop
 
+_CUBE_LINES_PER_TASK = 250_000
+
 
 def monthly_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Give the number of sales and the revenue of each calendar month that had any."""
@@ -92,23 +94,28 @@ def revenue_cube(spark: SparkSession, source: Source) -> DataFrame:
 
     A null dimension means all. Orders and buyers are exact distinct counts. A plain cube would copy every
     line 48 times to get them; here each subtotal is taken at the grain where its count is a plain count:
-    categories within an order, years and countries within a customer, and segments last.
+    categories within an order, years and countries within a customer, and segments last. The steps that multiply
+    rows run in more tasks as the lines grow, so what each task holds stays the same.
     """
     shop = open_shop(spark, source)
     money = ["revenue_cents", "profit_cents"]
+    tasks = shop.order_items.count() / _CUBE_LINES_PER_TASK
+    lines = with_product(valued_lines(shop), shop).withColumn("profit_cents", profit_cents())
+    order_parts = spread(lines, tasks, "item_id").groupBy("order_id", "category").agg(*sums(*money))
     per_order = (
-        with_product(valued_lines(shop), shop)
-        .withColumn("profit_cents", profit_cents())
-        .groupingSets([["order_id", "category"], ["order_id"]], "order_id", "category")
+        spread(order_parts, tasks, "order_id")
+        .select("order_id", F.posexplode(F.array("category", F.lit(None))).alias("level", "category"), *money)
+        .groupBy("order_id", "level", "category")
         .agg(*sums(*money))
         .join(with_year(completed_orders(shop)), "order_id")
         .withColumnRenamed("shipping_country", "country")
     )
+    customer_parts = per_order.groupBy("customer_id", "year", "country", "category").agg(
+        F.count("*").alias("order_count"), *sums(*money)
+    )
     # A customer has at most one row per year, country and category by now, so one task can take them all.
     per_customer = (
-        per_order.groupBy("customer_id", "year", "country", "category")
-        .agg(F.count("*").alias("order_count"), *sums(*money))
-        .repartition("customer_id")
+        spread(customer_parts, tasks, "customer_id")
         .join(shop.customers.select("customer_id", "segment"), "customer_id")
         .withColumn("year", F.explode(F.array("year", F.lit(None))))
         .withColumn("country", F.explode(F.array("country", F.lit(None))))
