@@ -12,6 +12,7 @@ import pytest
 from tests.awkward import awkward_tables
 from tests.support import (
     Stopped,
+    as_on_a_cluster,
     assert_matches_sql,
     assert_same_rows,
     at,
@@ -259,3 +260,10 @@ def test_expiry_keeps_what_readers_need_and_leaves_other_runs_folders(spark, tmp
         assert (expired(output, keep=3), expired(output), expired(output)) == ([], [(1, True)], [])
         assert expired(of_another_run) == expired(of_another_run) == [(1, False)]
         assert read_published(spark, output, "shop_orders").count() == 3
+
+
+def test_a_merge_shuffles_only_the_rows_that_may_change(spark, large, tmp_path, output):
+    delivery = with_corrections(large, tmp_path / "delivery", TUESDAY, lines=range(0, 60_000, 100))
+    with as_on_a_cluster(spark):
+        assert work_of(spark, lambda: loading.merge_staged_changes(spark, delivery, output)).rows_shuffled < 10_000
+    assert ("order_items", 100, 500, 0, 0, 50_100) in rows_of(read_published(spark, output, "load_report"))

@@ -1,26 +1,13 @@
-"""A blocked Bloom filter (Putze, Sanders and Singler, 2007), built and probed with Spark's own functions.
+"""Sifting documents through a Bloom filter.
 
 A list of documents to remove can be far too long to broadcast and still name few of all documents. A plain join
 would shuffle every text for their sake. The sieve takes a few bits per listed id, so it can be broadcast, and lets
 nearly all other rows stay where they were read.
 """
 
-from functools import reduce
-from math import ceil
+from pyspark.sql import DataFrame
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from tillroll.sources.scratch import materialize
-
-#: A page is one row of the broadcast, so the sieve never exceeds 64 MiB.
-PAGE_WORDS = 1024
-MAX_PAGES = 8192
-
-_BITS_PER_KEY = 3
-#: With so many keys to a word of 64 bits, under 1% of the unlisted rows are held back, and with the most about half.
-_USUAL_KEYS_PER_WORD = 4
-_MOST_KEYS_PER_WORD = 32
+from tillroll.operators.sieve import MAX_PAGES, bloom_sieve
 
 
 def sift(rows: DataFrame, listed: DataFrame, key: str, count: int) -> tuple[DataFrame, DataFrame]:
@@ -29,33 +16,4 @@ def sift(rows: DataFrame, listed: DataFrame, key: str, count: int) -> tuple[Data
     ``listed`` has ``count`` rows and a ``key`` of the same type; null is a key like any other. Each part reads
     ``rows`` anew. Beyond about 270 million keys that no longer pays, and all rows are in the first part.
     """
-    if count > MAX_PAGES * PAGE_WORDS * _MOST_KEYS_PER_WORD:
-        return rows, rows.limit(0)
-    pages = min(MAX_PAGES, max(1, ceil(count / (PAGE_WORDS * _USUAL_KEYS_PER_WORD))))
-    page, word, mask = _place(key, pages)
-    sieve = F.broadcast(materialize(_filled(listed.select(page, word, mask), pages)))
-    may_hold = (sieve["page"] == page) & (F.get(sieve["words"], word).bitwiseAND(mask) == mask)
-    return rows.join(sieve, may_hold, "semi"), rows.join(sieve, may_hold, "anti")
-
-
-def _place(key: str, pages: int) -> tuple[Column, Column, Column]:
-    """A key's page, its word there, and the bits that it sets in that word, from separate parts of one hash."""
-
-    def draw(shift: int, choices: int) -> Column:
-        return (F.shiftrightunsigned(F.xxhash64(key), shift) % choices).cast("int")
-
-    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), draw(6 * turn, 64)) for turn in range(_BITS_PER_KEY))
-    return draw(32, pages), draw(6 * _BITS_PER_KEY, PAGE_WORDS), reduce(Column.bitwiseOR, bits)
-
-
-def _filled(places: DataFrame, pages: int) -> DataFrame:
-    """Every ``page`` with all its ``words`` in order, those without any key included."""
-    blank = places.sparkSession.range(pages * PAGE_WORDS).selectExpr(f"id DIV {PAGE_WORDS}", f"id % {PAGE_WORDS}", "0L")
-    return (
-        places.union(blank)
-        .toDF("page", "word", "mask")
-        .groupBy("page", "word")
-        .agg(F.bit_or("mask").alias("bits"))
-        .groupBy("page")
-        .agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"].alias("words"))
-    )
+    return bloom_sieve(listed, key, count, MAX_PAGES)(rows)

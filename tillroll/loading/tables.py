@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.groups import overlay, union_all
+from tillroll.operators.sieve import sieve_of
 from tillroll.plans.changes import conform, newer_than, newest_changes, rejected_changes
 from tillroll.quality.stored import table_row_counts
 from tillroll.schema import RECENCY, TABLES, Table, table_named
@@ -103,17 +104,22 @@ def merge_staged_changes(
 
 
 def _merge(table: Table, shop: Shop, staged: DataFrame, version: Version) -> DataFrame:
+    """Only the stored rows that may have a change are joined. The others are copied in the task that reads them."""
     stored, applied, key = shop.stored(table), shop.applied_changes(table), table.key
     delivered = materialize(newest_changes(staged, table))
     changes = delivered if applied is None else materialize(newer_than(delivered, applied, key))
-    merged = version.write(table.stored_name, overlay(stored, changes.select(*table.columns), [key]))
+    affected, unaffected = sieve_of(changes, key)(stored)
+    row, new = F.struct(*table.columns), F.col("_new")
+    compared = affected.join(changes.select(key, row.alias("_new")), key, "left")
+    compared = materialize(compared.withColumns({"_replaced": new.isNotNull(), "_updated": row != new}).drop("_new"))
+    kept = unaffected.unionByName(compared.where(~F.col("_replaced")).select(*stored.columns))
+    merged = kept.unionByName(changes.select(*table.columns), allowMissingColumns=True)
+    merged = version.write(table.stored_name, merged)
     now_applied = changes.select(key, *RECENCY)
     version.write(table.applied_name, now_applied if applied is None else overlay(applied, now_applied, [key]))
     rejected = _quarantine(table, staged, version)
 
-    row = F.struct(*table.columns)
-    replaced = stored.select(key, row.alias("old")).join(changes.select(key, row.alias("new")), key)
-    counts = replaced.agg(F.count("*").alias("replaced"), F.count_if(F.col("old") != F.col("new")).alias("updated"))
+    counts = compared.agg(F.count_if("_replaced").alias("replaced"), F.count_if("_updated").alias("updated"))
     return counts.withColumn("inserted", _count(changes) - F.col("replaced")).select(
         F.lit(table.name).alias("table_name"),
         "inserted",
