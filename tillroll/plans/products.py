@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import to_cents
 from tillroll.operators.joins import join_parent
 from tillroll.plans.reuse import reusable
-from tillroll.plans.sales import completed_lines, with_returned
+from tillroll.plans.sales import sold_lines, with_returned
 from tillroll.schema import COMPLETED
 from tillroll.sources.shop import Shop
 
@@ -44,7 +44,7 @@ def product_sales(shop: Shop) -> DataFrame:
     Lines are summed per product before the catalogue is joined, so a best seller is one row in the join.
     """
     totals = (
-        completed_lines(shop)
+        sold_lines(shop)
         .groupBy("product_id")
         .agg(
             F.count("*").alias("line_count"),

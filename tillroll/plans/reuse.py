@@ -18,11 +18,15 @@ def reusable(build: Dataset) -> Dataset:
 
     @wraps(build)
     def dataset(shop: Shop) -> DataFrame:
-        return shop.precomputed[build.__name__] if build.__name__ in shop.precomputed else build(shop)
+        return shop.precomputed[build.__name__] if is_precomputed(shop, build) else build(shop)
 
     return dataset
 
 
+def is_precomputed(shop: Shop, dataset: Dataset) -> bool:
+    return dataset.__name__ in shop.precomputed
+
+
 def precompute(shop: Shop, *datasets: Dataset) -> Shop:
     """Write the ``reusable`` datasets now. Jobs that are given the returned shop start from them."""
     written = map_together(shop.spark, materialize, [dataset(shop) for dataset in datasets])

@@ -4,15 +4,17 @@ Revenue is quantity times the price paid, on orders whose status is exactly ``co
 negative lines count, and returns do not reduce it. A *sale* is a completed order with at least one line.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_number, year_of
 from tillroll.functions.money import amounts, line_cents, to_cents
 from tillroll.functions.ratios import percent_change
 from tillroll.operators.joins import join_parent
-from tillroll.plans.reuse import reusable
-from tillroll.schema import COMPLETED
+from tillroll.operators.sieve import sieve_of
+from tillroll.plans.reuse import is_precomputed, reusable
+from tillroll.schema import COMPLETED, ORDER_ITEMS
+from tillroll.sources.scratch import materialize
 from tillroll.sources.shop import Shop
 
 
@@ -59,16 +61,31 @@ def with_totals(orders: DataFrame, shop: Shop, how: str = "inner") -> DataFrame:
     All lines are summed before their orders are known, so a total too large for 64 bits is null at first. It is
     an error only if its order is among ``orders``.
     """
+    return _checked(orders.join(_line_totals(shop), "order_id", how), F.col("line_items").isNotNull())
+
+
+def _line_totals(shop: Shop) -> DataFrame:
     lines = shop.order_items.withColumn("cents", F.try_multiply("quantity", to_cents("unit_price")))
-    totals = lines.groupBy("order_id").agg(
+    return lines.groupBy("order_id").agg(
         F.count("*").alias("line_items"),
         F.try_sum("quantity").alias("total_units"),
         F.when(F.count("cents") == F.count("*"), F.try_sum("cents")).alias("revenue_cents"),
     )
+
+
+def _checked(totals: DataFrame, needed: Column) -> DataFrame:
+    """Fail on a total that is ``needed`` and too large. Those that are not needed become null."""
     overflow = F.raise_error(F.format_string("The lines of order %d cannot be totalled in 64 bits", "order_id"))
-    checked = F.when(F.col("line_items").isNotNull(), overflow)
-    joined = orders.join(totals, "order_id", how)
-    return joined.withColumns({name: F.coalesce(name, checked) for name in ("total_units", "revenue_cents")})
+    names = ("total_units", "revenue_cents")
+    return totals.withColumns({name: F.when(needed, F.coalesce(name, overflow)) for name in names})
+
+
+@reusable
+def order_outcomes(shop: Shop) -> DataFrame:
+    """The ``sales``, and a row for every other order id that has lines. ``sale_count`` counts the sales of the id."""
+    joined = completed_orders(shop).join(_line_totals(shop), "order_id", "right")
+    sale_count = F.count("status").over(Window.partitionBy("order_id"))
+    return _checked(joined, F.col("status").isNotNull()).withColumn("sale_count", sale_count)
 
 
 @reusable
@@ -78,9 +95,27 @@ def sales(shop: Shop) -> DataFrame:
     Lines are summed before they are shuffled, and the join reuses that shuffle. It is one to one, so no
     order can unbalance it, however many lines it has.
     """
+    if is_precomputed(shop, order_outcomes):
+        return order_outcomes(shop).where(F.col("sale_count") > 0).drop("sale_count")
     return with_totals(completed_orders(shop), shop)
 
 
+def sold_lines(shop: Shop) -> DataFrame:
+    """The valued lines of completed orders, without the order's columns.
+
+    With ``order_outcomes`` precomputed, hardly any line is shuffled. A line that passes a sieve of the unsold order
+    ids is sold. That sieve also holds back a few sales, so a second one finds their lines for an exact join.
+    """
+    if shop.bucketed_by_order or not is_precomputed(shop, order_outcomes):
+        return completed_lines(shop).select(*ORDER_ITEMS.columns, "revenue_cents")
+    sift_unsold = sieve_of(order_outcomes(shop).where(F.col("sale_count") != 1), "order_id")
+    held_lines, passed_lines = sift_unsold(shop.order_items)
+    held_sales = materialize(sift_unsold(sales(shop).select("order_id"))[0])
+    likely_sold, _ = sieve_of(held_sales, "order_id")(held_lines)
+    lines = passed_lines.unionByName(join_parent(likely_sold, held_sales, "order_id"))
+    return lines.withColumn("revenue_cents", line_cents())
+
+
 def valued_orders(shop: Shop) -> DataFrame:
     """Orders of every status with their totals, which are 0 for an order without lines."""
     totals = ["line_items", "total_units", "revenue_cents"]

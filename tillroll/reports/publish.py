@@ -10,7 +10,7 @@ from tillroll.operators.groups import union_all
 from tillroll.plans.customers import buyers
 from tillroll.plans.products import product_sales
 from tillroll.plans.reuse import precompute
-from tillroll.plans.sales import sales
+from tillroll.plans.sales import order_outcomes
 from tillroll.reports import customers, growth, products
 from tillroll.sources.shop import Shop, Source, open_shop
 from tillroll.sources.versions import Version, committed_version, new_version, newest_version
@@ -59,8 +59,8 @@ def publish_business_reports(
 def save_reports(shop: Shop, output: str | None, names: Sequence[str]) -> dict[str, DataFrame]:
     """Save the named reports as one version of ``output``, and return each as it reads back."""
     if len(names) > 1:
-        # With these shared, the ten reports scan the order lines three times instead of nine.
-        shop = precompute(precompute(shop, sales, product_sales), buyers)
+        # With these shared, the ten reports total the order lines once per order and once per product.
+        shop = precompute(precompute(shop, order_outcomes), product_sales, buyers)
     earlier = output and newest_version(shop.spark, output)
     with new_version(shop.spark, output, "business reports") as version:
         version.notes.update(earlier.notes if earlier else {}, **dict.fromkeys(names, version.number))
