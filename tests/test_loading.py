@@ -267,3 +267,11 @@ def test_a_merge_shuffles_only_the_rows_that_may_change(spark, large, tmp_path,
     with as_on_a_cluster(spark):
         assert work_of(spark, lambda: loading.merge_staged_changes(spark, delivery, output)).rows_shuffled < 10_000
     assert ("order_items", 100, 500, 0, 0, 50_100) in rows_of(read_published(spark, output, "load_report"))
+
+
+def test_the_first_upsert_copies_untouched_lines_without_a_shuffle(spark, large, tmp_path, output):
+    delivery = with_corrections(large, tmp_path / "delivery", TUESDAY, lines=range(0, 60_000, 100))
+    with as_on_a_cluster(spark):
+        assert work_of(spark, lambda: loading.upsert_order_items(spark, delivery, output)).rows_shuffled < 10_000
+    lines = read_published(spark, output, "shop_order_items")
+    assert sorted(rows_of(lines.groupBy("touched", "quantity").count())) == [(False, 1, 49_500), (True, 2, 600)]

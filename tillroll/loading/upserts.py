@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.groups import overlay
+from tillroll.operators.sieve import sieve_of
 from tillroll.plans.changes import newer_than, newest_changes
 from tillroll.schema import FLAG, INSTANT, INTEGER, ORDER_ITEMS, ORDERS, Table, columns
 from tillroll.sources.keyed import KeyedTable, TableStore
@@ -30,11 +31,14 @@ def tracked(table: Table, name: str | None = None, *flags: str) -> KeyedTable:
 
 def tracked_rows(shop: Shop, table: Table) -> DataFrame:
     """A stored table in its ``tracked`` form, with the changes that earlier loads have applied to it."""
-    rows, applied = shop.stored(table), shop.applied_changes(table)
+    return _with_applied(shop.stored(table), shop.applied_changes(table), table.key)
+
+
+def _with_applied(rows: DataFrame, applied: DataFrame | None, key: str) -> DataFrame:
     if applied is None:
         rows = rows.withColumns({"changed_at": F.lit(None).cast(INSTANT), "change_id": F.lit(None).cast(INTEGER)})
     else:
-        rows = rows.join(applied, table.key, "left")
+        rows = rows.join(applied, key, "left")
     return rows.withColumn(TOUCHED, F.col("change_id").isNotNull())
 
 
@@ -80,9 +84,19 @@ def _upsert(table: Table, shop: Shop, output: str | None, delivery: Source | Non
     target, store = tracked(table), TableStore(shop.spark, output)
     staged = open_shop(shop.spark, delivery or shop).staged(table)
     with store.update([target], **({} if store.version else shop.as_base())) as update:
-        rows = effective_changes(newest_changes(staged, table), target, store)
-        if not store.version:
-            rows = newer_than(rows, shop.applied_changes(table), table.key)
-            rows = overlay(tracked_rows(shop, table), rows, target.key)
-        update.upsert(target, rows)
+        changes = newest_changes(staged, table)
+        if store.version:
+            update.upsert(target, effective_changes(changes, target, store))
+        else:
+            update.load(target, _first_rows(shop, table, changes))
     return store.read(target).select(*table.columns, "changed_at")
+
+
+def _first_rows(shop: Shop, table: Table, changes: DataFrame) -> DataFrame:
+    """The ``tracked_rows`` with the first delivery's ``changes``. Only rows that may have had a change are joined."""
+    applied, key = shop.applied_changes(table), table.key
+    changes = materialize(newer_than(changes, applied, key)).withColumn(TOUCHED, F.lit(True))
+    changed = changes if applied is None else changes.select(key).union(applied.select(key))
+    affected, unaffected = sieve_of(changed, key)(shop.stored(table))
+    rows = overlay(_with_applied(affected, applied, key), changes, [key])
+    return _with_applied(unaffected, None, key).unionByName(rows)

@@ -162,7 +162,7 @@ class TableStore:
 class Update:
     """The changes of one version. Each table may be written once, and all become visible together.
 
-    Until then, ``before`` shows the tables as they were. Every method returns the rows that it wrote.
+    Until then, ``before`` shows the tables as they were. Every method but ``load`` returns the rows that it wrote.
     """
 
     def __init__(self, before: TableStore, version: Version):
@@ -180,6 +180,11 @@ class Update:
             changes = newest_per_key(changes.unionByName(replaced), table.key, ["_kept"])
         return self._write(table, changes.withColumn(_REMOVED, ~F.col("_kept")))
 
+    def load(self, table: KeyedTable, rows: DataFrame) -> None:
+        """Insert the first ``rows`` of a table in folders by one flag, without holding them in memory."""
+        typed = self._typed(table, rows.withColumn(_REMOVED, F.lit(False)))
+        self._version.write_by_flag(table.name, typed, *table.partition_by)
+
     def insert_new(self, table: KeyedTable, rows: DataFrame) -> DataFrame:
         """Insert one copy of each of ``rows`` whose key is not in the table yet. Copies must be equal."""
         rows = rows.select(*table.schema.names)
@@ -204,12 +209,15 @@ class Update:
             changes = summed(self.before.lookup(table, changes.select(*table.key)), changes)
         return self._write(table, changes.withColumn(_REMOVED, F.lit(False) if remove_when is None else remove_when))
 
-    def _write(self, table: KeyedTable, changes: DataFrame) -> DataFrame:
-        typed = changes.select(
+    def _typed(self, table: KeyedTable, changes: DataFrame) -> DataFrame:
+        return changes.select(
             *(F.col(field.name).cast(field.dataType) for field in table.schema),
             _REMOVED,
             _stamp(self._version).alias(_VERSION),
         )
+
+    def _write(self, table: KeyedTable, changes: DataFrame) -> DataFrame:
+        typed = self._typed(table, changes)
         # Flags make a few folders at most, which every task can write to without a shuffle.
         if any(table.schema[name].dataType != FLAG for name in table.partition_by):
             typed = typed.hint("rebalance", *table.partition_by)

@@ -49,6 +49,15 @@ class Version:
         self.tables.append(name)
         return write_and_read(rows, table_path(self.folder, name), partition_by)
 
+    def write_by_flag(self, name: str, rows: DataFrame, flag: str) -> None:
+        """Write a table in folders by a ``flag`` that is never null, computing ``rows`` once for each folder.
+
+        Left to itself, Spark would sort all the rows of every task just to part them by the flag.
+        """
+        self.tables.append(name)
+        for value, wanted in (("false", ~rows[flag]), ("true", rows[flag])):
+            rows.where(wanted).drop(flag).write.parquet(f"{table_path(self.folder, name)}/{flag}={value}")
+
 
 def version_count(spark: SparkSession, root: str) -> int:
     """The number of committed versions. Found by bisection, since a live job leaves too many to list."""
